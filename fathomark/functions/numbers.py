@@ -66,6 +66,14 @@ def round_half_even(value: Operand, decimals: int = 0) -> Column:
     return F.when(clear_of_tie, nearest / scale).otherwise(F.bround(value, decimals)) + 0.0
 
 
+def round_down(value: Operand, step: float) -> Column:
+    """The largest multiple of `step` that is not above a double; -0 becomes 0."""
+    steps = as_column(value) / step
+    # floor() would give a bigint, and so cap large values.
+    nearest = F.rint(steps)
+    return F.when(nearest > steps, nearest - 1).otherwise(nearest) * step + 0.0
+
+
 def split_fields(line: Operand, sep: str) -> Column:
     """Split at every occurrence of `sep`, keeping empty fields."""
     return F.split(line, re.escape(sep), -1)

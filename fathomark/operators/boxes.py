@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fathomark.functions.numbers import round_down
 from fathomark.operators.box_join import BOUNDS, is_sound_box, join_boxes, outside_boxes
 from fathomark.operators.cells import (
     AXES,
@@ -63,7 +64,7 @@ def box_timelines(detections: DataFrame, boxes: DataFrame) -> DataFrame:
 
 def box_activity(detections: DataFrame, boxes: DataFrame, window: float = 3600.0) -> DataFrame:
     """Each box's count and first and last time per window of time. Works on streams too."""
-    window_start = (F.floor(F.col(TIME) / window) * float(window)).alias("window_start")
+    window_start = round_down(TIME, window).alias("window_start")
     return join_boxes(detections, boxes).groupBy("box_id", window_start).agg(*time_span())
 
 

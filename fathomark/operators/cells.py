@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fathomark.functions.numbers import all_finite, round_half_even
+from fathomark.functions.numbers import all_finite, round_down, round_half_even
 from fathomark.operators.ordering import rank_rows, scan_groups
 from fathomark.sources.workspace import pin
 
@@ -154,7 +154,7 @@ def approx_busiest_cells(
 
 def approx_occupied_cells(detections: DataFrame, band_width: float = 100.0) -> DataFrame:
     """Per frequency band, its detections and an estimate of the cells that they occupy."""
-    band_start = (F.col("frequency") - F.pmod("frequency", F.lit(band_width))).alias("band_start")
+    band_start = round_down("frequency", band_width).alias("band_start")
     cells = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*AXES), _SKETCH_BITS))
     bands = in_cells(detections).groupBy(band_start)
     return bands.agg(F.count("*").alias("n_blips"), cells.alias("est_cells"))

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fathomark import session
 from fathomark.operators.skew import SAMPLES_PER_SLICE, sample_if_hot
 from fathomark.sources.workspace import literal_table, materialize, pin
 
@@ -126,3 +127,24 @@ def group_medians(df: DataFrame, keys: Sequence[str], cols: Sequence[str], size:
     middle = ranked.where(f"2 * _rank - `{size}` BETWEEN 0 AND 2")
     medians = [F.expr(f"avg(IF(_axis = {n}, _value, NULL))").alias(c) for n, c in enumerate(cols)]
     return middle.groupBy(*keys).agg(F.max(size).alias(size), *medians)
+
+
+def nth_smallest(df: DataFrame, column: str, n: int, n_rows: int):
+    """The exact `n`-th smallest of the `n_rows` non-null numbers in `column`, counting from 1.
+
+    Sketches narrow the range about a hundredfold per step, so no rows are shuffled.
+    """
+    value = F.col(column)
+    while n_rows > session.slice_rows(df.sparkSession):
+        shares = [max(0.0, (n - 1) / n_rows - 0.004), min(1.0, n / n_rows + 0.004)]
+        low, high = df.agg(F.percentile_approx(value, shares, 1000)).first()[0]
+        ranges = [value < low, value.between(low, high), value > high]
+        for within, size in zip(ranges, df.agg(*map(F.count_if, ranges)).first()):
+            if n <= size:
+                break
+            n -= size
+        if size == n_rows:
+            # The sketch can't tell these values apart.
+            return rank_rows(df.select(value), [value], "_n").where(F.col("_n") == n).first()[0]
+        df, n_rows = df.where(within), size
+    return df.select(value).orderBy(value).offset(n - 1).first()[0]

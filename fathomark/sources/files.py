@@ -29,12 +29,18 @@ def require_absent(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"{path} already exists")
 
 
-def create_private_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a uniquely named folder that is removed when the application ends."""
-    system, location = _locate(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+class PrivateFolder:
+    """A new, uniquely named folder inside `parent`. It is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._system, self._location = _locate(spark, f"{parent}/fathomark-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+        self.path: str = self._system.makeQualified(self._location).toString()
+
+    def remove_now(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def last_file(spark: SparkSession, folder: str, suffix: str) -> str | None:
@@ -53,14 +59,25 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def draft_of(path: str) -> str:
+    """An unused name beside `path`, under which its content can be prepared."""
+    return f"{path}.{uuid.uuid4().hex}.draft"
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished draft its final name; fail if that is taken."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"{path} already exists")
+
+
 def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all; fail if it exists."""
-    system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    draft = draft_of(path)
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(f"{path} already exists")
+    publish(spark, draft, path)

@@ -1,4 +1,4 @@
-"""Text reports and per-group folders. No writer replaces a folder that exists."""
+"""Text reports and Parquet results. No writer replaces a folder that exists."""
 
 from __future__ import annotations
 
@@ -6,6 +6,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from fathomark.sources import files
+
+
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write Parquet that appears whole or not at all, unless an earlier attempt did; scan it.
+
+    This is for the results of a job that may be stopped and run again.
+    """
+    spark = df.sparkSession
+    if not files.exists(spark, path):
+        draft = files.draft_of(path)
+        df.write.parquet(draft)
+        files.publish(spark, draft, path)
+    return spark.read.schema(df.schema).parquet(path)
+
 
 def write_text_report(
     df: DataFrame, line: Column | str, path: str, order_by: Sequence[Column | str] = ()

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
-from functools import cache
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fathomark.sources import files
+from fathomark.sources.files import PrivateFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], PrivateFolder] = {}
+_scoped_folder: ContextVar[PrivateFolder | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -27,14 +31,33 @@ def shared_root(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-@cache
-def _session_folder(spark: SparkSession, root: str) -> str:
-    return files.create_private_folder(spark, root, "fathomark")
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in shared storage.
 
+    What is written there lasts until the enclosing `scratch_scope` or the application ends.
+    """
+    folder = _scoped_folder.get()
+    if folder is None:
+        key = spark.sparkContext.applicationId, shared_root(spark)
+        if key not in _application_folders:
+            _application_folders[key] = PrivateFolder(spark, key[1])
+        folder = _application_folders[key]
+    return f"{folder.path}/{label}-{uuid.uuid4().hex}"
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in shared storage. What is written there lasts until the application ends."""
-    return f"{_session_folder(spark, shared_root(spark))}/{label}-{uuid.uuid4().hex}"
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of the enclosed work as soon as it ends.
+
+    Long-lived applications wrap each unit of work, up to and including its final write.
+    """
+    folder = PrivateFolder(spark, shared_root(spark))
+    token = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.remove_now()
 
 
 def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
