@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import sys
 from collections.abc import Iterable
@@ -22,8 +23,8 @@ def as_column(value: Operand) -> Column:
 
 
 def sql_double(value: float) -> str:
-    """A finite double as an SQL literal that reads back exactly."""
-    return f"({float(value)!r}D)"
+    """A double as SQL that reads back exactly."""
+    return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
 def is_finite(value: Operand) -> Column:

@@ -14,8 +14,8 @@ def squared_distances(cols: Sequence[str], centres: Sequence[Sequence[float]]) -
     """An array of the row's squared Euclidean distance to each of a few fixed centres."""
 
     def to_centre(centre: Sequence[float]) -> str:
-        offsets = [f"(`{name}` - {sql_double(at)})" for name, at in zip(cols, centre, strict=True)]
-        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+        pairs = zip(cols, centre, strict=True)
+        return " + ".join(f"pow(`{name}` - {sql_double(at)}, 2D)" for name, at in pairs)
 
     return F.expr(f"CAST(array({', '.join(map(to_centre, centres))}) AS array<double>)")
 

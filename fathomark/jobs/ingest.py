@@ -12,7 +12,7 @@ from fathomark.operators import parsing
 from fathomark.operators.cells import AXES, cell_periods, mean_gap
 from fathomark.operators.ordering import rank_rows
 from fathomark.operators.skew import spread_join
-from fathomark.sources.files import require_absent
+from fathomark.sources.files import is_file, require_absent
 from fathomark.sources.keyed_table import KeyedTable
 from fathomark.sources.text import read_lines
 from fathomark.sources.workspace import materialize
@@ -60,7 +60,10 @@ def load_training_samples(
         f"{output_dir}/{name}" for name in ("samples", "refused_batches", "dropped_pairs")
     )
     require_absent(spark, table, refusals, drops)
-    lines = read_lines(spark, features_path), read_lines(spark, targets_path)
+    lines = [read_lines(spark, path) for path in (features_path, targets_path)]
+    if is_file(spark, features_path) and is_file(spark, targets_path):
+        # Two lone files are one delivery, whatever their names.
+        lines = [side.withColumn("batch_id", F.lit(0).cast("bigint")) for side in lines]
     refused = materialize(parsing.refused_batches(parsing.audit_training_files(*lines)), refusals)
     pairs = materialize(parsing.pair_training_rows(*lines, refused))
 

@@ -7,7 +7,6 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -81,24 +80,3 @@ def _merge_parts(parts: pa.Table, merge: Merge) -> dict[int, Any]:
     cells = parts.sort_by("part")["results"]
     results = (item for cell in cells for item in pickle.loads(cell.as_buffer()).items())
     return fold_blocks(results, lambda _, result: result, merge)
-
-
-def stack_columns(rows: pa.RecordBatch | pa.Table, names: Iterable[str]) -> np.ndarray:
-    """Numeric columns without nulls, side by side."""
-    return np.column_stack([rows[name].to_numpy() for name in names])
-
-
-def from_lists(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Lists of `width` numbers each, as the rows of a matrix."""
-    if isinstance(lists, pa.ChunkedArray):
-        lists = lists.combine_chunks()
-    return lists.flatten().to_numpy().reshape(len(lists), width)
-
-
-def to_lists(array: np.ndarray) -> pa.Array:
-    """An array's rows as lists, nested once for each further dimension."""
-    if array.ndim == 1:
-        return pa.array(array)
-    rows, width, *rest = array.shape
-    offsets = np.arange(rows + 1, dtype=np.int32) * width
-    return pa.ListArray.from_arrays(offsets, to_lists(array.reshape(rows * width, *rest)))

@@ -14,9 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fathomark.functions.numbers import all_finite, sql_double
-from fathomark.operators.cells import AXES, FINE, in_cells
-from fathomark.operators.relational import union_all
+from fathomark.functions.numbers import all_finite, round_half_even, sql_double
+from fathomark.operators.cells import AXES, FINE, sound_detections
+from fathomark.operators.relational import compute_once, union_all
 from fathomark.operators.skew import spread_join
 
 LOWS = ("freq_lo", "asc_lo", "dec_lo")
@@ -59,11 +59,16 @@ class _Grid(NamedTuple):
 
 
 def box_filter(detections: DataFrame, box: Box) -> DataFrame:
-    """The detections in one box, with fine coordinates.
+    """The detections in one box, with fine coordinates."""
+    return _fine(detections, near=box).where(box.holds())
 
-    A slightly wider test on the stored values comes first, because that one reaches the scan.
-    """
-    return in_cells(detections.where(box.holds(margin=10.0**-FINE)), FINE).where(box.holds())
+
+def _fine(detections: DataFrame, near: Box | None = None) -> DataFrame:
+    if near is not None:
+        # Unlike a test on the rounded values, this slightly wider one reaches the scan.
+        detections = detections.where(near.holds(margin=10.0**-FINE))
+    rounded = {axis: round_half_even(axis, FINE) for axis in AXES}
+    return compute_once(sound_detections(detections), rounded)
 
 
 def is_sound_box() -> Column:
@@ -77,30 +82,26 @@ def join_boxes(detections: DataFrame, boxes: DataFrame) -> DataFrame:
 
     Rows have fine coordinates, and all columns of the box but its bounds.
     """
-    matches = [_match(box_filter(detections, grid.hull), grid, "inner") for grid in _grids(boxes)]
+    matches = [_match(_fine(detections, grid.hull), grid, "inner") for grid in _grids(boxes)]
     return union_all(matches).drop(*BOUNDS)
 
 
 def outside_boxes(detections: DataFrame, boxes: DataFrame) -> DataFrame:
     """The sound detections that no box holds, unchanged."""
-    rows = in_cells(detections.withColumns({f"_raw_{axis}": F.col(axis) for axis in AXES}), FINE)
+    rows = _fine(detections.withColumns({f"_raw_{axis}": F.col(axis) for axis in AXES}))
     for grid in _grids(boxes):
         rows = _match(rows, grid, "anti")
     restored = rows.withColumns({axis: F.col(f"_raw_{axis}") for axis in AXES})
     return restored.select(*detections.columns)
 
 
-def _square(value: str, side: float | str) -> str:
-    return f"floor({value} / {side if isinstance(side, str) else _literal(side)})"
-
-
-def _literal(side: float) -> str:
-    return f"double('{side}')"
+def _square(value: str, side: str) -> str:
+    return f"floor({value} / {side})"
 
 
 def _match(rows: DataFrame, grid: _Grid, how: str) -> DataFrame:
-    squares = {name: F.expr(_square(axis, grid.side)) for name, axis in zip(_SQUARE, AXES)}
-    rows = rows.withColumns(squares)
+    side = sql_double(grid.side)
+    rows = rows.withColumns({name: F.expr(_square(a, side)) for name, a in zip(_SQUARE, AXES)})
     matched = spread_join(
         rows, grid.listings, _SQUARE, how, condition=_INSIDE, lookup_rows=grid.n_listings
     )
@@ -111,9 +112,9 @@ def _grids(boxes: DataFrame) -> list[_Grid]:
     """The grids that some box needs, each with its boxes listed once per square that they meet."""
     widths = f"sort_array(array({', '.join(f'{hi} - {lo}' for lo, hi in zip(LOWS, HIGHS))}))"
     needed = f"greatest({widths}[2] / {_LONGEST_RUN}, {widths}[1] / 2)"
-    choices = " ".join(f"WHEN _needed <= {side} THEN {side}" for side in map(_literal, _SIDES))
+    choices = " ".join(f"WHEN _needed <= {side} THEN {side}" for side in map(sql_double, _SIDES))
     sized = boxes.where(is_sound_box()).withColumn("_needed", F.expr(needed))
-    sized = sized.withColumn("_side", F.expr(f"CASE {choices} END"))
+    sized = compute_once(sized, {"_side": F.expr(f"CASE {choices} END")})
 
     spans = [(_square(low, "_side"), _square(high, "_side")) for low, high in zip(LOWS, HIGHS)]
     n_squares = " * ".join(f"({last} - {first} + 1)" for first, last in spans)

@@ -5,6 +5,8 @@ Boxes with equal bounds form one region, which is matched and measured once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from fathomark.operators.cells import (
     time_span,
     with_gaps,
 )
-from fathomark.operators.ordering import group_medians, scan_groups
+from fathomark.operators.medians import group_medians
 from fathomark.operators.skew import spread_join
 from fathomark.sources.workspace import materialize
 
@@ -34,6 +36,11 @@ def in_steps(df: DataFrame) -> DataFrame:
     return df.withColumns({axis: F.expr(f"rint({axis} * {STEPS_PER_UNIT})") for axis in AXES})
 
 
+def from_steps(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Turn columns that count steps back into coordinates."""
+    return df.withColumns({name: F.expr(f"{name} / {STEPS_PER_UNIT} + 0D") for name in cols})
+
+
 def _regions(boxes: DataFrame) -> DataFrame:
     return boxes.where(is_sound_box()).groupBy(*BOUNDS).agg(F.min("box_id").alias(REGION))
 
@@ -72,16 +79,13 @@ def box_medians(detections: DataFrame, boxes: DataFrame) -> DataFrame:
     """Each box's count and, per axis, its exact median and median absolute deviation."""
     matches = materialize(in_steps(in_regions(detections, boxes)).drop(TIME))
     medians = group_medians(matches, [REGION], AXES, "n_blips")
-    medians = medians.select(REGION, F.struct(*AXES).alias("median"))
-    deviations = spread_join(matches, materialize(medians), [REGION]).withColumns(
-        {axis: F.expr(f"abs({axis} - median.{axis})") for axis in AXES}
-    )
-    figures = group_medians(deviations, [REGION, "median"], AXES, "n_blips").selectExpr(
-        REGION,
-        "n_blips",
-        *(f"median.{axis} / {STEPS_PER_UNIT} AS median_{axis}" for axis in AXES),
-        *(f"{axis} / {STEPS_PER_UNIT} AS spread_{axis}" for axis in AXES),
+    medians = materialize(medians.toDF(REGION, "n_blips", *(f"median_{axis}" for axis in AXES)))
+    names = [f"spread_{axis}" for axis in AXES]
+    deviations = spread_join(matches, medians, [REGION]).selectExpr(
+        REGION, *(f"abs({axis} - median_{axis}) AS {name}" for axis, name in zip(AXES, names))
     )
+    figures = medians.join(group_medians(deviations, [REGION], names, "_size").drop("_size"), REGION)
+    figures = from_steps(figures, figures.columns[2:])
     return for_each_box(boxes, figures).fillna(0, ["n_blips"])
 
 
@@ -105,8 +109,8 @@ def robust_box_periods(
     # A repeated time has a gap of 0, and a region's first time has none.
     gaps = with_gaps(times, [REGION]).where("gap IS NULL OR gap > 0")
     gaps = materialize(gaps.select(REGION, TIME, "gap"))
-    ranked = scan_groups(gaps.drop(TIME).dropna(), [REGION], ["gap"], number="_rank", size="_size")
-    medians = ranked.where("_rank = (_size + 1) DIV 2").selectExpr(REGION, "gap AS median_gap")
+    medians = group_medians(gaps.dropna(), [REGION], ["gap"], "_size", lower=True)
+    medians = medians.selectExpr(REGION, "gap AS median_gap")
     regular = F.abs(F.col("gap") - F.col("median_gap")) <= tolerance * F.col("median_gap")
     figures = (
         spread_join(gaps, medians, [REGION], "left", lookup_rows=boxes.count())

@@ -6,120 +6,134 @@ All operators take `demand` as one (zip, quantity) row per code.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fathomark.functions.geo import chord_length, position, sphere_distance
+from fathomark.functions.geo import EARTH_RADIUS_M, chord_length, position, sphere_distance
 from fathomark.functions.numbers import sql_double
 from fathomark.operators.delivery import RADIUS_M, locations
+from fathomark.operators.relational import compute_once
 from fathomark.operators.skew import spread_groups, spread_join
-from fathomark.sources.workspace import literal_table, materialize
+from fathomark.sources.workspace import count_rows, literal_table, materialize
 
 _TILES_PER_RADIUS = 6
+# Few enough for a tile's three coordinates to make one bigint.
+_MAX_TILES_PER_AXIS = 2**20
 # Tiles closer than this to the edge of a circle are settled by the exact distance.
 _MARGIN_M = 1e-3
 _SITE_PLACES_PER_PAGE = 256
 
-_TILE = ["owned", "owner", "tile_x", "tile_y", "tile_z"]
-_BLOCK = ["block_x", "block_y", "block_z"]
 _AREA = ["is_tile", "area_id"]
+_PATCH = ["shared", "patch_id", "tile"]
+_BLOCK = ["block_x", "block_y", "block_z"]
+_PATCH_AREA = ["shared AS is_tile", "patch_id AS area_id"]
+_PLACE_AREA = ["false AS is_tile", "place_id AS area_id"]
 
 
-@dataclass(frozen=True)
-class Reach:
+class Reach(NamedTuple):
     """The codes within a radius of each code, without a row for every pair.
 
-    Codes are bundled into areas: all codes of a small tile, or all codes at one place. `edges`
-    (zip, is_tile, area_id) gives each code disjoint areas that hold exactly the codes it reaches:
-    whole tiles inside its circle, and single places along the rim. `members`, with the same
-    columns, lists the codes of each area.
+    Codes with one location are `shared` out to areas: all such codes in a small tile, and all at
+    one place. A code with several locations is an area by itself. `codes` has each code's areas,
+    as (zip, shared, patch_id, place_id). `edges` (zip, is_tile, area_id) gives each code disjoint
+    areas that hold exactly the codes it reaches: whole tiles inside its circle, and single places
+    along the rim.
     """
 
+    codes: DataFrame
     edges: DataFrame
-    members: DataFrame
     max_areas: int
 
-    def totals(self, values: DataFrame) -> DataFrame:
-        """For every code, sum the other columns of (zip, ...) over the codes that it reaches."""
-        sums = [F.sum(name).alias(name) for name in values.columns if name != "zip"]
-        per_area = self.members.join(values, "zip").groupBy(*_AREA).agg(*sums)
+    def totals(self, codes: DataFrame, *columns: str) -> DataFrame:
+        """For every code, sum `columns` over those of these `codes` that it reaches."""
+        sums = [F.sum(name).alias(name) for name in columns]
+        per_area = _memberships(codes, *columns).groupBy(*_AREA).agg(*sums)
         reached = spread_join(self.edges, per_area, _AREA, lookup_rows=self.max_areas)
         return reached.groupBy("zip").agg(*sums)
 
-    def reached_from(self, codes: list[int]) -> DataFrame:
-        """The `zip` of every code that one of `codes` reaches, possibly repeated."""
-        areas = self.edges.where(F.col("zip").isin(codes))
-        return self.members.join(areas, _AREA, "semi").select("zip")
+    def beyond(self, depots: list[int]) -> DataFrame:
+        """The codes that none of the codes `depots` reaches."""
+        codes, covered = self.codes, self.edges.where(F.col("zip").isin(depots)).drop("zip")
+        n_covered = len(depots) * self.max_areas
+        for area in (_PATCH_AREA, _PLACE_AREA):
+            codes = codes.selectExpr(*self.codes.columns, *area)
+            codes = spread_join(codes, covered, _AREA, "anti", lookup_rows=n_covered)
+        return codes.drop(*_AREA)
+
+
+def _memberships(codes: DataFrame, *columns: str) -> DataFrame:
+    patch, place = (f"struct({', '.join(area)})" for area in (_PATCH_AREA, _PLACE_AREA))
+    areas = f"inline(IF(shared, array({patch}, {place}), array({place})))"
+    return codes.selectExpr(areas, *columns)
 
 
 def find_reach(zips: DataFrame, radius_m: float = RADIUS_M) -> Reach:
     """One code reaches another if any two of their locations are strictly within the radius."""
     chord = chord_length(radius_m)
-    places = _tiled_places(zips, chord / _TILES_PER_RADIUS)
-    n_places = places.count()
-    # A code with several locations has tiles of its own, which all stand for that one code.
-    tile_area = ["NOT owned AS is_tile", "tile_id AS area_id"]
-    place_area = ["false AS is_tile", "place_id AS area_id"]
-    whole = places.selectExpr(*_TILE, "true AS inside", *tile_area, "0D AS lng2", "0D AS lat2")
-    parts = places.selectExpr(*_TILE, "false AS inside", *place_area, "lng AS lng2", "lat AS lat2")
-    offers = whole.unionByName(parts).distinct()
-
-    nearby = _tiles_in_range(places, n_places, chord)
-    edges = spread_join(nearby, offers, [*_TILE, "inside"], lookup_rows=2 * n_places)
+    tile_m = max(chord / _TILES_PER_RADIUS, 4 * EARTH_RADIUS_M / _MAX_TILES_PER_AXIS)
+    places = _tiled_places(zips, tile_m)
+    n_places = count_rows(places)
+    whole = f"struct(true AS inside, {', '.join(_PATCH_AREA)}, 0D AS lng2, 0D AS lat2)"
+    part = f"struct(false AS inside, {', '.join(_PLACE_AREA)}, lng AS lng2, lat AS lat2)"
+    offers = places.selectExpr(*_PATCH, f"inline(array({whole}, {part}))").distinct()
+
+    nearby = _patches_in_range(places, chord, tile_m)
+    edges = spread_join(nearby, offers, [*_PATCH, "inside"], lookup_rows=2 * n_places)
     in_range = F.col("inside") | (sphere_distance("lng", "lat", "lng2", "lat2") < radius_m)
-    members = places.selectExpr("zip", *tile_area).union(places.selectExpr("zip", *place_area))
-    edges = edges.where(in_range).select("zip", *_AREA).distinct()
-    return Reach(edges, members.distinct(), 2 * n_places)
+    codes = places.select("zip", "shared", "patch_id", "place_id").distinct()
+    return Reach(codes, edges.where(in_range).select("zip", *_AREA).distinct(), 2 * n_places)
 
 
 def _tiled_places(zips: DataFrame, tile_m: float) -> DataFrame:
-    """Distinct locations, with their tile and their place each named after its lowest code."""
+    """Distinct locations by patch: the shared codes of a tile, or one other code's part of it."""
+    tile = " + ".join(
+        f"floor({axis} / {sql_double(tile_m)}) * {_MAX_TILES_PER_AXIS**n}"
+        for n, axis in enumerate("xyz")
+    )
     places = locations(zips).select("zip", "lng", "lat").distinct()
-    several = places.groupBy("zip").agg(F.expr("count(*) > 1").alias("owned"))
-    places = (
-        places.join(several, "zip")
-        .withColumns({"owner": F.expr("IF(owned, zip, 0)"), **position("lng", "lat")})
-        .withColumns({f"tile_{axis}": F.floor(F.col(axis) / tile_m) for axis in "xyz"})
+    codes = places.groupBy("zip").agg(F.expr("count(*) = 1 AS shared"))
+    places = places.join(codes, "zip")
+    spot = ["shared", "lng", "lat"]
+    return materialize(
+        places.join(places.groupBy(*spot).agg(F.min("zip").alias("place_id")), spot)
+        .withColumns({"place_id": F.expr("IF(shared, place_id, zip)"), **position("lng", "lat")})
+        .withColumn("tile", F.expr(tile))
+        .withColumn("patch_id", F.expr("IF(shared, tile, zip)"))
     )
-    spot = [*_TILE, "lng", "lat"]
-    place_ids = places.groupBy(*spot).agg(F.min("zip").alias("place_id"))
-    tile_ids = place_ids.groupBy(*_TILE).agg(F.min("place_id").alias("tile_id"))
-    return materialize(places.join(place_ids, spot).join(tile_ids, _TILE))
 
 
-def _tiles_in_range(places: DataFrame, n_places: int, chord: float) -> DataFrame:
-    """Pair each location with the tiles that its circle meets, and tell those wholly `inside`."""
+def _patches_in_range(places: DataFrame, chord: float, tile_m: float) -> DataFrame:
+    """Pair each location with the patches that its circle meets, and tell those wholly `inside`."""
     diagonal = " + ".join(f"pow(max({axis}) - min({axis}), 2)" for axis in "xyz")
-    tiles = places.groupBy(*_TILE).agg(
-        F.expr(f"sqrt({diagonal}) / 2 + {sql_double(_MARGIN_M)}").alias("spread"),
-        *(F.expr(f"(min({axis}) + max({axis})) / 2").alias(f"mid_{axis}") for axis in "xyz"),
+    patches = places.groupBy(*_PATCH).agg(
+        F.expr(f"sqrt({diagonal}) / 2 + {sql_double(_MARGIN_M)} AS spread"),
+        *(F.expr(f"(min({axis}) + max({axis})) / 2 AS mid_{axis}") for axis in "xyz"),
     )
-    limit = sql_double(chord)
-    # Blocks are wider than a circle's radius plus a tile's, so a tile is listed in 27 at most.
-    block = sql_double(chord * (1 + 1 / _TILES_PER_RADIUS) + _MARGIN_M)
+    # Blocks are wider than a circle's radius plus a tile's, so a patch is listed in 27 at most.
+    limit, block = sql_double(chord), sql_double(chord + tile_m)
     for axis in "xyz":
         first, last = (f"floor((mid_{axis} {to} ({limit} + spread)) / {block})" for to in "-+")
-        tiles = tiles.withColumn(f"block_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
+        patches = patches.withColumn(f"block_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
     origins = spread_groups(places, ["zip", "lng", "lat"]).selectExpr(
-        *("zip", "lng", "lat", "x", "y", "z", "owned AS several"),
+        *("zip", "lng", "lat", "x", "y", "z", "shared AS single"),
         *(f"floor({axis} / {block}) AS block_{axis}" for axis in "xyz"),
     )
-    apart = " + ".join(f"({axis} - mid_{axis}) * ({axis} - mid_{axis})" for axis in "xyz")
-    met = f"sqrt({apart}) - spread < {limit}"
-    # The circles of a code with several locations could meet a shared tile both wholly and in
+    apart = f"sqrt({' + '.join(f'({a} - mid_{a}) * ({a} - mid_{a})' for a in 'xyz')})"
+    met, n_listings = f"{apart} - spread < {limit}", 27 * count_rows(places)
+    pairs = spread_join(origins, patches, _BLOCK, condition=met, lookup_rows=n_listings)
+    # The circles of a code with several locations could meet a shared patch both wholly and in
     # part, so such a code always goes place by place.
-    inside = f"sqrt({apart}) + spread < {limit} AND (owned OR NOT several) AS inside"
-    pairs = spread_join(origins, tiles, _BLOCK, condition=met, lookup_rows=27 * n_places)
-    return pairs.selectExpr("zip", "lng", "lat", *_TILE, inside)
+    inside = F.expr(f"{apart} + spread < {limit} AND (single OR NOT shared)")
+    return compute_once(pairs, {"inside": inside}).select("zip", "lng", "lat", *_PATCH, "inside")
 
 
 def catchment_demand(zips: DataFrame, demand: DataFrame, radius_m: float = RADIUS_M) -> DataFrame:
     """For every located code, the number of codes that it reaches and their summed demand."""
-    codes = locations(zips).select("zip").distinct().join(demand, "zip", "left")
-    values = codes.selectExpr("zip", "1L AS n_codes", "coalesce(quantity, 0) AS catchment_quantity")
-    return find_reach(zips, radius_m).totals(values)
+    reach = find_reach(zips, radius_m)
+    figures = {"n_codes": F.lit(1), "catchment_quantity": F.coalesce("quantity", F.lit(0))}
+    return reach.totals(reach.codes.join(demand, "zip", "left").withColumns(figures), *figures)
 
 
 def greedy_cover(
@@ -129,17 +143,15 @@ def greedy_cover(
 
     Ties go to the lowest code. Picking ends early when nothing is left to gain.
     """
-    reach = find_reach(zips, radius_m)
-    demand = materialize(demand.where("quantity > 0"))
-    members = materialize(reach.members.join(demand, "zip", "semi"))
-    edges = spread_join(reach.edges, members, _AREA, "semi", lookup_rows=reach.max_areas)
-    reach = Reach(materialize(edges), members, reach.max_areas)
+    codes, edges, max_areas = find_reach(zips, radius_m)
+    codes = materialize(codes.join(demand.where("quantity > 0"), "zip"))
+    edges = spread_join(edges, _memberships(codes), _AREA, "semi", lookup_rows=max_areas)
+    reach = Reach(codes, materialize(edges), 2 * count_rows(codes))
 
     depots, rows, covered = [], [], 0
     while len(depots) < max_depots:
-        uncovered = demand.join(reach.reached_from(depots), "zip", "anti")
-        best = reach.totals(uncovered).orderBy(F.desc("quantity"), "zip").first()
-        if best is None:
+        gains = reach.totals(reach.beyond(depots), "quantity")
+        if (best := gains.orderBy(F.desc("quantity"), "zip").first()) is None:
             break
         depots.append(best.zip)
         covered += best.quantity
@@ -156,7 +168,7 @@ def assign_to_sites(customers: DataFrame, zips: DataFrame, sites: DataFrame) ->
     """
     places = locations(zips).select("zip", "lng", "lat").distinct()
     site_places = materialize(places.join(sites, "zip", "semi"))
-    n_site_places = site_places.count()
+    n_site_places = count_rows(site_places)
     n_pages = max(1, math.ceil(n_site_places / _SITE_PLACES_PER_PAGE))
     pages = site_places.groupBy(F.expr(f"pmod(hash(zip, lng, lat), {n_pages})").alias("page")).agg(
         F.collect_list(F.struct("zip", "lng", "lat")).alias("sites")

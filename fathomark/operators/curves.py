@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,25 +36,44 @@ def savgol_smooth(
     `next_step`. The ends use the polynomial of the first or last whole window, and a series that is
     shorter than the window gets nulls. Long series are cut into overlapping stretches.
     """
-    weights = F.lit(json.dumps(savgol_weights(window, degree).tolist()))
+    weights = savgol_weights(window, degree)
+
+    @F.arrow_udf("array<double>")
+    def smooth(stretches: pa.Array) -> pa.Array:
+        return _smooth_lists(stretches, weights)
+
     length, overlap = _WINDOWS_PER_STRETCH * window, window - 1
     reached = f"sequence(greatest(_n - {overlap}, 0) DIV {length}, (_n + {overlap}) DIV {length})"
     point = f"struct(`{order}` AS step, `{value}` AS value, _n DIV {length} = _stretch AS own)"
-    stretches = (
+    return (
         scan_groups(df.select(*keys, order, value).dropna(subset=value), keys, [order], number="_n")
         .withColumn("_stretch", F.expr(f"explode({reached})"))
         .groupBy(*keys, "_stretch")
         .agg(F.expr(f"sort_array(collect_list({point})) AS _points"))
-        .withColumn("_weights", F.from_json(weights, "array<array<double>>"))
+        .withColumn("_smooth", smooth(F.col("_points.value").cast("array<double>")))
+        .select(*keys, "_points", F.posexplode_outer("_smooth").alias("_at", "smooth_value"))
+        .where("_points[_at].own")
+        .selectExpr(
+            *keys,
+            f"_points[_at].step AS `{order}`",
+            f"_points[_at].value AS `{value}`",
+            "smooth_value",
+            "get(_points, _at + 1).step AS next_step",
+        )
     )
-    start = f"least(greatest(n - {window // 2}, 0), size(_points) - {window})"
-    fitted = f"slice(_points, {start} + 1, {window})"
-    terms = f"zip_with({fitted}, _weights[n - {start}], (q, weight) -> q.value * weight)"
-    smooth = f"IF(size(_points) >= {window}, aggregate({terms}, 0D, (a, b) -> a + b), NULL)"
-    result = f"""struct(p.step AS `{order}`, p.value AS `{value}`, {smooth} AS smooth_value,
-                        get(_points, n + 1).step AS next_step)"""
-    own_results = f"array_compact(transform(_points, (p, n) -> IF(p.own, {result}, NULL)))"
-    return stretches.select(*keys, F.expr(f"inline({own_results})"))
+
+
+def _smooth_lists(lists: pa.Array, weights: np.ndarray) -> pa.Array:
+    """Smooth all lists as one long series, then redo the ends of each from its own values."""
+    window, half = len(weights), len(weights) // 2
+    values, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+    offsets, long_enough = np.append(0, sizes.cumsum()), sizes >= window
+    smooth = np.correlate(np.pad(values, half), weights[half])
+    first = offsets[:-1][long_enough, None] + np.arange(window)
+    last = offsets[1:][long_enough, None] - window + np.arange(window)
+    smooth[first[:, :half]] = values[first] @ weights[:half].T
+    smooth[last[:, half:]] = values[last] @ weights[half:].T
+    return pa.ListArray.from_arrays(offsets, pa.array(smooth, mask=~long_enough.repeat(sizes)))
 
 
 def smooth_curves(logs: DataFrame, window: int = 51, degree: int = 3) -> DataFrame:

@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fathomark.functions.numbers import is_finite
-from fathomark.operators.blocks import to_lists
+from fathomark.operators.arrays import map_whole_groups, to_lists
 from fathomark.operators.ordering import scan_groups
 from fathomark.operators.relational import union_all
-from fathomark.operators.skew import spread_groups, spread_join
-from fathomark.sources.workspace import materialize
+from fathomark.operators.skew import spread_join
+from fathomark.sources.workspace import count_rows, materialize
 
 GRID = ["plate_id", "scan_no"]
 CELL = [*GRID, "i", "j"]
@@ -122,7 +122,7 @@ def scan_changes(readings: DataFrame, tolerance: float = TOLERANCE) -> DataFrame
     pairs = pairs.where(F.isnotnull(previous))
     cells = cell_readings(readings.where(is_finite("temperature")))
     earlier = cells.withColumnRenamed("scan_no", previous)
-    earlier = spread_join(earlier, pairs, ["plate_id", previous], lookup_rows=scans.count())
+    earlier = spread_join(earlier, pairs, ["plate_id", previous], lookup_rows=count_rows(scans))
     changes = pairs.join(max_abs_change(earlier, cells, CELL, "reading", GRID), GRID, "left")
     changes = changes.fillna(0, ["n_compared"]).withColumn("max_change", F.round("max_change", 9))
     return changes.withColumn("settled", F.col("max_change") <= tolerance)
@@ -142,7 +142,7 @@ def fill_grid_gaps(
     cells = materialize(cell_readings(readings))
     figures = [F.expr("avg(reading) AS start"), F.expr("bool_or(reading IS NULL) AS has_gaps")]
     grids = materialize(cells.groupBy(*GRID).agg(*figures))
-    per_grid = partial(spread_join, keys=GRID, lookup_rows=grids.count())
+    per_grid = partial(spread_join, keys=GRID, lookup_rows=count_rows(grids))
     cells = per_grid(cells, grids).selectExpr(
         "*", "coalesce(reading, start) AS temperature", "reading IS NULL AS was_gap"
     )
@@ -179,10 +179,9 @@ def _trace_passes(cells: DataFrame, n_passes: int) -> DataFrame:
     When a grid stops depends on all its tiles, so a tile keeps every pass for a later choice.
     """
 
-    def trace_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("i", "ascending"), ("j", "ascending")])
-        is_gap, values = tile["was_gap"].to_numpy(), tile["temperature"].to_numpy().copy()
-        neighbours, exists = _find_neighbours(tile, is_gap)
+    def trace_tiles(rows: pa.Table, tile: np.ndarray) -> pa.Table:
+        is_gap, values = rows["was_gap"].to_numpy(), rows["temperature"].to_numpy().copy()
+        neighbours, exists = _find_neighbours(rows, tile, is_gap)
         n_neighbours = exists.sum(axis=0)
         trace = [values[is_gap]]
         for _ in range(n_passes):
@@ -190,22 +189,21 @@ def _trace_passes(cells: DataFrame, n_passes: int) -> DataFrame:
             trace.append(np.divide(totals, n_neighbours, trace[0].copy(), where=n_neighbours > 0))
             values[is_gap] = trace[-1]
         traces = to_lists(np.column_stack(trace)).take(pa.array(is_gap.cumsum() - 1, mask=~is_gap))
-        return tile.select(columns).append_column("trace", traces).filter(tile["_own"])
+        return rows.select(columns).append_column("trace", traces).filter(rows["_own"])
 
     columns = cells.columns
-    fields = ", ".join(f"{name} {kind}" for name, kind in cells.dtypes)
-    tiles = spread_groups(_tiled(cells, margin=n_passes), _TILE).groupBy(*_TILE)
-    return tiles.applyInArrow(trace_tile, f"{fields}, trace array<double>")
+    schema = ", ".join(f"{name} {kind}" for name, kind in cells.dtypes) + ", trace array<double>"
+    return map_whole_groups(_tiled(cells, margin=n_passes), _TILE, ["i", "j"], trace_tiles, schema)
 
 
-def _find_neighbours(tile: pa.Table, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For the `chosen` cells of a sorted tile, their four neighbours' rows, and which exist."""
-    i, j = (tile[axis].to_numpy().astype(np.int64) for axis in "ij")
-    stride = np.ptp(j) + 2
-    places = i * stride + j
+def _find_neighbours(rows: pa.Table, tile: np.ndarray, chosen: np.ndarray) -> tuple:
+    """For the `chosen` cells of sorted tiles, their four neighbours' rows, and which exist."""
+    i, j = (rows[a].to_numpy() - _TILE_SIDE * rows[f"_tile_{a}"].to_numpy() for a in "ij")
+    stride = 2 * _TILE_SIDE
+    places = (tile * stride + i) * stride + j
     wanted = places[chosen] + np.array([[-stride], [stride], [-1], [1]])
-    rows = np.searchsorted(places, wanted).clip(max=len(places) - 1)
-    return rows, places[rows] == wanted
+    found = np.searchsorted(places, wanted).clip(max=len(places) - 1)
+    return found, places[found] == wanted
 
 
 def _pass_changes(traced: DataFrame, done: int) -> DataFrame:

@@ -17,19 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathomark import session
 from fathomark.operators import kmeans_math as km
-from fathomark.operators.blocks import Blocks, fold_blocks, stack_columns
+from fathomark.operators.arrays import stack_columns
+from fathomark.operators.blocks import Blocks, fold_blocks
 from fathomark.operators.points import DIMENSIONS, assign_to_centres, with_nearest
 from fathomark.operators.relational import union_all
-from fathomark.operators.skew import spread_groups, spread_join
-from fathomark.sources.workspace import literal_table, materialize
+from fathomark.operators.skew import oversized_groups, spread_groups, spread_join
+from fathomark.sources.workspace import count_rows, literal_table, materialize
 
 KS = range(2, 11)
 MAX_ITERATIONS = 20
 
 # Iterations end once they lower the summed squared distance by less than this share.
-_MIN_GAIN = 1e-5
+_MIN_GAIN = 1e-4
 _BLOCK_ROWS = 8192
 # Groups too large for one task are fitted about this many at a time, which bounds the models
 # that travel to and from the tasks.
@@ -143,11 +143,9 @@ def cluster_each_group(
     that fits a task is fitted there. Larger groups are fitted by passes over the whole cluster.
     """
     points = points.where(F.isnotnull(group)).select(id_col, group, *cols)
-    sizes = points.groupBy(group).count()
-    large = sizes.where(F.col("count") > session.task_rows(points.sparkSession)).select(group)
     results = []
-    if n_large := large.count():
-        of_large = partial(spread_join, points, materialize(large), [group], lookup_rows=n_large)
+    if (large := oversized_groups(points, [group])) is not None:
+        of_large, n_large = partial(spread_join, points, large, [group]), count_rows(large)
         results.append(_cluster_large(of_large("semi"), n_large, group, id_col, ks, cols, seed))
         points = of_large("anti")
 

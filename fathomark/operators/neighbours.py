@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fathomark.operators.cells import AXES
 from fathomark.operators.components import connected_components
 from fathomark.operators.skew import spread_join
-from fathomark.sources.workspace import materialize
+from fathomark.sources.workspace import count_rows, materialize
 
 SOURCE = [f"source_{axis}" for axis in AXES]
 
@@ -58,5 +58,5 @@ def merge_touching_cells(counts: DataFrame) -> DataFrame:
         F.sum("n_blips").alias("source_blips"),
     )
     names = [f"_first.{axis} AS {name}" for axis, name in zip(AXES, SOURCE)]
-    merged = spread_join(linked, sources, ["label"], lookup_rows=linked.count())
+    merged = spread_join(linked, sources, ["label"], lookup_rows=count_rows(linked))
     return merged.selectExpr(*counts.columns, *names, "source_cells", "source_blips")

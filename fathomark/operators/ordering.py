@@ -1,15 +1,16 @@
-"""Row numbers, running values and exact medians that never sort a large group in one task."""
+"""Row numbers and running values that never sort a large group in one task."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fathomark import session
+from fathomark.operators.relational import compute_once
 from fathomark.operators.skew import SAMPLES_PER_SLICE, sample_if_hot
-from fathomark.sources.workspace import literal_table, materialize, pin
+from fathomark.sources.workspace import literal_table, materialize
 
 _BEFORE = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -22,10 +23,9 @@ def rank_rows(df: DataFrame, order: Sequence[Column | str], name: str, start: in
     """
     places = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     stored = materialize(df.orderBy(*order).withColumns(places))
+    parts = stored.groupBy("_part").agg(F.min("_id"), F.count("*")).collect()
     shifts, next_number = [], start
-    for part, first_id, size in sorted(
-        stored.groupBy("_part").agg(F.min("_id"), F.count("*")).collect()
-    ):
+    for part, first_id, size in sorted(parts):
         shifts.append((part, next_number - first_id))
         next_number += size
     shifts = literal_table(df.sparkSession, shifts, "_part int, _shift bigint")
@@ -39,112 +39,102 @@ def scan_groups(
     order: Sequence[str],
     *,
     number: str | None = None,
-    size: str | None = None,
+    total_before: Mapping[str, str] | None = None,
     highest_before: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add columns that depend on a row's place in its group, sorted ascending by `order`.
 
-    `number` names the row's number from 1, and `size` the group's number of rows.
-    `highest_before` maps new names to columns whose maximum over the earlier rows is wanted; for
-    the first column of `order`, that is the previous row's value.
+    `number` names the row's number from 1. `total_before` and `highest_before` map new names to
+    columns whose sum or maximum over the earlier rows is wanted. For the first column of `order`,
+    that maximum is the previous row's value.
 
     Hot groups are cut into consecutive slices. Each slice is scanned by a window of its own, and
-    then corrected by the totals of the slices before it.
-    """
-    highest_before = highest_before or {}
-    sliced = slice_groups(df, keys, order)
-    rows = df if sliced is None else sliced
-    window = Window.partitionBy(*keys, *([] if sliced is None else ["_slice"])).orderBy(*order)
-    place = F.row_number().over(window).cast("bigint")
-    total = F.count("*").over(window.rowsBetween(*_ALL))
-    added = {
-        name: F.max(source).over(window.rowsBetween(*_BEFORE))
-        for name, source in highest_before.items()
-    }
-    if sliced is not None:
-        carried = _carried_over(sliced, keys, highest_before)
-        rows = sliced.join(F.broadcast(carried), [*keys, "_slice"], "left")
-        place = place + F.coalesce("_rows_before", F.lit(0))
-        total = F.coalesce("_rows_in_all", total)
-        added = {name: F.greatest(own, f"_before_{name}") for name, own in added.items()}
-    added.update({name: value for name, value in ((number, place), (size, total)) if name})
-    return rows.select(*df.columns, *(value.alias(name) for name, value in added.items()))
-
-
-def slice_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Add `_slice`, which rises with `order` in hot groups and is null in all others.
-
-    Returns None if no group is hot. A random tie-breaker divides even equal rows, so the result
-    is stored to give all its readers the same slices.
+    then corrected by the figures of the slices before it.
     """
+    totals = {name: F.sum(source) for name, source in (total_before or {}).items()}
+    highs = {name: F.max(source) for name, source in (highest_before or {}).items()}
     sample = sample_if_hot(df, keys)
-    if sample is None:
-        return None
-    position = F.struct(*order, F.rand(seed=2).alias("_tie"))
-    nth = F.row_number().over(Window.partitionBy(*keys).orderBy("_position"))
-    fences = pin(
-        sample.select(*keys, position.alias("_position"))
-        .withColumn("_nth", nth)
-        .where(f"_nth % {SAMPLES_PER_SLICE} = 0")
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_position")).alias("_fences"))
-    )
-    most_fences = fences.agg(F.max(F.size("_fences"))).first()[0] or 0
-    rows = df.withColumn("_position", position).join(F.broadcast(fences), list(keys), "left")
-    rows = rows.withColumn("_slice", F.expr("IF(_fences IS NULL, NULL, 0)"))
-    # A binary search, unrolled so that generated code reads the fences without copying them.
-    for bit in reversed(range(most_fences.bit_length())):
-        further = f"_slice + {1 << bit}"
-        step = f"IF(try_element_at(_fences, {further}) <= _position, {further}, _slice)"
-        rows = rows.withColumn("_slice", F.expr(step))
-    return materialize(rows.select(*df.columns, "_slice"))
-
-
-def _carried_over(
-    sliced: DataFrame, keys: Sequence[str], highest_before: Mapping[str, str]
-) -> DataFrame:
-    """One row per slice of a hot group, with what the group's other slices contribute."""
-    highest = [F.max(source).alias(f"_in_{name}") for name, source in highest_before.items()]
-    slices = sliced.where("_slice IS NOT NULL").groupBy(*keys, "_slice")
-    window = Window.partitionBy(*keys).orderBy("_slice")
+    window = Window.partitionBy(*keys, *([] if sample is None else ["_slice"])).orderBy(*order)
     earlier = window.rowsBetween(*_BEFORE)
-    return slices.agg(F.count("*").alias("_rows"), *highest).select(
-        *keys,
-        "_slice",
-        F.sum("_rows").over(earlier).alias("_rows_before"),
-        F.sum("_rows").over(window.rowsBetween(*_ALL)).alias("_rows_in_all"),
-        *(F.max(f"_in_{name}").over(earlier).alias(f"_before_{name}") for name in highest_before),
-    )
-
-
-def group_medians(df: DataFrame, keys: Sequence[str], cols: Sequence[str], size: str) -> DataFrame:
-    """Each group's row count, as `size`, and the exact median of each of its non-null `cols`.
-
-    The median of an even number of values is the mean of the middle two.
-    """
-    values = df.select(*keys, F.posexplode(F.array(*cols)).alias("_axis", "_value"))
-    ranked = scan_groups(values, [*keys, "_axis"], ["_value"], number="_rank", size=size)
-    middle = ranked.where(f"2 * _rank - `{size}` BETWEEN 0 AND 2")
-    medians = [F.expr(f"avg(IF(_axis = {n}, _value, NULL))").alias(c) for n, c in enumerate(cols)]
-    return middle.groupBy(*keys).agg(F.max(size).alias(size), *medians)
+    added = {name: F.coalesce(total.over(earlier), F.lit(0)) for name, total in totals.items()}
+    added |= {name: high.over(earlier) for name, high in highs.items()}
+    if number:
+        added[number], totals[number] = F.row_number().over(window).cast("bigint"), F.count("*")
+
+    rows = df
+    if sample is not None:
+        rows = _sliced(df, keys, order, sample)
+        carried = across_slices(rows, keys, totals, highs)
+        rows = rows.join(F.broadcast(carried), [*keys, "_slice"], "left")
+        added |= {name: added[name] + F.coalesce(f"_{name}_before", F.lit(0)) for name in totals}
+        added |= {name: F.greatest(added[name], f"_{name}_before") for name in highs}
+    return rows.select(*df.columns, *(value.alias(name) for name, value in added.items()))
 
 
-def nth_smallest(df: DataFrame, column: str, n: int, n_rows: int):
-    """The exact `n`-th smallest of the `n_rows` non-null numbers in `column`, counting from 1.
+def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str], sample: DataFrame) -> DataFrame:
+    fences = Fences.of(sample, keys, order)
+    if not fences.has_repeats:
+        return fences.divide(df)
+    # Equal rows fill whole slices, so a random number divides them. The result is stored, to give
+    # all its readers the same slices.
+    tie = F.rand(seed=2)
+    fences = Fences.of(sample.withColumn("_tie", tie), keys, [*order, "_tie"])
+    return materialize(fences.divide(df.withColumn("_tie", tie)).drop("_tie"))
+
+
+class Fences(NamedTuple):
+    """The values of `order` at which hot groups are cut into slices; at most `MAX_SLICES` in all."""
+
+    keys: list[str]
+    order: Sequence[str]
+    table: DataFrame
+    most_per_group: int
+    has_repeats: bool
+
+    @classmethod
+    def of(cls, sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Fences:
+        """Take the fences from a sample that `sample_if_hot` gave."""
+        nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        groups = sample.withColumn("_nth", nth).where(f"_nth % {SAMPLES_PER_SLICE} = 0").groupBy(*keys)
+        fences = groups.agg(F.sort_array(F.collect_list(_position(order))).alias("_fences"))
+        fences = fences.selectExpr(
+            "*", "size(_fences) AS _n_fences", "size(array_distinct(_fences)) AS _n_distinct"
+        )
+        rows = fences.toArrow()
+        table = sample.sparkSession.createDataFrame(rows, fences.schema).select(*keys, "_fences")
+        most = max(rows["_n_fences"].to_pylist(), default=0)
+        return cls(list(keys), order, table, most, rows["_n_fences"] != rows["_n_distinct"])
+
+    def divide(self, df: DataFrame) -> DataFrame:
+        """Add `_slice`, which rises with the order in hot groups and is null in all others."""
+        rows = df.withColumn("_position", _position(self.order))
+        rows = rows.join(F.broadcast(self.table), self.keys, "left")
+        rows = rows.withColumn("_slice", F.expr("IF(_fences IS NULL, NULL, 0)"))
+        # A binary search, unrolled so that generated code reads the fences without copying them.
+        for bit in reversed(range(self.most_per_group.bit_length())):
+            further = f"_slice + {1 << bit}"
+            step = f"IF(try_element_at(_fences, {further}) <= _position, {further}, _slice)"
+            rows = rows.withColumn("_slice", F.expr(step))
+        return compute_once(rows.select(*df.columns, "_slice"), {"_slice": F.col("_slice")})
+
+
+def _position(order: Sequence[str]) -> Column:
+    return F.struct(*order) if len(order) > 1 else F.col(order[0])
+
+
+def across_slices(
+    sliced: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], highs: Mapping[str, Column]
+) -> DataFrame:
+    """One row per slice of a hot group, with each aggregate carried over the slices.
 
-    Sketches narrow the range about a hundredfold per step, so no rows are shuffled.
+    `_NAME_before` covers the group's earlier slices, and for `totals`, `_NAME_in_all` all of them.
     """
-    value = F.col(column)
-    while n_rows > session.slice_rows(df.sparkSession):
-        shares = [max(0.0, (n - 1) / n_rows - 0.004), min(1.0, n / n_rows + 0.004)]
-        low, high = df.agg(F.percentile_approx(value, shares, 1000)).first()[0]
-        ranges = [value < low, value.between(low, high), value > high]
-        for within, size in zip(ranges, df.agg(*map(F.count_if, ranges)).first()):
-            if n <= size:
-                break
-            n -= size
-        if size == n_rows:
-            # The sketch can't tell these values apart.
-            return rank_rows(df.select(value), [value], "_n").where(F.col("_n") == n).first()[0]
-        df, n_rows = df.where(within), size
-    return df.select(value).orderBy(value).offset(n - 1).first()[0]
+    figures = [figure.alias(f"_{name}") for name, figure in {**totals, **highs}.items()]
+    slices = sliced.where("_slice IS NOT NULL").groupBy(*keys, "_slice").agg(*figures)
+    window = Window.partitionBy(*keys).orderBy("_slice")
+    earlier, whole = window.rowsBetween(*_BEFORE), window.rowsBetween(*_ALL)
+    carried = {f"_{name}_before": F.max(f"_{name}").over(earlier) for name in highs}
+    for name in totals:
+        carried[f"_{name}_before"] = F.coalesce(F.sum(f"_{name}").over(earlier), F.lit(0))
+        carried[f"_{name}_in_all"] = F.sum(f"_{name}").over(whole)
+    return slices.withColumns(carried)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fathomark.functions.numbers import parse_integer, parse_number, parse_numbers, split_fields
 from fathomark.operators.ordering import scan_groups
-from fathomark.operators.relational import align_rows
+from fathomark.operators.relational import align_rows, compute_once
 from fathomark.operators.skew import spread_join
 
 # The fields of a detection file, in the order in which they are written.
@@ -23,10 +23,11 @@ def parse_detections(lines: DataFrame) -> DataFrame:
     Fields are separated by single spaces, and nothing is trimmed. Works on streams too.
     """
     complete = F.size(split_fields("line_text", " ")) == len(DETECTION_FIELDS)
-    parsed = lines.withColumn("_numbers", F.when(complete, parse_numbers("line_text", " ")))
-    status = F.when(F.isnotnull("_numbers"), "ok").when(complete, "bad_number")
-    fields = [F.expr(f"_numbers[{n}] AS {name}") for n, name in enumerate(DETECTION_FIELDS)]
-    return parsed.select(*lines.columns, status.otherwise("field_count").alias("status"), *fields)
+    parsed = lines.withColumn("_numbers", parse_numbers("line_text", " "))
+    good = F.size("_numbers") == len(DETECTION_FIELDS)
+    status = F.when(good, "ok").when(complete, "bad_number").otherwise("field_count")
+    fields = {c: F.when(good, F.expr(f"_numbers[{n}]")) for n, c in enumerate(DETECTION_FIELDS)}
+    return compute_once(parsed, {"status": status, **fields}).drop("_numbers")
 
 
 def good_detections(parsed: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def parse_points(lines: DataFrame, width: int = 6) -> DataFrame:
     """Add `features`: a line's `width` comma-separated numbers, or null for any other line."""
     parsed = lines.withColumn("_numbers", parse_numbers("line_text", ",", padded=True))
     features = F.when(F.size("_numbers") == width, F.col("_numbers"))
-    return parsed.select(*lines.columns, features.alias("features"))
+    return compute_once(parsed, {"features": features}).drop("_numbers")
 
 
 def refused_point_files(parsed: DataFrame) -> DataFrame:
@@ -114,7 +115,8 @@ def table_rows(lines: DataFrame) -> DataFrame:
         highest_before={"_header": "_line"},
     )
     values = "IF(width = _header.width, values, NULL) AS values"
-    return numbered.where("_nth > 1").selectExpr("batch_id", "_nth - 1 AS row_no", "line_no", values)
+    rows = numbered.where("_nth > 1")
+    return rows.selectExpr("batch_id", "_nth - 1 AS row_no", "line_no", values)
 
 
 def table_shapes(lines: DataFrame) -> DataFrame:

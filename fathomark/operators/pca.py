@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from fathomark.functions.text import format_variance_label
 from fathomark.functions.vectors import dot
-from fathomark.operators.blocks import from_lists, to_lists
+from fathomark.operators.arrays import from_lists, to_lists
 from fathomark.operators.points import DIMENSIONS
 from fathomark.operators.relational import top_per_group
 from fathomark.operators.skew import spread_join
+from fathomark.sources.workspace import count_rows
 
 # A ratio below this counts as none, and a direction is undefined if its gap is no larger.
 NEGLIGIBLE = 1e-6
@@ -195,7 +196,7 @@ def variance_labels(axes: DataFrame, group: str, enough: float = 0.9) -> DataFra
 def with_axes(df: DataFrame, axes: DataFrame, group: str) -> DataFrame:
     """Join points to their group's row in a stored table of axes."""
     # A row of axes takes the room of about ten ordinary rows.
-    return spread_join(df, axes, [group], lookup_rows=10 * axes.count())
+    return spread_join(df, axes, [group], lookup_rows=10 * count_rows(axes))
 
 
 def pca_project(

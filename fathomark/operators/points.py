@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fathomark.functions.numbers import all_finite, sql_double
 from fathomark.functions.vectors import squared_distances
+from fathomark.operators.relational import compute_once
 
 DIMENSIONS = ("x1", "x2", "x3", "x4", "x5", "x6")
 
@@ -43,11 +44,11 @@ def unpack_features(
 
 def with_nearest(df: DataFrame, squares: Column) -> DataFrame:
     """Add the `cluster_no` and `distance` of the least of an array of squared distances."""
-    return df.withColumn("_squares", squares).select(
-        *df.columns,
-        F.expr("int(array_position(_squares, array_min(_squares)) - 1) AS cluster_no"),
-        F.expr("sqrt(array_min(_squares)) AS distance"),
-    )
+    nearest = {
+        "cluster_no": F.expr("int(array_position(_squares, array_min(_squares)) - 1)"),
+        "distance": F.expr("sqrt(array_min(_squares))"),
+    }
+    return compute_once(df.withColumn("_squares", squares), nearest).drop("_squares")
 
 
 def assign_to_centres(

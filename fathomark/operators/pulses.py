@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fathomark.functions.numbers import round_half_even
+from fathomark.operators.arrays import group_starts, map_whole_groups, stack_columns
 from fathomark.operators.boxes import REGION, for_each_box, in_regions
-from fathomark.operators.cells import AXES, TIME, cell_counts, quantize, with_gaps
+from fathomark.operators.cells import AXES, TIME, cell_counts, with_gaps
 from fathomark.operators.neighbours import copy_to_neighbours, link_cells
 from fathomark.operators.ordering import scan_groups
-from fathomark.operators.skew import spread_groups, spread_join
-from fathomark.sources.workspace import materialize
+from fathomark.operators.skew import spread_join
+from fathomark.sources.workspace import count_rows, materialize
 
 _PLACE = [REGION, "label"]
 _SOURCE = [*_PLACE, "guess"]
@@ -50,67 +52,72 @@ def fit_pulse_periods(detections: DataFrame, boxes: DataFrame) -> DataFrame:
     amid the `n_linked_runs` runs whose cycles could be counted from one another. `phase` is
     `epoch` modulo `period`, in cycles.
     """
-    times = _times_by_place(detections, boxes)
-    gaps = materialize(with_gaps(times, _PLACE).where("gap > 0").drop("seq_no"))
-    runs = materialize(_runs(_fitting_gaps(gaps)))
-    n_runs = runs.count()
+    placed = _by_place(detections, boxes)
+    gaps = with_gaps(materialize(placed.select(*_PLACE, TIME).distinct()), _PLACE)
+    runs = materialize(_runs(_fitting_gaps(materialize(gaps.drop("previous_time")))))
     timing = _timing_within_runs(runs)
     for _ in range(_LINK_PASSES):
-        timing = _link_runs(spread_join(runs, timing, _SOURCE, lookup_rows=n_runs))
-    sources = timing.selectExpr(
-        REGION,
-        "source.*",
-        "n_linked_runs",
-        "period",
-        "source.jitter / sqrt(leverage) AS period_error",
+        timing = _link_runs(spread_join(runs, timing, _SOURCE, lookup_rows=count_rows(runs)))
+    positions = placed.groupBy(*_PLACE).agg(*(F.avg(axis).alias(axis) for axis in AXES))
+    sources = timing.join(positions, _PLACE).selectExpr(
+        *(REGION, *AXES, "n_pulses", "n_runs", "n_linked_runs", "period"),
+        "jitter / sqrt(leverage) AS period_error",
         "epoch",
         "pmod(epoch, period) / period AS phase",
+        "jitter",
     )
     return for_each_box(boxes, sources, "inner")
 
 
-def _times_by_place(detections: DataFrame, boxes: DataFrame) -> DataFrame:
+def _by_place(detections: DataFrame, boxes: DataFrame) -> DataFrame:
     """Boxed detections in or next to a dense cell, with the `label` of those linked cells."""
-    dense = cell_counts(detections).where(F.col("n_blips") >= _DENSE_BLIPS)
-    fringed = copy_to_neighbours(link_cells(dense)).groupBy(*AXES).agg(F.min("label").alias("label"))
-    boxed = quantize(in_regions(detections, boxes).withColumn("position", F.struct(*AXES)))
-    return materialize(spread_join(boxed, materialize(fringed), AXES).drop(*AXES))
+    dense = link_cells(cell_counts(detections).where(F.col("n_blips") >= _DENSE_BLIPS))
+    fringed = copy_to_neighbours(dense).groupBy(*AXES).agg(F.min("label"))
+    cell = {f"cell_{axis}": round_half_even(axis) for axis in AXES}
+    boxed = in_regions(detections, boxes).withColumns(cell)
+    labels = materialize(fringed.toDF(*cell, "label"))
+    return materialize(spread_join(boxed, labels, list(cell)).drop(*cell))
 
 
 def _fitting_gaps(gaps: DataFrame) -> DataFrame:
-    """The gaps that are a whole number of some proposed period, with that period as `guess`."""
+    """The gaps that are a whole number of `cycles` of some proposed period, the `guess`."""
     gaps = gaps.withColumn("bin", F.expr(f"floor(ln(gap) / {_BIN_WIDTH})"))
     bins = gaps.groupBy(*_PLACE, "bin").agg(F.avg("gap").alias("gap"), F.count("*").alias("n"))
-    places = spread_groups(bins, _PLACE).groupBy(*_PLACE)
+
+    def propose(rows: pa.Table, place: np.ndarray) -> pa.Table:
+        places = np.split(stack_columns(rows, ["gap", "n"]), group_starts(place)[1:])
+        guess = np.concatenate([_propose_periods(*own_bins.T) for own_bins in places])
+        return rows.select([*_PLACE, "bin"]).append_column("guess", [guess]).filter(guess > 0)
+
     schema = f"{REGION} bigint, label bigint, bin bigint, guess double"
-    guesses = materialize(places.applyInArrow(_propose_periods, schema))
-    cycles = "rint(gap / guess)"
-    fits = f"abs(gap / guess - {cycles}) <= {_TOLERANCE} * sqrt({cycles})"
-    return spread_join(gaps, guesses, [*_PLACE, "bin"]).where(fits).drop("bin", "gap")
+    guesses = materialize(map_whole_groups(bins, _PLACE, ["bin"], propose, schema))
+    counted = spread_join(gaps, guesses, [*_PLACE, "bin"])
+    counted = counted.withColumn("cycles", F.expr("rint(gap / guess)"))
+    return counted.where(f"abs(gap / guess - cycles) <= {_TOLERANCE} * sqrt(cycles)").drop("bin")
 
 
-def _propose_periods(bins: pa.Table) -> pa.Table:
-    """Take the period that explains the most gaps, again and again, until chance does as well."""
-    bins = bins.sort_by("bin")
-    gap, count = bins["gap"].to_numpy(), bins["n"].to_numpy()
+def _propose_periods(gap: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """For each bin of gaps at one place, the period that explains it, or 0.
+
+    The period that explains the most gaps is taken again and again, until chance does as well.
+    """
     guess = np.zeros(len(gap))
     while len(unexplained := np.flatnonzero(guess == 0)):
         sizes, counts = gap[unexplained], count[unexplained]
         ratio = sizes / sizes[:, None]
-        cycles = np.clip(np.rint(ratio), 1, _MAX_CYCLES)
+        cycles = np.rint(ratio).clip(1, _MAX_CYCLES)
         fits = np.abs(ratio - cycles) <= _TOLERANCE * np.sqrt(cycles)
         # Multiples count less, or half of a period would score as well as the period.
         best = (fits / np.sqrt(cycles) @ counts).argmax()
         in_range = counts[np.abs(ratio[best] - cycles[best]) <= 0.5].sum()
-        explained = fits[best]
-        if not _beyond_chance(counts[explained].sum() - 1, in_range - 1):
+        weights = counts * fits[best]
+        if not _beyond_chance(weights.sum() - 1, in_range - 1):
             break
-        weights = counts * explained
-        guess[unexplained[explained]] = (weights @ sizes) / (weights @ cycles[best])
-    return bins.select([*_PLACE, "bin"]).append_column("guess", [guess]).filter(guess > 0)
+        guess[unexplained[fits[best]]] = (weights @ sizes) / (weights @ cycles[best])
+    return guess
 
 
-def _beyond_chance(hits: int, tries: int) -> bool:
+def _beyond_chance(hits: float, tries: float) -> bool:
     """Whether so many fitting gaps are unlikely for the best of `tries` false periods."""
     if hits <= _CHANCE * tries:
         return False
@@ -122,24 +129,29 @@ def _beyond_chance(hits: int, tries: int) -> bool:
 
 
 def _runs(gaps: DataFrame) -> DataFrame:
-    """Each run's sums for a regression of its pulses' times on their cycles.
+    """Each run's sums for a regression of its pulses' lateness on their cycles.
 
-    `lateness` is how far a pulse falls behind the guessed period, counted from the run's start.
+    Cycles count from the run's start, and lateness is measured against the guessed period.
     """
-    chained = scan_groups(gaps, _SOURCE, [TIME], highest_before={"_reached": TIME})
-    opening = F.expr("IF(previous_time <=> _reached, NULL, previous_time)")
-    chained = chained.withColumn("_opens", opening)
-    chained = scan_groups(chained, _SOURCE, [TIME], highest_before={"_opened": "_opens"})
-    both_ends = f"explode(IF(_opens IS NULL, array({TIME}), array(_opens, {TIME}))) AS pulse"
-    pulses = (
-        chained.selectExpr(*_SOURCE, "position", "coalesce(_opens, _opened) AS start", both_ends)
-        .withColumn("cycle", F.expr("rint((pulse - start) / guess)"))
-        .withColumn("lateness", F.expr("pulse - start - cycle * guess"))
+    earlier = {"cycles_before": "cycles"}
+    chained = scan_groups(gaps, _SOURCE, [TIME], number="nth", total_before=earlier)
+    # Both numbers rise together until a gap that doesn't fit has been left out.
+    runs = chained.groupBy(*_SOURCE, F.expr("seq_no - nth AS run"))
+    cycle = "(cycles_before + cycles)"
+    lateness = f"{TIME} - {cycle} * guess"
+    sums = [f"regr_{name}({lateness}, {cycle}) AS {name}" for name in ("sxx", "sxy", "syy")]
+    sums += ["count(*) AS n", f"min({TIME} - gap) AS start"]
+    sums += [f"avg({cycle}) - min(cycles_before) AS dx", f"avg({TIME}) - min({TIME} - gap) AS dt"]
+    # Those sums cover the pulse at the end of each gap. The run's first pulse is added here.
+    share, dy = "n / (n + 1)", "(dt - dx * guess)"
+    return runs.agg(*map(F.expr, sums)).selectExpr(
+        *(*_SOURCE, "start", "n + 1 AS n"),
+        f"{share} * dx AS mean_cycle",
+        f"{share} * dt AS mean_offset",
+        f"sxx + {share} * dx * dx AS sxx",
+        f"sxy + {share} * dx * {dy} AS sxy",
+        f"syy + {share} * {dy} * {dy} AS syy",
     )
-    sums = [f"regr_{name}(lateness, cycle) AS {name}" for name in ("sxx", "sxy", "syy")]
-    sums += ["count(*) AS n", "avg(cycle) AS mean_cycle", "avg(pulse - start) AS mean_offset"]
-    sums += [f"sum(position.{axis}) AS sum_{axis}" for axis in AXES]
-    return pulses.groupBy(*_SOURCE, "start").agg(*map(F.expr, sums))
 
 
 def _timing_within_runs(runs: DataFrame) -> DataFrame:
@@ -150,11 +162,8 @@ def _timing_within_runs(runs: DataFrame) -> DataFrame:
     variance = "(sum(syy) - pow(sum(sxy), 2) / sum(sxx)) / greatest(sum(n) - count(*) - 1, 1)"
     # Doubles resolve a time no better than this, even if the pulses are exact.
     resolution = "1e-15 * max(abs(start) + mean_offset)"
-    figures = [f"sum(sum_{axis}) / sum(n) AS {axis}" for axis in AXES]
-    figures += ["sum(n) AS n_pulses", "count(*) AS n_runs"]
-    figures += [f"greatest(sqrt(abs({variance})), {resolution}) AS jitter"]
     fitted = runs.groupBy(*_SOURCE).agg(
-        F.expr(f"struct({', '.join(figures)}) AS source"),
+        F.expr(f"greatest(sqrt(abs({variance})), {resolution}) AS jitter"),
         F.expr("guess + sum(sxy) / sum(sxx) AS period"),
         F.expr("sum(sxx) AS leverage"),
         F.expr("max(struct(n, start + mean_offset AS time, mean_cycle AS cycle)) AS longest"),
@@ -167,14 +176,16 @@ def _link_runs(runs: DataFrame) -> DataFrame:
     """From runs joined to their source's timing, a better timing that uses the linkable ones."""
     first_cycle = "rint((start - epoch + mean_offset) / period - mean_cycle)"
     countable = f"drift < {_MAX_CYCLE_ERROR} * period"
-    on_time = "abs(late) <= 4 * hypot(drift, source.jitter)"
+    on_time = "abs(late) <= 4 * hypot(drift, jitter)"
     placed = (
         runs.withColumn("x", F.expr(f"{first_cycle} + mean_cycle"))
         .withColumn("late", F.expr("start - epoch + mean_offset - x * period"))
-        .withColumn("drift", F.expr("abs(x) * source.jitter / sqrt(leverage)"))
+        .withColumn("drift", F.expr("abs(x) * jitter / sqrt(leverage)"))
         .withColumn("w", F.expr(f"IF({countable} AND {on_time}, n, 0)"))
     )
-    sums = placed.groupBy(*_SOURCE, "source", "period", "epoch").agg(
+    sums = placed.groupBy(*_SOURCE, "jitter", "period", "epoch").agg(
+        F.expr("sum(n) AS n_pulses"),
+        F.expr("count(*) AS n_runs"),
         F.expr("count_if(w > 0) AS n_linked_runs"),
         F.expr("sum(w * x) / greatest(sum(w), 1) AS mean_x"),
         F.expr("sum(w * late) / greatest(sum(w), 1) AS mean_late"),
@@ -185,9 +196,7 @@ def _link_runs(runs: DataFrame) -> DataFrame:
     leverage = "(sum_xx - sum_x * mean_x)"
     slope = f"(sum_xy - sum_x * mean_late) / {leverage}"
     return sums.selectExpr(
-        *_SOURCE,
-        "source",
-        "n_linked_runs",
+        *(*_SOURCE, "jitter", "n_pulses", "n_runs", "n_linked_runs"),
         f"epoch + rint(mean_x) * period + mean_late + (rint(mean_x) - mean_x) * {slope} AS epoch",
         f"period + {slope} AS period",
         f"{leverage} AS leverage",

@@ -14,15 +14,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fathomark import session
+from fathomark.operators.arrays import group_starts, map_whole_groups, stack_columns
 from fathomark.operators.box_join import HIGHS, LOWS, is_sound_box, join_boxes
-from fathomark.operators.boxes import REGION, STEPS_PER_UNIT, for_each_box, in_regions, in_steps
-from fathomark.operators.cells import AXES, FINE, TIME, busiest_first, cell_counts, mean_gap, top_cell
+from fathomark.operators.boxes import (
+    REGION,
+    STEPS_PER_UNIT,
+    for_each_box,
+    from_steps,
+    in_regions,
+    in_steps,
+)
+from fathomark.operators.cells import (
+    AXES,
+    FINE,
+    TIME,
+    busiest_first,
+    cell_counts,
+    mean_gap,
+    top_cell,
+)
+from fathomark.operators.medians import group_medians
 from fathomark.operators.neighbours import peak_cells
-from fathomark.operators.ordering import group_medians
-from fathomark.operators.relational import union_all
-from fathomark.operators.skew import spread_groups, spread_join
-from fathomark.sources.workspace import materialize, pin
+from fathomark.operators.relational import compute_once, union_all
+from fathomark.operators.skew import oversized_groups, spread_join
+from fathomark.sources.workspace import count_rows, materialize, pin
 
 # The scatter that a source is assumed to have on each axis.
 SIGMA = 0.1
@@ -39,10 +54,6 @@ def _to_steps(sources: Sequence[str]) -> dict[str, Column]:
     return {c: F.expr(f"rint({source} * {STEPS_PER_UNIT})") for c, source in zip(CENTRE, sources)}
 
 
-def _from_steps(names: Sequence[str]) -> dict[str, Column]:
-    return {name: F.expr(f"{name} / {STEPS_PER_UNIT} + 0D") for name in names}
-
-
 def _within(centre: Sequence[str], distance: float) -> Column:
     offsets = ", ".join(f"abs({axis} - {at})" for axis, at in zip(AXES, centre))
     return F.expr(f"greatest({offsets}) <= {_steps(distance)}")
@@ -55,7 +66,7 @@ def _gather(detections: DataFrame, centres: DataFrame, distance: float) -> DataF
         for side, sign in ((LOWS, "-"), (HIGHS, "+"))
         for bound, centre in zip(side, CENTRE)
     }
-    return in_steps(join_boxes(detections, centres.withColumns(bounds)))
+    return in_steps(join_boxes(detections, compute_once(centres, bounds)))
 
 
 def _rounded_medians(
@@ -86,7 +97,7 @@ def sigma_box_counts(
     `centres` has the columns `CENTRE`. The result has its other columns, `sigma_multiple` and
     `n_blips`.
     """
-    centres = centres.withColumns(_to_steps(CENTRE))
+    centres = compute_once(centres, _to_steps(CENTRE))
     near = _gather(detections, centres.select(*CENTRE).distinct(), sigma * max(multiples))
     counts = near.groupBy(*CENTRE).agg(
         *(F.count_if(_within(CENTRE, sigma * m)).alias(f"_within_{m}") for m in multiples)
@@ -111,7 +122,7 @@ def refine_cells(
     medians = _rounded_medians(near.where(_within(CENTRE, half_width)), CENTRE, _MEDIAN, "n_wide")
     close_time = F.when(_within(_MEDIAN, 3 * sigma), F.col(TIME))
     figures = (
-        spread_join(near, medians, CENTRE, lookup_rows=cells.count())
+        spread_join(near, medians, CENTRE, lookup_rows=count_rows(cells))
         .groupBy(*medians.columns)
         .agg(
             F.count_if(_within(_MEDIAN, sigma)).alias("n_one_sigma"),
@@ -120,9 +131,8 @@ def refine_cells(
             F.max(close_time).alias("_last"),
         )
         .select("*", mean_gap("_first", "_last", "n_three_sigma"))
-        .withColumns(_from_steps(_MEDIAN))
     )
-    return cells.join(figures, CENTRE, "left").drop(*CENTRE, "_first", "_last")
+    return cells.join(from_steps(figures, _MEDIAN), CENTRE, "left").drop(*CENTRE, "_first", "_last")
 
 
 def refine_candidates(
@@ -151,41 +161,45 @@ def recentre_boxes(
     a detection. A move is at most one radius long, so one join gathers all the detections that a
     walk can meet. Walks that fit a task then finish there; the others go a move at a time.
     """
-    inside = in_steps(in_regions(detections, boxes))
+    inside = materialize(in_steps(in_regions(detections, boxes)).drop(TIME))
     starts = materialize(_rounded_medians(inside, [REGION], CENTRE, "_size").drop("_size"))
     near = materialize(_gather(detections, starts, radius * (max_moves + 1)).drop(TIME))
-    sizes = near.groupBy(REGION).count()
-    crowded = sizes.where(F.col("count") > session.task_rows(near.sparkSession)).select(REGION)
-
     walks = []
-    if n_crowded := crowded.count():
-        of_crowded = partial(spread_join, lookup=crowded, keys=[REGION], lookup_rows=n_crowded)
+    if (crowded := oversized_groups(near, [REGION])) is not None:
+        of_crowded = partial(spread_join, lookup=crowded, keys=[REGION])
         around = materialize(of_crowded(near.drop(*CENTRE), how="semi"))
         walks += _walk_in_step(around, of_crowded(starts, how="semi"), radius, max_moves)
         near = of_crowded(near, how="anti")
     walks.append(_walk_alone(near, radius, max_moves))
-    return for_each_box(boxes, union_all(walks).withColumns(_from_steps(CENTRE)), "inner")
+    return for_each_box(boxes, from_steps(union_all(walks), CENTRE), "inner")
 
 
 def _walk_alone(near: DataFrame, radius: float, max_moves: int) -> DataFrame:
     """Finish each region's walk inside one task."""
     reach = _steps(radius)
 
-    def walk(rows: pa.Table) -> pa.Table:
-        points = np.column_stack([rows[axis].to_numpy() for axis in AXES])
-        centre = np.array([rows[name][0].as_py() for name in CENTRE])
-        for n_moves in range(max_moves + 1):
-            close = points[np.abs(points - centre).max(axis=1) <= reach]
-            median = np.rint(np.median(close, axis=0)) if len(close) else centre
-            if n_moves == max_moves or np.array_equal(median, centre):
-                break
-            centre = median
-        figures = {"n_moves": np.int32([n_moves]), "n_blips": [len(close)]}
-        return pa.table({REGION: rows[REGION][:1], **dict(zip(CENTRE, centre[:, None])), **figures})
+    def walk(rows: pa.Table, region: np.ndarray) -> pa.Table:
+        firsts = rows.take(group_starts(region))
+        points, centres = stack_columns(rows, AXES), stack_columns(firsts, CENTRE)
+        ascending = [np.lexsort((values, region)) for values in points.T]
+        n_moves = np.zeros(len(centres), np.int32)
+        while True:
+            close = np.abs(points - centres[region]).max(axis=1) <= reach
+            n_blips = np.bincount(region[close], minlength=len(centres))
+            walking = np.flatnonzero((n_blips > 0) & (n_moves < max_moves))
+            middles = (n_blips.cumsum() - [n_blips // 2 + 1, (n_blips + 1) // 2])[:, walking]
+            chosen = [order[close[order]][middles] for order in ascending]
+            medians = np.rint([points[pair, n].mean(axis=0) for n, pair in enumerate(chosen)]).T
+            moves = (medians != centres[walking]).any(axis=1)
+            if not moves.any():
+                figures = {**dict(zip(CENTRE, centres.T)), "n_moves": n_moves, "n_blips": n_blips}
+                return pa.table({REGION: firsts[REGION], **figures})
+            centres[walking] = medians
+            n_moves[walking] += moves
 
     centre_fields = ", ".join(f"{name} double" for name in CENTRE)
     schema = f"{REGION} bigint, {centre_fields}, n_moves int, n_blips bigint"
-    return spread_groups(near, [REGION]).groupBy(REGION).applyInArrow(walk, schema)
+    return map_whole_groups(near, [REGION], [], walk, schema)
 
 
 def _walk_in_step(

@@ -49,6 +49,19 @@ def align_rows(left: DataFrame, right: DataFrame, keys: Sequence[str] = ("row_id
     return checked.select(*keys, "_left.*", "_right.*")
 
 
+def compute_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like `withColumns`, for costly expressions that are later filtered or joined on.
+
+    Spark pushes a filter below a projection by copying the expressions into it, once for every
+    mention. It doesn't push one through a generator, so the values pass through a one-row array.
+    """
+    names = list(dict.fromkeys([*df.columns, *columns]))
+    kept = [f"`{name}`" for name in df.columns if name not in columns]
+    values = ", ".join(f"`{name}`" for name in columns)
+    generated = df.withColumns(dict(columns)).selectExpr(*kept, f"inline(array(struct({values})))")
+    return generated.select(*names)
+
+
 def top_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str
 ) -> DataFrame:

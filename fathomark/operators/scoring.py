@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from fathomark.functions.numbers import is_finite_vector
 from fathomark.functions.vectors import absolute_differences, mean_absolute_difference
-from fathomark.operators.blocks import from_lists, to_lists
+from fathomark.operators.arrays import from_lists, to_lists
+from fathomark.operators.medians import nth_smallest
 from fathomark.operators.network import Network
-from fathomark.operators.ordering import nth_smallest, rank_rows
+from fathomark.operators.ordering import rank_rows
 from fathomark.sources.workspace import literal_table
 
 HOLDOUT = 0.2

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathomark import session
-from fathomark.sources.workspace import pin
+from fathomark.sources.workspace import count_rows, materialize, pin
 
 SAMPLES_PER_SLICE = 32
 # Slices grow rather than exceed this number, which bounds every table that describes them.
-MAX_SLICES = 100_000
+MAX_SLICES = 1_000_000
 
 
 def sample_if_hot(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -22,14 +22,25 @@ def sample_if_hot(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     rows_per_slice = session.slice_rows(df.sparkSession)
     fraction = min(1.0, SAMPLES_PER_SLICE / rows_per_slice)
-    sizes = df.select(*keys).sample(fraction, seed=1).groupBy(*keys).agg(F.count("*").alias("_n"))
-    total, largest = (n or 0 for n in sizes.agg(F.sum("_n"), F.max("_n")).first())
+    sample = df.sample(fraction, seed=1).select(F.xxhash64(*keys).alias("key"))
+    sizes = sample.rollup("key").count().orderBy(F.desc("count")).take(2)
+    total, largest = [size["count"] for size in sizes] or [0, 0]
     rows_per_slice = max(rows_per_slice, total / fraction / MAX_SLICES)
     if largest / fraction <= rows_per_slice:
         return None
     return df.sample(min(1.0, SAMPLES_PER_SLICE / rows_per_slice), seed=1)
 
 
+def oversized_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that have more rows than a task may hold, by exact count; None if there are none."""
+    limit = session.task_rows(df.sparkSession)
+    if count_rows(df) <= limit:
+        return None
+    sizes = df.groupBy(*keys).agg(F.count("*").alias("_n"))
+    oversized = materialize(sizes.where(F.col("_n") > limit).drop("_n"))
+    return oversized if count_rows(oversized) else None
+
+
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -47,7 +58,7 @@ def spread_join(
     """
     keys = list(keys)
     if lookup_rows is None:
-        lookup_rows = lookup.count()
+        lookup_rows = count_rows(lookup)
     if lookup_rows <= session.broadcast_rows(rows.sparkSession):
         lookup = F.broadcast(lookup)
     elif (sample := sample_if_hot(rows, keys)) is not None:

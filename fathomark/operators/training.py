@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathomark import session
-from fathomark.operators.blocks import Blocks, from_lists
+from fathomark.operators.arrays import from_lists
+from fathomark.operators.blocks import Blocks
 from fathomark.operators.curves import THRESHOLD
 from fathomark.operators.network import Network, untrained
 from fathomark.sources.workspace import literal_table

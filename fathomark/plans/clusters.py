@@ -9,9 +9,8 @@ from fathomark.functions.numbers import is_finite_vector
 from fathomark.jobs import clusters as jobs
 from fathomark.operators import kmeans, pca, points, shapes
 from fathomark.operators.points import DIMENSIONS
-from fathomark.plans.ingest import restore_files
+from fathomark.plans.inputs import restore_files, stored_centres
 from fathomark.sources import sinks
-from fathomark.sources.models import load_centres
 from fathomark.sources.tables import read_table
 from fathomark.sources.workspace import pin, scratch_path
 
@@ -19,10 +18,6 @@ _N_CLUSTERS = 6
 _EMBEDDING_WIDTH = 64
 
 
-def stored_centres(spark: SparkSession, data_dir: str) -> list[list[float]]:
-    return load_centres(read_table(spark, data_dir, "saved_models"), "centres")
-
-
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.sound_points(read_table(spark, data_dir, "space_points"))
 

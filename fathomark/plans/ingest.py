@@ -6,23 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fathomark.jobs import ingest
 from fathomark.operators import parsing
+from fathomark.plans.inputs import archived_lines, restore_files
 from fathomark.sources import text
-from fathomark.sources.sinks import write_deliveries
-from fathomark.sources.tables import lines_of_kind, read_table
+from fathomark.sources.tables import read_table
 from fathomark.sources.workspace import scratch_path
 
 
-def archived_lines(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return lines_of_kind(read_table(spark, data_dir, "file_lines"), kind)
-
-
-def restore_files(spark: SparkSession, data_dir: str, kind: str) -> str:
-    """Unpack the archived files of one kind, line for line, and return their folder."""
-    folder = scratch_path(spark, kind)
-    write_deliveries(archived_lines(spark, data_dir, kind), folder)
-    return folder
-
-
 def ingest_detection_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the detection files, typed if it is good and otherwise quarantined."""
     folder = restore_files(spark, data_dir, "blips")

@@ -7,16 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from fathomark.jobs import regression as jobs
 from fathomark.operators import curves, scoring, training
 from fathomark.operators.network import Network
-from fathomark.plans.ingest import restore_files
-from fathomark.sources.models import load_network
+from fathomark.plans.inputs import restore_files, stored_network
 from fathomark.sources.tables import read_table
 from fathomark.sources.workspace import scratch_path
 
 
-def stored_network(spark: SparkSession, data_dir: str, name: str) -> Network:
-    return load_network(read_table(spark, data_dir, "saved_models"), name)
-
-
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "training_samples")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fathomark.functions import text
@@ -9,7 +11,8 @@ from fathomark.jobs import signals as jobs
 from fathomark.jobs.signals import CANDIDATES
 from fathomark.operators import box_join, boxes, cells, neighbours, pulses, refinement, relational
 from fathomark.operators.cells import AXES, FINE
-from fathomark.plans.ingest import restore_files
+from fathomark.plans.inputs import restore_files
+from fathomark.sources import catalog
 from fathomark.sources.tables import read_table, read_tables
 from fathomark.sources.workspace import scratch_path
 
@@ -59,6 +62,12 @@ def cell_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.cell_periods(_detections(spark, data_dir))
 
 
+def create_table_as(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cell periods, stored as a named table for later SQL and read back."""
+    name, path = f"cell_periods_{uuid.uuid4().hex}", scratch_path(spark, "cell_periods")
+    return catalog.create_table_as(cell_periods(spark, data_dir), name, path)
+
+
 def mean_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fine cell's mean gap, which shows emitters that repeat at exactly one position."""
     return cells.cell_periods(_detections(spark, data_dir), FINE).select(*AXES, "mean_gap")

@@ -1,76 +1,104 @@
-"""The streaming jobs as queries: each reads its tables as streams until it has caught up."""
+"""The streaming jobs on a data folder, whose tables they read as streams.
+
+Each gives its result once it has caught up. With an `output_dir`, its tables and progress are kept
+there, and the next call reads only what has landed since. With an `interval`, it never ends.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fathomark.operators.delivery import nearby_customers
-from fathomark.plans.clusters import stored_centres
-from fathomark.plans.regression import stored_network
+from fathomark.plans.inputs import stored_centres, stored_network
 from fathomark.sources.tables import lines_of_kind, read_table, read_tables, stream_table
 from fathomark.sources.workspace import scratch_path
 from fathomark.streaming import clusters, delivery, grids, regression, signals
 
 
-def stream_detection_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def _folder(spark: SparkSession, output_dir: str | None) -> str:
+    return output_dir or scratch_path(spark, "stream")
+
+
+def stream_detection_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each detection file's good and bad lines, tallied from what the stream has written."""
     lines = lines_of_kind(stream_table(spark, data_dir, "file_lines"), "blips")
-    return signals.ingest_detections(lines, scratch_path(spark, "stream")).wait()
+    return signals.ingest_detections(lines, _folder(spark, output_dir), interval).wait()
 
 
-def stream_zip_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zip_demand(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The demand of every code near the depot, from streams of orders and lines."""
     orders = stream_table(spark, data_dir, "order_headers")
-    details = stream_table(spark, data_dir, "order_details")
+    lines = stream_table(spark, data_dir, "order_details")
     nearby = nearby_customers(*read_tables(spark, data_dir, "buyers", "zip_points"))
-    return delivery.track_demand(orders, details, nearby, scratch_path(spark, "stream")).wait()
+    return delivery.track_demand(orders, lines, nearby, _folder(spark, output_dir), interval).wait()
 
 
-def stream_cell_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cell_periods(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The count and period of every cell that repeats."""
     detections = stream_table(spark, data_dir, "detections")
-    return signals.track_cell_periods(detections, scratch_path(spark, "stream")).wait()
+    return signals.track_cell_periods(detections, _folder(spark, output_dir), interval).wait()
 
 
-def stream_cell_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cell_bursts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Every burst of three or more pulses, with a period that silences don't inflate."""
     detections = stream_table(spark, data_dir, "detections")
-    return signals.track_bursts(detections, scratch_path(spark, "stream")).wait()
+    return signals.track_bursts(detections, _folder(spark, output_dir), interval).wait()
 
 
-def stream_box_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_box_activity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Every search box's detections per hour."""
     detections = stream_table(spark, data_dir, "detections")
     boxes = read_table(spark, data_dir, "search_boxes")
-    return signals.track_box_activity(detections, boxes, scratch_path(spark, "stream")).wait()
+    job = signals.track_box_activity(detections, boxes, _folder(spark, output_dir), interval)
+    return job.wait()
 
 
-def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_kmeans(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Six cluster centres, learnt from the stream of points."""
     points = stream_table(spark, data_dir, "space_points")
-    return clusters.learn_centres(points, scratch_path(spark, "stream")).wait()
+    return clusters.learn_centres(points, _folder(spark, output_dir), interval).wait()
 
 
-def stream_cluster_extents(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cluster_extents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The size, mean and bounding box of each stored centre's points."""
     points, centres = stream_table(spark, data_dir, "space_points"), stored_centres(spark, data_dir)
-    return clusters.track_extents(points, centres, scratch_path(spark, "stream")).wait()
+    return clusters.track_extents(points, centres, _folder(spark, output_dir), interval).wait()
 
 
-def stream_score_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_samples(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The stored deep network's error by elapsed time, from the predictions that it has written."""
     samples = stream_table(spark, data_dir, "training_samples")
     network = stored_network(spark, data_dir, "deep")
-    return regression.score_samples(samples, network, scratch_path(spark, "stream")).wait()
+    return regression.score_samples(samples, network, _folder(spark, output_dir), interval).wait()
 
 
-def stream_run_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_progress(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The state of every training run, from its log."""
     logs = stream_table(spark, data_dir, "learning_curves")
-    return regression.track_runs(logs, scratch_path(spark, "stream")).wait()
+    return regression.track_runs(logs, _folder(spark, output_dir), interval).wait()
 
 
-def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_readings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Every plate's current grid."""
     readings = stream_table(spark, data_dir, "plate_readings")
-    return grids.track_latest(readings, scratch_path(spark, "stream")).wait()
+    return grids.track_latest(readings, _folder(spark, output_dir), interval).wait()

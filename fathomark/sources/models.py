@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathomark.operators.blocks import from_lists, to_lists
+from fathomark.operators.arrays import from_lists, to_lists
 from fathomark.operators.network import Network, from_layers
 from fathomark.operators.training import Progress, Recipe
 from fathomark.sources import files

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from fathomark import session
 from fathomark.sources import files
 
 
@@ -44,6 +45,7 @@ def write_deliveries(lines: DataFrame, path: str) -> None:
 
     A long delivery is cut into consecutive part files. `read_lines` reverses this.
     """
-    ordered = lines.repartitionByRange("batch_id", "line_no")
+    n_tasks = session.shuffle_partitions(lines.sparkSession)
+    ordered = lines.repartitionByRange(n_tasks, "batch_id", "line_no")
     ordered = ordered.sortWithinPartitions("batch_id", "line_no")
     ordered.select("batch_id", "line_text").write.partitionBy("batch_id").text(path)

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fathomark import session
 from fathomark.functions.numbers import parse_numbers
 from fathomark.operators.parsing import table_rows
-from fathomark.sources import files
+from fathomark.operators.relational import compute_once
+from fathomark.operators.skew import spread_groups
 from fathomark.sources.workspace import materialize
 
+# Parsing costs much per byte, so an input of only a few uneven splits is first spread out.
+_MIN_SPLITS_PER_TASK = 8
+
 
 def read_delimited(
     spark: SparkSession, path: str, sep: str = " ", schema: str | None = None
@@ -31,12 +36,11 @@ def read_numeric_lines(
     spark: SparkSession, path: str, columns: Sequence[str], sep: str = ","
 ) -> DataFrame:
     """Read lines of one finite number per column. Any other line fails the job, and is named."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    parsed = lines.withColumn("_numbers", parse_numbers("value", sep, padded=sep != " "))
-    problem = F.format_string(f"not {len(columns)} numbers in %s: '%s'", "_metadata.file_path", "value")
-    numbers = _or_fail(F.size("_numbers") == len(columns), F.col("_numbers"), problem)
-    checked = parsed.select(numbers.alias("_checked"))
-    return checked.select(*(F.col("_checked")[n].alias(name) for n, name in enumerate(columns)))
+    lines = spark.read.text(path, recursiveFileLookup=True).select("value", "_metadata.file_path")
+    parsed = compute_once(lines, {"_numbers": parse_numbers("value", sep, padded=sep != " ")})
+    problem = F.format_string(f"not {len(columns)} numbers in %s: '%s'", "file_path", "value")
+    checked = parsed.where(F.assert_true(F.size("_numbers") == len(columns), problem).isNull())
+    return checked.select(*(F.col("_numbers")[n].alias(name) for n, name in enumerate(columns)))
 
 
 def read_feature_csv(spark: SparkSession, path: str, out_col: str = "features") -> DataFrame:
@@ -51,35 +55,30 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text as (batch_id, line_no, line_text), with each delivery's lines numbered from 1.
 
     If `path` has subfolders `batch_id=N`, each is one delivery, made of its part files in order.
-    Otherwise each file is a delivery whose `batch_id` is its name, or '' if `path` is that file.
+    Otherwise each file is a delivery whose `batch_id` is its name.
     Large files are still split between tasks: a line's number is its place in its split plus the
     lines of the splits before it.
     """
     text = spark.read.text(path)
     if "batch_id" in text.columns:
         batch_id = F.col("batch_id").cast("bigint")
-    elif files.is_file(spark, path):
-        batch_id = F.lit("")
     else:
         batch_id = F.col("_metadata.file_name")
-    # Stored, because a second scan might split the files differently.
-    lines = materialize(
-        text.select(
-            batch_id.alias("batch_id"),
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_start"),
-            F.monotonically_increasing_id().alias("_id"),
-            F.col("value").alias("line_text"),
-        )
+    lines = text.select(
+        batch_id.alias("batch_id"),
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line_text"),
     )
-    splits = lines.groupBy("batch_id", "_file", "_start")
-    splits = splits.agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
+    if text.rdd.getNumPartitions() < _MIN_SPLITS_PER_TASK * session.shuffle_partitions(spark):
+        lines = spread_groups(lines, ["_id"])
+    # Stored, because a second scan might split the files differently.
+    lines = materialize(lines)
+    split = ["batch_id", "_file", "_start"]
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
     in_order = Window.partitionBy("batch_id").orderBy(F.length("_file"), "_file", "_start")
-    shift = F.sum("_lines").over(in_order) - F.col("_last_id")
+    shifts = sizes.select(*split, (F.sum("_lines").over(in_order) - F.col("_last_id")).alias("_shift"))
     # A split is the join key, so no key has more rows than one task read.
-    numbered = lines.join(splits.select("_file", "_start", shift.alias("_shift")), ["_file", "_start"])
+    numbered = lines.join(shifts, split)
     return numbered.selectExpr("batch_id", "_id + _shift AS line_no", "line_text")
-
-
-def _or_fail(condition: Column, value: Column, problem: Column) -> Column:
-    return F.when(condition, value).otherwise(F.raise_error(problem))
