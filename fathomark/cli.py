@@ -35,7 +35,8 @@ _PLACES = {
 }
 
 
-def _public_functions(*modules) -> dict[str, Callable]:
+def public_functions(*modules) -> dict[str, Callable]:
+    """The functions that these modules define and export, by name."""
     return {
         name: function
         for module in modules
@@ -44,10 +45,15 @@ def _public_functions(*modules) -> dict[str, Callable]:
     }
 
 
-QUERIES = _public_functions(
-    delivery_queries, ingest_queries, signal_queries, cluster_queries, regression_queries, grid_queries
+QUERIES = public_functions(
+    delivery_queries,
+    ingest_queries,
+    signal_queries,
+    cluster_queries,
+    regression_queries,
+    grid_queries,
 )
-STREAMS = _public_functions(streams)
+STREAMS = public_functions(streams)
 
 
 def rank_sites(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -169,7 +175,8 @@ def _parser() -> argparse.ArgumentParser:
         discovery.add_argument("--seed", type=int, default=1)
 
     usual = Recipe()
-    for trainer in (command(train, "features", "targets", "output"), command(fit, "data", "output")):
+    for run, inputs in ((train, ["features", "targets"]), (fit, ["data"])):
+        trainer = command(run, *inputs, "output")
         widths = (usual.n_features, usual.n_targets)
         trainer.add_argument("--widths", type=int, nargs=2, default=widths, metavar=("IN", "OUT"))
         trainer.add_argument("--hidden", type=int, nargs="+", default=usual.hidden)

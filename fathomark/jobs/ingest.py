@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathomark.operators import parsing
-from fathomark.operators.cells import AXES, cell_periods, mean_gap
+from fathomark.operators.cells import AXES, cell_periods, mean_gap, merged_time_span
 from fathomark.operators.ordering import rank_rows
 from fathomark.operators.skew import spread_join
 from fathomark.sources.files import is_file, require_absent
@@ -94,15 +94,13 @@ def merge_detection_files(table: KeyedTable, lines: DataFrame) -> None:
     parsed = materialize(parsing.parse_detections(lines).drop("line_no", "line_text"))
     if parsed.isEmpty():
         return
-    new = materialize(cell_periods(parsed).withColumn("n_new", F.col("n_blips")))
-    cells = table.read(only=new.select(*AXES)).unionByName(new).groupBy(*AXES)
-    cells = cells.agg(
-        F.sum("n_blips").alias("n_blips"),
+    new = cell_periods(parsed).withColumn("n_new", F.col("n_blips"))
+    combine = [
+        *merged_time_span(),
         F.sum("n_new").alias("n_new"),
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-    )
+        mean_gap("min(first_time)", "max(last_time)", "sum(n_blips)"),
+    ]
     receipt = parsed.groupBy("batch_id").agg(
         F.count("*").alias("n_lines"), F.expr("count_if(status = 'ok')").alias("n_good")
     )
-    table.upsert(cells.select("*", mean_gap()), receipt=receipt)
+    table.accumulate(new, combine, receipt=receipt)

@@ -43,7 +43,9 @@ def write_cell_count_report(counts: DataFrame, path: str) -> None:
     write_text_report(counts, format_cell_line(AXES, "n_blips"), path, cells.busiest_first())
 
 
-def write_box_reports(detections: DataFrame, boxes: Mapping[str, Box], output_dir: str) -> DataFrame:
+def write_box_reports(
+    detections: DataFrame, boxes: Mapping[str, Box], output_dir: str
+) -> DataFrame:
     """Write each box's fine cells, with their counts and times, to a new folder `box_NAME`.
 
     Returns the lines as (report, line_text, box_total).
@@ -63,7 +65,7 @@ def write_box_reports(detections: DataFrame, boxes: Mapping[str, Box], output_di
     return lines.join(totals, "report").drop("n_blips")
 
 
-def count_around_candidates(detections: DataFrame, candidates: Mapping[str, Candidate]) -> DataFrame:
+def count_around(detections: DataFrame, candidates: Mapping[str, Candidate]) -> DataFrame:
     """One row with each candidate's count in its wide box and within three and one sigma."""
     boxes = {f"wide_{name}": candidate.wide_box for name, candidate in candidates.items()}
     for label, multiple in (("three_sigma", 3), ("one_sigma", 1)):
@@ -96,6 +98,6 @@ def mine_signals(
     wide_boxes = {name: candidate.wide_box for name, candidate in candidates.items()}
     write_box_reports(detections, wide_boxes, output_dir)
 
-    counts = count_around_candidates(detections, candidates).first().asDict()
+    counts = count_around(detections, candidates).first().asDict()
     counts = [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]
     return busiest.select(*AXES, "n_blips", "mean_gap", *counts)

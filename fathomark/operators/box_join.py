@@ -78,7 +78,7 @@ def is_sound_box() -> Column:
 
 
 def join_boxes(detections: DataFrame, boxes: DataFrame) -> DataFrame:
-    """One row per detection and box that holds it. The detections may be a stream.
+    """One row per detection and box that holds it.
 
     Rows have fine coordinates, and all columns of the box but its bounds.
     """

@@ -23,6 +23,7 @@ from fathomark.operators.cells import (
     with_gaps,
 )
 from fathomark.operators.medians import group_medians
+from fathomark.operators.ordering import scan_groups
 from fathomark.operators.skew import spread_join
 from fathomark.sources.workspace import materialize
 
@@ -70,7 +71,7 @@ def box_timelines(detections: DataFrame, boxes: DataFrame) -> DataFrame:
 
 
 def box_activity(detections: DataFrame, boxes: DataFrame, window: float = 3600.0) -> DataFrame:
-    """Each box's count and first and last time per window of time. Works on streams too."""
+    """Each box's count and first and last time per window of time."""
     window_start = round_down(TIME, window).alias("window_start")
     return join_boxes(detections, boxes).groupBy("box_id", window_start).agg(*time_span())
 
@@ -84,7 +85,7 @@ def box_medians(detections: DataFrame, boxes: DataFrame) -> DataFrame:
     deviations = spread_join(matches, medians, [REGION]).selectExpr(
         REGION, *(f"abs({axis} - median_{axis}) AS {name}" for axis, name in zip(AXES, names))
     )
-    figures = medians.join(group_medians(deviations, [REGION], names, "_size").drop("_size"), REGION)
+    figures = medians.join(group_medians(deviations, [REGION], names, "_n").drop("_n"), REGION)
     figures = from_steps(figures, figures.columns[2:])
     return for_each_box(boxes, figures).fillna(0, ["n_blips"])
 

@@ -52,6 +52,15 @@ def time_span() -> list[Column]:
     ]
 
 
+def merged_time_span() -> list[Column]:
+    """The aggregates that combine several results of `time_span`."""
+    return [
+        F.sum("n_blips").alias("n_blips"),
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+    ]
+
+
 def mean_gap(first: str = "first_time", last: str = "last_time", count: str = "n_blips") -> Column:
     """The mean gap between consecutive times, which needs no sort; null without a gap."""
     return F.expr(f"IF({count} > 1, ({last} - {first}) / ({count} - 1), NULL)").alias("mean_gap")

@@ -63,7 +63,7 @@ def scan_groups(
 
     rows = df
     if sample is not None:
-        rows = _sliced(df, keys, order, sample)
+        rows = slice_groups(df, keys, order, sample)
         carried = across_slices(rows, keys, totals, highs)
         rows = rows.join(F.broadcast(carried), [*keys, "_slice"], "left")
         added |= {name: added[name] + F.coalesce(f"_{name}_before", F.lit(0)) for name in totals}
@@ -71,7 +71,10 @@ def scan_groups(
     return rows.select(*df.columns, *(value.alias(name) for name, value in added.items()))
 
 
-def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str], sample: DataFrame) -> DataFrame:
+def slice_groups(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], sample: DataFrame
+) -> DataFrame:
+    """Add a `_slice` of bounded size to hot groups, given the sample from `sample_if_hot`."""
     fences = Fences.of(sample, keys, order)
     if not fences.has_repeats:
         return fences.divide(df)
@@ -83,7 +86,7 @@ def _sliced(df: DataFrame, keys: Sequence[str], order: Sequence[str], sample: Da
 
 
 class Fences(NamedTuple):
-    """The values of `order` at which hot groups are cut into slices; at most `MAX_SLICES` in all."""
+    """The values of `order` at which hot groups are cut into slices: `MAX_SLICES` at most."""
 
     keys: list[str]
     order: Sequence[str]
@@ -95,10 +98,15 @@ class Fences(NamedTuple):
     def of(cls, sample: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Fences:
         """Take the fences from a sample that `sample_if_hot` gave."""
         nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        groups = sample.withColumn("_nth", nth).where(f"_nth % {SAMPLES_PER_SLICE} = 0").groupBy(*keys)
-        fences = groups.agg(F.sort_array(F.collect_list(_position(order))).alias("_fences"))
-        fences = fences.selectExpr(
-            "*", "size(_fences) AS _n_fences", "size(array_distinct(_fences)) AS _n_distinct"
+        fences = (
+            sample.withColumn("_nth", nth)
+            .where(f"_nth % {SAMPLES_PER_SLICE} = 0")
+            .groupBy(*keys)
+            .agg(
+                F.sort_array(F.collect_list(_position(order))).alias("_fences"),
+                F.count("*").cast("int").alias("_n_fences"),
+                F.size(F.collect_set(_position(order))).alias("_n_distinct"),
+            )
         )
         rows = fences.toArrow()
         table = sample.sparkSession.createDataFrame(rows, fences.schema).select(*keys, "_fences")
@@ -123,7 +131,10 @@ def _position(order: Sequence[str]) -> Column:
 
 
 def across_slices(
-    sliced: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], highs: Mapping[str, Column]
+    sliced: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Column],
+    highs: Mapping[str, Column],
 ) -> DataFrame:
     """One row per slice of a hot group, with each aggregate carried over the slices.
 

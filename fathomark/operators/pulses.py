@@ -54,7 +54,7 @@ def fit_pulse_periods(detections: DataFrame, boxes: DataFrame) -> DataFrame:
     """
     placed = _by_place(detections, boxes)
     gaps = with_gaps(materialize(placed.select(*_PLACE, TIME).distinct()), _PLACE)
-    runs = materialize(_runs(_fitting_gaps(materialize(gaps.drop("previous_time")))))
+    runs = materialize(_runs(_fitting_gaps(materialize(gaps.drop("previous_time").dropna()))))
     timing = _timing_within_runs(runs)
     for _ in range(_LINK_PASSES):
         timing = _link_runs(spread_join(runs, timing, _SOURCE, lookup_rows=count_rows(runs)))

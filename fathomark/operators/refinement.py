@@ -164,7 +164,9 @@ def recentre_boxes(
     inside = materialize(in_steps(in_regions(detections, boxes)).drop(TIME))
     starts = materialize(_rounded_medians(inside, [REGION], CENTRE, "_size").drop("_size"))
     near = materialize(_gather(detections, starts, radius * (max_moves + 1)).drop(TIME))
-    walks = []
+    # The median of a wide box may have no detection anywhere near it, and then it stays.
+    stranded = starts.join(near.select(REGION).distinct(), REGION, "anti")
+    walks = [stranded.selectExpr("*", "0 AS n_moves", "0L AS n_blips")]
     if (crowded := oversized_groups(near, [REGION])) is not None:
         of_crowded = partial(spread_join, lookup=crowded, keys=[REGION])
         around = materialize(of_crowded(near.drop(*CENTRE), how="semi"))

@@ -79,7 +79,7 @@ def name_shapes(
     named = moments.join(F.broadcast(axes), "cluster_no").join(fences, "cluster_no")
     return named.withColumn("family", F.expr(_closest_family())).selectExpr(
         "cluster_no",
-        "coalesce(family.name, 'point') AS shape",
+        "IF(d IS NULL, 'point', family.name) AS shape",
         "coalesce(d, 0) AS n_dims",
         "n_all AS n_points",
         "n_all - n_points AS n_strays",

@@ -90,7 +90,9 @@ CELL_PERIODS = f"{_BLIPS} SELECT * FROM cells"
 
 REPEATING_CELLS = f"{CELL_PERIODS} WHERE n_blips >= 2"
 
-FINE_CELL_GAPS = f"{_BLIPS} SELECT {_FINE_CELL}, {_MEAN_GAP} AS mean_gap FROM blips GROUP BY f, a, d"
+FINE_CELL_GAPS = f"""{_BLIPS}
+SELECT {_FINE_CELL}, {_MEAN_GAP} AS mean_gap FROM blips GROUP BY f, a, d
+"""
 
 FINE_CELL_TIMES = f"""{_BLIPS}
 SELECT {_FINE_CELL}, count(*) AS n_blips, list(obs_time ORDER BY obs_time) AS times

@@ -13,12 +13,12 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fathomark.sources import files
-from fathomark.sources.workspace import literal_table
+from fathomark.sources.workspace import literal_table, materialize
 
 # This many folders of one generation are combined into one of the next, so a table of n upserts
 # has O(log n) folders, and a row is rewritten O(log n) times.
@@ -83,6 +83,17 @@ class KeyedTable:
         listing = f"{self.path}/versions/{state['version']:012d}.json"
         files.publish_bytes(self.spark, listing, json.dumps(state).encode())
 
+    def accumulate(self, rows: DataFrame, combine: Sequence[Column], **record) -> None:
+        """Upsert `rows` after aggregating each with its stored row, if any, by `combine`.
+
+        `record` is the `receipt` or `batch_no` of `upsert`.
+        """
+        if self.exists():
+            rows = materialize(rows)
+            stored = self.read(only=rows.select(*self.keys))
+            rows = stored.unionByName(rows).groupBy(*self.keys).agg(*combine)
+        self.upsert(rows, **record)
+
     @property
     def _stored_schema(self) -> str:
         return f"{self.schema}, _deleted boolean, _version bigint"

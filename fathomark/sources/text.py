@@ -78,7 +78,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     split = ["batch_id", "_file", "_start"]
     sizes = lines.groupBy(*split).agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
     in_order = Window.partitionBy("batch_id").orderBy(F.length("_file"), "_file", "_start")
-    shifts = sizes.select(*split, (F.sum("_lines").over(in_order) - F.col("_last_id")).alias("_shift"))
+    shift = F.sum("_lines").over(in_order) - F.col("_last_id")
     # A split is the join key, so no key has more rows than one task read.
-    numbered = lines.join(shifts, split)
+    numbered = lines.join(sizes.select(*split, shift.alias("_shift")), split)
     return numbered.selectExpr("batch_id", "_id + _shift AS line_no", "line_text")

@@ -73,7 +73,8 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     writer = df.observe(written, F.count("*").alias("rows")).write
     if path is None:
         # Dictionaries take longer to build than they save on files that are read a few times.
-        path, writer = scratch_path(spark, "step"), writer.option("parquet.enable.dictionary", False)
+        writer = writer.option("parquet.enable.dictionary", False)
+        path = scratch_path(spark, "step")
     writer.parquet(path)
     stored = spark.read.schema(df.schema).parquet(path)
     _row_counts[stored] = written.get["rows"]

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathomark.sources.keyed_table import KeyedTable
-from fathomark.sources.workspace import materialize
 from fathomark.streaming.runner import StreamJob, apply_batches
 
 _DEMAND = "zip bigint, min_distance double, total_quantity bigint"
@@ -32,18 +31,15 @@ def track_demand(
     subtotals = lines.mapInArrow(_sum_by_order, lines.schema)
     matched = subtotals.join(orders.select("order_id", "customer_id").dropna(), "order_id")
 
-    def per_code(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("zip").agg(
+    def upsert(batch: DataFrame, batch_no: int) -> None:
+        combine = [
             F.min("min_distance").alias("min_distance"),
             F.sum("total_quantity").alias("total_quantity"),
-        )
-
-    def upsert(batch: DataFrame, batch_no: int) -> None:
+        ]
         per_customer = batch.groupBy("customer_id").agg(F.sum("quantity").alias("total_quantity"))
         located = per_customer.join(distance_table, "customer_id")
-        added = materialize(per_code(located.withColumnRenamed("distance", "min_distance")))
-        known = table.read(only=added.select("zip"))
-        table.upsert(per_code(known.unionByName(added)), batch_no=batch_no)
+        added = located.withColumnRenamed("distance", "min_distance").groupBy("zip").agg(*combine)
+        table.accumulate(added, combine, batch_no=batch_no)
 
     return apply_batches(matched, table, upsert, interval)
 

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from fathomark.operators import parsing
 from fathomark.operators.boxes import box_activity
 from fathomark.operators.bursts import MAX_GAP, find_bursts
-from fathomark.operators.cells import AXES, TIME, cell_periods, in_cells, mean_gap
+from fathomark.operators.cells import AXES, TIME, cell_periods, in_cells, mean_gap, merged_time_span
 from fathomark.sources.keyed_table import KeyedTable
 from fathomark.sources.workspace import materialize
 from fathomark.streaming.runner import StreamJob, append_rows, apply_batches, keep_current
 
+_BOX_ACTIVITY = (
+    "box_id bigint, window_start double, n_blips bigint, first_time double, last_time double"
+)
 _BURSTS = (
     "frequency double, ascension double, declination double, "
     "start_time double, end_time double, n_blips bigint"
@@ -48,9 +51,17 @@ def track_cell_periods(
 def track_box_activity(
     detections: DataFrame, boxes: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamJob:
-    """Keep every search box's number of detections per hour."""
-    hours = box_activity(detections, boxes)
-    return keep_current(hours, ["box_id", "window_start"], f"{output_dir}/box_activity", interval)
+    """Keep every search box's number of detections per hour.
+
+    Each micro-batch is joined to the boxes as a batch, so that its hot spots are found and divided.
+    """
+    path, keys = f"{output_dir}/box_activity", ["box_id", "window_start"]
+    table = KeyedTable(detections.sparkSession, path, _BOX_ACTIVITY, keys)
+
+    def upsert(batch: DataFrame, batch_no: int) -> None:
+        table.accumulate(box_activity(batch, boxes), merged_time_span(), batch_no=batch_no)
+
+    return apply_batches(detections, table, upsert, interval)
 
 
 def track_bursts(

@@ -30,7 +30,9 @@ def land(data_dir: Path, name: str, rows) -> None:
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     target = folder / f"part-{len(list(folder.iterdir())):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(struct)), target)
+    # A running stream must not see half a file.
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(struct)), folder / "_landing")
+    (folder / "_landing").rename(target)
 
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
@@ -47,15 +49,14 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
 def rows_of(result: DataFrame | pa.Table, columns=None) -> list[tuple]:
     """A result's rows as tuples, in an order that doesn't depend on rounding noise."""
     result = result.toArrow() if isinstance(result, DataFrame) else result
-    values = [result[name].to_pylist() for name in columns or result.column_names]
-    return sorted(zip(*values), key=_sort_key)
+    columns = [result[name] for name in columns or result.column_names]
+    is_float = [pa.types.is_floating(column.type) for column in columns]
 
+    def exact_columns_first(row: tuple) -> list:
+        cells = sorted(zip(is_float, row), key=lambda cell: cell[0])
+        return [() if v is None else (float(f"{v:.12g}") if fuzzy else v,) for fuzzy, v in cells]
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [str(value) for value in row if value is not None and not isinstance(value, float)]
-    return [text.zfill(20) for text in exact], [
-        float(f"{value:.12g}") if isinstance(value, float) else -INF for value in row
-    ]
+    return sorted(zip(*(column.to_pylist() for column in columns)), key=exact_columns_first)
 
 
 def _close(actual, expected, tolerance: float) -> bool:
