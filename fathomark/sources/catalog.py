@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fathomark.sources import files
 
 
-def list_tables(spark: SparkSession, database: str | None = None) -> DataFrame:
-    """The `table_name` of every stored table in `database`, by default the current one."""
-    database = database or spark.catalog.currentDatabase()
-    listed = spark.sql("SHOW TABLES IN IDENTIFIER(:database)", {"database": database})
-    return listed.where(~F.col("isTemporary")).select(F.col("tableName").alias("table_name"))
+def list_tables(spark: SparkSession, database: str | None = None, like: str = "*") -> DataFrame:
+    """The `namespace`, `tableName` and `isTemporary` of the tables whose names match `like`."""
+    names = {"database": database or spark.catalog.currentDatabase(), "like": like}
+    return spark.sql("SHOW TABLES IN IDENTIFIER(:database) LIKE :like", names)
 
 
 def create_table_as(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
@@ -29,6 +27,6 @@ def create_table_as(df: DataFrame, name: str, path: str | None = None) -> DataFr
     writer.saveAsTable(name)
 
     database, _, table = name.rpartition(".")
-    if list_tables(spark, database).where(F.lower("table_name") == table.lower()).isEmpty():
+    if not list_tables(spark, database, like=table).collect():
         raise RuntimeError(f"table {name} was written, but the catalog doesn't list it")
     return spark.table(name)
