@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fathomark.operators.arrays import stack_columns
+
 Keyed = Iterable[tuple[int, Any]]
 Pack = Callable[[Iterator[pa.RecordBatch]], Keyed]
 Measure = Callable[[int, Any], Any]
@@ -19,6 +22,7 @@ Merge = Callable[[Any, Any], Any]
 
 # No task, and no caller, receives more partial results than this.
 _FAN_IN = 32
+_POINTS_PER_BLOCK = 5000
 
 
 class Blocks:
@@ -80,3 +84,27 @@ def _merge_parts(parts: pa.Table, merge: Merge) -> dict[int, Any]:
     cells = parts.sort_by("part")["results"]
     results = (item for cell in cells for item in pickle.loads(cell.as_buffer()).items())
     return fold_blocks(results, lambda _, result: result, merge)
+
+
+def point_blocks(
+    points: DataFrame, cols: Sequence[str], id_col: str | None = None, group: str | None = None
+) -> Blocks:
+    """Blocks of (ids, coordinates), each from one group; without `group`, all are in group 0."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Keyed:
+        for batch in batches:
+            groups, ids = batch["_group"].to_numpy(), batch["_id"].to_numpy()
+            matrix = stack_columns(batch, cols)
+            for key in np.unique(groups).tolist():
+                members = groups == key
+                yield from ((key, block) for block in cut_points(ids[members], matrix[members]))
+
+    labels = [f"{group or '0L'} AS _group", f"{id_col or '0L'} AS _id"]
+    return Blocks(points.selectExpr(*labels, *(f"double(`{c}`) AS `{c}`" for c in cols)), pack)
+
+
+def cut_points(ids: np.ndarray, matrix: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut ids and their coordinates into blocks."""
+    for start in range(0, len(ids), _POINTS_PER_BLOCK):
+        rows = slice(start, start + _POINTS_PER_BLOCK)
+        yield ids[rows], matrix[rows]

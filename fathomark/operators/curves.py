@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fathomark.functions.numbers import is_finite
 from fathomark.operators.ordering import scan_groups
+from fathomark.sources.workspace import materialize
 
 SERIES = ["run_id", "metric"]
 # The mean absolute error at which a network is good enough.
@@ -79,7 +80,7 @@ def _smooth_lists(lists: pa.Array, weights: np.ndarray) -> pa.Array:
 def smooth_curves(logs: DataFrame, window: int = 51, degree: int = 3) -> DataFrame:
     """Each epoch's `raw_value`, the mean of its finite logged values, and its `smooth_value`."""
     epochs = logs.where(is_finite("metric_value")).groupBy(*SERIES, "epoch_no")
-    epochs = epochs.agg(F.avg("metric_value").alias("raw_value"))
+    epochs = materialize(epochs.agg(F.avg("metric_value").alias("raw_value")))
     return savgol_smooth(epochs, SERIES, "epoch_no", "raw_value", window, degree)
 
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fathomark.functions.numbers import is_finite
@@ -64,16 +64,18 @@ def _around(column: str) -> Column:
     """The values of `column` in the four cells that share an edge with a tiled cell, or nulls."""
     values = []
     for along, across in ("ij", "ji"):
-        line = Window.partitionBy(*_TILE).orderBy(across, along)
-        for step in (-1, 1):
-            there = F.lead(F.struct(along, across, column), step).over(line)
-            in_line = there[across] == F.col(across)
-            adjacent = there[along].cast("bigint") - F.col(along) == step
-            values.append(F.when(in_line & adjacent, there[column]))
-    return F.array(*values)
+        line = ", ".join([f"_hash_{across}", *_TILE, across])
+        window = f"OVER (PARTITION BY {line} ORDER BY {along})"
+        for look, step in (("lag", -1), ("lead", 1)):
+            adjacent = f"{look}({along}) {window} = bigint({along}) + {step}"
+            values.append(f"IF({adjacent}, {look}({column}) {window}, NULL)")
+    return F.expr(f"array({', '.join(values)})")
 
 
 def _with_neighbor_mean(tiled: DataFrame) -> DataFrame:
+    # A hash of the row or column leads each window's sort, and settles most of its comparisons.
+    hashes = {f"_hash_{axis}": F.xxhash64(*_TILE, axis) for axis in "ij"}
+    tiled = tiled.repartition(*_TILE).withColumns(hashes)
     count = " + ".join(f"int(_around[{n}] IS NOT NULL)" for n in range(4))
     total = " + ".join(f"coalesce(_around[{n}], 0)" for n in range(4))
     return tiled.withColumn("_around", _around("reading")).selectExpr(

@@ -8,7 +8,7 @@ Points must have finite coordinates, which are not scaled.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fathomark.operators import kmeans_math as km
 from fathomark.operators.arrays import stack_columns
-from fathomark.operators.blocks import Blocks, fold_blocks
+from fathomark.operators.blocks import cut_points, fold_blocks, point_blocks
 from fathomark.operators.points import DIMENSIONS, assign_to_centres, with_nearest
 from fathomark.operators.relational import union_all
 from fathomark.operators.skew import oversized_groups, spread_groups, spread_join
@@ -30,7 +30,6 @@ MAX_ITERATIONS = 20
 
 # Iterations end once they lower the summed squared distance by less than this share.
 _MIN_GAIN = 1e-4
-_BLOCK_ROWS = 8192
 # Groups too large for one task are fitted about this many at a time, which bounds the models
 # that travel to and from the tasks.
 _GROUPS_PER_FIT = 256
@@ -53,7 +52,7 @@ def fit_kmeans(
     seed: int = 1,
 ) -> list[Clustering]:
     """One model for each k, or none at all if there are no points."""
-    with _packed(points, cols, id_col) as blocks:
+    with point_blocks(points, cols, id_col) as blocks:
         return _fit(blocks.fold, ks, seed).get(0, [])
 
 
@@ -93,7 +92,7 @@ def centre_fields(width: int) -> str:
 
 def summarise(points: DataFrame, cols: Sequence[str], seed: int) -> np.ndarray:
     """A summary of bounded size that stands for all the points; see `kmeans_math`."""
-    with _packed(points, cols) as blocks:
+    with point_blocks(points, cols) as blocks:
         return _summaries(blocks.fold, seed).get(0, km.as_summary(np.empty((0, len(cols)))))
 
 
@@ -114,7 +113,7 @@ def refine_centres(
         labels = km.nearest(block[1], centres)
         return km.pool(km.as_summary(block[1]), labels[:, None], len(centres))[0]
 
-    with _packed(points, cols) as blocks:
+    with point_blocks(points, cols) as blocks:
         while largest_move > tolerance and n_iterations < max_iterations:
             pools = blocks.fold(partial(measure, centres), km.merge_pools)
             moved = km.move_centres(centres, pools[0]) if pools else centres
@@ -154,7 +153,7 @@ def cluster_each_group(
         ids, matrix = rows[id_col].to_numpy(), stack_columns(rows, cols)
         if len(np.unique(matrix, axis=0)) <= max(ks):
             return pa.table({})
-        blocks = [(0, block) for block in _cut(ids, matrix)]
+        blocks = [(0, block) for block in cut_points(ids, matrix)]
         model = best_clustering(_fit(partial(fold_blocks, blocks), ks, seed)[0])
         labels = km.nearest(matrix, np.array(model.centres)).astype(np.int32)
         figures = {"best_k": np.int32(len(model.centres)), "silhouette": model.silhouette}
@@ -180,7 +179,7 @@ def _cluster_large(
     n_lots, fitted = math.ceil(n_groups / _GROUPS_PER_FIT), []
     for lot in range(n_lots):
         in_lot = points.where(F.pmod(F.xxhash64(group), F.lit(n_lots)) == lot)
-        with _packed(in_lot.sortWithinPartitions(group), cols, id_col, group) as blocks:
+        with point_blocks(in_lot.sortWithinPartitions(group), cols, id_col, group) as blocks:
             best = {key: best_clustering(fits) for key, fits in _fit(blocks.fold, ks, seed).items()}
         rows = [(key, model.centres, model.silhouette) for key, model in best.items()]
         fitted.append(materialize(literal_table(points.sparkSession, rows, schema)))
@@ -195,28 +194,6 @@ def _cluster_large(
     return labelled.selectExpr(id_col, group, "cluster_no", "size(centres) AS best_k", "silhouette")
 
 
-def _cut(ids: np.ndarray, matrix: np.ndarray) -> Iterator[tuple]:
-    for start in range(0, len(ids), _BLOCK_ROWS):
-        yield ids[start : start + _BLOCK_ROWS], matrix[start : start + _BLOCK_ROWS]
-
-
-def _packed(
-    points: DataFrame, cols: Sequence[str], id_col: str | None = None, group: str | None = None
-) -> Blocks:
-    """Blocks of (ids, coordinates), each from one group; without `group`, all are in group 0."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            groups, ids = batch["_group"].to_numpy(), batch["_id"].to_numpy()
-            matrix = stack_columns(batch, cols)
-            for key in np.unique(groups).tolist():
-                members = groups == key
-                yield from ((key, block) for block in _cut(ids[members], matrix[members]))
-
-    labels = [f"{group or '0L'} AS _group", f"{id_col or '0L'} AS _id"]
-    return Blocks(points.selectExpr(*labels, *(f"double(`{c}`) AS `{c}`" for c in cols)), pack)
-
-
 def _summaries(fold: Callable, seed: int) -> dict[int, np.ndarray]:
     return fold(
         lambda _, block: km.compress(km.as_summary(block[1]), seed),

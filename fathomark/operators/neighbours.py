@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fathomark.operators.cells import AXES
 from fathomark.operators.components import connected_components
+from fathomark.operators.relational import compute_once
 from fathomark.operators.skew import spread_join
 from fathomark.sources.workspace import count_rows, materialize
 
@@ -26,16 +27,15 @@ def copy_to_neighbours(cells: DataFrame, steps: Sequence[tuple] = tuple(_ALL_STE
     listed = ", ".join(f"struct{step}" for step in steps)
     copies = cells.withColumn("_step", F.expr(f"explode(array({listed}))"))
     moved = {axis: F.expr(f"{axis} + _step.col{n}") for n, axis in enumerate(AXES, 1)}
-    return copies.withColumns(moved).drop("_step")
+    return compute_once(copies, moved).drop("_step")
 
 
 def peak_cells(counts: DataFrame) -> DataFrame:
     """The cells that have more detections than any touching cell; ties go to the smaller cell."""
-    claim = F.struct(F.expr("-n_blips").alias("rank"), *AXES)
-    claims = copy_to_neighbours(counts.select(*AXES, claim.alias("claim")))
-    winners = claims.groupBy(*AXES).agg(F.min("claim").alias("claim"))
-    own = " AND ".join(f"claim.{axis} = {axis}" for axis in AXES)
-    return winners.where(own).selectExpr(*AXES, "-claim.rank AS n_blips")
+    claims = counts.select(*AXES, F.struct(F.expr("-n_blips AS rank"), *AXES).alias("claim"))
+    rivals = copy_to_neighbours(claims.withColumnRenamed("claim", "rival"))
+    outdone = rivals.join(claims, list(AXES)).where("rival < claim")
+    return counts.join(outdone, list(AXES), "anti")
 
 
 def link_cells(counts: DataFrame) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from fathomark.functions.text import format_variance_label
 from fathomark.functions.vectors import dot
+from fathomark.operators import moments
 from fathomark.operators.arrays import from_lists, to_lists
 from fathomark.operators.points import DIMENSIONS
 from fathomark.operators.relational import top_per_group
@@ -32,12 +33,9 @@ from fathomark.sources.workspace import count_rows
 # A ratio below this counts as none, and a direction is undefined if its gap is no larger.
 NEGLIGIBLE = 1e-6
 
-_SPECTRUM = {
-    "variances": "array<double>",
-    "ratios": "array<double>",
-    "gaps": "array<double>",
-    "axes": "array<array<double>>",
-}
+_SPECTRUM = (
+    "variances array<double>, ratios array<double>, gaps array<double>, axes array<array<double>>"
+)
 # A task hands on its partial sums once it holds this many numbers.
 _MAX_HELD_NUMBERS = 4_000_000
 
@@ -50,14 +48,14 @@ def grouped_pca(df: DataFrame, group: str, cols: Sequence[str] = DIMENSIONS) ->
 
     fingerprint = F.xxhash64(*cols)
     groups = df.where(F.isnotnull(group)).groupBy(group)
-    moments = groups.agg(
+    covariances = groups.agg(
         F.count("*").alias("n_points"),
         F.expr(f"array({', '.join(f'avg(`{c}`)' for c in cols)}) AS mean"),
         F.expr(f"array({', '.join(covariance(a, b) for a in cols for b in cols)}) AS covariance"),
         # Rounding can leave equal points a tiny covariance, so that is no test of equality.
         (F.min(fingerprint) != F.max(fingerprint)).alias("varies"),
     )
-    return _decompose(moments, group, len(cols))
+    return _decompose(covariances, group, len(cols))
 
 
 def wide_grouped_pca(df: DataFrame, group: str, vector: str, width: int) -> DataFrame:
@@ -68,88 +66,60 @@ def wide_grouped_pca(df: DataFrame, group: str, vector: str, width: int) -> Data
     """
 
     def as_batch(held: dict, key_type: pa.DataType) -> pa.RecordBatch:
-        sums = np.array([np.hstack([np.ravel(part) for part in parts]) for parts in held.values()])
-        return pa.record_batch({group: pa.array(list(held), key_type), "sums": to_lists(sums)})
+        flat = np.reshape(list(held.values()), (len(held), -1))
+        return pa.record_batch({group: pa.array(list(held), key_type), "moments": to_lists(flat)})
 
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict = {}
         for batch in batches:
             batch = batch.sort_by(group)
             matrix = from_lists(batch[vector], width).astype(float)
             keys, counts = batch[group].value_counts().flatten()
             for key, rows in zip(keys.to_pylist(), np.split(matrix, np.cumsum(counts)[:-1])):
-                moments = _moments(rows)
-                held[key] = _merge_moments(held[key], moments) if key in held else moments
-                if len(held) * width**2 >= _MAX_HELD_NUMBERS:
+                measured = moments.measure(rows)
+                held[key] = moments.merge(held[key], measured) if key in held else measured
+                if len(held) * measured.size >= _MAX_HELD_NUMBERS:
                     yield as_batch(held, keys.type)
                     held = {}
         if held:
             yield as_batch(held, keys.type)
 
-    def finish_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (pair for batch in batches for pair in zip(batch[group], batch["sums"]))
+    def merge_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (pair for batch in batches for pair in zip(batch[group], batch["moments"]))
         for key, of_key in groupby(parts, itemgetter(0)):
-            unpacked = (_unpack_moments(sums.values.to_numpy(), width) for _, sums in of_key)
-            count, mean, low, high, scatter = reduce(_merge_moments, unpacked)
+            shares = (flat.values.to_numpy().reshape(-1, width) for _, flat in of_key)
+            whole = reduce(moments.merge, shares)
             yield pa.record_batch(
                 {
                     group: pa.array([key]),
-                    "n_points": [int(count)],
-                    "mean": to_lists(mean[None]),
-                    "covariance": to_lists(scatter.reshape(1, -1) / count),
-                    "varies": [bool((low != high).any())],
+                    "n_points": [moments.count(whole)],
+                    "mean": [moments.mean(whole)],
+                    "covariance": [moments.covariance(whole).ravel()],
+                    "varies": [moments.varies(whole)],
                 }
             )
 
     key_field = f"`{group}` {df.schema[group].dataType.simpleString()}"
     fields = "n_points bigint, mean array<double>, covariance array<double>, varies boolean"
-    moments = (
+    covariances = (
         df.where(F.isnotnull(group))
         .select(group, vector)
-        .mapInArrow(sum_partition, f"{key_field}, sums array<double>")
+        .mapInArrow(measure_partition, f"{key_field}, moments array<double>")
         .repartition(group)
         .sortWithinPartitions(group)
-        .mapInArrow(finish_groups, f"{key_field}, {fields}")
+        .mapInArrow(merge_groups, f"{key_field}, {fields}")
     )
-    return _decompose(moments, group, width)
+    return _decompose(covariances, group, width)
 
 
-def _moments(rows: np.ndarray) -> tuple:
-    """The rows' count, mean, lowest and highest values, and scatter matrix."""
-    mean = rows.mean(axis=0)
-    centred = rows - mean
-    return len(rows), mean, rows.min(axis=0), rows.max(axis=0), centred.T @ centred
-
-
-def _unpack_moments(sums: np.ndarray, width: int) -> tuple:
-    rows = sums[1:].reshape(-1, width)
-    return sums[0], *rows[:3], rows[3:]
-
-
-def _merge_moments(a: tuple, b: tuple) -> tuple:
-    """The pairwise update of Chan, Golub and LeVeque, which stays precise far from the origin."""
-    counts, means, lows, highs, scatters = zip(a, b)
-    share, step = counts[1] / sum(counts), means[1] - means[0]
-    scatter = sum(scatters) + np.outer(step, step * counts[0] * share)
-    return sum(counts), means[0] + step * share, np.minimum(*lows), np.maximum(*highs), scatter
-
-
-def _decompose(moments: DataFrame, group: str, width: int) -> DataFrame:
-    @F.arrow_udf(", ".join(map(" ".join, _SPECTRUM.items())))
-    def spectrum(covariance: pa.Array) -> pa.Array:
-        matrices = from_lists(covariance, width * width).reshape(-1, width, width)
-        values, vectors = np.linalg.eigh(np.where(np.isfinite(matrices), matrices, 0))
-        variances, axes = np.maximum(values[:, ::-1], 0), vectors.transpose(0, 2, 1)[:, ::-1]
-        ratios = variances / np.maximum(variances.sum(axis=1, keepdims=True), np.finfo(float).tiny)
-        steps = -np.diff(ratios, axis=1, prepend=np.inf, append=-np.inf)
-        # Entries that differ only by rounding are tied, and then the first one decides the sign.
-        largest = (np.abs(axes) >= np.abs(axes).max(axis=2, keepdims=True) - 1e-12).argmax(axis=2)
-        axes = axes * np.sign(np.take_along_axis(axes, largest[..., None], axis=2)) + 0.0
-        parts = [variances, ratios, np.minimum(steps[:, :-1], steps[:, 1:]), axes]
-        return pa.StructArray.from_arrays([to_lists(part) for part in parts], list(_SPECTRUM))
+def _decompose(covariances: DataFrame, group: str, width: int) -> DataFrame:
+    @F.arrow_udf(_SPECTRUM)
+    def spectrum(flat: pa.Array) -> pa.Array:
+        parts = moments.decompose(from_lists(flat, width * width).reshape(-1, width, width))
+        return pa.StructArray.from_arrays([to_lists(part) for part in parts], parts._fields)
 
     usable = F.expr("IF(varies AND _spectrum.variances[0] > 0, _spectrum, NULL)")
-    decomposed = moments.withColumn("_spectrum", spectrum("covariance"))
+    decomposed = covariances.withColumn("_spectrum", spectrum("covariance"))
     return decomposed.withColumn("_usable", usable).select(group, "n_points", "mean", "_usable.*")
 
 
@@ -193,7 +163,7 @@ def variance_labels(axes: DataFrame, group: str, enough: float = 0.9) -> DataFra
     )
 
 
-def with_axes(df: DataFrame, axes: DataFrame, group: str) -> DataFrame:
+def _with_axes(df: DataFrame, axes: DataFrame, group: str) -> DataFrame:
     """Join points to their group's row in a stored table of axes."""
     # A row of axes takes the room of about ten ordinary rows.
     return spread_join(df, axes, [group], lookup_rows=10 * count_rows(axes))
@@ -216,7 +186,7 @@ def pca_project(
     for n in range(k):
         defined = F.lit(keep_ties) | F.expr(f"gaps[{n}] > {NEGLIGIBLE}")
         projections.append(F.when(defined, dot(cols, f"axes[{n}]")).alias(f"pc{n + 1}"))
-    return with_axes(df, axes, group).select(*df.columns, *projections)
+    return _with_axes(df, axes, group).select(*df.columns, *projections)
 
 
 def density_grid(
@@ -244,7 +214,7 @@ def worst_represented(
     defined = axes.where(f"least(ratios[3], ratios[2] - ratios[3]) > {NEGLIGIBLE}")
     off_view = [dot(cols, f"axes[{n}]", origin="mean") for n in range(3, len(cols))]
     residual = F.sqrt(sum(offset * offset for offset in off_view)).alias("residual")
-    residuals = with_axes(df, defined, group).select(group, id_col, residual)
+    residuals = _with_axes(df, defined, group).select(group, id_col, residual)
     order = [F.desc("residual"), id_col]
     worst = top_per_group(residuals, [group], order, n_outliers, "outlier_rank")
     return worst.select(group, "outlier_rank", id_col, "residual")

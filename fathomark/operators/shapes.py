@@ -7,116 +7,114 @@ whatever its size, stretch and orientation. The closest family names the cluster
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fathomark.functions.vectors import dot
-from fathomark.operators.pca import grouped_pca, with_axes
+from fathomark.operators import moments
+from fathomark.operators.blocks import point_blocks
 from fathomark.operators.points import DIMENSIONS, assign_to_centres
-from fathomark.sources.workspace import pin
+from fathomark.sources.workspace import literal_table
+
+# An axis is mere thickness if the axis before it has this many times its variance.
+_SHARP_DROP = 9.0
+# A stray lies this many deviations out along one axis, or this many typical radii from the mean.
+_STRAY_DEVIATIONS, _STRAY_RADII = 4.5, 3.5
+_MAX_TRIMS = 6
+
+_SCHEMA = (
+    "cluster_no int, shape string, n_dims int, n_points bigint, n_strays bigint, "
+    "centre array<double>, lengths array<double>, orientation array<array<double>>, "
+    "thickness double"
+)
 
 
 class _Family(NamedTuple):
-    """A family's names in 1, 2 and more dimensions, and its figures as SQL in the dimensions d."""
+    """A family's names in 1, 2 and more dimensions, and its figures at unit spread."""
 
     names: tuple[str, str, str]
-    radial_moment: str
-    axis_kurtosis: str
-    length_in_deviations: str
-
-
-_FAMILIES = (
-    _Family(("pair", "ring", "hollow shell"), "1", "3 * d / (d + 2)", "2 * sqrt(d)"),
-    _Family(
-        ("rod", "disc", "ball"),
-        "pow(d + 2, 2) / (d * (d + 4))",
-        "3 * (d + 2) / (d + 4)",
-        "2 * sqrt(d + 2)",
-    ),
-    _Family(("rod", "sheet", "brick"), "1 + 0.8D / d", "1.8D", "sqrt(12)"),
-    # A blob has no edge, so its length is the range that holds 95% of it.
-    _Family(("blob", "blob", "blob"), "1 + 2 / d", "3", "3.92D"),
-)
-
-# An axis is mere thickness if the axis before it has this many times its variance.
-_SHARP_DROP = 9.0
-_STRAY_DEVIATIONS = 4.5
+    radial_moment: float
+    axis_kurtosis: float
+    length: float
+
+
+def _families(d: int) -> list[_Family]:
+    """The families in `d` dimensions. The radial moment is E[r^4] / E[r^2]^2."""
+    solid = (d + 2) / (d + 4)
+    return [
+        _Family(("pair", "ring", "hollow shell"), 1, 3 * d / (d + 2), 2 * math.sqrt(d)),
+        _Family(("rod", "disc", "ball"), solid * (d + 2) / d, 3 * solid, 2 * math.sqrt(d + 2)),
+        _Family(("rod", "sheet", "brick"), 1 + 0.8 / d, 1.8, math.sqrt(12)),
+        # A blob has no edge, so its length is the range that holds 95% of it.
+        _Family(("blob", "blob", "blob"), 1 + 2 / d, 3, 3.92),
+    ]
 
 
 def name_shapes(
     points: DataFrame, centres: Sequence[Sequence[float]], cols: Sequence[str] = DIMENSIONS
 ) -> DataFrame:
-    """One row for the points around each of a few `centres`.
+    """One row for the sound points around each of a few `centres`.
 
     Gives the `shape`, its `n_dims`, its `centre`, its `lengths` along the unit vectors in
     `orientation`, its `thickness` as the largest deviation across them, and the counts `n_points`
     and `n_strays`. Equal points have the shape 'point'.
     """
     labelled = assign_to_centres(points.select(*cols), centres, cols)
-    fences = labelled.groupBy("cluster_no").agg(
-        F.count("*").alias("n_all"), F.expr("2 * percentile_approx(distance, 0.9) AS fence")
-    )
-    fences = F.broadcast(pin(fences))
-    close = labelled.join(fences, "cluster_no").where("distance <= fence")
-    rough = _standardised(close, pin(grouped_pca(close, "cluster_no", cols)), cols)
-    core = rough.where(f"greatest(array_max(z), -array_min(z), 0) <= {_STRAY_DEVIATIONS}")
-    core = core.select("cluster_no", *cols)
-    n_dims = F.expr(_dimensions(len(cols)))
-    axes = pin(grouped_pca(core, "cluster_no", cols).withColumn("d", n_dims))
-
-    squares, fourths = (
-        " + ".join(f"IF({n} < d, pow(z[{n}], {power}), 0)" for n in range(len(cols)))
-        for power in (2, 4)
-    )
-    clusters = _standardised(core, axes, cols).groupBy("cluster_no")
-    moments = clusters.agg(
-        F.expr(f"try_divide(avg(pow({squares}, 2)), pow(avg({squares}), 2)) AS radial_moment"),
-        F.expr(f"avg(({fourths}) / d) AS axis_kurtosis"),
-    )
-    named = moments.join(F.broadcast(axes), "cluster_no").join(fences, "cluster_no")
-    return named.withColumn("family", F.expr(_closest_family())).selectExpr(
-        "cluster_no",
-        "IF(d IS NULL, 'point', family.name) AS shape",
-        "coalesce(d, 0) AS n_dims",
-        "n_all AS n_points",
-        "n_all - n_points AS n_strays",
-        "mean AS centre",
-        "transform(slice(variances, 1, d), v -> sqrt(v) * family.length) AS lengths",
-        "slice(axes, 1, d) AS orientation",
-        "sqrt(coalesce(get(variances, d), 0)) AS thickness",
-    )
-
-
-def _standardised(points: DataFrame, axes: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Add `z`: the point's offsets from its cluster's mean along the axes, in deviations."""
-    offsets = [
-        dot(cols, f"axes[{n}]", "mean") / F.expr(f"sqrt(variances[{n}] + 1e-12 * variances[0])")
-        for n in range(len(cols))
-    ]
-    return with_axes(points, axes, "cluster_no").withColumn("z", F.array(*offsets))
-
-
-def _dimensions(width: int) -> str:
-    drops = " ".join(
-        f"WHEN variances[{n - 1}] > {_SHARP_DROP} * variances[{n}] THEN {n}"
-        for n in range(1, width)
-    )
-    return f"CASE {drops} WHEN variances IS NOT NULL THEN {width} END"
+    with point_blocks(labelled, cols, group="cluster_no") as blocks:
+        wholes = cores = blocks.fold(lambda _, block: moments.measure(block[1]), moments.merge)
+        for _ in range(_MAX_TRIMS):
+            before, cores = cores, cores | blocks.fold(partial(_measure_core, cores), moments.merge)
+            if all(moments.count(cores[key]) == moments.count(before[key]) for key in cores):
+                break
+        fourths = blocks.fold(partial(_fourth_moments, cores), np.add)
+    rows = [(key, *_describe(wholes[key], cores[key], fourths[key])) for key in sorted(cores)]
+    return literal_table(points.sparkSession, rows, _SCHEMA)
+
+
+def _standardise(points: np.ndarray, core: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The points' squared offsets along the core's axes in variances, and which are no strays."""
+    if not moments.varies(core):
+        return np.zeros_like(points), np.isclose(points, moments.mean(core), 1e-12, 0).all(axis=1)
+    variances, _, _, axes = moments.decompose(moments.covariance(core))
+    squares = np.square((points - moments.mean(core)) @ axes.T)
+    scaled = squares / (variances + 1e-12 * variances[0])
+    close = squares.sum(axis=1) <= _STRAY_RADII**2 * variances.sum()
+    return scaled, close & (scaled.max(axis=1) <= _STRAY_DEVIATIONS**2)
+
+
+def _measure_core(cores: dict, key: int, block: tuple) -> np.ndarray | None:
+    _, kept = _standardise(block[1], cores[key])
+    return moments.measure(block[1][kept]) if kept.any() else None
+
+
+def _fourth_moments(cores: dict, key: int, block: tuple) -> np.ndarray:
+    """For each pair of axes, the summed product of the squared offsets along them."""
+    scaled, kept = _standardise(block[1], cores[key])
+    return scaled[kept].T @ scaled[kept]
+
+
+def _describe(whole: np.ndarray, core: np.ndarray, fourths: np.ndarray) -> tuple:
+    n_points, n_core = moments.count(whole), moments.count(core)
+    place = n_points, n_points - n_core, moments.mean(core).tolist()
+    if not moments.varies(core):
+        return "point", 0, *place, [], [], 0.0
+    variances, ratios, gaps, axes = moments.decompose(moments.covariance(core))
+    following = np.append(variances[1:], 0)
+    d = int(np.argmax(variances > _SHARP_DROP * following)) + 1
+    fourths = fourths[:d, :d] / n_core
+    # Axes of like spread may point anywhere in a cube, and then their kurtosis says nothing.
+    axes_are_clear = (gaps[:d] > 0.2 * ratios[:d]).all()
 
+    def misfit(family: _Family) -> float:
+        along_axes = math.log(fourths.trace() / d / family.axis_kurtosis) / 2
+        radially = math.log(fourths.mean() / family.radial_moment)
+        return math.hypot(radially, along_axes if axes_are_clear else 0)
 
-def _closest_family() -> str:
-    # Axes of like spread may point anywhere in a cube, and then their kurtosis says nothing.
-    axes_are_clear = "forall(sequence(0, d - 1), n -> gaps[n] > 0.2 * ratios[n])"
-    candidates = [
-        f"""struct(
-            pow(ln(radial_moment / ({family.radial_moment})), 2)
-              + IF({axes_are_clear}, pow(ln(axis_kurtosis / ({family.axis_kurtosis})) / 2, 2), 0)
-              AS misfit,
-            element_at(array{family.names}, IF(d > 3, 3, d)) AS name,
-            {family.length_in_deviations} AS length)"""
-        for family in _FAMILIES
-    ]
-    return f"least({', '.join(candidates)})"
+    family = min(_families(d), key=misfit)
+    lengths = (np.sqrt(variances[:d]) * family.length).tolist()
+    name = family.names[min(d, 3) - 1]
+    return name, d, *place, lengths, axes[:d].tolist(), math.sqrt(following[d - 1])

@@ -11,7 +11,7 @@ from fathomark import session
 from fathomark.functions.numbers import parse_numbers
 from fathomark.operators.parsing import table_rows
 from fathomark.operators.relational import compute_once
-from fathomark.operators.skew import spread_groups
+from fathomark.operators.skew import spread_groups, spread_join
 from fathomark.sources.workspace import materialize
 
 # Parsing costs much per byte, so an input of only a few uneven splits is first spread out.
@@ -79,6 +79,5 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     sizes = lines.groupBy(*split).agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
     in_order = Window.partitionBy("batch_id").orderBy(F.length("_file"), "_file", "_start")
     shift = F.sum("_lines").over(in_order) - F.col("_last_id")
-    # A split is the join key, so no key has more rows than one task read.
-    numbered = lines.join(sizes.select(*split, shift.alias("_shift")), split)
+    numbered = spread_join(lines, materialize(sizes.select(*split, shift.alias("_shift"))), split)
     return numbered.selectExpr("batch_id", "_id + _shift AS line_no", "line_text")

@@ -29,7 +29,7 @@ def test_a_place_exactly_at_the_radius_is_outside(spark):
 
 def test_a_taken_table_name_fails_and_changes_nothing(spark, odd_dir):
     stored = rows_of(jobs.store_distance_table(spark, odd_dir, "Near_Depot"))
-    assert ("near_depot",) in rows_of(list_tables(spark))
+    assert ("near_depot",) in rows_of(list_tables(spark), ["tableName"])
     with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
         jobs.store_distance_table(spark, odd_dir, "near_depot", radius_m=1.0)
     assert rows_of(spark.table("near_depot")) == stored
