@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fathomark.functions.numbers import Operand, as_column
 
+# The radius of the sphere on which all distances are measured.
 EARTH_RADIUS_M = 6_370_986.0
 
 

@@ -7,29 +7,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fathomark.functions.numbers import Operand, as_column
+from fathomark.functions.numbers import Operand, as_column, is_finite
 
 
 def plain_decimal(value: Operand) -> Column:
     """The shortest decimal that reads back as a finite double, with a point and no exponent."""
     value = as_column(value)
     size = F.abs(value)
-    sign = F.when(value < 0, "-").otherwise("")
-    # A cast gives the wanted form within this range and scientific notation outside it.
+    # A cast gives the wanted form within this range, and scientific notation outside it.
     cast_is_plain = (size == 0) | ((size >= 1e-3) & (size < 1e7))
-    return F.when(cast_is_plain, value.cast("string")).otherwise(F.concat(sign, _spell_out(size)))
+    forms = [F.format_string(f"%.{places}e", value) for places in (14, 15, 16)]
+    shortest = F.coalesce(*(F.when(form.cast("double") == value, form) for form in forms))
+    # As a lambda's argument, the shortest form is worked out once rather than at every mention.
+    spelt_out = F.transform(F.array(shortest), _without_exponent)
+    return F.when(cast_is_plain, value.cast("string")).when(is_finite(value), spelt_out[0])
 
 
-def _spell_out(size: Column) -> Column:
-    """Find the fewest digits that identify a positive double, and move the point into place."""
-    forms = [F.format_string(f"%.{places}e", size) for places in (14, 15, 16)]
-    scientific = F.coalesce(*(F.when(form.cast("double") == size, form) for form in forms))
-    digits = F.regexp_replace(scientific, r"\.|0*e.*", "")
+def _without_exponent(scientific: Column) -> Column:
+    digits = F.regexp_replace(scientific, r"^-|\.|0*e.*", "")
     point = F.substring_index(scientific, "e", -1).cast("int") + 1
-    fraction = F.coalesce(F.nullif(F.substr(digits, point + 1), F.lit("")), F.lit("0"))
-    large = F.concat(F.rpad(digits, point, "0"), F.lit("."), fraction)
-    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
-    return F.when(size >= 1, large).otherwise(small)
+    whole = F.when(point > 0, F.rpad(digits, point, "0")).otherwise("0")
+    fraction = (
+        F.when(point <= 0, F.lpad(digits, F.length(digits) - point, "0"))
+        .when(point < F.length(digits), F.substr(digits, point + 1))
+        .otherwise("0")
+    )
+    return F.concat(F.regexp_extract(scientific, "^-?", 0), whole, F.lit("."), fraction)
 
 
 def format_cell_line(keys: Sequence[str], count: str, times: str | None = None) -> Column:

@@ -51,6 +51,18 @@ def group_starts(group: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(group, prepend=-1))
 
 
+def rebatch(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of `n_rows`, apart from a shorter last one."""
+    held = None
+    for batch in batches:
+        held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
+        while len(held) >= n_rows:
+            yield held[:n_rows]
+            held = held[n_rows:]
+    if held:
+        yield held
+
+
 def stack_columns(rows: pa.RecordBatch | pa.Table, names: Iterable[str]) -> np.ndarray:
     """Numeric columns without nulls, side by side."""
     return np.column_stack([rows[name].to_numpy() for name in names])

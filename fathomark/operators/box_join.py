@@ -1,19 +1,21 @@
 """Matching detections to boxes: closed ranges of frequency, ascension and declination.
 
 A detection is in a box if its fine cell is. Tables of boxes are matched by an equi-join on grid
-squares. Each box is listed in the finest of a few grids in which it covers few squares, so small
-boxes meet few detections that they don't hold, and a box of the whole sky stays a few rows.
+squares. Each box is listed in a grid whose sides suit its own width on every axis. So a box meets
+few detections that it doesn't hold, and even a box of the whole sky is a bounded number of rows.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fathomark import session
 from fathomark.functions.numbers import all_finite, round_half_even, sql_double
 from fathomark.operators.cells import AXES, FINE, sound_detections
 from fathomark.operators.relational import compute_once, union_all
@@ -23,10 +25,10 @@ LOWS = ("freq_lo", "asc_lo", "dec_lo")
 HIGHS = ("freq_hi", "asc_hi", "dec_hi")
 BOUNDS = (*LOWS, *HIGHS)
 
-# Powers of two, so that dividing by a side is exact. The last grid is a single square.
-_SIDES = (2.0, 16.0, 128.0, 1024.0, 8192.0, math.inf)
-# A box may be this many sides long on one axis, and two sides on the others.
-_LONGEST_RUN = 64
+# Powers of two, so that dividing by a side is exact. The last one leaves an axis undivided.
+_SIDES = (2.0, 16.0, 128.0, 1024.0, math.inf)
+# A box is at most this many sides long on its longest axis, and on each of the others.
+_LONG_RUN, _SHORT_RUN = 64, 4
 _SQUARE = [f"_{axis}_square" for axis in AXES]
 _INSIDE = " AND ".join(f"{a} BETWEEN {lo} AND {hi}" for a, lo, hi in zip(AXES, LOWS, HIGHS))
 
@@ -52,9 +54,10 @@ class Box(NamedTuple):
 
 
 class _Grid(NamedTuple):
-    side: float
-    listings: DataFrame
+    """A grid that some boxes need: how often they are listed in it, and the box around them all."""
+
     n_listings: int
+    sides: list[float]
     hull: Box
 
 
@@ -82,49 +85,60 @@ def join_boxes(detections: DataFrame, boxes: DataFrame) -> DataFrame:
 
     Rows have fine coordinates, and all columns of the box but its bounds.
     """
-    matches = [_match(_fine(detections, grid.hull), grid, "inner") for grid in _grids(boxes)]
+    listings, grids = _list_in_grids(boxes)
+    # As many grids as fit are broadcast together, so that only the others cause a shuffle.
+    running = accumulate(grid.n_listings for grid in grids)
+    n_small = sum(total <= session.broadcast_rows(boxes.sparkSession) for total in running)
+    matches = []
+    for lot in filter(None, [grids[:n_small], grids[n_small:]]):
+        ranges = [zip(*axis) for axis in zip(*(grid.hull for grid in lot))]
+        hull = Box(*((min(lows), max(highs)) for lows, highs in ranges))
+        matches.append(_match(_fine(detections, hull), listings, lot, "inner"))
     return union_all(matches).drop(*BOUNDS)
 
 
 def outside_boxes(detections: DataFrame, boxes: DataFrame) -> DataFrame:
     """The sound detections that no box holds, unchanged."""
     rows = _fine(detections.withColumns({f"_raw_{axis}": F.col(axis) for axis in AXES}))
-    for grid in _grids(boxes):
-        rows = _match(rows, grid, "anti")
+    listings, grids = _list_in_grids(boxes)
+    for grid in grids:
+        rows = _match(rows, listings, [grid], "anti")
     restored = rows.withColumns({axis: F.col(f"_raw_{axis}") for axis in AXES})
     return restored.select(*detections.columns)
 
 
-def _square(value: str, side: str) -> str:
-    return f"floor({value} / {side})"
+def _match(rows: DataFrame, listings: DataFrame, grids: list[_Grid], how: str) -> DataFrame:
+    """Look up each row's square in each of the grids."""
+    sides = ", ".join(f"array({', '.join(map(sql_double, grid.sides))})" for grid in grids)
+    squares = [f"{_square(axis, n)} AS {name}" for n, (axis, name) in enumerate(zip(AXES, _SQUARE))]
+    probes = rows.selectExpr("*", f"posexplode(array({sides})) AS (_grid, _sides)")
+    probes = probes.selectExpr("* EXCEPT (_sides)", *squares)
+    grid_no = f"int(array_position(array({sides}), _sides)) - 1 AS _grid"
+    listings = listings.selectExpr("* EXCEPT (_sides)", grid_no).where("_grid >= 0")
+    keys, n_listings = ["_grid", *_SQUARE], sum(grid.n_listings for grid in grids)
+    matched = spread_join(probes, listings, keys, how, condition=_INSIDE, lookup_rows=n_listings)
+    return matched.drop(*keys)
 
 
-def _match(rows: DataFrame, grid: _Grid, how: str) -> DataFrame:
-    side = sql_double(grid.side)
-    rows = rows.withColumns({name: F.expr(_square(a, side)) for name, a in zip(_SQUARE, AXES)})
-    matched = spread_join(
-        rows, grid.listings, _SQUARE, how, condition=_INSIDE, lookup_rows=grid.n_listings
-    )
-    return matched.drop(*_SQUARE)
+def _square(value: str, axis_no: int) -> str:
+    return f"floor({value} / _sides[{axis_no}])"
 
 
-def _grids(boxes: DataFrame) -> list[_Grid]:
-    """The grids that some box needs, each with its boxes listed once per square that they meet."""
-    widths = f"sort_array(array({', '.join(f'{hi} - {lo}' for lo, hi in zip(LOWS, HIGHS))}))"
-    needed = f"greatest({widths}[2] / {_LONGEST_RUN}, {widths}[1] / 2)"
-    choices = " ".join(f"WHEN _needed <= {side} THEN {side}" for side in map(sql_double, _SIDES))
-    sized = boxes.where(is_sound_box()).withColumn("_needed", F.expr(needed))
-    sized = compute_once(sized, {"_side": F.expr(f"CASE {choices} END")})
+def _list_in_grids(boxes: DataFrame) -> tuple[DataFrame, list[_Grid]]:
+    """The sound boxes, once per square that they meet; and their grids, least used first."""
+    widths = f"array({', '.join(f'{high} - {low}' for low, high in zip(LOWS, HIGHS))})"
+    run = f"IF(n + 1 = array_position({widths}, array_max({widths})), {_LONG_RUN}, {_SHORT_RUN})"
+    fitting = f"filter(array({', '.join(map(sql_double, _SIDES))}), side -> width <= side * {run})"
+    sides = f"transform({widths}, (width, n) -> {fitting}[0])"
+    sized = compute_once(boxes.where(is_sound_box()), {"_sides": F.expr(sides)})
 
-    spans = [(_square(low, "_side"), _square(high, "_side")) for low, high in zip(LOWS, HIGHS)]
+    spans = [(_square(low, n), _square(high, n)) for n, (low, high) in enumerate(zip(LOWS, HIGHS))]
     n_squares = " * ".join(f"({last} - {first} + 1)" for first, last in spans)
     hull = [f"array(min({low}), max({high}))" for low, high in zip(LOWS, HIGHS)]
-    in_use = sized.groupBy("_side").agg(*map(F.expr, [f"sum({n_squares})", *hull])).collect()
+    # One row per combination of sides, so 125 at most.
+    in_use = sized.groupBy("_sides").agg(*map(F.expr, [f"sum({n_squares})", *hull])).collect()
+    grids = sorted(_Grid(n_listings, sides, Box(*ranges)) for sides, n_listings, *ranges in in_use)
 
     for name, (first, last) in zip(_SQUARE, spans):
         sized = sized.withColumn(name, F.expr(f"explode(sequence({first}, {last}))"))
-    grids = []
-    for side, n_listings, *ranges in sorted(in_use) or [(_SIDES[0], 0, *[(0.0, 0.0)] * 3)]:
-        listings = sized.where(F.col("_side") == side).select(*boxes.columns, *_SQUARE)
-        grids.append(_Grid(side, listings, n_listings, Box(*ranges)))
-    return grids
+    return sized, grids or [_Grid(0, [math.inf] * 3, Box.around((0, 0, 0), 0))]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fathomark import session
 from fathomark.operators.skew import spread_groups, spread_join
-from fathomark.sources.workspace import count_rows, materialize
+from fathomark.sources.workspace import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -26,19 +26,21 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     edges = materialize(edges)
-    n_edges = count_rows(edges)
+    n_edges = edges.count()
+    labelled = nodes.withColumn("label", F.col("node"))
+    if n_edges <= session.slice_rows(spark):
+        return _relabel(labelled, "label", _solve_lots(edges, F.lit(0)), n_edges)
     n_lots = max(session.shuffle_partitions(spark), math.ceil(n_edges / session.task_rows(spark)))
     lot = F.pmod(F.xxhash64("block"), F.lit(n_lots))
     in_blocks = materialize(_solve_lots(edges.where("block IS NOT NULL"), lot))
     between = _solve(_contract(edges.where("block IS NULL"), in_blocks, n_edges), depth=0)
-    labelled = _relabel(nodes.withColumn("label", F.col("node")), "label", in_blocks, n_edges)
-    return _relabel(labelled, "label", between, n_edges)
+    return _relabel(_relabel(labelled, "label", in_blocks, n_edges), "label", between, n_edges)
 
 
 def _solve(edges: DataFrame, depth: int) -> DataFrame:
     """(node, label) for every end of an edge."""
     edges = materialize(edges)
-    n_edges = count_rows(edges)
+    n_edges = edges.count()
     if n_edges <= session.task_rows(edges.sparkSession):
         return _solve_lots(edges, F.lit(0))
     # Every node takes the name of the lowest hash among itself and its neighbours. That removes

@@ -16,7 +16,7 @@ from fathomark.functions.numbers import sql_double
 from fathomark.operators.delivery import RADIUS_M, locations
 from fathomark.operators.relational import compute_once
 from fathomark.operators.skew import spread_groups, spread_join
-from fathomark.sources.workspace import count_rows, literal_table, materialize
+from fathomark.sources.workspace import literal_table, materialize
 
 _TILES_PER_RADIUS = 6
 # Few enough for a tile's three coordinates to make one bigint.
@@ -74,12 +74,12 @@ def find_reach(zips: DataFrame, radius_m: float = RADIUS_M) -> Reach:
     chord = chord_length(radius_m)
     tile_m = max(chord / _TILES_PER_RADIUS, 4 * EARTH_RADIUS_M / _MAX_TILES_PER_AXIS)
     places = _tiled_places(zips, tile_m)
-    n_places = count_rows(places)
+    n_places = places.count()
     whole = f"struct(true AS inside, {', '.join(_PATCH_AREA)}, 0D AS lng2, 0D AS lat2)"
     part = f"struct(false AS inside, {', '.join(_PLACE_AREA)}, lng AS lng2, lat AS lat2)"
     offers = places.selectExpr(*_PATCH, f"inline(array({whole}, {part}))").distinct()
 
-    nearby = _patches_in_range(places, chord, tile_m)
+    nearby = _patches_in_range(places, n_places, chord, tile_m)
     edges = spread_join(nearby, offers, [*_PATCH, "inside"], lookup_rows=2 * n_places)
     in_range = F.col("inside") | (sphere_distance("lng", "lat", "lng2", "lat2") < radius_m)
     codes = places.select("zip", "shared", "patch_id", "place_id").distinct()
@@ -104,7 +104,7 @@ def _tiled_places(zips: DataFrame, tile_m: float) -> DataFrame:
     )
 
 
-def _patches_in_range(places: DataFrame, chord: float, tile_m: float) -> DataFrame:
+def _patches_in_range(places: DataFrame, n_places: int, chord: float, tile_m: float) -> DataFrame:
     """Pair each location with the patches that its circle meets, and tell those wholly `inside`."""
     diagonal = " + ".join(f"pow(max({axis}) - min({axis}), 2)" for axis in "xyz")
     patches = places.groupBy(*_PATCH).agg(
@@ -121,8 +121,8 @@ def _patches_in_range(places: DataFrame, chord: float, tile_m: float) -> DataFra
         *(f"floor({axis} / {block}) AS block_{axis}" for axis in "xyz"),
     )
     apart = f"sqrt({' + '.join(f'({a} - mid_{a}) * ({a} - mid_{a})' for a in 'xyz')})"
-    met, n_listings = f"{apart} - spread < {limit}", 27 * count_rows(places)
-    pairs = spread_join(origins, patches, _BLOCK, condition=met, lookup_rows=n_listings)
+    met = f"{apart} - spread < {limit}"
+    pairs = spread_join(origins, patches, _BLOCK, condition=met, lookup_rows=27 * n_places)
     # The circles of a code with several locations could meet a shared patch both wholly and in
     # part, so such a code always goes place by place.
     inside = F.expr(f"{apart} + spread < {limit} AND (single OR NOT shared)")
@@ -146,7 +146,7 @@ def greedy_cover(
     codes, edges, max_areas = find_reach(zips, radius_m)
     codes = materialize(codes.join(demand.where("quantity > 0"), "zip"))
     edges = spread_join(edges, _memberships(codes), _AREA, "semi", lookup_rows=max_areas)
-    reach = Reach(codes, materialize(edges), 2 * count_rows(codes))
+    reach = Reach(codes, materialize(edges), 2 * codes.count())
 
     depots, rows, covered = [], [], 0
     while len(depots) < max_depots:
@@ -168,7 +168,7 @@ def assign_to_sites(customers: DataFrame, zips: DataFrame, sites: DataFrame) ->
     """
     places = locations(zips).select("zip", "lng", "lat").distinct()
     site_places = materialize(places.join(sites, "zip", "semi"))
-    n_site_places = count_rows(site_places)
+    n_site_places = site_places.count()
     n_pages = max(1, math.ceil(n_site_places / _SITE_PLACES_PER_PAGE))
     pages = site_places.groupBy(F.expr(f"pmod(hash(zip, lng, lat), {n_pages})").alias("page")).agg(
         F.collect_list(F.struct("zip", "lng", "lat")).alias("sites")

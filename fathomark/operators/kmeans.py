@@ -23,7 +23,7 @@ from fathomark.operators.blocks import cut_points, fold_blocks, point_blocks
 from fathomark.operators.points import DIMENSIONS, assign_to_centres, with_nearest
 from fathomark.operators.relational import union_all
 from fathomark.operators.skew import oversized_groups, spread_groups, spread_join
-from fathomark.sources.workspace import count_rows, literal_table, materialize
+from fathomark.sources.workspace import literal_table, materialize
 
 KS = range(2, 11)
 MAX_ITERATIONS = 20
@@ -144,7 +144,7 @@ def cluster_each_group(
     points = points.where(F.isnotnull(group)).select(id_col, group, *cols)
     results = []
     if (large := oversized_groups(points, [group])) is not None:
-        of_large, n_large = partial(spread_join, points, large, [group]), count_rows(large)
+        of_large, n_large = partial(spread_join, points, large, [group]), large.count()
         results.append(_cluster_large(of_large("semi"), n_large, group, id_col, ks, cols, seed))
         points = of_large("anti")
 

@@ -25,7 +25,7 @@ from fathomark.operators.cells import AXES, TIME, cell_counts, with_gaps
 from fathomark.operators.neighbours import copy_to_neighbours, link_cells
 from fathomark.operators.ordering import scan_groups
 from fathomark.operators.skew import spread_join
-from fathomark.sources.workspace import count_rows, materialize
+from fathomark.sources.workspace import materialize
 
 _PLACE = [REGION, "label"]
 _SOURCE = [*_PLACE, "guess"]
@@ -55,9 +55,9 @@ def fit_pulse_periods(detections: DataFrame, boxes: DataFrame) -> DataFrame:
     placed = _by_place(detections, boxes)
     gaps = with_gaps(materialize(placed.select(*_PLACE, TIME).distinct()), _PLACE)
     runs = materialize(_runs(_fitting_gaps(materialize(gaps.drop("previous_time").dropna()))))
-    timing = _timing_within_runs(runs)
+    timing, n_runs = _timing_within_runs(runs), runs.count()
     for _ in range(_LINK_PASSES):
-        timing = _link_runs(spread_join(runs, timing, _SOURCE, lookup_rows=count_rows(runs)))
+        timing = _link_runs(spread_join(runs, timing, _SOURCE, lookup_rows=n_runs))
     positions = placed.groupBy(*_PLACE).agg(*(F.avg(axis).alias(axis) for axis in AXES))
     sources = timing.join(positions, _PLACE).selectExpr(
         *(REGION, *AXES, "n_pulses", "n_runs", "n_linked_runs", "period"),

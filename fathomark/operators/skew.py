@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathomark import session
-from fathomark.sources.workspace import count_rows, materialize, pin
+from fathomark.sources.workspace import materialize, pin
 
 SAMPLES_PER_SLICE = 32
 # Slices grow rather than exceed this number, which bounds every table that describes them.
@@ -34,11 +34,11 @@ def sample_if_hot(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 def oversized_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that have more rows than a task may hold, by exact count; None if there are none."""
     limit = session.task_rows(df.sparkSession)
-    if count_rows(df) <= limit:
+    if df.count() <= limit:
         return None
     sizes = df.groupBy(*keys).agg(F.count("*").alias("_n"))
     oversized = materialize(sizes.where(F.col("_n") > limit).drop("_n"))
-    return oversized if count_rows(oversized) else None
+    return oversized if oversized.count() else None
 
 
 def spread_join(
@@ -58,7 +58,7 @@ def spread_join(
     """
     keys = list(keys)
     if lookup_rows is None:
-        lookup_rows = count_rows(lookup)
+        lookup_rows = lookup.count()
     if lookup_rows <= session.broadcast_rows(rows.sparkSession):
         lookup = F.broadcast(lookup)
     elif (sample := sample_if_hot(rows, keys)) is not None:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathomark import session
-from fathomark.operators.arrays import from_lists
+from fathomark.operators.arrays import from_lists, rebatch
 from fathomark.operators.blocks import Blocks
 from fathomark.operators.curves import THRESHOLD
 from fathomark.operators.network import Network, untrained
@@ -83,13 +83,13 @@ def fit_mlp(
     if not n_train:
         raise ValueError("there are no training samples")
     # Use the whole cluster, but don't cut the samples into more shards than they fill batches.
-    n_shards = min(session.shuffle_partitions(spark), math.ceil(n_train / recipe.batch_size))
-    n_shards = max(n_shards, math.ceil(n_train / session.task_rows(spark)))
-    shards = _for_packing(samples.repartition(n_shards, "row_id").sortWithinPartitions("row_id"))
+    n_tasks = min(session.shuffle_partitions(spark), math.ceil(n_train / recipe.batch_size))
+    mixed = samples.repartition(n_tasks, "row_id").sortWithinPartitions(F.xxhash64("row_id"))
+    shards, shard_rows = _for_packing(mixed), session.task_rows(spark)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        if shard := list(batches):
-            yield 0, _block(pa.Table.from_batches(shard), recipe.sizes, np.float32)
+        for shard in rebatch(batches, shard_rows):
+            yield 0, _block(shard, recipe.sizes, np.float32)
 
     start = _at_rest(untrained(recipe.sizes, recipe.seed)).astype(np.float32)
     progress = resume_from or Progress(0, 0.0, start, [])
@@ -101,6 +101,8 @@ def fit_mlp(
                 network = Network(recipe.sizes, progress.state[0].astype(float))
                 return Fit(network, errors, *_sample_counts(tally, network))
             n_steps, state = (total / n_train for total in weighted)
+            if not np.isfinite(state).all():
+                raise FloatingPointError("training overflowed; the features need scaling")
             progress = Progress(progress.epoch_no + 1, n_steps, state, errors)
             if after_epoch:
                 after_epoch(progress)

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 BROADCAST_ROWS = "spark.fathomark.broadcastRows"
 SLICE_ROWS = "spark.fathomark.sliceRows"
 TASK_ROWS = "spark.fathomark.taskRows"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -46,5 +47,15 @@ def task_rows(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions for a shuffle that adaptive execution doesn't resize.
+
+    That is the session's setting, or one per core for a local session that has none.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

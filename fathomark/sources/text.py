@@ -62,6 +62,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     text = spark.read.text(path)
     if "batch_id" in text.columns:
         batch_id = F.col("batch_id").cast("bigint")
+    elif text.isEmpty():
+        batch_id = F.lit(None).cast("bigint")
     else:
         batch_id = F.col("_metadata.file_name")
     lines = text.select(

@@ -7,20 +7,18 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
-from weakref import WeakKeyDictionary
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fathomark import session
 from fathomark.sources.files import PrivateFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], PrivateFolder] = {}
-_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _scoped_folder: ContextVar[PrivateFolder | None] = ContextVar("scratch_folder", default=None)
 
 
@@ -29,7 +27,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not session.is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
     return tempfile.gettempdir()
 
@@ -69,29 +67,16 @@ def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     This cuts the lineage and freezes non-deterministic columns, and it outlives any executor.
     """
     spark = df.sparkSession
-    written = Observation()
-    writer = df.observe(written, F.count("*").alias("rows")).write
-    if path is None:
-        # Dictionaries take longer to build than they save on files that are read a few times.
-        writer = writer.option("parquet.enable.dictionary", False)
-        path = scratch_path(spark, "step")
+    # Dictionaries take longer to build than they save on files that are read only a few times.
+    writer = df.write if path else df.write.option("parquet.enable.dictionary", False)
+    path = path or scratch_path(spark, "step")
     writer.parquet(path)
-    stored = spark.read.schema(df.schema).parquet(path)
-    _row_counts[stored] = written.get["rows"]
-    return stored
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def pin(df: DataFrame) -> DataFrame:
     """Compute a result of known small size once, and hold it as a literal table."""
-    rows = df.toArrow()
-    pinned = df.sparkSession.createDataFrame(rows, df.schema)
-    _row_counts[pinned] = len(rows)
-    return pinned
-
-
-def count_rows(df: DataFrame) -> int:
-    """The number of rows, which takes no job for a result of `materialize` or `pin`."""
-    return _row_counts[df] if df in _row_counts else df.count()
+    return df.sparkSession.createDataFrame(df.toArrow(), df.schema)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

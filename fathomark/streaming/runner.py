@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fathomark import session
 from fathomark.sources.keyed_table import KeyedTable
 from fathomark.sources.workspace import scratch_scope
 
@@ -48,10 +49,12 @@ def _start(
     conf = stream.sparkSession.conf
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # A query copies the session's settings when it starts. Those that the user has set stand.
-    unset = [name for name in _STATE_ON_DISK if conf.get(name, None) is None]
+    n_partitions = session.shuffle_partitions(stream.sparkSession)
+    settings = {**_STATE_ON_DISK, session.SHUFFLE_PARTITIONS: n_partitions}
+    unset = [name for name in settings if conf.get(name, None) is None]
     try:
         for name in unset:
-            conf.set(name, _STATE_ON_DISK[name])
+            conf.set(name, settings[name])
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:
         for name in unset:

@@ -72,6 +72,8 @@ _BOXES = [
     (9, -INF, INF, 85.0, 87.0, 67.0, NAN),
     (10, 7000.0, 7002.0, 1.0, 3.0, 1.0, 3.0),
     (11, 600.0, 600.20001, 20.0, 20.2, 5.0, 5.2),
+    (13, 100.0, 5000.0, 86.0, 86.5, 68.0, 68.2),
+    (14, 3030.0, 3031.0, -50.0, 400.0, 90.0, 111.4),
     (12, -1e9, 1e9, -1e9, 15.0, -1e9, -0.15),
 ]
 

@@ -125,8 +125,6 @@ def test_merging_is_safe_to_stop_and_to_repeat(spark, tmp_path):
 def test_intermediate_results_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark):
     with workspace.scratch_scope(spark):
         stored = workspace.materialize(spark.range(5))
-        assert workspace.count_rows(stored) == 5
-        assert workspace.count_rows(workspace.materialize(stored.where("false"))) == 0
         file = Path(urlparse(stored.inputFiles()[0]).path)
         assert file.exists() and file.is_relative_to(spark.conf.get(workspace.CHECKPOINT_DIR))
     assert not file.exists()
