@@ -44,14 +44,22 @@ def odd_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def tight_limits(spark):
-    """Make small tables take the paths that are meant for hot keys and huge lookups."""
-    limits = {session.BROADCAST_ROWS: 5, session.SLICE_ROWS: 40, session.TASK_ROWS: 60}
-    for name, value in limits.items():
+def set_conf(spark, request):
+    """A function that changes a setting of the session until the test ends."""
+
+    def change(name: str, value) -> None:
         spark.conf.set(name, value)
-    yield
-    for name in limits:
-        spark.conf.unset(name)
+        request.addfinalizer(lambda: spark.conf.unset(name))
+
+    return change
+
+
+@pytest.fixture
+def tight_limits(set_conf):
+    """Make small tables take the paths that are meant for hot keys and huge lookups."""
+    set_conf(session.BROADCAST_ROWS, 5)
+    set_conf(session.SLICE_ROWS, 40)
+    set_conf(session.TASK_ROWS, 60)
 
 
 @pytest.fixture(params=["usual", "tight"])

@@ -42,7 +42,11 @@ _ORDERS = [(n, _random.choice([None, 777, *range(len(_BUYERS))]), None) for n in
     (20 + n, n % len(_BUYERS), 1_704_067_199_000_000 + n * 10**11) for n in range(90)
 ]
 _LINES = [
-    (_random.randrange(120), _random.choice([None, 1, 2, 3]), _random.choice([None, -4, 0, 3, 3, 9]))
+    (
+        _random.randrange(120),
+        _random.choice([None, 1, 2, 3]),
+        _random.choice([None, -4, 0, 3, 3, 9]),
+    )
     for _ in range(200)
 ]
 
@@ -89,7 +93,10 @@ _POINTS = [
 ]
 
 _SAMPLES = [
-    *((5 * n, [n / 8, _scatter(0), _scatter(1)], [_scatter(0, 1) for _ in "abcd"]) for n in range(11)),
+    *(
+        (5 * n, [n / 8, _scatter(0), _scatter(1)], [_scatter(0, 1) for _ in range(4)])
+        for n in range(11)
+    ),
     (100, None, [1.0] * 4),
     (101, [], None),
     (102, [1.0, None, 1.0], [1.0] * 4),
@@ -140,7 +147,7 @@ _READINGS = [
 ]
 
 _FILES = {
-    (1, "blips"): ["86.5 68.1 1 4448", "86.4 68.1 4 4448.04", "", "1  2 3 4", "86.4 68.1 4 4448.04"],
+    (1, "blips"): ["86.5 68.1 1 4448", "", "1  2 3 4", *["86.4 68.1 4 4448.04"] * 2],
     (2, "blips"): ["1 2 3", "1 2 3 4 ", "1\t2 3 4", "NaN 2 3 4", "1e999 2 3 4", "1,5 −2 3 4", ""],
     (3, "blips"): ["+.5 -2. 9223372036854775808 1E+2", "0x1p3 1d 1f ٣", "1" * 5000 + "x 2 3 4"],
     (4, "blips"): [""],
@@ -173,6 +180,8 @@ TABLES = {
     "learning_curves": _LOGS,
     "plate_readings": _READINGS,
     "file_lines": [
-        (*file, line_no, text) for file, lines in _FILES.items() for line_no, text in enumerate(lines, 1)
+        (*file, line_no, text)
+        for file, lines in _FILES.items()
+        for line_no, text in enumerate(lines, 1)
     ],
 }

@@ -5,7 +5,7 @@ from tests.support import rows_of
 
 
 def test_sites_are_ranked_around_a_given_depot(spark, odd_dir, tmp_path):
-    options = ["--table", "date_line", "--depot", "-179.9", "10", "--radius", "30000", "--sites", "5"]
+    options = "--table date_line --depot -179.9 10 --radius 30000 --sites 5".split()
     cli.main(["rank-sites", odd_dir, *options, "--save", str(tmp_path / "sites")])
     assert rows_of(spark.read.parquet(str(tmp_path / "sites")), ["zip"]) == [(3,), (4,)]
 
@@ -13,7 +13,7 @@ def test_sites_are_ranked_around_a_given_depot(spark, odd_dir, tmp_path):
 def test_clusters_are_profiled_for_a_given_range_of_k(spark, tmp_path, capsys):
     lines = [f"{50 * (n % 3) + n / 100},0,0,0,0,{n % 2}" for n in range(30)]
     (tmp_path / "points.dat").write_text("\n".join(lines))
-    cli.main(["profile-clusters", str(tmp_path / "points.dat"), str(tmp_path / "out"), "--max-k", "4"])
+    cli.main(["profile-clusters", f"{tmp_path}/points.dat", f"{tmp_path}/out", "--max-k", "4"])
     table = [line.split("|") for line in capsys.readouterr().out.splitlines() if "|" in line]
     assert [row[3].strip() for row in table] == ["best_k"] + ["3"] * 18
 

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from numpy.testing import assert_allclose
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 
@@ -41,8 +42,10 @@ def pairwise_silhouette(matrix, labels) -> float:
 def lloyd(matrix, centres, tolerance=1e-4):
     for n_iterations in range(1, 21):
         labels = squares(matrix, centres).argmin(axis=1)
-        moved = [matrix[labels == n].mean(axis=0) if n in labels else c for n, c in enumerate(centres)]
-        step, centres = np.linalg.norm(moved - centres, axis=1).max(), np.array(moved)
+        moved = centres.copy()
+        for label in set(labels):
+            moved[label] = matrix[labels == label].mean(axis=0)
+        step, centres = np.linalg.norm(moved - centres, axis=1).max(), moved
         if step <= tolerance:
             break
     return centres, squares(matrix, centres), n_iterations
@@ -103,7 +106,7 @@ def test_every_k_has_counts_and_a_score_that_follow_from_its_centres(spark, fold
         labels = squares(matrix, model[C].to_numpy()).argmin(axis=1)
         assert list(dict.fromkeys(labels)) == list(model.cluster_no)
         assert list(np.bincount(labels)) == list(model.n_points)
-        np.testing.assert_allclose(model.silhouette, pairwise_silhouette(matrix, labels))
+        assert_allclose(model.silhouette, pairwise_silhouette(matrix, labels))
     assert list(models.k.unique()) == list(range(2, 11))
     assert set(models[models.is_best].silhouette) == {models.silhouette.max()}
     assert models.silhouette.max() >= best_independent_silhouette(matrix) - 0.02
@@ -114,8 +117,9 @@ def test_stored_centres_are_refined_by_plain_lloyd_iterations(spark, folder):
     centres, apart, n_iterations = lloyd(sound_points(folder)[X].to_numpy(), start)
     refined = clusters.refine_centres(spark, folder).toPandas().sort_values("cluster_no")
     labels = apart.argmin(axis=1)
-    np.testing.assert_allclose(refined[C], centres)
-    np.testing.assert_allclose(refined.cost, np.bincount(labels, apart.min(axis=1), len(start)), atol=1e-9)
+    assert_allclose(refined[C], centres)
+    costs = np.bincount(labels, apart.min(axis=1), len(start))
+    assert_allclose(refined.cost, costs, atol=1e-9)
     assert list(refined.n_points) == list(np.bincount(labels, minlength=len(start)))
     assert set(refined.n_rounds) == {n_iterations}
 
@@ -131,12 +135,12 @@ def test_each_cloud_gets_its_own_best_k(spark, any_limits):
     }
     cloud_ids = [cloud for cloud, matrix in clouds.items() for _ in matrix]
     given = as_points(spark, np.vstack(list(clouds.values())), cloud_ids)
-    found = kmeans.cluster_each_group(given, "cloud_id", "point_id").toPandas().sort_values("point_id")
+    found = kmeans.cluster_each_group(given, "cloud_id", "point_id").orderBy("point_id").toPandas()
     assert set(found.cloud_id) == {1, 2, 4}
     for cloud, rows in found.groupby("cloud_id"):
         labels = rows.cluster_no.to_numpy()
         assert list(dict.fromkeys(labels)) == list(range(rows.best_k.iloc[0]))
-        np.testing.assert_allclose(rows.silhouette, pairwise_silhouette(clouds[cloud], labels))
+        assert_allclose(rows.silhouette, pairwise_silhouette(clouds[cloud], labels))
         assert rows.silhouette.iloc[0] >= best_independent_silhouette(clouds[cloud]) - 0.05
 
 
@@ -147,8 +151,8 @@ def test_loadings_of_every_cloud(spark, folder):
     for cloud, members in expected:
         rows, (ratios, axes) = found[found.cloud_id == cloud], components(members[X].to_numpy())
         assert set(rows.n_points) == {len(members)}
-        np.testing.assert_allclose(rows.variance_ratio, np.where(ratios < 1e-6, 0, ratios), atol=1e-12)
-        np.testing.assert_allclose(rows[[f"l{n}" for n in range(1, 7)]], axes, atol=1e-8)
+        assert_allclose(rows.variance_ratio, np.where(ratios < 1e-6, 0, ratios), atol=1e-12)
+        assert_allclose(rows[[f"l{n}" for n in range(1, 7)]], axes, atol=1e-8)
 
 
 def test_components_agree_with_mllib_even_far_from_the_origin(spark):
@@ -156,8 +160,8 @@ def test_components_agree_with_mllib_even_far_from_the_origin(spark):
     vectors = points.assemble_features(as_points(spark, matrix))
     model = PCA(k=6, inputCol="v").fit(vectors.select(array_to_vector("features").alias("v")))
     found = pca.grouped_pca(as_points(spark, matrix + 1e8), "cloud_id").first()
-    np.testing.assert_allclose(found.ratios, model.explainedVariance.toArray(), atol=1e-7)
-    np.testing.assert_allclose(np.abs(found.axes @ model.pc.toArray()), np.eye(6), atol=1e-5)
+    assert_allclose(found.ratios, model.explainedVariance.toArray(), atol=1e-7)
+    assert_allclose(np.abs(found.axes @ model.pc.toArray()), np.eye(6), atol=1e-5)
 
 
 def test_views_of_the_stored_clusters(spark, folder):
@@ -175,7 +179,7 @@ def test_views_of_the_stored_clusters(spark, folder):
         ratios, axes = components(matrix)
         view = matrix @ axes[:3].T
         own = f"cluster_no == {cluster}"
-        np.testing.assert_allclose(projected.query(own).sort_values("point_id")[PC], view, atol=1e-7)
+        assert_allclose(projected.query(own).sort_values("point_id")[PC], view, atol=1e-7)
 
         bins = pd.DataFrame(np.floor(view)).value_counts().to_dict()
         assert {tuple(row[1:4]): row[4] for row in cubes.query(own).to_numpy()} == bins
@@ -189,7 +193,7 @@ def test_views_of_the_stored_clusters(spark, folder):
         residuals = np.linalg.norm(centred - centred @ axes[:3].T @ axes[:3], axis=1)
         order = np.argsort(-residuals, kind="stable")[: 20 if ratios[3] > 1e-6 else 0]
         assert list(worst.point_id) == list(members.point_id.iloc[order])
-        np.testing.assert_allclose(worst.residual, residuals[order])
+        assert_allclose(worst.residual, residuals[order])
 
 
 def test_explained_variance_of_wide_vectors(spark):
@@ -203,8 +207,8 @@ def test_explained_variance_of_wide_vectors(spark):
     assert len(found) == 3 * 64 and found[found.label == 3].variance_ratio.isna().all()
     for label, matrix in groups.items():
         ratios, own = components(matrix)[0], found[found.label == label]
-        np.testing.assert_allclose(own.variance_ratio, np.where(ratios < 1e-6, 0, ratios), atol=1e-12)
-        np.testing.assert_allclose(own.cumulative_ratio, ratios.cumsum())
+        assert_allclose(own.variance_ratio, np.where(ratios < 1e-6, 0, ratios), atol=1e-12)
+        assert_allclose(own.cumulative_ratio, ratios.cumsum())
 
 
 def test_the_profile_and_projections_of_point_files_follow_from_the_centres(spark, data_dir):
@@ -216,15 +220,15 @@ def test_the_profile_and_projections_of_point_files_follow_from_the_centres(spar
 
     labels = squares(matrix, profile.centre.to_numpy().reshape(-1, 6)).argmin(axis=1)
     assert list(exported.cluster_no) == list(labels) and set(profile.best_k) == {labels.max() + 1}
-    np.testing.assert_allclose(profile.silhouette, pairwise_silhouette(matrix, labels))
+    assert_allclose(profile.silhouette, pairwise_silhouette(matrix, labels))
     assert profile.silhouette[0] >= best_independent_silhouette(matrix) - 0.02
     for cluster, rows in profile.groupby("cluster_no"):
         members = matrix[labels == cluster]
         ratios, axes = components(members)
         assert set(rows.n_points) == {len(members)}
         box = [members.min(axis=0), members.max(axis=0), np.ptp(members, axis=0), ratios]
-        np.testing.assert_allclose(rows[["min_value", "max_value", "extent", "variance_ratio"]].T, box)
-        np.testing.assert_allclose(exported[labels == cluster][PC], members @ axes[:3].T)
+        assert_allclose(rows[["min_value", "max_value", "extent", "variance_ratio"]].T, box)
+        assert_allclose(exported[labels == cluster][PC], members @ axes[:3].T)
 
 
 def test_planted_shapes_are_named_and_measured_despite_strays(spark):
@@ -252,7 +256,8 @@ def test_planted_shapes_are_named_and_measured_despite_strays(spark):
         body = unit * lengths / 2 @ turn[: len(lengths)] + random.normal(0, 0.1, (n, 6))
         bodies += [centre + body, centre + random.uniform(-20, 20, (10, 6))]
 
-    *named, point = sorted(shapes.name_shapes(as_points(spark, np.vstack(bodies)), centres).collect())
+    given = as_points(spark, np.vstack(bodies))
+    *named, point = sorted(shapes.name_shapes(given, centres).collect())
     assert (point.shape, point.n_dims, point.n_points) == ("point", 0, 5)
     for found, (name, _, lengths) in zip(named, planted, strict=True):
         assert (found.shape, found.n_dims, found.n_points) == (name, len(lengths), n + 10)

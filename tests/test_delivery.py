@@ -16,7 +16,8 @@ from tests.support import rows_of, run_sql, table
 
 def metres(a, b) -> float:
     (lng1, lat1), (lng2, lat2) = (map(math.radians, place) for place in (a, b))
-    cosine = math.sin(lat1) * math.sin(lat2) + math.cos(lat1) * math.cos(lat2) * math.cos(lng2 - lng1)
+    cosine = math.sin(lat1) * math.sin(lat2)
+    cosine += math.cos(lat1) * math.cos(lat2) * math.cos(lng2 - lng1)
     return EARTH_RADIUS_M * math.acos(min(1, cosine))
 
 
@@ -35,13 +36,11 @@ def test_a_taken_table_name_fails_and_changes_nothing(spark, odd_dir):
     assert rows_of(spark.table("near_depot")) == stored
 
 
-@pytest.mark.parametrize(("lng", "lat", "radius_m"), [(180, 0, 30e3), (0, 89.8, 20e3), (9, 50, 900)])
+@pytest.mark.parametrize("lng, lat, radius_m", [(180, 0, 30e3), (0, 89.8, 20e3), (9, 50, 900)])
 def test_catchments_equal_a_comparison_of_all_pairs(spark, lng, lat, radius_m):
     draw, degrees = random.Random(4), radius_m / 1e5
-    places = [
-        ((draw.gauss(lng, degrees * (1 + lat)) + 180) % 360 - 180, min(90, draw.gauss(lat, degrees)))
-        for _ in range(300)
-    ]
+    places = [(draw.gauss(lng, degrees * (1 + lat)), draw.gauss(lat, degrees)) for _ in range(300)]
+    places = [((east + 180) % 360 - 180, min(90, north)) for east, north in places]
     zips = [(draw.randrange(900), *place) for place in places + places[:1] * 100]
     codes = {code for code, *_ in zips}
     reached = {code: set() for code in codes}
@@ -50,7 +49,7 @@ def test_catchments_equal_a_comparison_of_all_pairs(spark, lng, lat, radius_m):
 
     demand = literal_table(spark, [(code, code) for code in codes], "zip long, quantity long")
     found = coverage.catchment_demand(table(spark, "zip_points", zips), demand, radius_m)
-    assert rows_of(found) == [(code, len(reached[code]), sum(reached[code])) for code in sorted(codes)]
+    assert rows_of(found) == sorted((code, len(near), sum(near)) for code, near in reached.items())
 
 
 def test_a_crowded_town_takes_far_fewer_edges_than_pairs(spark):

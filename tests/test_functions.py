@@ -46,7 +46,8 @@ def test_plain_decimals_are_the_shortest_that_read_back(spark, values):
 
 
 def test_variance_labels(spark):
-    labels = evaluate(spark, text.format_variance_label(2, "v"), [0.6277, 0.00125, -1e-18, 1.0, None])
+    ratios = [0.6277, 0.00125, -1e-18, 1.0, None]
+    labels = evaluate(spark, text.format_variance_label(2, "v"), ratios)
     assert labels == ["PCA 2: 62.77%", "PCA 2: 0.12%", "PCA 2: 0.00%", "PCA 2: 100.00%", None]
 
 

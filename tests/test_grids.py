@@ -36,7 +36,8 @@ def test_filling_is_seamless_across_tiles_and_shuffles(spark, max_passes):
         for (i, j), value in np.ndenumerate(readings)
     ]
     filled = grids.fill_grid_gaps(table(spark, "plate_readings", rows), 0.001, max_passes)
-    cells, passes = filled.cells.orderBy("i", "j").toPandas(), filled.passes.orderBy("pass_no").toPandas()
+    cells = filled.cells.orderBy("i", "j").toPandas()
+    passes = filled.passes.orderBy("pass_no").toPandas()
     for plate, readings in plates.items():
         values, changes = relax(readings, 0.001, max_passes)
         own = cells[cells.plate_id == plate]

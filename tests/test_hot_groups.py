@@ -74,13 +74,10 @@ def test_medians(spark, any_limits, lower, copies):
     ]
 
 
-def test_ranks_run_on_across_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
-        ranked = ordering.rank_rows(spark.range(1000), [F.desc("id")], "rank", start=0)
-        assert rows_of(ranked) == [(n, 999 - n) for n in range(1000)]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_ranks_run_on_across_partitions(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    ranked = ordering.rank_rows(spark.range(1000), [F.desc("id")], "rank", start=0)
+    assert rows_of(ranked) == [(n, 999 - n) for n in range(1000)]
 
 
 @pytest.mark.parametrize(("offset", "n"), [(0, 1), (0, 2400), (0, 3000), (2**62, 1234)])
@@ -109,19 +106,15 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark, any_limits):
     assert Counter(labels.values()) == {labels[0]: 400, labels[400]: 120, labels[520]: 1}
 
 
-def test_groups_that_span_batches_arrive_whole(spark):
+def test_groups_that_span_batches_arrive_whole(spark, set_conf):
     def measure(rows: pa.Table, group: np.ndarray) -> pa.Table:
         firsts = rows.take(group_starts(group))
         return firsts.append_column("size", [np.bincount(group)])
 
-    rows = skewed_rows()
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    try:
-        schema = "key bigint, value double, size bigint"
-        found = rows_of(map_whole_groups(as_table(spark, rows), ["key"], ["value"], measure, schema))
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    assert found == [(key, values[0], len(values)) for key, values in by_key(rows).items()]
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rows, schema = skewed_rows(), "key bigint, value double, size bigint"
+    found = map_whole_groups(as_table(spark, rows), ["key"], ["value"], measure, schema)
+    assert rows_of(found) == [(key, values[0], len(values)) for key, values in by_key(rows).items()]
 
 
 def test_folding_many_partitions_and_losing_the_cache(spark):

@@ -55,7 +55,8 @@ def test_ranges_reach_the_scan(spark, odd_dir, capsys, query, pushed):
 
 
 def test_top_rows_per_group_are_cut_before_the_shuffle(spark, odd_dir):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(clusters.cluster_outliers(spark, odd_dir)))
+    plan = plan_of(clusters.cluster_outliers(spark, odd_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_nearest_centres_are_computed_once(spark, odd_dir):

@@ -66,7 +66,8 @@ def test_fine_tuning_takes_textbook_adam_steps_and_saves_the_network(spark, odd_
         last = network
         gradient = network.error_and_gradient(features[:n], targets[:n])[1] / (4 * n)
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
-        change = first / (1 - 0.9 ** (step + 1)) / (np.sqrt(second / (1 - 0.999 ** (step + 1))) + 1e-7)
+        root = np.sqrt(second / (1 - 0.999 ** (step + 1)))
+        change = first / (1 - 0.9 ** (step + 1)) / (root + 1e-7)
         network = Network(network.sizes, network.parameters - 0.001 * change)
     assert len(history) == 21
     saved = models.load_network(spark.read.parquet(str(tmp_path / "network")), "fine_tuned")
@@ -153,7 +154,7 @@ def test_error_quantiles_are_within_their_bounds(spark, larger_data_dir):
 def test_long_series_are_smoothed_without_seams(spark, any_limits):
     random = np.random.default_rng(4)
     series = {n: random.normal(size=n) for n in (4, 5, 99, 100, 101, 104, 333)}
-    rows = [(n, 3 * step, value) for n, values in series.items() for step, value in enumerate(values)]
+    rows = [(n, 3 * step, value) for n in series for step, value in enumerate(series[n])]
     given = literal_table(spark, [*rows, (5, 1, None)], "n int, step int, value double")
     found = curves.savgol_smooth(given, ["n"], "step", "value", window=5, degree=2).toPandas()
     for n, values in series.items():

@@ -11,7 +11,7 @@ from tests.support import NAN, assert_same, land, rows_of, run_sql, table
 
 
 def report_lines(folder: Path) -> list[str]:
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()
 
 
 def test_gaps_keep_equal_times_and_average_to_the_mean_gap(spark):
@@ -34,7 +34,8 @@ def test_mining_writes_ordered_reports_and_refuses_to_replace_them(spark, tmp_pa
     summary = jobs.mine_signals(spark, str(tmp_path / "blips.dat"), str(output)).first()
 
     assert summary[:5] == (4448, 86, 68, 3, 4.0)
-    assert (summary.wide_a, summary.three_sigma_a, summary.one_sigma_a, summary.wide_b) == (3, 2, 2, 0)
+    assert (summary.wide_a, summary.three_sigma_a, summary.one_sigma_a) == (3, 2, 2)
+    assert summary.wide_b == 0
     assert report_lines(output / "cell_counts") == [
         "(4448.0, 86.0, 68.0): 3",
         "(10000000.0, 1.0, -2.0): 1",
@@ -86,8 +87,8 @@ def test_periods_and_phases_survive_misses_silences_and_background(spark):
     rows += rows[:50] + [(10.5, 20.0, NAN, 500.0)]
     boxes = [(1, 490.0, 530.0, 0.0, 50.0, 19.0, 21.0), (2, 899.0, 901.0, 79.0, 81.0, 19.0, 21.0)]
 
-    fits = pulses.fit_pulse_periods(table(spark, "detections", rows), table(spark, "search_boxes", boxes))
-    fits = fits.orderBy("period").collect()
+    tables = table(spark, "detections", rows), table(spark, "search_boxes", boxes)
+    fits = pulses.fit_pulse_periods(*tables).orderBy("period").collect()
     assert [fit.box_id for fit in fits] == [1, 1, 1]
     for fit, (period, epoch) in zip(fits, planted.items()):
         assert abs(fit.period - period) < 5 * fit.period_error < 1e-6
@@ -107,17 +108,20 @@ def test_busiest_cells_are_within_their_bounds(spark, larger_data_dir):
 
 def test_busiest_cells_stand_out_from_more_cells_than_the_sketch_holds(spark):
     detections = spark.range(200_000).selectExpr(
-        "0D AS ascension", "-0.2D AS declination", "1D AS obs_time", "IF(id % 500 = 0, -1D, id) AS frequency"
+        "IF(id % 500 = 0, -1D, id) AS frequency",
+        "0D AS ascension",
+        "-0.2D AS declination",
+        "1D AS obs_time",
     )
     ((*cell, estimate, _),) = rows_of(cells.approx_busiest_cells(detections))
     assert cell == [-1, 0, 0] and abs(estimate - 400) <= 200
 
 
 def test_occupied_cells_are_within_their_bounds(spark, larger_data_dir):
-    bands = f"""SELECT floor(frequency / 100) * 100 AS band, sum(n_blips)::BIGINT AS n, count(*) AS cells
+    bands = f"""SELECT floor(frequency / 100) * 100 AS band, sum(n_blips)::BIGINT, count(*)
                 FROM ({signals_sql.CELL_COUNTS}) GROUP BY band"""
-    exact = {row[:2]: row[2] for row in rows_of(run_sql(larger_data_dir, bands))}
-    found = {row[:2]: row[2] for row in rows_of(signals.approx_occupied_cells(spark, larger_data_dir))}
+    results = run_sql(larger_data_dir, bands), signals.approx_occupied_cells(spark, larger_data_dir)
+    exact, found = ({row[:2]: row[2] for row in rows_of(result)} for result in results)
     assert found == pytest.approx(exact, rel=0.05, abs=2)
 
 

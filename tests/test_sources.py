@@ -23,15 +23,12 @@ def write_files(folder: Path, contents: dict[str, str]) -> str:
     return str(folder)
 
 
-def test_line_numbers_survive_a_file_read_in_many_splits(spark, tmp_path):
+def test_line_numbers_survive_a_file_read_in_many_splits(spark, set_conf, tmp_path):
     lines = ["" if n % 7 == 0 else f"line {n}" for n in range(1, 501)]
     folder = write_files(tmp_path, {"long.txt": "\n".join(lines), "short.txt": "only\n"})
-    spark.conf.set("spark.sql.files.maxPartitionBytes", 300)
-    try:
-        read = rows_of(text.read_lines(spark, folder))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert read == [*(("long.txt", *pair) for pair in enumerate(lines, 1)), ("short.txt", 1, "only")]
+    set_conf("spark.sql.files.maxPartitionBytes", 300)
+    numbered = [("long.txt", line_no, line) for line_no, line in enumerate(lines, 1)]
+    assert rows_of(text.read_lines(spark, folder)) == [*numbered, ("short.txt", 1, "only")]
 
 
 def test_a_long_delivery_is_written_in_parts_and_read_back_whole(spark, tmp_path):
@@ -72,9 +69,9 @@ def test_unpaired_deliveries_and_bad_pairs_are_reported(spark, tmp_path):
     output = tmp_path / "out"
     samples = ingest.load_training_samples(spark, features, targets, str(output))
     assert rows_of(samples) == [("a", 1, 0, [1.0], [4.0]), ("a", 3, 1, [3.0], [6.0])]
-    refused = spark.read.parquet(str(output / "refused_batches"))
-    assert rows_of(refused, ["batch_id", "status"]) == [("b", "missing_file"), ("c", "row_mismatch")]
-    assert rows_of(spark.read.parquet(str(output / "dropped_pairs"))) == [("a", 2, 3, None, 4, [5.0])]
+    refused = spark.read.parquet(f"{output}/refused_batches").select("batch_id", "status")
+    assert rows_of(refused) == [("b", "missing_file"), ("c", "row_mismatch")]
+    assert rows_of(spark.read.parquet(f"{output}/dropped_pairs")) == [("a", 2, 3, None, 4, [5.0])]
 
 
 def test_each_group_can_be_read_alone_and_is_never_replaced(spark, tmp_path):

@@ -72,8 +72,9 @@ def test_boxes_beyond_the_broadcast_limit_still_join_a_stream(spark, odd_dir, ti
 def test_a_late_detection_joins_two_bursts_even_after_a_failed_write(spark, tmp_path):
     data, output = str(tmp_path / "data"), str(tmp_path / "output")
     columns = ["start_time", "end_time", "n_blips"]
-    land(data, "detections", [(1.0, 1.0, time, 1.0) for time in (0.0, 1.0, 2.0, 122.0, 123.0, 124.0)])
-    assert rows_of(streams.stream_cell_bursts(spark, data, output), columns) == [(0, 2, 3), (122, 124, 3)]
+    land(data, "detections", [(1.0, 1.0, time, 1.0) for time in (0, 1, 2, 122, 123, 124)])
+    bursts = streams.stream_cell_bursts(spark, data, output)
+    assert rows_of(bursts, columns) == [(0, 2, 3), (122, 124, 3)]
 
     land(data, "detections", [(1.0, 1.0, 62.0, 1.0), (1.0, 1.0, 184.5, 1.0)])
     with mock.patch.object(files, "publish", side_effect=OSError):
