@@ -27,7 +27,7 @@ def load_detections(spark: SparkSession, input_path: str, output_dir: str) -> Da
     """Write good lines to `detections` and the others to `quarantine`; return every line."""
     table, quarantine = f"{output_dir}/detections", f"{output_dir}/quarantine"
     require_absent(spark, table, quarantine)
-    parsed = parsing.parse_detections(read_lines(spark, input_path))
+    parsed = read_lines(spark, input_path, parsing.parse_detections)
     good = materialize(parsing.good_detections(parsed), table).withColumn("status", F.lit("ok"))
     bad = materialize(parsing.bad_detections(parsed), quarantine)
     lines = good.unionByName(bad, allowMissingColumns=True)
@@ -38,7 +38,7 @@ def load_points(spark: SparkSession, input_path: str, output_dir: str, width: in
     """Write the flawless files to `points`, and return it. The rest go in `refused_files`."""
     table, report = f"{output_dir}/points", f"{output_dir}/refused_files"
     require_absent(spark, table, report)
-    parsed = parsing.parse_points(read_lines(spark, input_path), width)
+    parsed = read_lines(spark, input_path, lambda lines: parsing.parse_points(lines, width))
     refused = materialize(parsing.refused_point_files(parsed), report)
     return materialize(parsing.accepted_points(parsed, refused), table)
 
@@ -60,8 +60,9 @@ def load_training_samples(
         f"{output_dir}/{name}" for name in ("samples", "refused_batches", "dropped_pairs")
     )
     require_absent(spark, table, refusals, drops)
-    lines = [read_lines(spark, path) for path in (features_path, targets_path)]
-    if is_file(spark, features_path) and is_file(spark, targets_path):
+    paths = features_path, targets_path
+    lines = [read_lines(spark, path, parsing.parse_table_lines) for path in paths]
+    if all(is_file(spark, path) for path in paths):
         # Two lone files are one delivery, whatever their names.
         lines = [side.withColumn("batch_id", F.lit(0).cast("bigint")) for side in lines]
     refused = materialize(parsing.refused_batches(parsing.audit_training_files(*lines)), refusals)

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fathomark.functions.numbers import all_finite, round_down, round_half_even
-from fathomark.operators.ordering import rank_rows, scan_groups
+from fathomark.operators.ordering import rank_rows, scan_groups, slice_groups
+from fathomark.operators.skew import sample_if_hot
 from fathomark.sources.workspace import pin
 
 AXES = ("frequency", "ascension", "declination")
@@ -77,10 +78,18 @@ def cell_periods(detections: DataFrame, decimals: int = 0) -> DataFrame:
 def cell_times(detections: DataFrame, decimals: int = FINE) -> DataFrame:
     """Each cell's count and ascending list of `times`, equal ones kept.
 
-    A cell is one row, and Spark limits a row to 2 GB. See `cell_time_pages` for fuller cells.
+    A hot cell is sorted in slices by many tasks, and its sorted pieces are then only joined up. It
+    is still one row, which Spark limits to 2 GB; see `cell_time_pages` for fuller cells.
     """
-    times = F.sort_array(F.collect_list(TIME)).alias("times")
-    return in_cells(detections, decimals).groupBy(*AXES).agg(F.count("*").alias("n_blips"), times)
+    rows = in_cells(detections, decimals)
+    lists = [F.count("*").alias("n_blips"), F.sort_array(F.collect_list(TIME)).alias("times")]
+    if (sample := sample_if_hot(rows, AXES)) is None:
+        return rows.groupBy(*AXES).agg(*lists)
+    sliced = slice_groups(rows, AXES, [TIME], sample)
+    pieces = sliced.where("_slice IS NOT NULL").groupBy(*AXES, "_slice").agg(*lists)
+    joined_up = F.expr("flatten(sort_array(collect_list(struct(_slice, times))).times)")
+    ordinary = sliced.where("_slice IS NULL").groupBy(*AXES).agg(*lists)
+    return ordinary.union(pieces.groupBy(*AXES).agg(F.sum("n_blips"), joined_up))
 
 
 def cell_time_pages(detections: DataFrame, decimals: int = 0, page_size: int = 1000) -> DataFrame:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 
 # Samples go through the layers this many at a time, so that activations stay in the CPU's cache.
-_CHUNK_ROWS = 256
+_CHUNK_ROWS = 512
 
 
 class Network(NamedTuple):

@@ -1,11 +1,12 @@
 """Turning delivered lines (batch_id, line_no, line_text) into typed rows.
 
-A `batch_id` is one file. Fields never shift: a line is read whole or set aside.
+A `batch_id` is one file. Fields never shift: a line is read whole or set aside. The `parse_*`
+functions work line by line, also on streams, and the other functions take their results.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fathomark.functions.numbers import parse_integer, parse_number, parse_numbers, split_fields
@@ -20,14 +21,19 @@ DETECTION_FIELDS = ("ascension", "declination", "obs_time", "frequency")
 def parse_detections(lines: DataFrame) -> DataFrame:
     """Add a `status` of 'ok', 'field_count' or 'bad_number', and the fields of the 'ok' lines.
 
-    Fields are separated by single spaces, and nothing is trimmed. Works on streams too.
+    Fields are separated by single spaces, and nothing is trimmed. Only bad lines keep their text.
     """
     complete = F.size(split_fields("line_text", " ")) == len(DETECTION_FIELDS)
     parsed = lines.withColumn("_numbers", parse_numbers("line_text", " "))
     good = F.size("_numbers") == len(DETECTION_FIELDS)
     status = F.when(good, "ok").when(complete, "bad_number").otherwise("field_count")
     fields = {c: F.when(good, F.expr(f"_numbers[{n}]")) for n, c in enumerate(DETECTION_FIELDS)}
-    return compute_once(parsed, {"status": status, **fields}).drop("_numbers")
+    outcome = {"line_text": _text_unless(good), "status": status, **fields}
+    return compute_once(parsed, outcome).drop("_numbers")
+
+
+def _text_unless(good: Column) -> Column:
+    return F.when(good, None).otherwise(F.col("line_text"))
 
 
 def good_detections(parsed: DataFrame) -> DataFrame:
@@ -41,7 +47,7 @@ def bad_detections(parsed: DataFrame) -> DataFrame:
 
 
 def infer_detection_types(lines: DataFrame) -> DataFrame:
-    """The narrowest type that fits each column of each detection file, judged on all its lines."""
+    """From unparsed lines, the narrowest type that fits each column of each detection file."""
     texts = ", ".join(
         f"'{name}', nullif(get(_fields, {n}), '')" for n, name in enumerate(DETECTION_FIELDS)
     )
@@ -69,10 +75,11 @@ def infer_detection_types(lines: DataFrame) -> DataFrame:
 
 
 def parse_points(lines: DataFrame, width: int = 6) -> DataFrame:
-    """Add `features`: a line's `width` comma-separated numbers, or null for any other line."""
+    """Add `features`, a line's `width` comma-separated numbers. Other lines keep their text."""
     parsed = lines.withColumn("_numbers", parse_numbers("line_text", ",", padded=True))
-    features = F.when(F.size("_numbers") == width, F.col("_numbers"))
-    return compute_once(parsed, {"features": features}).drop("_numbers")
+    good = F.size("_numbers") == width
+    outcome = {"line_text": _text_unless(good), "features": F.when(good, F.col("_numbers"))}
+    return compute_once(parsed, outcome).drop("_numbers")
 
 
 def refused_point_files(parsed: DataFrame) -> DataFrame:
@@ -89,17 +96,14 @@ def accepted_points(parsed: DataFrame, refused: DataFrame) -> DataFrame:
     return spread_join(points, refused.select("batch_id"), ["batch_id"], "anti")
 
 
-def _table_lines(lines: DataFrame) -> DataFrame:
-    """The non-empty lines of comma-separated files, with their `width` and numeric `values`."""
-    return lines.where("line_text != ''").select(
-        "batch_id",
-        "line_no",
-        F.size(split_fields("line_text", ",")).alias("width"),
-        parse_numbers("line_text", ",").alias("values"),
-    )
+def parse_table_lines(lines: DataFrame) -> DataFrame:
+    """Replace comma-separated text by its `width`, unless empty, and its `values`, if numeric."""
+    width = F.when(F.col("line_text") != "", F.size(split_fields("line_text", ",")))
+    outcome = {"width": width, "values": parse_numbers("line_text", ",")}
+    return compute_once(lines, outcome).drop("line_text")
 
 
-def table_rows(lines: DataFrame) -> DataFrame:
+def table_rows(parsed: DataFrame) -> DataFrame:
     """The rows under each file's header: `batch_id`, `row_no` from 1, `line_no` and `values`.
 
     Empty lines are skipped. `values` is null unless the row is as many numbers as the header has
@@ -108,7 +112,7 @@ def table_rows(lines: DataFrame) -> DataFrame:
     # The highest of these among a row's earlier lines belongs to the first line: the header.
     earliest = F.struct(F.expr("-line_no").alias("rank"), "width")
     numbered = scan_groups(
-        _table_lines(lines).withColumn("_line", earliest),
+        parsed.where("width IS NOT NULL").withColumn("_line", earliest),
         ["batch_id"],
         ["line_no"],
         number="_nth",
@@ -119,11 +123,9 @@ def table_rows(lines: DataFrame) -> DataFrame:
     return rows.selectExpr("batch_id", "_nth - 1 AS row_no", "line_no", values)
 
 
-def table_shapes(lines: DataFrame) -> DataFrame:
+def table_shapes(parsed: DataFrame) -> DataFrame:
     """Each file's header `width`, `rows` and `bad_rows`; all null if it has only empty lines."""
-    width = F.when(F.col("line_text") != "", F.size(split_fields("line_text", ",")))
-    numeric = parse_numbers("line_text", ",").isNotNull().cast("int")
-    measured = lines.select("batch_id", "line_no", width.alias("width"), numeric.alias("numeric"))
+    measured = parsed.withColumn("numeric", F.expr("int(values IS NOT NULL)"))
     per_width = measured.groupBy("batch_id", "width").agg(
         F.count("width").alias("n_lines"),
         F.expr("min(IF(width IS NULL, NULL, line_no))").alias("first_line"),
@@ -136,11 +138,11 @@ def table_shapes(lines: DataFrame) -> DataFrame:
     )
 
 
-def audit_training_files(feature_lines: DataFrame, target_lines: DataFrame) -> DataFrame:
+def audit_training_files(features: DataFrame, targets: DataFrame) -> DataFrame:
     """The shapes of each delivery's two files, and a `status` that tells whether they pair up."""
     x, y = (
-        table_shapes(lines).toDF("batch_id", f"{side}_width", f"{side}_rows", f"{side}_bad_rows")
-        for side, lines in (("x", feature_lines), ("y", target_lines))
+        table_shapes(parsed).toDF("batch_id", f"{side}_width", f"{side}_rows", f"{side}_bad_rows")
+        for side, parsed in (("x", features), ("y", targets))
     )
     status = """CASE WHEN x_width IS NULL OR y_width IS NULL THEN 'missing_file'
                      WHEN x_rows != y_rows THEN 'row_mismatch'
@@ -154,16 +156,14 @@ def refused_batches(audit: DataFrame) -> DataFrame:
     return audit.where("status IN ('missing_file', 'row_mismatch')")
 
 
-def pair_training_rows(
-    feature_lines: DataFrame, target_lines: DataFrame, refused: DataFrame
-) -> DataFrame:
+def pair_training_rows(features: DataFrame, targets: DataFrame, refused: DataFrame) -> DataFrame:
     """Pair the rows of the deliveries that are not `refused` by (batch_id, row_no).
 
     Gives `features` and `targets`, each null for a bad row, and the lines that they came from.
     """
     sides = []
     n_refused = refused.count()
-    for name, lines in (("features", feature_lines), ("targets", target_lines)):
-        kept = spread_join(lines, refused, ["batch_id"], "anti", lookup_rows=n_refused)
+    for name, parsed in (("features", features), ("targets", targets)):
+        kept = spread_join(parsed, refused, ["batch_id"], "anti", lookup_rows=n_refused)
         sides.append(table_rows(kept).toDF("batch_id", "row_no", f"{name}_line_no", name))
     return align_rows(*sides, keys=["batch_id", "row_no"])

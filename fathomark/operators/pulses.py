@@ -5,8 +5,8 @@
    makes a gap a whole multiple of the period, and several periods may share a place.
 3. Unbroken stretches of such gaps are runs, inside which every pulse has a known cycle.
    Background falls outside the runs. A regression within the runs sharpens the period.
-4. Runs are linked across silences wherever the period is already good enough to count the cycles
-   in between. Every link sharpens it further, and lets the next pass bridge longer silences.
+4. Runs are linked into chains wherever the period is already good enough to count the cycles in
+   between. Every link sharpens it further, and lets the next pass bridge longer silences.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from fathomark.operators.arrays import group_starts, map_whole_groups, stack_col
 from fathomark.operators.boxes import REGION, for_each_box, in_regions
 from fathomark.operators.cells import AXES, TIME, cell_counts, with_gaps
 from fathomark.operators.neighbours import copy_to_neighbours, link_cells
-from fathomark.operators.ordering import scan_groups
-from fathomark.operators.skew import spread_join
+from fathomark.operators.ordering import scan_groups, slice_groups
+from fathomark.operators.skew import sample_if_hot, spread_join
 from fathomark.sources.workspace import materialize
 
 _PLACE = [REGION, "label"]
@@ -39,9 +40,17 @@ _MAX_CYCLES = 8
 _TOLERANCE = 0.03
 _CHANCE = 0.1
 _FALSE_ALARM = 0.01
+# A gap may be off by this many times what is usual for its source, or by so many periods.
+_MAX_USUAL_MISSES, _HARMLESS_MISS = 5, 1e-4
+# A real source's gaps follow one another. Like gaps that stand alone, as runs of two pulses, are
+# the silences or long misses of some other source.
+_MIN_RUN_LENGTH = 2.5
 # A run is linked once the error in its cycle count is below this.
 _MAX_CYCLE_ERROR = 0.1
-_LINK_PASSES = 4
+
+# A run, or a chain of linked runs: its pulses, their mean time and their mean cycle from the first
+# one, and the centred sums of squares and products of their cycles (x) and lateness (y).
+_CHAIN = ["n_runs", "n", "time", "cycle", "sxx", "sxy", "syy"]
 
 
 def fit_pulse_periods(detections: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -55,17 +64,8 @@ def fit_pulse_periods(detections: DataFrame, boxes: DataFrame) -> DataFrame:
     placed = _by_place(detections, boxes)
     gaps = with_gaps(materialize(placed.select(*_PLACE, TIME).distinct()), _PLACE)
     runs = materialize(_runs(_fitting_gaps(materialize(gaps.drop("previous_time").dropna()))))
-    timing, n_runs = _timing_within_runs(runs), runs.count()
-    for _ in range(_LINK_PASSES):
-        timing = _link_runs(spread_join(runs, timing, _SOURCE, lookup_rows=n_runs))
     positions = placed.groupBy(*_PLACE).agg(*(F.avg(axis).alias(axis) for axis in AXES))
-    sources = timing.join(positions, _PLACE).selectExpr(
-        *(REGION, *AXES, "n_pulses", "n_runs", "n_linked_runs", "period"),
-        "jitter / sqrt(leverage) AS period_error",
-        "epoch",
-        "pmod(epoch, period) / period AS phase",
-        "jitter",
-    )
+    sources = positions.join(_timing(_chains(runs)), _PLACE).drop("label")
     return for_each_box(boxes, sources, "inner")
 
 
@@ -91,9 +91,18 @@ def _fitting_gaps(gaps: DataFrame) -> DataFrame:
 
     schema = f"{REGION} bigint, label bigint, bin bigint, guess double"
     guesses = materialize(map_whole_groups(bins, _PLACE, ["bin"], propose, schema))
-    counted = spread_join(gaps, guesses, [*_PLACE, "bin"])
-    counted = counted.withColumn("cycles", F.expr("rint(gap / guess)"))
-    return counted.where(f"abs(gap / guess - cycles) <= {_TOLERANCE} * sqrt(cycles)").drop("bin")
+    fitting = (
+        spread_join(gaps, guesses, [*_PLACE, "bin"])
+        .withColumn("cycles", F.expr("rint(gap / guess)"))
+        .withColumn("miss", F.expr("abs(gap / guess - cycles)"))
+        .where(f"miss <= {_TOLERANCE} * sqrt(cycles)")
+    )
+    # Background that falls near a pulse's time passes that test, but misses by far more than the
+    # source's own gaps do.
+    usual = F.expr("percentile_approx(miss, 0.75, 100) AS usual_miss")
+    fitting = spread_join(fitting, materialize(fitting.groupBy(*_SOURCE).agg(usual)), _SOURCE)
+    own = fitting.where(f"miss <= greatest({_MAX_USUAL_MISSES} * usual_miss, {_HARMLESS_MISS})")
+    return own.select(*_SOURCE, "seq_no", TIME, "gap", "cycles")
 
 
 def _propose_periods(gap: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -129,10 +138,7 @@ def _beyond_chance(hits: float, tries: float) -> bool:
 
 
 def _runs(gaps: DataFrame) -> DataFrame:
-    """Each run's sums for a regression of its pulses' lateness on their cycles.
-
-    Cycles count from the run's start, and lateness is measured against the guessed period.
-    """
+    """The figures `_CHAIN` of every run. Lateness is measured against the guessed period."""
     earlier = {"cycles_before": "cycles"}
     chained = scan_groups(gaps, _SOURCE, [TIME], number="nth", total_before=earlier)
     # Both numbers rise together until a gap that doesn't fit has been left out.
@@ -145,59 +151,83 @@ def _runs(gaps: DataFrame) -> DataFrame:
     # Those sums cover the pulse at the end of each gap. The run's first pulse is added here.
     share, dy = "n / (n + 1)", "(dt - dx * guess)"
     return runs.agg(*map(F.expr, sums)).selectExpr(
-        *(*_SOURCE, "start", "n + 1 AS n"),
-        f"{share} * dx AS mean_cycle",
-        f"{share} * dt AS mean_offset",
+        *_SOURCE,
+        "1L AS n_runs",
+        "n + 1 AS n",
+        f"start + {share} * dt AS time",
+        f"{share} * dx AS cycle",
         f"sxx + {share} * dx * dx AS sxx",
         f"sxy + {share} * dx * {dy} AS sxy",
         f"syy + {share} * {dy} * {dy} AS syy",
     )
 
 
-def _timing_within_runs(runs: DataFrame) -> DataFrame:
-    """One period for all of a source's runs, each with its own start; the epoch is in the longest.
-
-    `leverage` is the sum of squared cycles behind the period, which sets its error.
-    """
+def _chains(runs: DataFrame) -> DataFrame:
+    """Link each source's runs. A source with very many is linked slice by slice."""
+
+    def link(rows: pa.Table, source: np.ndarray) -> pa.Table:
+        chains = _link_neighbours(rows.to_pandas().assign(source=source))
+        # A pair that links to nothing may be background, and must not keep its neighbours apart.
+        chains = pd.concat([_link_neighbours(chains[chains.n > 2]), chains[chains.n == 2]])
+        return pa.Table.from_pandas(chains[[*_SOURCE, *_CHAIN]], preserve_index=False)
+
+    sample, sliced = sample_if_hot(runs, _SOURCE), runs.withColumn("_slice", F.lit(0))
+    if sample is not None:
+        sliced = slice_groups(runs, _SOURCE, ["time"], sample).fillna(0, ["_slice"])
+    return map_whole_groups(sliced, [*_SOURCE, "_slice"], ["time"], link, runs.schema.toDDL())
+
+
+def _link_neighbours(chains: pd.DataFrame) -> pd.DataFrame:
+    """Merge consecutive chains whose distance in cycles is certain, until there are none left."""
+    while True:
+        total = chains.assign(chains=1).groupby("source").transform("sum")
+        slope = total.sxy / total.sxx
+        variance = (total.syy - slope * total.sxy).abs() / (total.n - total.chains - 1).clip(1)
+        # Doubles resolve a time no better than this, even if the pulses are exact.
+        jitter = np.maximum(np.sqrt(variance), 1e-15 * chains.time.abs())
+        period, step = chains.guess + slope, chains.groupby("source")[["time", "cycle"]].diff()
+        cycles = np.rint(step.time / period - step.cycle) + step.cycle
+        drift = cycles * jitter / np.sqrt(total.sxx)
+        on_time = (step.time - cycles * period).abs() <= 4 * np.hypot(drift, jitter)
+        linked = on_time & (drift < _MAX_CYCLE_ERROR * period)
+        if not linked.any():
+            return chains
+        chain_no = (~linked).cumsum()
+        recounted = cycles.where(linked, chains.cycle).groupby(chain_no).cumsum()
+        chains = _merge_chains(chains.assign(cycle=recounted), chain_no)
+
+
+def _merge_chains(parts: pd.DataFrame, chain_no: pd.Series) -> pd.DataFrame:
+    share = parts.n / parts.n.groupby(chain_no).transform("sum")
+    means = parts[["time", "cycle"]].mul(share, axis=0).groupby(chain_no).transform("sum")
+    x = parts.cycle - means.cycle
+    y = parts.time - means.time - x * parts.guess
+    between = pd.DataFrame({"sxx": x * x, "sxy": x * y, "syy": y * y}).mul(parts.n, axis=0)
+    parts = parts.assign(**means, **(parts[between.columns] + between))
+    summed = ["n_runs", "n", *between.columns]
+    return parts.groupby(chain_no).agg({c: "sum" if c in summed else "first" for c in parts})
+
+
+def _timing(chains: DataFrame) -> DataFrame:
+    """One period for all of a source's chains, with the epoch in the largest of them."""
     variance = "(sum(syy) - pow(sum(sxy), 2) / sum(sxx)) / greatest(sum(n) - count(*) - 1, 1)"
-    # Doubles resolve a time no better than this, even if the pulses are exact.
-    resolution = "1e-15 * max(abs(start) + mean_offset)"
-    fitted = runs.groupBy(*_SOURCE).agg(
-        F.expr(f"greatest(sqrt(abs({variance})), {resolution}) AS jitter"),
-        F.expr("guess + sum(sxy) / sum(sxx) AS period"),
-        F.expr("sum(sxx) AS leverage"),
-        F.expr("max(struct(n, start + mean_offset AS time, mean_cycle AS cycle)) AS longest"),
-    )
-    epoch = F.expr("longest.time + (rint(longest.cycle) - longest.cycle) * period")
-    return fitted.withColumn("epoch", epoch).drop("longest")
-
-
-def _link_runs(runs: DataFrame) -> DataFrame:
-    """From runs joined to their source's timing, a better timing that uses the linkable ones."""
-    first_cycle = "rint((start - epoch + mean_offset) / period - mean_cycle)"
-    countable = f"drift < {_MAX_CYCLE_ERROR} * period"
-    on_time = "abs(late) <= 4 * hypot(drift, jitter)"
-    placed = (
-        runs.withColumn("x", F.expr(f"{first_cycle} + mean_cycle"))
-        .withColumn("late", F.expr("start - epoch + mean_offset - x * period"))
-        .withColumn("drift", F.expr("abs(x) * jitter / sqrt(leverage)"))
-        .withColumn("w", F.expr(f"IF({countable} AND {on_time}, n, 0)"))
-    )
-    sums = placed.groupBy(*_SOURCE, "jitter", "period", "epoch").agg(
+    sources = chains.groupBy(*_SOURCE).agg(
         F.expr("sum(n) AS n_pulses"),
-        F.expr("count(*) AS n_runs"),
-        F.expr("count_if(w > 0) AS n_linked_runs"),
-        F.expr("sum(w * x) / greatest(sum(w), 1) AS mean_x"),
-        F.expr("sum(w * late) / greatest(sum(w), 1) AS mean_late"),
-        F.expr("sum(w * x) AS sum_x"),
-        F.expr("sum(sxx + w * x * x) AS sum_xx"),
-        F.expr("sum(sxy + (guess - period) * sxx + w * x * late) AS sum_xy"),
+        F.expr("sum(n_runs) AS n_runs"),
+        F.expr("guess + sum(sxy) / sum(sxx) AS period"),
+        F.expr(f"sqrt(abs({variance})) AS jitter"),
+        F.expr("sum(sxx) AS sxx"),
+        F.expr("max(struct(n, time, cycle, n_runs)) AS largest"),
     )
-    leverage = "(sum_xx - sum_x * mean_x)"
-    slope = f"(sum_xy - sum_x * mean_late) / {leverage}"
-    return sums.selectExpr(
-        *(*_SOURCE, "jitter", "n_pulses", "n_runs", "n_linked_runs"),
-        f"epoch + rint(mean_x) * period + mean_late + (rint(mean_x) - mean_x) * {slope} AS epoch",
-        f"period + {slope} AS period",
-        f"{leverage} AS leverage",
+    epoch = "largest.time + (rint(largest.cycle) - largest.cycle) * period"
+    return sources.where(f"n_pulses >= {_MIN_RUN_LENGTH} * n_runs").selectExpr(
+        *_PLACE,
+        "n_pulses",
+        "n_runs",
+        "largest.n_runs AS n_linked_runs",
+        "period",
+        "jitter / sqrt(sxx) AS period_error",
+        f"{epoch} AS epoch",
+        f"pmod({epoch}, period) / period AS phase",
+        "jitter",
     )

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -178,26 +179,23 @@ def recentre_boxes(
 
 def _walk_alone(near: DataFrame, radius: float, max_moves: int) -> DataFrame:
     """Finish each region's walk inside one task."""
-    reach = _steps(radius)
 
     def walk(rows: pa.Table, region: np.ndarray) -> pa.Table:
         firsts = rows.take(group_starts(region))
         points, centres = stack_columns(rows, AXES), stack_columns(firsts, CENTRE)
-        ascending = [np.lexsort((values, region)) for values in points.T]
         n_moves = np.zeros(len(centres), np.int32)
         while True:
-            close = np.abs(points - centres[region]).max(axis=1) <= reach
-            n_blips = np.bincount(region[close], minlength=len(centres))
-            walking = np.flatnonzero((n_blips > 0) & (n_moves < max_moves))
-            middles = (n_blips.cumsum() - [n_blips // 2 + 1, (n_blips + 1) // 2])[:, walking]
-            chosen = [order[close[order]][middles] for order in ascending]
-            medians = np.rint([points[pair, n].mean(axis=0) for n, pair in enumerate(chosen)]).T
-            moves = (medians != centres[walking]).any(axis=1)
-            if not moves.any():
-                figures = {**dict(zip(CENTRE, centres.T)), "n_moves": n_moves, "n_blips": n_blips}
-                return pa.table({REGION: firsts[REGION], **figures})
-            centres[walking] = medians
-            n_moves[walking] += moves
+            close = np.abs(points - centres[region]).max(axis=1) <= _steps(radius)
+            medians = np.rint(pd.DataFrame(points[close]).groupby(region[close]).median())
+            elsewhere = (medians != centres[medians.index]).any(axis=1)
+            moves = medians[elsewhere & (n_moves[medians.index] < max_moves)]
+            if moves.empty:
+                break
+            centres[moves.index] = moves
+            n_moves[moves.index] += 1
+        n_blips = np.bincount(region[close], minlength=len(centres))
+        figures = {**dict(zip(CENTRE, centres.T)), "n_moves": n_moves, "n_blips": n_blips}
+        return pa.table({REGION: firsts[REGION], **figures})
 
     centre_fields = ", ".join(f"{name} double" for name in CENTRE)
     schema = f"{REGION} bigint, {centre_fields}, n_moves int, n_blips bigint"

@@ -43,7 +43,7 @@ def ingest_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_training_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each delivery's feature and target files can be paired one to one."""
     lines = [archived_lines(spark, data_dir, kind) for kind in ("train_x", "train_y")]
-    return parsing.audit_training_files(*lines)
+    return parsing.audit_training_files(*map(parsing.parse_table_lines, lines))
 
 
 def merge_new_detections(spark: SparkSession, data_dir: str) -> DataFrame:

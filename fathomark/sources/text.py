@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fathomark import session
 from fathomark.functions.numbers import parse_numbers
-from fathomark.operators.parsing import table_rows
+from fathomark.operators.parsing import parse_table_lines, table_rows
 from fathomark.operators.relational import compute_once
 from fathomark.operators.skew import spread_groups, spread_join
 from fathomark.sources.workspace import materialize
@@ -48,16 +48,19 @@ def read_feature_csv(spark: SparkSession, path: str, out_col: str = "features")
 
     The array is as wide as its file's header, or null for a row that isn't that many numbers.
     """
-    return table_rows(read_lines(spark, path)).withColumnRenamed("values", out_col).drop("line_no")
+    rows = table_rows(read_lines(spark, path, parse_table_lines))
+    return rows.withColumnRenamed("values", out_col).drop("line_no")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(
+    spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Read text as (batch_id, line_no, line_text), with each delivery's lines numbered from 1.
 
     If `path` has subfolders `batch_id=N`, each is one delivery, made of its part files in order.
     Otherwise each file is a delivery whose `batch_id` is its name.
     Large files are still split between tasks: a line's number is its place in its split plus the
-    lines of the splits before it.
+    lines of the splits before it. The lines are stored, after `parse` has transformed each one.
     """
     text = spark.read.text(path)
     if "batch_id" in text.columns:
@@ -75,11 +78,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     if text.rdd.getNumPartitions() < _MIN_SPLITS_PER_TASK * session.shuffle_partitions(spark):
         lines = spread_groups(lines, ["_id"])
-    # Stored, because a second scan might split the files differently.
-    lines = materialize(lines)
+    # A second scan might split the files differently, and so change the ids.
+    lines = materialize(parse(lines) if parse else lines)
     split = ["batch_id", "_file", "_start"]
     sizes = lines.groupBy(*split).agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
     in_order = Window.partitionBy("batch_id").orderBy(F.length("_file"), "_file", "_start")
     shift = F.sum("_lines").over(in_order) - F.col("_last_id")
     numbered = spread_join(lines, materialize(sizes.select(*split, shift.alias("_shift"))), split)
-    return numbered.selectExpr("batch_id", "_id + _shift AS line_no", "line_text")
+    content = lines.drop(*split, "_id").columns
+    return numbered.select("batch_id", F.expr("_id + _shift AS line_no"), *content)

@@ -21,6 +21,13 @@ def test_gaps_keep_equal_times_and_average_to_the_mean_gap(spark):
     assert rows_of(cells.cell_periods(detections), ["n_blips", "mean_gap"]) == [(1, None), (4, 2)]
 
 
+def test_a_hot_cell_keeps_all_its_times_in_order(spark, tight_limits):
+    times = random.Random(1).choices(range(200), k=500)
+    rows = [(1.0, 1.0, time, 1.0) for time in times] + [(2.0, 2.0, 5.0, 2.0)]
+    listed = cells.cell_times(table(spark, "detections", rows))
+    assert rows_of(listed, ["n_blips", "times"]) == [(1, [5]), (500, sorted(times))]
+
+
 def test_detections_come_out_in_time_order(spark, data_dir):
     times = [row.obs_time for row in signals.sort_by_time(spark, data_dir).collect()]
     assert len(times) > 10 and times == sorted(times)
@@ -67,7 +74,7 @@ def test_refinement_reunites_a_source_on_a_cell_edge(spark):
     assert rows_of(refined, columns) == [(1, 8, 50.0, 8), (2, 6, 10.5, 12)]
 
 
-def test_periods_and_phases_survive_misses_silences_and_background(spark):
+def test_periods_and_phases_survive_misses_silences_and_background(spark, any_limits):
     draw = random.Random(3)
 
     def blip(place, time):
@@ -96,6 +103,15 @@ def test_periods_and_phases_survive_misses_silences_and_background(spark):
         assert fit.jitter == pytest.approx(0.002, rel=0.3)
 
 
+def test_long_misses_and_regular_silences_are_not_taken_for_sources(spark):
+    draw = random.Random(5)
+    cycles = [day * 100_000 + n for day in range(12) for n in range(900) if draw.random() < 0.25]
+    rows = [(5.0, 5.0, draw.gauss(cycle * 0.8, 0.002), 500.0) for cycle in cycles]
+    boxes = table(spark, "search_boxes", [(1, 499.0, 501.0, 4.0, 6.0, 4.0, 6.0)])
+    (fit,) = pulses.fit_pulse_periods(table(spark, "detections", rows), boxes).collect()
+    assert fit.period == pytest.approx(0.8, abs=1e-9) and fit.n_linked_runs == fit.n_runs
+
+
 def test_busiest_cells_are_within_their_bounds(spark, larger_data_dir):
     exact = {row[:3]: row[3] for row in rows_of(run_sql(larger_data_dir, signals_sql.CELL_COUNTS))}
     total = sum(exact.values())
