@@ -9,6 +9,7 @@ from fathomark.jobs.ingest import load_training_samples
 from fathomark.operators import scoring, training
 from fathomark.operators.curves import savgol_smooth
 from fathomark.operators.network import Network
+from fathomark.operators.skew import spread_scan
 from fathomark.operators.training import Fit, Recipe
 from fathomark.sources import files, models
 from fathomark.sources.sinks import write_once
@@ -35,7 +36,7 @@ def fit_and_score(samples: DataFrame, output_dir: str, recipe: Recipe = Recipe()
     fit = _fit_resumably(samples, output_dir, recipe)
     write_once(training.training_history(spark, fit), f"{output_dir}/history")
     saved = write_once(models.network_table(spark, fit.network, "trained"), f"{output_dir}/network")
-    scored = scoring.predict_mlp(samples, models.load_network(saved, "trained"))
+    scored = scoring.predict_mlp(spread_scan(samples), models.load_network(saved, "trained"))
     return scored.drop("features", "targets")
 
 
@@ -71,7 +72,7 @@ def train_and_evaluate(
         samples = load_training_samples(spark, features_path, targets_path, output_dir, widths)
     fit = _fit_resumably(scoring.with_split(samples), output_dir, recipe)
     write_once(models.network_table(spark, fit.network, "trained"), f"{output_dir}/network")
-    return write_once(_learning_curves(spark, fit), f"{output_dir}/curves")
+    return write_once(_learning_curves(spark, fit), f"{output_dir}/curves").orderBy("epoch_no")
 
 
 def _learning_curves(spark: SparkSession, fit: Fit) -> DataFrame:

@@ -65,7 +65,7 @@ def box_totals(detections: DataFrame, boxes: DataFrame) -> DataFrame:
 
 def box_timelines(detections: DataFrame, boxes: DataFrame) -> DataFrame:
     """Each box's detections, numbered by `seq_no` in order of time, then of coordinates."""
-    matches = join_boxes(detections, boxes).select("box_id", TIME, *AXES)
+    matches = materialize(join_boxes(detections, boxes).select("box_id", TIME, *AXES))
     numbered = scan_groups(matches, ["box_id"], [TIME, *AXES], number="seq_no")
     return numbered.select("box_id", "seq_no", TIME, *AXES)
 

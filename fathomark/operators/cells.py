@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fathomark.functions.numbers import all_finite, round_down, round_half_even
 from fathomark.operators.ordering import rank_rows, scan_groups, slice_groups
 from fathomark.operators.skew import sample_if_hot
-from fathomark.sources.workspace import pin
+from fathomark.sources.workspace import materialize, pin
 
 AXES = ("frequency", "ascension", "declination")
 TIME = "obs_time"
@@ -143,7 +143,7 @@ def pulse_train(detections: DataFrame, cell: DataFrame) -> DataFrame:
         for axis in AXES:
             detections = detections.where(F.col(axis).between(found[axis] - 1, found[axis] + 1))
     cell = F.broadcast(cell.limit(1))
-    pulses = in_cells(detections).join(cell, list(AXES), "semi")
+    pulses = materialize(in_cells(detections).join(cell, list(AXES), "semi"))
     return with_gaps(pulses, AXES).join(cell, list(AXES))
 
 

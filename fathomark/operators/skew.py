@@ -13,6 +13,7 @@ from fathomark.sources.workspace import materialize, pin
 SAMPLES_PER_SLICE = 32
 # Slices grow rather than exceed this number, which bounds every table that describes them.
 MAX_SLICES = 1_000_000
+_AMPLE_SPLITS_PER_CORE = 4
 
 
 def sample_if_hot(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -93,3 +94,13 @@ def spread_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     Adaptive execution goes by bytes, and would merge such work into too few tasks.
     """
     return df.repartition(session.shuffle_partitions(df.sparkSession), *keys)
+
+
+def spread_scan(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a small scan out to all cores, for work that costs much per row.
+
+    A few files or row groups would leave most cores idle. A scan of many splits is left alone.
+    """
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_small = scan.rdd.getNumPartitions() < _AMPLE_SPLITS_PER_CORE * n_cores
+    return scan.repartition(n_cores) if is_small else scan

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fathomark.jobs import regression as jobs
 from fathomark.operators import curves, scoring, training
 from fathomark.operators.network import Network
+from fathomark.operators.skew import spread_scan
 from fathomark.plans.inputs import restore_files, stored_network
 from fathomark.sources.tables import read_table
 from fathomark.sources.workspace import scratch_path
@@ -45,27 +46,29 @@ def fine_tune_network(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored medium network's errors over twenty exact steps, held against the threshold."""
     network = stored_network(spark, data_dir, "medium")
-    fit = training.fine_tune(scoring.with_split(_samples_for(network, spark, data_dir)), network)
+    samples = scoring.with_split(_samples_for(network, spark, data_dir))
+    fit = training.fine_tune(samples, network)
     return training.training_history(spark, fit, "step_no", start=0)
 
 
 def predict_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored deep network's predictions for every sample."""
     network = stored_network(spark, data_dir, "deep")
-    return scoring.predict_mlp(_samples(spark, data_dir), network).drop("features", "targets")
+    samples = spread_scan(_samples(spark, data_dir))
+    return scoring.predict_mlp(samples, network).drop("features", "targets")
 
 
 def mean_absolute_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of each stored network on the training, validation and whole data."""
     networks = {name: stored_network(spark, data_dir, name) for name in ("deep", "medium", "small")}
     samples = scoring.with_split(_samples_for(networks["deep"], spark, data_dir))
-    return scoring.compare_networks(samples, networks)
+    return scoring.compare_networks(spread_scan(samples), networks)
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical and the worst-case error of the stored deep network, per output."""
     network = stored_network(spark, data_dir, "deep")
-    return scoring.error_quantiles(_samples_for(network, spark, data_dir), network)
+    return scoring.error_quantiles(spread_scan(_samples_for(network, spark, data_dir)), network)
 
 
 def savgol_smooth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,10 +43,16 @@ class PrivateFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
-def last_file(spark: SparkSession, folder: str, suffix: str) -> str | None:
-    """The path of the file in `folder` that ends in `suffix` and sorts last, if there is one."""
-    system, pattern = _locate(spark, f"{folder}/*{suffix}")
-    matches = system.globStatus(pattern)
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the absolute form of `path`."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).depth()
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """Of the paths that match a glob pattern, the one that sorts last."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location)
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 

@@ -99,7 +99,7 @@ class KeyedTable:
         return f"{self.schema}, _deleted boolean, _version bigint"
 
     def _state(self) -> dict:
-        listing = files.last_file(self.spark, f"{self.path}/versions", ".json")
+        listing = files.last_match(self.spark, f"{self.path}/versions/*.json")
         if listing is None:
             return {"version": 0, "batch_no": -1, "folders": [], "receipts": []}
         return json.loads(files.read_bytes(self.spark, listing))

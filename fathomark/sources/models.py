@@ -63,7 +63,7 @@ def network_table(spark: SparkSession, network: Network, name: str) -> DataFrame
 
 def last_progress(spark: SparkSession, folder: str, recipe: Recipe) -> Progress | None:
     """The last finished epoch that is saved in `folder`, if any."""
-    path = files.last_file(spark, folder, ".npz")
+    path = files.last_match(spark, f"{folder}/epoch-*.npz")
     if path is None:
         return None
     saved = np.load(io.BytesIO(files.read_bytes(spark, path)))

@@ -7,16 +7,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fathomark import session
 from fathomark.functions.numbers import parse_numbers
 from fathomark.operators.parsing import parse_table_lines, table_rows
 from fathomark.operators.relational import compute_once
-from fathomark.operators.skew import spread_groups, spread_join
+from fathomark.operators.skew import spread_join, spread_scan
+from fathomark.sources import files
 from fathomark.sources.workspace import materialize
 
-# Parsing costs much per byte, so an input of only a few uneven splits is first spread out.
-_MIN_SPLITS_PER_TASK = 8
-
 
 def read_delimited(
     spark: SparkSession, path: str, sep: str = " ", schema: str | None = None
@@ -58,26 +55,28 @@ def read_lines(
     """Read text as (batch_id, line_no, line_text), with each delivery's lines numbered from 1.
 
     If `path` has subfolders `batch_id=N`, each is one delivery, made of its part files in order.
-    Otherwise each file is a delivery whose `batch_id` is its name.
+    Otherwise each file is a delivery, whose `batch_id` is its name relative to `path`.
+
     Large files are still split between tasks: a line's number is its place in its split plus the
     lines of the splits before it. The lines are stored, after `parse` has transformed each one.
     """
-    text = spark.read.text(path)
-    if "batch_id" in text.columns:
+    in_folders = files.last_match(spark, f"{path}/batch_id=*") is not None
+    text = spark.read.text(path, recursiveFileLookup=not in_folders)
+    if in_folders:
         batch_id = F.col("batch_id").cast("bigint")
     elif text.isEmpty():
         batch_id = F.lit(None).cast("bigint")
     else:
-        batch_id = F.col("_metadata.file_name")
-    lines = text.select(
-        batch_id.alias("batch_id"),
-        F.col("_metadata.file_name").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_id"),
-        F.col("value").alias("line_text"),
+        batch_id = _relative_name(files.depth(spark, path))
+    lines = spread_scan(
+        text.select(
+            batch_id.alias("batch_id"),
+            F.col("_metadata.file_name").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_id"),
+            F.col("value").alias("line_text"),
+        )
     )
-    if text.rdd.getNumPartitions() < _MIN_SPLITS_PER_TASK * session.shuffle_partitions(spark):
-        lines = spread_groups(lines, ["_id"])
     # A second scan might split the files differently, and so change the ids.
     lines = materialize(parse(lines) if parse else lines)
     split = ["batch_id", "_file", "_start"]
@@ -87,3 +86,9 @@ def read_lines(
     numbered = spread_join(lines, materialize(sizes.select(*split, shift.alias("_shift"))), split)
     content = lines.drop(*split, "_id").columns
     return numbered.select("batch_id", F.expr("_id + _shift AS line_no"), *content)
+
+
+def _relative_name(depth: int) -> Column:
+    """A scanned file's path without its scheme, its host and its first `depth` folders."""
+    below = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?(/[^/]+){{0,{depth}}}/", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))

@@ -31,6 +31,15 @@ def test_line_numbers_survive_a_file_read_in_many_splits(spark, set_conf, tmp_pa
     assert rows_of(text.read_lines(spark, folder)) == [*numbered, ("short.txt", 1, "only")]
 
 
+def test_files_of_the_same_name_in_subfolders_are_separate_deliveries(spark, tmp_path):
+    for folder in ("day=1", "day 2+"):
+        write_files(tmp_path / folder, {"blips.dat": f"{folder}\n"})
+    assert rows_of(text.read_lines(spark, str(tmp_path))) == [
+        ("day 2+/blips.dat", 1, "day 2+"),
+        ("day=1/blips.dat", 1, "day=1"),
+    ]
+
+
 def test_a_long_delivery_is_written_in_parts_and_read_back_whole(spark, tmp_path):
     rows = [(1, n, f" {n * 7919 % 1000} é") for n in range(1, 801)] + [(2, 1, ""), (2, 2, "")]
     sinks.write_deliveries(literal_table(spark, rows[::-1], LINES), str(tmp_path / "out"))
