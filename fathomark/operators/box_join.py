@@ -26,7 +26,7 @@ HIGHS = ("freq_hi", "asc_hi", "dec_hi")
 BOUNDS = (*LOWS, *HIGHS)
 
 # Powers of two, so that dividing by a side is exact. The last one leaves an axis undivided.
-_SIDES = (2.0, 16.0, 128.0, 1024.0, math.inf)
+_SIDES = (4.0, 32.0, 256.0, 2048.0, math.inf)
 # A box is at most this many sides long on its longest axis, and on each of the others.
 _LONG_RUN, _SHORT_RUN = 64, 4
 _SQUARE = [f"_{axis}_square" for axis in AXES]
@@ -44,6 +44,11 @@ class Box(NamedTuple):
     def around(cls, centre: Sequence[float], half_width: float) -> Box:
         return cls(*((round(at - half_width, FINE), round(at + half_width, FINE)) for at in centre))
 
+    @classmethod
+    def spanning(cls, boxes: Sequence[Box]) -> Box:
+        axes = (zip(*ranges) for ranges in zip(*boxes))
+        return cls(*((min(lows), max(highs)) for lows, highs in axes))
+
     def holds(self, margin: float = 0.0) -> Column:
         """Whether a row's coordinates lie in the box, widened by `margin` on every side."""
         tests = [
@@ -91,8 +96,7 @@ def join_boxes(detections: DataFrame, boxes: DataFrame) -> DataFrame:
     n_small = sum(total <= session.broadcast_rows(boxes.sparkSession) for total in running)
     matches = []
     for lot in filter(None, [grids[:n_small], grids[n_small:]]):
-        ranges = [zip(*axis) for axis in zip(*(grid.hull for grid in lot))]
-        hull = Box(*((min(lows), max(highs)) for lows, highs in ranges))
+        hull = Box.spanning([grid.hull for grid in lot])
         matches.append(_match(_fine(detections, hull), listings, lot, "inner"))
     return union_all(matches).drop(*BOUNDS)
 
@@ -115,7 +119,7 @@ def _match(rows: DataFrame, listings: DataFrame, grids: list[_Grid], how: str) -
     probes = probes.selectExpr("* EXCEPT (_sides)", *squares)
     grid_no = f"int(array_position(array({sides}), _sides)) - 1 AS _grid"
     listings = listings.selectExpr("* EXCEPT (_sides)", grid_no).where("_grid >= 0")
-    keys, n_listings = ["_grid", *_SQUARE], sum(grid.n_listings for grid in grids)
+    keys, n_listings = [*_SQUARE, "_grid"], sum(grid.n_listings for grid in grids)
     matched = spread_join(probes, listings, keys, how, condition=_INSIDE, lookup_rows=n_listings)
     return matched.drop(*keys)
 

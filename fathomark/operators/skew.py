@@ -62,9 +62,12 @@ def spread_join(
         lookup_rows = lookup.count()
     if lookup_rows <= session.broadcast_rows(rows.sparkSession):
         lookup = F.broadcast(lookup)
-    elif (sample := sample_if_hot(rows, keys)) is not None:
-        rows, lookup = _salt(rows, lookup, keys, sample)
-        keys.append("_salt")
+    else:
+        if (sample := sample_if_hot(rows, keys)) is not None:
+            rows, lookup = _salt(rows, lookup, keys, sample)
+            keys.append("_salt")
+        # Spark's own estimate ignores how rows multiply in an explode, and might broadcast them.
+        lookup = lookup.hint("merge")
     if condition is None:
         return rows.join(lookup, keys, how).drop("_salt")
     theirs = {key: f"_lookup_{key}" for key in keys}

@@ -46,6 +46,10 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result: DataFrame | pa.Table, columns=None) -> list[tuple]:
     """A result's rows as tuples, in an order that doesn't depend on rounding noise."""
     result = result.toArrow() if isinstance(result, DataFrame) else result

@@ -1,6 +1,7 @@
 """The operators that divide hot groups give the same results as plain Python."""
 
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 
@@ -17,7 +18,7 @@ from fathomark.operators.medians import group_medians, nth_smallest
 from fathomark.operators.relational import align_rows, name_columns
 from fathomark.operators.skew import sample_if_hot, spread_join
 from fathomark.sources.workspace import literal_table
-from tests.support import assert_same, rows_of
+from tests.support import assert_same, plan_of, rows_of
 
 
 def skewed_rows(copies: int = 0) -> list[tuple]:
@@ -91,7 +92,7 @@ def test_salted_joins_equal_plain_ones(spark, tight_limits, how):
     rows = as_table(spark, [*skewed_rows(), *[(None, 1.0)] * 100])
     lookup = literal_table(spark, [(n % 30, n) for n in range(40)], "key bigint, label int")
     joined = spread_join(rows, lookup, ["key"], how)
-    assert "_salt" in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search("SortMergeJoin.*_salt", plan_of(joined))
     assert_same(joined, rows.join(lookup, "key", how))
 
 

@@ -5,10 +5,7 @@ import re
 import pytest
 
 from fathomark.plans import clusters, delivery, grids, signals
-
-
-def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+from tests.support import plan_of
 
 
 def shuffles(df) -> int:
