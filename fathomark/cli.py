@@ -195,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and save or show its result."""
     args = _parser().parse_args(argv)
     result = args.run(SparkSession.getActiveSession() or build_session(), args)
     if args.save:

@@ -28,6 +28,7 @@ class Candidate(NamedTuple):
 
     @property
     def wide_box(self) -> Box:
+        """The box within 1 of the cell on every axis."""
         return Box.around(self.cell, 1.0)
 
 

@@ -42,10 +42,12 @@ class Box(NamedTuple):
 
     @classmethod
     def around(cls, centre: Sequence[float], half_width: float) -> Box:
+        """The box within `half_width` of a fine position on every axis."""
         return cls(*((round(at - half_width, FINE), round(at + half_width, FINE)) for at in centre))
 
     @classmethod
     def spanning(cls, boxes: Sequence[Box]) -> Box:
+        """The smallest box that holds all of `boxes`."""
         axes = (zip(*ranges) for ranges in zip(*boxes))
         return cls(*((min(lows), max(highs)) for lows, highs in axes))
 

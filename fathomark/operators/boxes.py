@@ -51,10 +51,18 @@ def in_regions(detections: DataFrame, boxes: DataFrame) -> DataFrame:
     return join_boxes(detections, _regions(boxes)).select(REGION, *AXES, TIME)
 
 
-def for_each_box(boxes: DataFrame, per_region: DataFrame, how: str = "left") -> DataFrame:
-    """Give every `box_id` its region's figures: nulls if it has none, or with "inner", no row."""
-    regions = boxes.join(_regions(boxes), list(BOUNDS), how).select("box_id", REGION)
-    return regions.join(per_region, REGION, how).drop(REGION)
+def for_each_box(
+    boxes: DataFrame, per_region: DataFrame, how: str = "left", n_rows: int | None = None
+) -> DataFrame:
+    """Give every `box_id` its region's figures: nulls if it has none, or with "inner", no row.
+
+    If a region can have several rows of figures, `n_rows` must bound their total.
+    """
+    n_boxes = boxes.count()
+    regions = spread_join(boxes, _regions(boxes), BOUNDS, how, lookup_rows=n_boxes)
+    regions = regions.select("box_id", REGION)
+    figures = spread_join(regions, per_region, [REGION], how, lookup_rows=n_rows or n_boxes)
+    return figures.drop(REGION)
 
 
 def box_totals(detections: DataFrame, boxes: DataFrame) -> DataFrame:

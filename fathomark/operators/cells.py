@@ -26,6 +26,7 @@ _SKETCH_BITS = 14
 
 
 def sound_detections(detections: DataFrame) -> DataFrame:
+    """The detections whose four fields are all finite."""
     return detections.where(all_finite([*AXES, TIME]))
 
 

@@ -94,10 +94,11 @@ def _tiled_places(zips: DataFrame, tile_m: float) -> DataFrame:
     )
     places = locations(zips).select("zip", "lng", "lat").distinct()
     codes = places.groupBy("zip").agg(F.expr("count(*) = 1 AS shared"))
-    places = places.join(codes, "zip")
-    spot = ["shared", "lng", "lat"]
+    spot, n_rows = ["shared", "lng", "lat"], zips.count()
+    places = spread_join(places, codes, ["zip"], lookup_rows=n_rows)
+    place_ids = places.groupBy(*spot).agg(F.min("zip").alias("place_id"))
     return materialize(
-        places.join(places.groupBy(*spot).agg(F.min("zip").alias("place_id")), spot)
+        spread_join(places, place_ids, spot, lookup_rows=n_rows)
         .withColumns({"place_id": F.expr("IF(shared, place_id, zip)"), **position("lng", "lat")})
         .withColumn("tile", F.expr(tile))
         .withColumn("patch_id", F.expr("IF(shared, tile, zip)"))

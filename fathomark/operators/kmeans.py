@@ -87,6 +87,7 @@ def cluster_centers(spark: SparkSession, models: Sequence[Clustering], width: in
 
 
 def centre_fields(width: int) -> str:
+    """The schema of a centre's coordinates."""
     return ", ".join(f"c{n} double" for n in range(1, width + 1))
 
 

@@ -19,6 +19,7 @@ _MAX_START_ITERATIONS = 50
 
 
 def as_summary(points: np.ndarray) -> np.ndarray:
+    """Each point as a clump by itself."""
     return np.column_stack([np.ones(len(points)), np.zeros(len(points)), points])
 
 
@@ -70,6 +71,7 @@ def merge_pools(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def pool_by_nearest(summary: np.ndarray, models: np.ndarray) -> np.ndarray:
+    """For each model, merge the clumps by their nearest centre."""
     return pool(summary, squared_distances(summary[MEAN], models).argmin(axis=-1), models.shape[1])
 
 

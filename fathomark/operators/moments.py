@@ -43,6 +43,7 @@ def mean(moments: np.ndarray) -> np.ndarray:
 
 
 def varies(moments: np.ndarray) -> bool:
+    """Whether the points are not all equal."""
     return bool((moments[2] != moments[3]).any())
 
 

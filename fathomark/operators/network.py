@@ -25,6 +25,7 @@ class Network(NamedTuple):
         return [(part[:-n_out].reshape(-1, n_out), part[-n_out:]) for part, n_out in parts]
 
     def predict(self, features: np.ndarray) -> np.ndarray:
+        """One row of outputs per row of features."""
         layers = self.layers()
         return np.vstack([_activations(layers, features[rows])[-1] for rows in _chunks(features)])
 

@@ -66,7 +66,7 @@ def fit_pulse_periods(detections: DataFrame, boxes: DataFrame) -> DataFrame:
     runs = materialize(_runs(_fitting_gaps(materialize(gaps.drop("previous_time").dropna()))))
     positions = placed.groupBy(*_PLACE).agg(*(F.avg(axis).alias(axis) for axis in AXES))
     sources = positions.join(_timing(_chains(runs)), _PLACE).drop("label")
-    return for_each_box(boxes, sources, "inner")
+    return for_each_box(boxes, sources, "inner", n_rows=runs.count())
 
 
 def _by_place(detections: DataFrame, boxes: DataFrame) -> DataFrame:

@@ -98,13 +98,13 @@ def sigma_box_counts(
     `centres` has the columns `CENTRE`. The result has its other columns, `sigma_multiple` and
     `n_blips`.
     """
-    centres = compute_once(centres, _to_steps(CENTRE))
+    n_centres, centres = centres.count(), compute_once(centres, _to_steps(CENTRE))
     near = _gather(detections, centres.select(*CENTRE).distinct(), sigma * max(multiples))
     counts = near.groupBy(*CENTRE).agg(
         *(F.count_if(_within(CENTRE, sigma * m)).alias(f"_within_{m}") for m in multiples)
     )
     pairs = ", ".join(f"{m}, coalesce(_within_{m}, 0)" for m in multiples)
-    return centres.join(counts, CENTRE, "left").select(
+    return spread_join(centres, counts, CENTRE, "left", lookup_rows=n_centres).select(
         *centres.drop(*CENTRE).columns,
         F.expr(f"stack({len(multiples)}, {pairs})").alias("sigma_multiple", "n_blips"),
     )

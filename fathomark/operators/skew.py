@@ -85,7 +85,10 @@ def _salt(
     n_salts = F.coalesce("_salts", F.lit(1))
     # Unlike a random number, this is the same when a lost task is run again.
     scatter = F.xxhash64(*rows.columns, F.spark_partition_id())
-    rows = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(scatter, n_salts))
+    # A row with a null key matches nothing, so it may go anywhere.
+    keyless = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
+    salt = F.when(keyless, scatter).otherwise(F.pmod(scatter, n_salts))
+    rows = rows.join(hot, keys, "left").withColumn("_salt", salt)
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     lookup = lookup.join(hot, keys, "left").withColumn("_salt", every_salt)
     return rows.drop("_salts"), lookup.drop("_salts")

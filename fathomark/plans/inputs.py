@@ -12,6 +12,7 @@ from fathomark.sources.workspace import scratch_path
 
 
 def archived_lines(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """The archived lines of one kind of delivered file."""
     return lines_of_kind(read_table(spark, data_dir, "file_lines"), kind)
 
 
@@ -23,8 +24,10 @@ def restore_files(spark: SparkSession, data_dir: str, kind: str) -> str:
 
 
 def stored_centres(spark: SparkSession, data_dir: str) -> list[list[float]]:
+    """The centres of the stored cluster model."""
     return load_centres(read_table(spark, data_dir, "saved_models"), "centres")
 
 
 def stored_network(spark: SparkSession, data_dir: str, name: str) -> Network:
+    """One of the stored networks."""
     return load_network(read_table(spark, data_dir, "saved_models"), name)

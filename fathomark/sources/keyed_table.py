@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fathomark.operators.skew import spread_join
 from fathomark.sources import files
 from fathomark.sources.workspace import literal_table, materialize
 
@@ -39,6 +40,7 @@ class KeyedTable:
     precedence: Sequence[str] = ()
 
     def exists(self) -> bool:
+        """Whether any upsert has been published."""
         return self._state()["version"] > 0
 
     def has_batch(self, batch_no: int) -> bool:
@@ -116,7 +118,7 @@ class KeyedTable:
         rows = self.spark.read.schema(self._stored_schema).parquet(*paths)
         columns = rows.columns
         if only is not None:
-            rows = rows.join(only, only.columns, "semi")
+            rows = spread_join(rows, only, only.columns, "semi")
         if len(folders) > 1:
             values = F.struct(*(name for name in columns if name not in self.keys))
             newest = F.max_by(values, F.struct(*self.precedence, "_version")).alias("_row")

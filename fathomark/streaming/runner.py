@@ -39,6 +39,7 @@ class StreamJob:
         return self.result()
 
     def stop(self) -> None:
+        """Stop the job. It can be started again on the same folder."""
         for query in self.queries:
             query.stop()
 
