@@ -59,7 +59,8 @@ def fit_pulse_periods(detections: DataFrame, boxes: DataFrame) -> DataFrame:
     A source has its mean position, its `n_pulses` in `n_runs` runs, its `period` with the standard
     error `period_error`, and the `jitter` of its pulse times. `epoch` is the fitted time of a pulse
     amid the `n_linked_runs` runs whose cycles could be counted from one another. `phase` is
-    `epoch` modulo `period`, in cycles.
+    `epoch` modulo `period`, in cycles. Two sources at one place whose periods are nearly in a whole
+    ratio may come out as one, with a large jitter.
     """
     placed = _by_place(detections, boxes)
     gaps = with_gaps(materialize(placed.select(*_PLACE, TIME).distinct()), _PLACE)
