@@ -7,11 +7,13 @@ from numpy.testing import assert_allclose
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 
+from fathomark.jobs.clusters import label_points
 from fathomark.operators import kmeans, pca, points, shapes
 from fathomark.operators.points import DIMENSIONS
 from fathomark.plans import clusters, clusters_sql, ingest_sql
 from fathomark.plans.inputs import stored_centres
-from tests.support import NAN, rows_of, run_sql, table
+from fathomark.sources.tables import read_table
+from tests.support import NAN, land, rows_of, run_sql, table
 
 X, C = list(DIMENSIONS), [f"c{n}" for n in range(1, 7)]
 PC = ["pc1", "pc2", "pc3"]
@@ -92,6 +94,28 @@ def test_six_clusters_are_as_tight_as_the_best_of_ten_runs(spark, folder):
     assert apart[np.arange(len(matrix)), labels].sum() <= 1.05 * lowest
 
 
+def test_centres_are_their_clusters_means_and_unsound_points_are_reported(spark, odd_dir, tmp_path):
+    matrix = sound_points(odd_dir)[X].to_numpy()
+    labelled = label_points(read_table(spark, odd_dir, "space_points"), str(tmp_path), 6)
+    labels = np.array([label for _, label in rows_of(labelled)])
+    expected = [(n, (labels == n).sum(), *matrix[labels == n].mean(axis=0)) for n in range(6)]
+    assert_allclose(rows_of(clusters.cluster_centers(spark, odd_dir)), expected)
+    left_out = spark.read.parquet(f"{tmp_path}/left_out")
+    assert rows_of(left_out, ["point_id"]) == [(2002,), (2003,), (2004,)]
+
+
+def test_percentile_boxes_are_within_their_bounds(spark, folder):
+    members = sound_points(folder).groupby("cluster_no")
+    found = rows_of(clusters.approx_cluster_boxes(spark, folder))
+    assert len(found) == 6 * members.ngroups
+    for cluster, dim_no, n_points, *estimates in found:
+        values = members.get_group(cluster)[f"x{dim_no}"]
+        assert n_points == len(values)
+        for share, estimate in zip((0.05, 0.5, 0.95), estimates):
+            assert np.mean(values < estimate) <= share + 0.005
+            assert np.mean(values > estimate) <= 1 - share + 0.005
+
+
 def test_fewer_distinct_points_than_clusters(spark):
     matrix = np.repeat([[0.1] * 6, [0.7] * 6, [0.1] * 5 + [0.3]], [700, 2, 1], axis=0)
     model, labelled = kmeans.kmeans_assign(as_points(spark, matrix), 6, id_col="point_id")
@@ -155,6 +179,14 @@ def test_loadings_of_every_cloud(spark, folder):
         assert_allclose(rows[[f"l{n}" for n in range(1, 7)]], axes, atol=1e-8)
 
 
+def test_captions_of_every_cloud(spark, odd_dir):
+    assert rows_of(clusters.format_variance_label(spark, odd_dir)) == [
+        (cloud, n, f"PCA {n}: {ratio:.2%}" if ratio >= 0 else None)
+        for cloud, members in sound_points(odd_dir).groupby("cloud_id")
+        for n, ratio in enumerate(components(members[X].to_numpy())[0], 1)
+    ]
+
+
 def test_components_agree_with_mllib_even_far_from_the_origin(spark):
     matrix = np.random.default_rng(6).normal(size=(200, 6)) @ np.triu(np.ones((6, 6)))
     vectors = points.assemble_features(as_points(spark, matrix))
@@ -196,14 +228,16 @@ def test_views_of_the_stored_clusters(spark, folder):
         assert_allclose(worst.residual, residuals[order])
 
 
-def test_explained_variance_of_wide_vectors(spark):
+def test_explained_variance_of_wide_vectors(spark, tmp_path):
     random = np.random.default_rng(8)
     groups = {1: random.normal(50, 1, (300, 64)), 2: random.normal(size=(5, 64))}
     groups = {label: matrix.astype(np.float32).astype(float) for label, matrix in groups.items()}
     rows = [(0, list(vector), label) for label, matrix in groups.items() for vector in matrix]
     rows += [(0, [0.1] * 64, 3)] * 9 + [(0, [1.0] * 64, None)]
-    axes = pca.wide_grouped_pca(table(spark, "embeddings", rows), "label", "embedding", 64)
-    found = pca.explained_variance(axes, "label").toPandas().sort_values("component_no")
+    rows += [(0, None, 1), (0, [1.0] * 63, 1), (0, [1.0] * 63 + [NAN], 4)]
+    for part in range(3):
+        land(tmp_path, "embeddings", rows[part::3])
+    found = clusters.wide_grouped_pca(spark, str(tmp_path)).toPandas().sort_values("component_no")
     assert len(found) == 3 * 64 and found[found.label == 3].variance_ratio.isna().all()
     for label, matrix in groups.items():
         ratios, own = components(matrix)[0], found[found.label == label]
@@ -231,6 +265,16 @@ def test_the_profile_and_projections_of_point_files_follow_from_the_centres(spar
         assert_allclose(exported[labels == cluster][PC], members @ axes[:3].T)
 
 
+def test_shapes_are_discovered_without_given_centres(spark, tmp_path):
+    angles = np.linspace(0, 2 * np.pi, 200, endpoint=False)
+    ring = [(5 * np.cos(angle), 3 * np.sin(angle), 0.0, 0.0, 0.0, 0.0) for angle in angles]
+    rod = [(90.0, 90.0, 90.0, angle, angle, 0.0) for angle in angles]
+    rows = [(n, None, *point) for n, point in enumerate([*ring, *rod, [NAN] * 6])]
+    land(tmp_path, "space_points", rows)
+    named = clusters.name_cluster_shapes(spark, str(tmp_path))
+    assert rows_of(named, ["shape", "n_points", "n_strays"]) == [("ring", 200, 0), ("rod", 200, 0)]
+
+
 def test_planted_shapes_are_named_and_measured_despite_strays(spark):
     random, n = np.random.default_rng(9), 1500
 

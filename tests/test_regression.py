@@ -8,12 +8,12 @@ from fathomark.jobs import regression as jobs
 from fathomark.operators import curves, scoring, training
 from fathomark.operators.network import Network, untrained
 from fathomark.operators.training import Recipe
-from fathomark.plans import regression
+from fathomark.plans import ingest_sql, regression
 from fathomark.plans.inputs import stored_network
 from fathomark.sources import files, models
 from fathomark.sources.tables import read_table
 from fathomark.sources.workspace import literal_table
-from tests.support import rows_of, table
+from tests.support import rows_of, run_sql, table
 
 SMALL = Recipe(hidden=(16, 16), epochs=6, batch_size=20)
 
@@ -70,6 +70,7 @@ def test_fine_tuning_takes_textbook_adam_steps_and_saves_the_network(spark, odd_
         change = first / (1 - 0.9 ** (step + 1)) / (root + 1e-7)
         network = Network(network.sizes, network.parameters - 0.001 * change)
     assert len(history) == 21
+    np.testing.assert_allclose(rows_of(regression.training_history(spark, odd_dir)), history)
     saved = models.load_network(spark.read.parquet(str(tmp_path / "network")), "fine_tuned")
     np.testing.assert_allclose(saved.parameters, last.parameters)
 
@@ -83,6 +84,15 @@ def test_the_deep_network_beats_the_median_on_held_out_samples(spark, data_dir):
     assert error < 0.6 * np.abs(np.median(targets[:n], axis=0) - targets[n:]).mean()
 
 
+def test_training_on_delivered_files_beats_the_median_on_held_out_samples(spark, data_dir):
+    samples = run_sql(data_dir, f"{ingest_sql.PAIRED_SAMPLES} ORDER BY row_id").to_pylist()
+    usual = [row for row in samples if (len(row["features"]), len(row["targets"])) == (3, 4)]
+    targets, n = np.array([row["targets"] for row in usual]), len(usual) * 4 // 5
+    last = max(regression.train_and_evaluate(spark, data_dir).collect())
+    assert (last.epoch_no, last.n_train, last.n_validation) == (100, n, len(usual) - n)
+    assert last.val_mae < 0.6 * np.abs(np.median(targets[:n], axis=0) - targets[n:]).mean()
+
+
 def test_averaging_many_shards_still_learns(spark, tight_limits):
     rows = curved_samples(600)
     samples = scoring.with_split(table(spark, "training_samples", rows))
