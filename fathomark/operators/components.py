@@ -74,11 +74,16 @@ def _solve_lots(edges: DataFrame, lot: Column) -> DataFrame:
 def _lowest_connected(edges: pa.Table) -> pa.Table:
     """Label each node with the lowest one that these edges connect it to."""
     nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
-    root = np.arange(len(nodes))
+    root = unite(np.arange(len(nodes)), ends.reshape(2, -1))
+    return pa.table({"node": nodes, "label": nodes[root]})
+
+
+def unite(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Update `root`, the lowest index connected to each index, for the edges `ends` (2 by n)."""
     while True:
-        low, high = np.sort(root[ends.reshape(2, -1)], axis=0)
+        low, high = np.sort(root[ends], axis=0)
         if np.array_equal(low, high):
-            return pa.table({"node": nodes, "label": nodes[root]})
+            return root
         np.minimum.at(root, high, low)
         while not np.array_equal(higher_up := root[root], root):
             root = higher_up

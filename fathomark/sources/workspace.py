@@ -61,16 +61,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove_now()
 
 
-def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, path: str | None = None, *, codec: str | None = None) -> DataFrame:
     """Write `df` as Parquet, to `path` or a scratch path, and return a scan of the result.
 
     This cuts the lineage and freezes non-deterministic columns, and it outlives any executor.
+    `codec` replaces the session's Parquet compression, for results that are bulky.
     """
     spark = df.sparkSession
     # Dictionaries take longer to build than they save on files that are read only a few times.
     writer = df.write if path else df.write.option("parquet.enable.dictionary", False)
     path = path or scratch_path(spark, "step")
-    writer.parquet(path)
+    writer.parquet(path, compression=codec)
     return spark.read.schema(df.schema).parquet(path)
 
 
