@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 T = TypeVar("T")
 
@@ -45,7 +46,7 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
 def map_texts(
     spark: SparkSession,
     build: Callable[[], Callable[[pa.Array], pa.Array]],
-    returns: str,
+    returns: DataType | str,
     column: str = "text",
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:

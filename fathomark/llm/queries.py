@@ -7,15 +7,28 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathomark.llm import packing, sentence_pieces, sharding, simhash, token_files
+from fathomark.llm import (
+    embedding_dedup,
+    language,
+    packing,
+    quality,
+    sentence_pieces,
+    sharding,
+    simhash,
+    site_templates,
+    token_files,
+    toxicity,
+)
+from fathomark.llm.labelled import attach_labels
 from fathomark.sources.workspace import scratch_path
 
 BYTE_BPE = "byte_bpe_50k.json"
 SENTENCE_PIECES = "piece_bpe_32k.model"
 N_SHARDS = 8
+TOXIC_SCORE = 0.7
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +44,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def in_fold(fold: int, n_folds: int) -> Column:
+    """Whether a document is in one of the folds that a checksum of its id deals out. Null isn't."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
 def ranked_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files, and give each document's place and checksum from them."""
     path = scratch_path(spark, "token-files")
@@ -40,26 +58,53 @@ def ranked_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every page's article, without its site's template and other furniture."""
+    extracted = site_templates.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_template_blocks")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, and judge it by fixed rules and a model of the quality labels."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    labelled = attach_labels(docs, read_corpus_table(spark, data_dir, "labels"), "quality")
+    return quality.assess_quality(docs, quality.fit_quality_model(labelled)).drop("text")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify every document's language, with a fifth of them held out from training."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = language.fit_language_model(docs.where(~in_fold(0, 5)))
+    marked = docs.select("doc_id", in_fold(0, 5).alias("held_out"), "text")
+    return language.identify_language(marked, model).drop("text")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into sequences of 1,024 tokens, and tell where each piece of it went."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return piece_checksums(packing.pack_documents(docs, tokenizer_file(BYTE_BPE)))
+    return checksummed_pieces(packing.pack_documents(docs, tokenizer_file(BYTE_BPE))).drop("ids")
 
 
-def piece_checksums(sequences: DataFrame) -> DataFrame:
-    """One row per piece of the sequences, with a checksum in place of its ids."""
+def checksummed_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of the sequences, with its ids and their checksum."""
     checksum = F.crc32("ids").alias("ids_crc32")
     return packing.list_pieces(sequences).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings of each label that point nearly the same way, and keep one of each."""
+    return embedding_dedup.near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
 def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as eight shards whose counts are at most one apart, and list their rows."""
     assigned = sharding.assign_shards(read_corpus_table(spark, data_dir, "documents"), N_SHARDS)
@@ -82,3 +127,17 @@ def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = sentence_pieces.encode_and_verify(docs, tokenizer_file(SENTENCE_PIECES))
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
     return coded.select("doc_id", "ids", n_tokens, "decoded", "round_trip")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a third of them held out from training.
+
+    `predicted` holds all languages to one score; `toxic` uses each one's own `threshold`.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~in_fold(1, 3))
+    model = toxicity.fit_toxicity_model(attach_labels(docs, labels, "toxic"))
+    held_out = in_fold(1, 3).alias("held_out")
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out, "score", predicted, "threshold", "toxic")
