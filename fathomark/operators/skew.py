@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fathomark import session
@@ -84,7 +84,7 @@ def _salt(
     hot = F.broadcast(pin(salts.where("_salts > 1")))
     n_salts = F.coalesce("_salts", F.lit(1))
     # Unlike a random number, this is the same when a lost task is run again.
-    scatter = F.xxhash64(*rows.columns, F.spark_partition_id())
+    scatter = F.xxhash64(row_hash(rows), F.spark_partition_id())
     # A row with a null key matches nothing, so it may go anywhere.
     keyless = F.expr(" OR ".join(f"`{key}` IS NULL" for key in keys))
     salt = F.when(keyless, scatter).otherwise(F.pmod(scatter, n_salts))
@@ -94,6 +94,12 @@ def _salt(
     return rows.drop("_salts"), lookup.drop("_salts")
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A hash of all the columns that Spark can hash."""
+    names = [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(F.lit(0), *(F.col(f"`{name.replace('`', '``')}`") for name in names))
+
+
 def spread_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hash bounded groups over all shuffle partitions, for work that costs much per byte.
 
