@@ -54,6 +54,7 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert a number of thousands of digits, which is no character anyway.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 
 
 class Place(IntFlag):
@@ -88,9 +89,14 @@ class Page(NamedTuple):
 
 
 def read_page(html: str) -> Page:
-    """Parse any string as HTML. Elements that are left open end with their parent or the page."""
+    """Parse any string as HTML. Elements that are left open end with their parent or the page.
+
+    As in a browser, a tag that the end of the page cuts short is dropped.
+    """
+    if unfinished := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: unfinished.start()]
     reader = _Reader()
-    reader.feed(_ENDLESS_REFERENCE.sub("�", html))
+    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     return reader.finish()
 
 
@@ -133,12 +139,15 @@ class _Reader(HTMLParser):
         if tag == "hr":
             return
         parent, attributes = self._current, {name: value or "" for name, value in attrs}
+        place = _declared_place(tag, attributes)
+        # Furniture amid a line of text can't be judged as a block later, so it is left out now.
+        is_inset = tag == "span" and place == Place.FURNITURE and not self._n_open["code"]
         self._current = _Element(
             tag,
-            _declared_place(tag, attributes),
+            place,
             parent,
             *((xxh64(tag.encode()), tag) if is_block else (parent.digest, parent.block_tag)),
-            is_unseen=parent.is_unseen or _is_unseen(tag, attributes),
+            is_unseen=parent.is_unseen or is_inset or _is_unseen(tag, attributes),
             first=len(self._blocks),
             holds_title=tag in ("h1", "main"),
         )
@@ -155,6 +164,10 @@ class _Reader(HTMLParser):
             self._parts.append(data)
             self._link_chars += len(data.strip()) if self._n_open["a"] else 0
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Skip `<![...>` as browsers do. The base class fails on those that it doesn't know."""
+        return self.parse_bogus_comment(start, report)
+
     def finish(self) -> Page:
         self.close()
         while self._current.parent:

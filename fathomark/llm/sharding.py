@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from fathomark.operators.ordering import scan_groups
-from fathomark.operators.skew import spread_join
+from fathomark.operators.skew import row_hash, spread_join
 from fathomark.sources.workspace import literal_table
 
 # Places on the ring have 53 bits, which a double holds exactly.
@@ -83,11 +83,9 @@ def assign_shards(
         raise ValueError("n_shards and virtual_nodes must be positive, and slack not negative")
     ring = Ring.of(n_shards, virtual_nodes)
     row = F.col("row")
-    content = [row[name] for name, kind in rows.dtypes if "map<" not in kind]
     place = F.shiftrightunsigned(F.xxhash64(row[key]), _DROPPED_BITS).cast("double")
-    placed = rows.select(F.struct("*").alias("row")).withColumns(
-        {"place": place, "content": F.xxhash64(*content)}
-    )
+    placed = rows.select(F.struct("*").alias("row"), row_hash(rows).alias("content"))
+    placed = placed.withColumn("place", place)
     arcs = Bucketizer(splits=[-math.inf, *ring.places, math.inf], inputCol="place", outputCol="arc")
     placed = arcs.transform(placed).withColumn("arc", F.col("arc").cast("int"))
 

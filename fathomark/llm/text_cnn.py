@@ -151,8 +151,8 @@ def _starting_network(
     row_of = np.zeros(counts.shape[1], np.int32)
     row_of[seen] = 1 + np.arange(len(seen))
     dimensions = design.dimensions
-    embeddings = np.zeros((1 + len(seen), dimensions))
-    embeddings[row_of[seen], seen % dimensions] = _evidence(*counts[:, seen]) / _HASHES_PER_WORD
+    embeddings = np.vstack([np.zeros(dimensions), random.normal(0, 0.002, (len(seen), dimensions))])
+    embeddings[row_of[seen], seen % dimensions] += _evidence(*counts[:, seen]) / _HASHES_PER_WORD
 
     widths = np.repeat(design.widths, dimensions)
     is_within_width = (np.arange(widths.max()) < widths[:, None])[:, :, None]
