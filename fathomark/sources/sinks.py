@@ -5,10 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fathomark import session
+from fathomark.operators.skew import spread_groups
 from fathomark.sources import files
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def write_once(df: DataFrame, path: str) -> DataFrame:
     """Write Parquet that appears whole or not at all, unless an earlier attempt did; scan it.
@@ -43,9 +47,15 @@ def write_per_group(df: DataFrame, group: str, path: str) -> DataFrame:
 def write_deliveries(lines: DataFrame, path: str) -> None:
     """Write (batch_id, line_no, line_text) rows as text, one folder `batch_id=N` per delivery.
 
-    A long delivery is cut into consecutive part files. `read_lines` reverses this.
+    Lines must be numbered from 1 without gaps. A long delivery is cut into consecutive parts, and
+    `read_lines` gives back exactly the same lines.
     """
-    n_tasks = session.shuffle_partitions(lines.sparkSession)
-    ordered = lines.repartitionByRange(n_tasks, "batch_id", "line_no")
-    ordered = ordered.sortWithinPartitions("batch_id", "line_no")
-    ordered.select("batch_id", "line_text").write.partitionBy("batch_id").text(path)
+    part_lines = session.slice_rows(lines.sparkSession)
+    text = F.col("line_text")
+    # A reader drops one byte-order mark from the start of a file, so a line's own is doubled there.
+    loses_mark = F.expr(f"(line_no - 1) % {part_lines} = 0") & text.startswith(_BYTE_ORDER_MARK)
+    text = F.when(loses_mark, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text)
+    parts = lines.withColumn("part", F.expr(f"lpad((line_no - 1) DIV {part_lines}, 12, '0')"))
+    keys = ["batch_id", "part"]
+    ordered = spread_groups(parts, keys).sortWithinPartitions(*keys, "line_no")
+    ordered.select(*keys, text).write.partitionBy(*keys).text(path)

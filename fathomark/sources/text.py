@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fathomark.functions.numbers import parse_numbers
+from fathomark.functions.numbers import is_finite, parse_numbers
 from fathomark.operators.parsing import parse_table_lines, table_rows
 from fathomark.operators.relational import compute_once
 from fathomark.operators.skew import spread_join, spread_scan
@@ -20,13 +22,21 @@ def read_delimited(
 ) -> DataFrame:
     """Read headerless delimited text.
 
-    With a `schema`, a line that doesn't fit it fails the job. Without one, a first pass infers
-    the types, and the columns are named by position.
+    With a `schema`, a line that doesn't fit it fails the job, as does an empty field or a number
+    that isn't finite. Without one, a first pass infers the types, and the columns are named by
+    position. Empty lines are skipped.
     """
     reader = spark.read.options(sep=sep, header=False, recursiveFileLookup=True)
     if schema is None:
         return reader.csv(path, inferSchema=True)
-    return reader.csv(path, schema=schema, mode="FAILFAST")
+    rows = reader.csv(path, schema=schema, mode="FAILFAST")
+    sound = [
+        is_finite(name) if kind in ("double", "float") else F.isnotnull(name)
+        for name, kind in rows.dtypes
+    ]
+    fields = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
+    problem = F.format_string("an empty or non-finite field in %s: %s", "_metadata.file_path", fields)
+    return rows.where(F.assert_true(reduce(and_, sound), problem).isNull())
 
 
 def read_numeric_lines(
@@ -54,24 +64,18 @@ def read_lines(
 ) -> DataFrame:
     """Read text as (batch_id, line_no, line_text), with each delivery's lines numbered from 1.
 
-    If `path` has subfolders `batch_id=N`, each is one delivery, made of its part files in order.
-    Otherwise each file is a delivery, whose `batch_id` is its name relative to `path`.
+    If `path` has subfolders `batch_id=N`, each is one delivery, made of its part files in order; a
+    file outside them fails the job, and is named. Otherwise each file is a delivery, whose
+    `batch_id` is its name relative to `path`. As everywhere in Spark, names that begin with `_` or
+    `.` aren't data, and a byte-order mark that opens a file isn't part of its first line.
 
     Large files are still split between tasks: a line's number is its place in its split plus the
     lines of the splits before it. The lines are stored, after `parse` has transformed each one.
     """
-    in_folders = files.last_match(spark, f"{path}/batch_id=*") is not None
-    text = spark.read.text(path, recursiveFileLookup=not in_folders)
-    if in_folders:
-        batch_id = F.col("batch_id").cast("bigint")
-    elif text.isEmpty():
-        batch_id = F.lit(None).cast("bigint")
-    else:
-        batch_id = _relative_name(files.depth(spark, path))
+    text = spark.read.text(path, recursiveFileLookup=True)
     lines = spread_scan(
         text.select(
-            batch_id.alias("batch_id"),
-            F.col("_metadata.file_name").alias("_file"),
+            F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_start"),
             F.monotonically_increasing_id().alias("_id"),
             F.col("value").alias("line_text"),
@@ -79,16 +83,30 @@ def read_lines(
     )
     # A second scan might split the files differently, and so change the ids.
     lines = materialize(parse(lines) if parse else lines)
-    split = ["batch_id", "_file", "_start"]
+    split = ["_file", "_start"]
     sizes = lines.groupBy(*split).agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
-    in_order = Window.partitionBy("batch_id").orderBy(F.length("_file"), "_file", "_start")
+    sizes = sizes.withColumn("batch_id", _delivery(text, path))
+    folder = F.regexp_replace("_file", "[^/]*$", "")
+    in_order = Window.partitionBy("batch_id").orderBy(folder, F.length("_file"), "_file", "_start")
     shift = F.sum("_lines").over(in_order) - F.col("_last_id")
-    numbered = spread_join(lines, materialize(sizes.select(*split, shift.alias("_shift"))), split)
+    shifts = materialize(sizes.select(*split, "batch_id", shift.alias("_shift")))
     content = lines.drop(*split, "_id").columns
+    numbered = spread_join(lines, shifts, split)
     return numbered.select("batch_id", F.expr("_id + _shift AS line_no"), *content)
 
 
+def _delivery(text: DataFrame, path: str) -> Column:
+    """The delivery of `_file`, which is one of the files of `text` under `path`."""
+    spark = text.sparkSession
+    name = _relative_name(files.depth(spark, path))
+    if files.last_match(spark, f"{path}/batch_id=*") is None:
+        return F.lit(None).cast("bigint") if text.isEmpty() else name
+    number = F.regexp_extract(name, "^batch_id=([^/]*)/", 1).try_cast("bigint")
+    problem = F.format_string("%s lies beside the folders batch_id=N; move it into one", "_file")
+    return F.coalesce(number, F.raise_error(problem))
+
+
 def _relative_name(depth: int) -> Column:
-    """A scanned file's path without its scheme, its host and its first `depth` folders."""
-    below = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?(/[^/]+){{0,{depth}}}/", "")
+    """The path `_file` without its scheme, its host and its first `depth` folders."""
+    below = F.regexp_replace("_file", f"^[^/]*(//[^/]*)?(/[^/]+){{0,{depth}}}/", "")
     return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))

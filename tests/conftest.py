@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -25,14 +26,20 @@ def spark(tmp_path_factory):
     started.stop()
 
 
+def sample_tables(name: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(folder) / name)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_data_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -48,8 +55,10 @@ def set_conf(spark, request):
     """A function that changes a setting of the session until the test ends."""
 
     def change(name: str, value) -> None:
+        before = spark.conf.get(name, None)
         spark.conf.set(name, value)
-        request.addfinalizer(lambda: spark.conf.unset(name))
+        restore = partial(spark.conf.set, name, before) if before else partial(spark.conf.unset, name)
+        request.addfinalizer(restore)
 
     return change
 
