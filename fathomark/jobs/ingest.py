@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathomark.operators import parsing
-from fathomark.operators.cells import AXES, cell_periods, mean_gap, merged_time_span
+from fathomark.operators.cells import AXES, FREQUENCY_BAND, cell_periods, mean_gap, merged_time_span
 from fathomark.operators.ordering import rank_rows
 from fathomark.operators.skew import spread_join
 from fathomark.sources.files import is_file, require_absent
@@ -79,7 +79,7 @@ def load_training_samples(
 
 def open_cell_statistics(archive: DataFrame, path: str) -> KeyedTable:
     """The stored statistics of every cell. Only the first call reads the `archive` to make them."""
-    table = KeyedTable(archive.sparkSession, path, _CELL_STATISTICS, AXES)
+    table = KeyedTable(archive.sparkSession, path, _CELL_STATISTICS, AXES, FREQUENCY_BAND)
     if not table.exists():
         table.upsert(cell_periods(archive).withColumn("n_new", F.lit(0)))
     return table
@@ -88,10 +88,15 @@ def open_cell_statistics(archive: DataFrame, path: str) -> KeyedTable:
 def merge_detection_files(table: KeyedTable, lines: DataFrame) -> None:
     """Add whole delivered files to the stored cell statistics, rewriting only the cells they touch.
 
-    The table's receipts name the merged files, so a file that is offered again is skipped.
+    The table's receipts hold the name and a fingerprint of every merged file, so a file that is
+    offered again is skipped. One with a known name but other lines is a new file, and counts whole.
     """
+    offered = lines.groupBy("batch_id").agg(
+        F.bit_xor(F.xxhash64("line_no", "line_text")).alias("fingerprint")
+    )
     if (merged := table.receipts()) is not None:
-        lines = spread_join(lines, merged.select("batch_id"), ["batch_id"], "anti")
+        offered = materialize(spread_join(offered, merged, offered.columns, "anti"))
+        lines = spread_join(lines, offered, ["batch_id"], "semi")
     parsed = materialize(parsing.parse_detections(lines).drop("line_no", "line_text"))
     if parsed.isEmpty():
         return
@@ -104,4 +109,4 @@ def merge_detection_files(table: KeyedTable, lines: DataFrame) -> None:
     receipt = parsed.groupBy("batch_id").agg(
         F.count("*").alias("n_lines"), F.expr("count_if(status = 'ok')").alias("n_good")
     )
-    table.accumulate(new, combine, receipt=receipt)
+    table.accumulate(new, combine, receipt=receipt.join(offered, "batch_id"))

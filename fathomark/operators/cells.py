@@ -20,6 +20,8 @@ AXES = ("frequency", "ascension", "declination")
 TIME = "obs_time"
 # Cells are rounded to whole numbers, and fine cells to this many decimals.
 FINE = 5
+# SQL for the bands by which stored tables of cells are divided.
+FREQUENCY_BAND = "floor(frequency / 250)"
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -40,6 +42,13 @@ def in_cells(detections: DataFrame, decimals: int = 0) -> DataFrame:
     return quantize(sound_detections(detections), AXES, decimals)
 
 
+def near_cell(detections: DataFrame, cell: Sequence[float]) -> DataFrame:
+    """The detections that may round to one cell. Unlike the rounded key, this reaches the scan."""
+    for axis, at in zip(AXES, cell):
+        detections = detections.where(F.col(axis).between(at - 0.5, at + 0.5))
+    return detections
+
+
 def cell_counts(detections: DataFrame, decimals: int = 0) -> DataFrame:
     """Each occupied cell's number of detections, `n_blips`."""
     return in_cells(detections, decimals).groupBy(*AXES).agg(F.count("*").alias("n_blips"))
@@ -140,9 +149,7 @@ def sort_by_time(detections: DataFrame) -> DataFrame:
 def pulse_train(detections: DataFrame, cell: DataFrame) -> DataFrame:
     """The detections of one computed `cell` in time order, with their gaps and its columns."""
     for found in cell.take(1):
-        # Unlike the rounded key, these ranges on the stored columns reach the scan.
-        for axis in AXES:
-            detections = detections.where(F.col(axis).between(found[axis] - 1, found[axis] + 1))
+        detections = near_cell(detections, [found[axis] for axis in AXES])
     cell = F.broadcast(cell.limit(1))
     pulses = materialize(in_cells(detections).join(cell, list(AXES), "semi"))
     return with_gaps(pulses, AXES).join(cell, list(AXES))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,26 @@ class PrivateFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
+class OwnPaths:
+    """Paths that this object saw come into being, which are the only ones that it removes."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def make(self, path: str, write: Callable[[str], None]) -> None:
+        """Call `write(path)` for a path that doesn't exist yet."""
+        require_absent(self._spark, path)
+        write(path)
+        self._made.add(path)
+
+    def remove_all_but(self, needed: Iterable[str]) -> None:
+        for path in self._made.difference(needed):
+            system, location = _locate(self._spark, path)
+            system.delete(location, True)
+            self._made.remove(path)
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of names in the absolute form of `path`."""
     system, location = _locate(spark, path)

@@ -2,16 +2,17 @@
 
 An upsert writes only the changed rows, to a new folder. It then publishes a small JSON file that
 lists the table's folders. Readers follow the last such file and take each key's newest row, so
-they never see half an upsert. Nothing is overwritten or deleted. There must be one writer at a
-time.
+they never see half an upsert. There must be one writer at a time. As it goes, it removes what it
+wrote itself and no recent version needs; the files of earlier runs are never touched.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,20 +25,31 @@ from fathomark.sources.workspace import literal_table, materialize
 # This many folders of one generation are combined into one of the next, so a table of n upserts
 # has O(log n) folders, and a row is rewritten O(log n) times.
 _FOLDERS_PER_GENERATION = 8
+# Ranges of keys wrap around this many subfolders, which bounds them whatever the keys are.
+_MAX_RANGES = 256
 
 
-@dataclass(frozen=True)
 class KeyedTable:
     """The table at `path`, with the columns `schema` and one row per value of `keys`.
 
-    With `precedence`, the row that is highest in those columns wins even if it came earlier.
+    `key_range` is SQL that numbers ranges of the keys, such as weeks. Each range has its own files,
+    so that a lookup reads only those that it can match. Readers may fall `kept_versions` behind.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    keys: Sequence[str]
-    precedence: Sequence[str] = ()
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        key_range: str | None = None,
+        kept_versions: int = 16,
+    ):
+        self.spark, self.path, self.schema, self.keys = spark, path, schema, keys
+        self._has_ranges = key_range is not None
+        self._range = F.expr(f"int(pmod({key_range or 0}, {_MAX_RANGES}))")
+        self._own = files.OwnPaths(spark)
+        self._in_use: deque[list[str]] = deque(maxlen=kept_versions)
 
     def exists(self) -> bool:
         """Whether any upsert has been published."""
@@ -47,9 +59,13 @@ class KeyedTable:
         """Whether the upsert of this micro-batch of a stream is already in the table."""
         return batch_no <= self._state()["batch_no"]
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `only`, those that match one of its rows on some key columns."""
-        rows = self._newest(self._state()["folders"], only)
+    def read(self, only: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows; with `only`, those that match one of its rows on some key columns.
+
+        Those columns must determine the `key_range`. `where` is a further test that reaches the
+        scan. If it holds for a key's row, it must hold for the rows that replace that one.
+        """
+        rows = self._newest(self._state()["folders"], only, where)
         return rows.where("NOT _deleted").drop("_deleted", "_version")
 
     def receipts(self) -> DataFrame | None:
@@ -76,14 +92,18 @@ class KeyedTable:
             removals = delete.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(state["version"]))
-        added = self._write(changes.to(StructType.fromDDL(self._stored_schema)), "rows")
+        added = self._write(changes.to(StructType.fromDDL(self._stored_schema)))
         state["folders"] = self._combine([*state["folders"], {"name": added, "generation": 0}])
         if receipt is not None:
-            state["receipts"].append(self._write(receipt, "receipts"))
+            state["receipts"].append(f"receipts/{uuid.uuid4().hex}")
+            receipt.write.parquet(f"{self.path}/{state['receipts'][-1]}")
         if batch_no is not None:
             state["batch_no"] = batch_no
         listing = f"{self.path}/versions/{state['version']:012d}.json"
-        files.publish_bytes(self.spark, listing, json.dumps(state).encode())
+        content = json.dumps(state).encode()
+        self._own.make(listing, partial(files.publish_bytes, self.spark, content=content))
+        self._in_use.append([listing, *self._paths(state["folders"])])
+        self._own.remove_all_but(path for version in self._in_use for path in version)
 
     def accumulate(self, rows: DataFrame, combine: Sequence[Column], **record) -> None:
         """Upsert `rows` after aggregating each with its stored row, if any, by `combine`.
@@ -106,22 +126,34 @@ class KeyedTable:
             return {"version": 0, "batch_no": -1, "folders": [], "receipts": []}
         return json.loads(files.read_bytes(self.spark, listing))
 
-    def _write(self, df: DataFrame, kind: str) -> str:
-        name = f"{kind}/{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.path}/{name}")
+    def _paths(self, folders: list[dict]) -> list[str]:
+        return [f"{self.path}/{folder['name']}" for folder in folders]
+
+    def _write(self, rows: DataFrame) -> str:
+        name, rows = f"rows/_folder={uuid.uuid4().hex}", rows.withColumn("_range", self._range)
+        if self._has_ranges:
+            # Unlike a plain repartition, this divides a range that is too large for one task.
+            rows = rows.hint("rebalance", "_range")
+        self._own.make(f"{self.path}/{name}", rows.write.partitionBy("_range").parquet)
         return name
 
-    def _newest(self, folders: list[dict], only: DataFrame | None = None) -> DataFrame:
+    def _newest(
+        self, folders: list[dict], only: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         if not folders:
             return literal_table(self.spark, [], self._stored_schema)
-        paths = [f"{self.path}/{folder['name']}" for folder in folders]
-        rows = self.spark.read.schema(self._stored_schema).parquet(*paths)
-        columns = rows.columns
+        reader = self.spark.read.schema(f"{self._stored_schema}, _folder string, _range int")
+        rows = reader.option("basePath", f"{self.path}/rows").parquet(*self._paths(folders))
+        columns = rows.drop("_folder", "_range").columns
+        if where is not None:
+            rows = rows.where(where | F.col("_deleted"))
         if only is not None:
-            rows = spread_join(rows, only, only.columns, "semi")
+            sizes = dict(only.groupBy(self._range).count().collect())
+            rows = rows.where(F.col("_range").isin(*sizes))
+            rows = spread_join(rows, only, only.columns, "semi", lookup_rows=sum(sizes.values()))
         if len(folders) > 1:
             values = F.struct(*(name for name in columns if name not in self.keys))
-            newest = F.max_by(values, F.struct(*self.precedence, "_version")).alias("_row")
+            newest = F.max_by(values, "_version").alias("_row")
             rows = rows.groupBy(*self.keys).agg(newest).select(*self.keys, "_row.*")
         return rows.select(*columns)
 
@@ -130,5 +162,6 @@ class KeyedTable:
         generation = latest[0]["generation"]
         if len(latest) < _FOLDERS_PER_GENERATION or latest[-1]["generation"] != generation:
             return folders
-        combined = {"name": self._write(self._newest(latest), "rows"), "generation": generation + 1}
-        return self._combine([*older, combined])
+        # The mark of a removed key is needed only while an older folder may still hold that key.
+        rows = self._newest(latest) if older else self._newest(latest).where("NOT _deleted")
+        return self._combine([*older, {"name": self._write(rows), "generation": generation + 1}])

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathomark.sources.keyed_table import KeyedTable
+from fathomark.sources.workspace import materialize
 from fathomark.streaming.runner import StreamJob, apply_batches
 
 _DEMAND = "zip bigint, min_distance double, total_quantity bigint"
+# An order has its customer once it has come. Until then, it has the total of its waiting lines.
+_ORDERS = "order_id bigint, customer_id bigint, n_lines bigint, quantity bigint"
 
 
 def track_demand(
@@ -23,33 +23,40 @@ def track_demand(
 ) -> StreamJob:
     """Keep the demand of every code in a distance table, as orders and lines arrive in any order.
 
-    A line waits in the join's state until its order comes. Each micro-batch then adds its newly
-    matched quantities to the codes that they belong to.
+    The state is the table `orders`, with one row per order. Lines wait there, as a sum, only until
+    their order comes. Each micro-batch adds its newly matched quantities to their codes.
     """
-    table = KeyedTable(orders.sparkSession, f"{output_dir}/demand", _DEMAND, ["zip"])
-    lines = details.select("order_id", "quantity")
-    subtotals = lines.mapInArrow(_sum_by_order, lines.schema)
-    matched = subtotals.join(orders.select("order_id", "customer_id").dropna(), "order_id")
+    spark = orders.sparkSession
+    demand = KeyedTable(spark, f"{output_dir}/demand", _DEMAND, ["zip"])
+    known = KeyedTable(spark, f"{output_dir}/orders", _ORDERS, ["order_id"], "order_id DIV 4194304")
+    distances = materialize(distance_table.selectExpr("customer_id", "zip", "distance min_distance"))
+    lines = details.selectExpr("order_id", "1L AS n_lines", "quantity")
+    events = orders.select("order_id", "customer_id").unionByName(lines, allowMissingColumns=True)
+    combine = [
+        F.min("min_distance").alias("min_distance"),
+        F.sum("total_quantity").alias("total_quantity"),
+    ]
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
-        combine = [
-            F.min("min_distance").alias("min_distance"),
-            F.sum("total_quantity").alias("total_quantity"),
-        ]
-        per_customer = batch.groupBy("customer_id").agg(F.sum("quantity").alias("total_quantity"))
-        located = per_customer.join(distance_table, "customer_id")
-        added = located.withColumnRenamed("distance", "min_distance").groupBy("zip").agg(*combine)
-        table.accumulate(added, combine, batch_no=batch_no)
-
-    return apply_batches(matched, table, upsert, interval)
-
-
-def _sum_by_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum each batch of lines per order, so that a huge order sends few rows into the join.
-
-    Spark allows no aggregation before a join of two streams, but this one keeps no state.
-    """
-    for batch in batches:
-        orders = pa.table(batch).group_by("order_id", use_threads=False)
-        sums = orders.aggregate([("quantity", "sum")])
-        yield from sums.rename_columns({"quantity_sum": "quantity"}).to_batches()
+        touched = materialize(_per_order(batch))
+        if known.exists():
+            stored = known.read(only=touched.select("order_id"))
+            touched = materialize(_per_order(stored.unionByName(touched)))
+        # The demand goes first. After a stop between the two, the batch finds the same orders again.
+        if not demand.has_batch(batch_no):
+            matched = touched.dropna(subset=["customer_id", "n_lines"]).groupBy("customer_id")
+            per_customer = matched.agg(F.sum("quantity").alias("total_quantity"))
+            added = per_customer.join(distances, "customer_id").groupBy("zip").agg(*combine)
+            demand.accumulate(added, combine, batch_no=batch_no)
+        waiting = {c: F.when(F.isnull("customer_id"), F.col(c)) for c in ("n_lines", "quantity")}
+        known.upsert(touched.withColumns(waiting), batch_no=batch_no)
+
+    return StreamJob(apply_batches(events, known, upsert, interval).queries, demand.read)
+
+
+def _per_order(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("order_id").agg(
+        F.max("customer_id").alias("customer_id"),
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("quantity").alias("quantity"),
+    )

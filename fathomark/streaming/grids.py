@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fathomark.functions.numbers import is_finite
 from fathomark.sources.keyed_table import KeyedTable
+from fathomark.sources.workspace import materialize
 from fathomark.streaming.runner import StreamJob, apply_batches
 
 _PLACE = ["plate_id", "i", "j"]
@@ -16,18 +17,25 @@ _LATEST = "plate_id bigint, i int, j int, scan_no int, n_readings bigint, temper
 def track_latest(readings: DataFrame, output_dir: str, interval: str | None = None) -> StreamJob:
     """Keep each cell's mean reading from the latest scan in which it has a finite one.
 
-    The table ranks rows by scan before arrival, so a late row of an older scan changes nothing.
+    The table is the only state, with one row per cell however many scans there have been. A late
+    row of an older scan changes nothing.
     """
     path = f"{output_dir}/latest_readings"
-    table = KeyedTable(readings.sparkSession, path, _LATEST, _PLACE, precedence=["scan_no"])
-    per_scan = (
-        readings.where(is_finite("temperature"))
-        .groupBy(*_PLACE, "scan_no")
-        .agg(F.count("*").alias("n_readings"), F.avg("temperature").alias("temperature"))
-    )
+    table = KeyedTable(readings.sparkSession, path, _LATEST, _PLACE, "plate_id DIV 32")
+
+    def upsert(batch: DataFrame, batch_no: int) -> None:
+        scans = _mean_per_scan(batch.withColumn("n_readings", F.lit(1)))
+        if table.exists():
+            scans = materialize(scans)
+            scans = _mean_per_scan(table.read(only=scans.select(*_PLACE)).unionByName(scans))
+        latest = [F.max_by(name, "scan_no").alias(name) for name in scans.drop(*_PLACE).columns]
+        table.upsert(scans.groupBy(*_PLACE).agg(*latest), batch_no=batch_no)
 
-    def upsert(changed: DataFrame, batch_no: int) -> None:
-        latest = [F.max_by(name, "scan_no").alias(name) for name in changed.drop(*_PLACE).columns]
-        table.upsert(changed.groupBy(*_PLACE).agg(*latest), batch_no=batch_no)
+    return apply_batches(readings.where(is_finite("temperature")), table, upsert, interval)
 
-    return apply_batches(per_scan, table, upsert, interval, "update")
+
+def _mean_per_scan(means: DataFrame) -> DataFrame:
+    return means.groupBy(*_PLACE, "scan_no").agg(
+        F.sum("n_readings").alias("n_readings"),
+        F.expr("sum(n_readings * temperature) / sum(n_readings)").alias("temperature"),
+    )

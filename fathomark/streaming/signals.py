@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from fathomark.operators import parsing
 from fathomark.operators.boxes import box_activity
 from fathomark.operators.bursts import MAX_GAP, find_bursts
-from fathomark.operators.cells import AXES, TIME, cell_periods, in_cells, mean_gap, merged_time_span
+from fathomark.operators.cells import (
+    AXES,
+    FREQUENCY_BAND,
+    TIME,
+    cell_periods,
+    mean_gap,
+    merged_time_span,
+)
+from fathomark.operators.skew import spread_join
 from fathomark.sources.keyed_table import KeyedTable
 from fathomark.sources.workspace import materialize
 from fathomark.streaming.runner import StreamJob, append_rows, apply_batches, keep_current
@@ -16,6 +24,7 @@ from fathomark.streaming.runner import StreamJob, append_rows, apply_batches, ke
 _BOX_ACTIVITY = (
     "box_id bigint, window_start double, n_blips bigint, first_time double, last_time double"
 )
+_WEEK = "floor(window_start / (7 * 24 * 3600))"
 _BURSTS = (
     "frequency double, ascension double, declination double, "
     "start_time double, end_time double, n_blips bigint"
@@ -54,9 +63,10 @@ def track_box_activity(
     """Keep every search box's number of detections per hour.
 
     Each micro-batch is joined to the boxes as a batch, so that its hot spots are found and divided.
+    It reads only the weeks of the table that it has detections in.
     """
     path, keys = f"{output_dir}/box_activity", ["box_id", "window_start"]
-    table = KeyedTable(detections.sparkSession, path, _BOX_ACTIVITY, keys)
+    table = KeyedTable(detections.sparkSession, path, _BOX_ACTIVITY, keys, _WEEK)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
         table.accumulate(box_activity(batch, boxes), merged_time_span(), batch_no=batch_no)
@@ -74,16 +84,17 @@ def track_bursts(
     """Keep every cell's bursts; the result has those of at least `min_blips` detections.
 
     A late detection may join two old bursts, so no burst is ever closed, and the table itself is
-    the state. A micro-batch reworks the cells that it touches, and writes the bursts that changed.
+    the state. A micro-batch reworks only the bursts that its own times in a cell can reach, and
+    writes those that changed.
     """
-    keys = [*AXES, "start_time"]
-    table = KeyedTable(detections.sparkSession, f"{output_dir}/bursts", _BURSTS, keys)
+    path, keys = f"{output_dir}/bursts", [*AXES, "start_time"]
+    table = KeyedTable(detections.sparkSession, path, _BURSTS, keys, FREQUENCY_BAND)
 
     def upsert(batch: DataFrame, batch_no: int) -> None:
         if not table.exists():
             table.upsert(find_bursts(batch, None, max_gap), batch_no=batch_no)
             return
-        known = materialize(table.read(only=in_cells(batch).select(*AXES).distinct()))
+        known = materialize(bursts_in_reach(table, batch, max_gap))
         bursts = materialize(find_bursts(batch, known, max_gap))
         changed = bursts.join(known, [*keys, "n_blips"], "anti")
         table.upsert(changed, delete=known.join(bursts, keys, "anti"), batch_no=batch_no)
@@ -93,3 +104,16 @@ def track_bursts(
         return bursts.select("*", mean_gap("start_time", "end_time"))
 
     return StreamJob(apply_batches(detections, table, upsert, interval).queries, long_bursts)
+
+
+def bursts_in_reach(table: KeyedTable, detections: DataFrame, max_gap: float) -> DataFrame:
+    """The stored bursts that lie near or between the times of new detections in their cell."""
+    # Twice the gap leaves room for rounding.
+    margin = 2 * max_gap
+    reach = {"since": F.col("first_time") - margin, "until": F.col("last_time") + margin}
+    spans = materialize(cell_periods(detections).withColumns(reach).select(*AXES, *reach))
+    since, until, n_cells = spans.agg(F.min("since"), F.max("until"), F.count("*")).first()
+    in_any_span = (F.col("end_time") >= F.lit(since)) & (F.col("start_time") <= F.lit(until))
+    stored = table.read(only=spans.select(*AXES), where=in_any_span)
+    in_own_span = "end_time >= since AND start_time <= until"
+    return spread_join(stored, spans, AXES, "semi", condition=in_own_span, lookup_rows=n_cells)

@@ -2,10 +2,12 @@ from pathlib import Path
 from unittest import mock
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from fathomark import session
 from fathomark.jobs import ingest
 from fathomark.sources import files, sinks, text, workspace
 from fathomark.sources.keyed_table import KeyedTable
@@ -40,13 +42,31 @@ def test_files_of_the_same_name_in_subfolders_are_separate_deliveries(spark, tmp
     ]
 
 
-def test_a_long_delivery_is_written_in_parts_and_read_back_whole(spark, tmp_path):
+@pytest.mark.parametrize("n_partitions", [1, 8])
+def test_a_long_delivery_is_written_in_parts_and_read_back_whole(
+    spark, tmp_path, tight_limits, set_conf, n_partitions
+):
+    set_conf(session.SHUFFLE_PARTITIONS, n_partitions)
     rows = [(1, n, f" {n * 7919 % 1000} é") for n in range(1, 801)] + [(2, 1, ""), (2, 2, "")]
+    rows += [(3, n, "\ufeff" * (1 + n % 3) + "1 2 3 4" * (n > 1)) for n in range(1, 130)]
     sinks.write_deliveries(literal_table(spark, rows[::-1], LINES), str(tmp_path / "out"))
-    assert len(list((tmp_path / "out" / "batch_id=1").glob("part-*"))) > 1
+    assert len(list((tmp_path / "out" / "batch_id=1").rglob("part-*"))) > 1
     assert rows_of(text.read_lines(spark, str(tmp_path / "out"))) == rows
 
 
+def test_a_loose_file_beside_delivery_folders_is_named_rather_than_skipped(spark, tmp_path):
+    write_files(tmp_path / "batch_id=1", {"part": "1 2 3 4\n"})
+    with pytest.raises(Exception, match="loose.dat lies beside"):
+        text.read_lines(spark, write_files(tmp_path, {"loose.dat": "5 6 7 8\n"}))
+
+
+@pytest.mark.parametrize("line", ["1.0  2.0", "1.0 NaN 2.0", "1.0 2.0 1e999"])
+def test_delimited_text_refuses_empty_and_non_finite_fields(spark, tmp_path, line):
+    folder = write_files(tmp_path, {"a": f"1 2 3\n{line}\n"})
+    with pytest.raises(Exception, match="empty or non-finite field"):
+        text.read_delimited(spark, folder, schema="a double, b double, c double").select("a").count()
+
+
 def test_delimited_text_infers_types_or_holds_to_a_schema(spark, tmp_path):
     good = write_files(tmp_path / "good", {"a": "1 2.5\n3 4e1\n"})
     assert text.read_delimited(spark, good).dtypes == [("_c0", "int"), ("_c1", "double")]
@@ -95,7 +115,8 @@ def test_each_group_can_be_read_alone_and_is_never_replaced(spark, tmp_path):
 
 def test_a_keyed_table_keeps_the_newest_rows_while_its_folders_are_combined(spark, tmp_path):
     schema, expected = "key int, value int", {}
-    stored = KeyedTable(spark, str(tmp_path), schema, ["key"])
+    stored = KeyedTable(spark, str(tmp_path), schema, ["key"], kept_versions=2)
+    foreign = Path(write_files(tmp_path / "rows", {"notes": "not the table's own"})) / "notes"
     assert stored.read().isEmpty()
     for step in range(10):
         rows, gone = {step % 4: step, 10 + step: step}, 8 + step
@@ -105,6 +126,30 @@ def test_a_keyed_table_keeps_the_newest_rows_while_its_folders_are_combined(spar
     assert dict(rows_of(stored.read())) == expected
     assert len({Path(file).parent for file in stored.read().inputFiles()}) == 3
     assert stored.has_batch(9) and not stored.has_batch(10)
+    assert len(list(tmp_path.glob("rows/_folder=*"))) == 3 and foreign.exists()
+    assert len(list(tmp_path.glob("versions/*.json"))) == 2
+    marks = [pq.read_table(file)["_deleted"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert sum(map(sum, marks)) == 2
+
+
+def test_a_lookup_reads_only_the_files_of_its_key_range(spark, tmp_path):
+    archive = table(spark, "detections", [(1.0, 1.0, 5.0, 250.0 * band) for band in range(10)])
+    stored = ingest.open_cell_statistics(archive, str(tmp_path))
+    others = [file for file in tmp_path.rglob("*.parquet") if file.parent.name != "_range=3"]
+    assert len(others) == 9
+    for file in others:
+        file.write_text("Ruined on purpose: reading this file would fail.")
+    ingest.merge_detection_files(stored, literal_table(spark, [(1, 1, "1 1 9 750")], LINES))
+    cell = literal_table(spark, [(750.0,)], "frequency double")
+    assert rows_of(stored.read(only=cell), ["n_blips", "mean_gap"]) == [(2, 4.0)]
+
+
+def test_different_files_of_one_name_are_both_merged(spark, tmp_path):
+    stored = ingest.open_cell_statistics(table(spark, "detections", []), str(tmp_path / "cells"))
+    for day in (1, 2, 1):
+        folder = write_files(tmp_path / f"day{day}", {"blips.dat": f"1 1 {day} 1\n"})
+        ingest.merge_detection_files(stored, text.read_lines(spark, folder))
+    assert rows_of(stored.read(), ["n_blips", "first_time", "last_time"]) == [(2, 1.0, 2.0)]
 
 
 def test_merging_is_safe_to_stop_and_to_repeat(spark, tmp_path):
@@ -125,7 +170,7 @@ def test_merging_is_safe_to_stop_and_to_repeat(spark, tmp_path):
         ingest.merge_detection_files(stored, both)
         merged = {row[0]: row[3:] for row in rows_of(stored.read())}
         assert merged == {1: (3, 2, 2, 20, 9), 5: (1, 1, 5, 5, None), 9: (1, 0, 1, 1, None)}
-    assert rows_of(stored.receipts()) == [(1, 2, 2), (2, 1, 1), (3, 1, 0)]
+    assert rows_of(stored.receipts().drop("fingerprint")) == [(1, 2, 2), (2, 1, 1), (3, 1, 0)]
 
 
 def test_intermediate_results_lie_in_the_checkpoint_folder_and_end_with_their_scope(spark):

@@ -5,9 +5,11 @@ from pathlib import Path
 from unittest import mock
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fathomark.operators.delivery import DEPOT
 from fathomark.plans import (
     clusters_sql,
     delivery_sql,
@@ -18,8 +20,9 @@ from fathomark.plans import (
     streams,
 )
 from fathomark.sources import files
+from fathomark.sources.keyed_table import KeyedTable
 from fathomark.sources.tables import stream_table
-from fathomark.streaming import signals
+from fathomark.streaming import grids, signals
 from tests.odd_tables import TABLES
 from tests.support import NAN, assert_same, land, rows_of, run_sql
 
@@ -83,6 +86,52 @@ def test_a_late_detection_joins_two_bursts_even_after_a_failed_write(spark, tmp_
     assert rows_of(streams.stream_cell_bursts(spark, data, output), columns) == [(0, 124, 7)]
 
 
+def test_a_batch_reworks_only_the_bursts_within_its_reach(spark, tmp_path):
+    data, output = str(tmp_path / "data"), str(tmp_path / "output")
+    land(data, "detections", [(at, 1.0, 1000.0 * n, 1.0) for n in range(50) for at in (1.0, 5.0)])
+    streams.stream_cell_bursts(spark, data, output)
+    land(data, "detections", [(1.0, 1.0, 7001.0, 1.0)] * 2 + [(5.0, 1.0, 30_001.0, 1.0)])
+    reworked = []
+
+    def watch(batch, known, max_gap, find=signals.find_bursts):
+        reworked.extend(rows_of(known, ["ascension", "start_time"]))
+        return find(batch, known, max_gap)
+
+    with mock.patch.object(signals, "find_bursts", watch):
+        bursts = streams.stream_cell_bursts(spark, data, output)
+    assert reworked == [(1, 7000), (5, 30_000)]
+    assert rows_of(bursts, ["start_time", "end_time", "n_blips"]) == [(7000, 7001, 3)]
+
+
+def test_old_scans_leave_no_state_behind(spark, tmp_path):
+    land(tmp_path, "plate_readings", [(1, scan, 0, 0, float(scan)) for scan in range(30)])
+    job = grids.track_latest(stream_table(spark, str(tmp_path), "plate_readings"), f"{tmp_path}/out")
+    assert rows_of(job.wait()) == [(1, 0, 0, 29, 1, 29.0)]
+    assert job.queries[0].lastProgress["stateOperators"] == []
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/**/*.parquet")) == 1
+
+
+def test_lines_wait_only_for_their_order_and_survive_a_stop_between_the_tables(spark, tmp_path):
+    data, output = str(tmp_path / "data"), str(tmp_path / "output")
+    land(data, "zip_points", [(1, *DEPOT)])
+    land(data, "buyers", [(7, 1)])
+    land(data, "order_headers", [(1, 7, None)])
+    land(data, "order_details", [(1, 0, 1), (2, 0, 10), (2, 0, 20), (3, 0, 500)])
+    assert rows_of(streams.stream_zip_demand(spark, data, output)) == [(1, 0.0, 1)]
+
+    def stop_at_orders(spark, draft, path, publish=files.publish):
+        if "/orders/" in path:
+            raise OSError("stopped")
+        publish(spark, draft, path)
+
+    land(data, "order_headers", [(2, 7, None)])
+    with mock.patch.object(files, "publish", stop_at_orders), pytest.raises(StreamingQueryException):
+        streams.stream_zip_demand(spark, data, output)
+    assert rows_of(streams.stream_zip_demand(spark, data, output)) == [(1, 0.0, 31)]
+    orders = KeyedTable(spark, f"{output}/orders", "order_id bigint, quantity bigint", ["order_id"])
+    assert rows_of(orders.read()) == [(1, None), (2, None), (3, 500)]
+
+
 def test_a_running_job_shows_its_table_as_files_land(spark, tmp_path):
     land(tmp_path, "detections", [(1.0, 1.0, 5.0, 1.0)])
     detections = stream_table(spark, str(tmp_path), "detections")
