@@ -7,6 +7,7 @@ Points must have finite coordinates, which are not scaled.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -33,15 +34,27 @@ _MIN_GAIN = 1e-4
 # Groups too large for one task are fitted about this many at a time, which bounds the models
 # that travel to and from the tasks.
 _GROUPS_PER_FIT = 256
+_FIT_FIELDS = "silhouette double, converged boolean"
+
+
+class Iterations(NamedTuple):
+    """The most Lloyd iterations over all points, and for each start on their summary."""
+
+    on_points: int = MAX_ITERATIONS
+    on_summary: int = 50
 
 
 class Clustering(NamedTuple):
-    """A fitted model: its non-empty clusters, in the order of their smallest point id."""
+    """A fitted model: its non-empty clusters, in the order of their smallest point id.
+
+    It has `converged` unless the limit of iterations stopped it while it was still improving.
+    """
 
     k: int
     centres: list[list[float]]
     sizes: list[int]
     silhouette: float
+    converged: bool = True
 
 
 def fit_kmeans(
@@ -50,10 +63,15 @@ def fit_kmeans(
     cols: Sequence[str] = DIMENSIONS,
     id_col: str | None = None,
     seed: int = 1,
+    iterations: Iterations = Iterations(),
 ) -> list[Clustering]:
-    """One model for each k, or none at all if there are no points."""
+    """One model for each k, or none if there are no points. Unconverged ones are logged."""
     with point_blocks(points, cols, id_col) as blocks:
-        return _fit(blocks.fold, ks, seed).get(0, [])
+        models = _fit(blocks.fold, _summaries, ks, seed, iterations).get(0, [])
+    if stopped := [model.k for model in models if not model.converged]:
+        message = "k-means was still improving after %d iterations for k in %s"
+        logging.getLogger(__name__).warning(message, iterations.on_points, stopped)
+    return models
 
 
 def best_clustering(models: Sequence[Clustering]) -> Clustering:
@@ -136,17 +154,20 @@ def cluster_each_group(
     ks: Sequence[int] = KS,
     cols: Sequence[str] = DIMENSIONS,
     seed: int = 1,
+    iterations: Iterations = Iterations(),
 ) -> DataFrame:
     """Choose k and cluster separately in every group with more distinct points than the largest k.
 
-    Gives `id_col` and `group`, both bigint, with `cluster_no`, `best_k` and `silhouette`. A group
-    that fits a task is fitted there. Larger groups are fitted by passes over the whole cluster.
+    Gives `id_col` and `group`, both bigint, with `cluster_no`, `best_k`, `silhouette` and whether
+    that model `converged`. A group that fits a task is fitted there, and larger ones by passes over
+    the whole cluster. Both take the same steps from the same starts, and so give the same labels.
     """
+    fit = partial(_fit, summarise=_summaries_by_id, ks=ks, seed=seed, iterations=iterations)
     points = points.where(F.isnotnull(group)).select(id_col, group, *cols)
     results = []
     if (large := oversized_groups(points, [group])) is not None:
         of_large, n_large = partial(spread_join, points, large, [group]), large.count()
-        results.append(_cluster_large(of_large("semi"), n_large, group, id_col, ks, cols, seed))
+        results.append(_cluster_large(of_large("semi"), n_large, group, id_col, ks, cols, fit))
         points = of_large("anti")
 
     def cluster_one(rows: pa.Table) -> pa.Table:
@@ -155,13 +176,17 @@ def cluster_each_group(
         if len(np.unique(matrix, axis=0)) <= max(ks):
             return pa.table({})
         blocks = [(0, block) for block in cut_points(ids, matrix)]
-        model = best_clustering(_fit(partial(fold_blocks, blocks), ks, seed)[0])
+        model = best_clustering(fit(partial(fold_blocks, blocks))[0])
         labels = km.nearest(matrix, np.array(model.centres)).astype(np.int32)
-        figures = {"best_k": np.int32(len(model.centres)), "silhouette": model.silhouette}
+        figures = {
+            "best_k": np.int32(len(model.centres)),
+            "silhouette": model.silhouette,
+            "converged": model.converged,
+        }
         repeated = {name: np.full(len(ids), value) for name, value in figures.items()}
         return pa.table({id_col: ids, group: rows[group], "cluster_no": labels, **repeated})
 
-    schema = f"{id_col} bigint, {group} bigint, cluster_no int, best_k int, silhouette double"
+    schema = f"{id_col} bigint, {group} bigint, cluster_no int, best_k int, {_FIT_FIELDS}"
     results.append(spread_groups(points, [group]).groupBy(group).applyInArrow(cluster_one, schema))
     return union_all(results)
 
@@ -173,16 +198,16 @@ def _cluster_large(
     id_col: str,
     ks: Sequence[int],
     cols: Sequence[str],
-    seed: int,
+    fit: Callable,
 ) -> DataFrame:
     points = materialize(points)
-    schema = f"{group} bigint, centres array<array<double>>, silhouette double"
+    schema = f"{group} bigint, centres array<array<double>>, {_FIT_FIELDS}"
     n_lots, fitted = math.ceil(n_groups / _GROUPS_PER_FIT), []
     for lot in range(n_lots):
         in_lot = points.where(F.pmod(F.xxhash64(group), F.lit(n_lots)) == lot)
         with point_blocks(in_lot.sortWithinPartitions(group), cols, id_col, group) as blocks:
-            best = {key: best_clustering(fits) for key, fits in _fit(blocks.fold, ks, seed).items()}
-        rows = [(key, model.centres, model.silhouette) for key, model in best.items()]
+            best = {key: best_clustering(fits) for key, fits in fit(blocks.fold).items()}
+        rows = [(key, m.centres, m.silhouette, m.converged) for key, m in best.items()]
         fitted.append(materialize(literal_table(points.sparkSession, rows, schema)))
 
     n_distinct = points.select(group, *cols).distinct().groupBy(group).count()
@@ -192,7 +217,8 @@ def _cluster_large(
         spread_join(points, models, [group], lookup_rows=n_groups * max(ks)),
         F.expr(f"transform(centres, centre -> {squared})"),
     )
-    return labelled.selectExpr(id_col, group, "cluster_no", "size(centres) AS best_k", "silhouette")
+    figures = ["cluster_no", "size(centres) AS best_k", "silhouette", "converged"]
+    return labelled.selectExpr(id_col, group, *figures)
 
 
 def _summaries(fold: Callable, seed: int) -> dict[int, np.ndarray]:
@@ -202,34 +228,51 @@ def _summaries(fold: Callable, seed: int) -> dict[int, np.ndarray]:
     )
 
 
-def _fit(fold: Callable, ks: Sequence[int], seed: int) -> dict[int, list[Clustering]]:
+def _summaries_by_id(fold: Callable, seed: int) -> dict[int, np.ndarray]:
+    """Like `_summaries`, but the same for any blocks, at the price of a few more passes."""
+    drawn: dict[int, np.ndarray] = {}
+    for salt in range(seed * km.AUCTIONS, (seed + 1) * km.AUCTIONS):
+        for key, winners in fold(partial(_bid_block, drawn, salt), km.highest_bids).items():
+            drawn[key] = np.unique(np.vstack([*drawn.get(key, []), winners[:, 1:]]), axis=0)
+    pools = fold(partial(_pool_block, {key: drawn[key][None] for key in drawn}), km.merge_pools)
+    return {key: clumps[clumps[km.COUNT] > 0] for key, (clumps,) in pools.items()}
+
+
+def _bid_block(drawn: dict, salt: int, key: int, block: tuple) -> np.ndarray:
+    return km.bids(*block, drawn.get(key), salt)
+
+
+def _fit(
+    fold: Callable, summarise: Callable, ks: Sequence[int], seed: int, iterations: Iterations
+) -> dict[int, list[Clustering]]:
     """Fit every k to every group, where `fold` makes one pass over the blocks."""
-    models = {key: km.starting_models(s, ks, seed) for key, s in _summaries(fold, seed).items()}
+    models = {
+        key: km.starting_models(summary, ks, seed, iterations.on_summary)
+        for key, summary in summarise(fold, seed).items()
+    }
     pools, to_measure, unsettled = {}, dict(models), set(models)
-    for iteration in range(MAX_ITERATIONS + 1):
+    for iteration in range(iterations.on_points + 1):
         pools |= fold(partial(_pool_block, to_measure), km.merge_pools)
-        if not unsettled or iteration == MAX_ITERATIONS:
+        if not unsettled or iteration == iterations.on_points:
             break
         to_measure = {key: km.move_centres(models[key], pools[key]) for key in unsettled}
-        unsettled = {key for key in unsettled if _still_gaining(models[key], pools[key])}
+        unsettled = {key for key in unsettled if _still_gaining(models[key], pools[key]).any()}
         models |= to_measure
 
     scores = fold(
         partial(_score_block, models, pools), lambda a, b: (a[0] + b[0], np.minimum(a[1], b[1]))
     )
-    return {
-        key: [_clustering(*parts) for parts in zip(ks, models[key], pools[key], *scores[key])]
-        for key in models
-    }
+    fits = {key: zip(ks, models[key], pools[key], *scores[key]) for key in models}
+    return {key: [_clustering(*parts, key in unsettled) for parts in fits[key]] for key in fits}
 
 
 def _pool_block(models: dict, key: int, block: tuple) -> np.ndarray | None:
     return km.pool_by_nearest(km.as_summary(block[1]), models[key]) if key in models else None
 
 
-def _still_gaining(models: np.ndarray, pools: np.ndarray) -> bool:
-    gain = np.nansum(pools[km.COUNT] * np.square(pools[km.MEAN] - models).sum(axis=-1), axis=1)
-    return bool((gain > _MIN_GAIN * pools[km.SCATTER].sum(axis=1)).any())
+def _still_gaining(models: np.ndarray, pools: np.ndarray) -> np.ndarray:
+    gain = np.nansum(pools[km.COUNT] * np.square(pools[km.MEAN] - models).sum(axis=-1), axis=-1)
+    return gain > _MIN_GAIN * pools[km.SCATTER].sum(axis=-1)
 
 
 def _score_block(models: dict, pools: dict, key: int, block: tuple) -> tuple:
@@ -243,9 +286,15 @@ def _score_block(models: dict, pools: dict, key: int, block: tuple) -> tuple:
 
 
 def _clustering(
-    k: int, centres: np.ndarray, pools: np.ndarray, score_sum: float, first_ids: np.ndarray
+    k: int,
+    centres: np.ndarray,
+    pools: np.ndarray,
+    score_sum: float,
+    first_ids: np.ndarray,
+    was_stopped: bool,
 ) -> Clustering:
     sizes = pools[km.COUNT].astype(int)
     slots = [slot for slot in np.argsort(first_ids, kind="stable") if sizes[slot]]
     silhouette = float(score_sum / sizes.sum())
-    return Clustering(k, centres[slots].tolist(), sizes[slots].tolist(), silhouette)
+    converged = not (was_stopped and _still_gaining(centres, pools))
+    return Clustering(k, centres[slots].tolist(), sizes[slots].tolist(), silhouette, converged)

@@ -15,7 +15,7 @@ COUNT, SCATTER, MEAN = np.s_[..., 0], np.s_[..., 1], np.s_[..., 2:]
 _DRAWS, _CLUMPS_PER_DRAW = 8, 32
 SUMMARY_SIZE = _DRAWS * _CLUMPS_PER_DRAW
 _STARTS = 90
-_MAX_START_ITERATIONS = 50
+AUCTIONS = 4
 
 
 def as_summary(points: np.ndarray) -> np.ndarray:
@@ -106,6 +106,27 @@ def compress(summary: np.ndarray, seed: int) -> np.ndarray:
     return clumps[clumps[COUNT] > 0]
 
 
+def bids(ids: np.ndarray, points: np.ndarray, drawn: np.ndarray | None, salt: int) -> np.ndarray:
+    """Rows (bid, point) for the points that bid highest to be the next ones around which to clump.
+
+    The odds are those of `compress`, but the luck is a hash of the id. So the same points win
+    however they are divided into blocks.
+    """
+    mixed = ids.astype(np.uint64) + np.random.SeedSequence(salt).generate_state(1, np.uint64)
+    # The finishing steps of the SplitMix64 generator.
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ mixed >> shift) * factor
+    luck = -np.log(((mixed >> 12) + 0.5) / 2**52)
+    cost = 1.0 if drawn is None else squared_distances(points, drawn).min(axis=1)
+    return highest_bids(np.column_stack([cost / luck, points]))
+
+
+def highest_bids(*offers: np.ndarray) -> np.ndarray:
+    """The winners among several results of `bids`."""
+    rows = np.vstack(offers)
+    return rows[np.argsort(-rows[:, 0], kind="stable")[: SUMMARY_SIZE // AUCTIONS]]
+
+
 def silhouette_sums(summary: np.ndarray, labels: np.ndarray, pools: np.ndarray) -> np.ndarray:
     """Per model, the summed silhouette of these points among the whole clusters `pools`."""
     sizes = pools[COUNT]
@@ -120,8 +141,10 @@ def silhouette_sums(summary: np.ndarray, labels: np.ndarray, pools: np.ndarray)
     return summary[COUNT] @ np.divide(b - a, np.maximum(a, b), np.zeros_like(a), where=scored)
 
 
-def starting_models(summary: np.ndarray, ks: Sequence[int], seed: int) -> np.ndarray:
-    """One model per k: the best of several k-means++ runs on the summary.
+def starting_models(
+    summary: np.ndarray, ks: Sequence[int], seed: int, max_iterations: int = 50
+) -> np.ndarray:
+    """One model per k: the best of several k-means++ runs on the summary, of `max_iterations`.
 
     A lone k is judged by its cost. Competing ones are judged by what will decide between them,
     the silhouette.
@@ -130,7 +153,7 @@ def starting_models(summary: np.ndarray, ks: Sequence[int], seed: int) -> np.nda
     seeds = _spread_seeds(summary, n_starts, max(ks), np.random.default_rng(seed))
     runs = np.concatenate([np.where(np.arange(max(ks))[:, None] < k, seeds, np.nan) for k in ks])
     labels, moving = np.full((len(summary), len(runs)), -1), np.arange(len(runs))
-    for _ in range(_MAX_START_ITERATIONS):
+    for _ in range(max_iterations):
         latest = squared_distances(summary[MEAN], runs[moving]).argmin(axis=-1)
         runs[moving] = move_centres(runs[moving], pool(summary, latest, max(ks)))
         changed = (latest != labels[:, moving]).any(axis=0)

@@ -24,12 +24,11 @@ from fathomark.sources.workspace import literal_table
 _SHARP_DROP = 9.0
 # A stray lies this many deviations out along one axis, or this many typical radii from the mean.
 _STRAY_DEVIATIONS, _STRAY_RADII = 4.5, 3.5
-_MAX_TRIMS = 6
 
 _SCHEMA = (
     "cluster_no int, shape string, n_dims int, n_points bigint, n_strays bigint, "
     "centre array<double>, lengths array<double>, orientation array<array<double>>, "
-    "thickness double"
+    "thickness double, converged boolean"
 )
 
 
@@ -55,23 +54,29 @@ def _families(d: int) -> list[_Family]:
 
 
 def name_shapes(
-    points: DataFrame, centres: Sequence[Sequence[float]], cols: Sequence[str] = DIMENSIONS
+    points: DataFrame,
+    centres: Sequence[Sequence[float]],
+    cols: Sequence[str] = DIMENSIONS,
+    max_trims: int = 20,
 ) -> DataFrame:
     """One row for the sound points around each of a few `centres`.
 
     Gives the `shape`, its `n_dims`, its `centre`, its `lengths` along the unit vectors in
     `orientation`, its `thickness` as the largest deviation across them, and the counts `n_points`
-    and `n_strays`. Equal points have the shape 'point'.
+    and `n_strays`. Equal points have the shape 'point'. Strays are trimmed until their number
+    stands still; a cluster hasn't `converged` if `max_trims` rounds didn't suffice for that.
     """
     labelled = assign_to_centres(points.select(*cols), centres, cols)
     with point_blocks(labelled, cols, group="cluster_no") as blocks:
         wholes = cores = blocks.fold(lambda _, block: moments.measure(block[1]), moments.merge)
-        for _ in range(_MAX_TRIMS):
+        converged = dict.fromkeys(cores, False)
+        for _ in range(max_trims):
             before, cores = cores, cores | blocks.fold(partial(_measure_core, cores), moments.merge)
-            if all(moments.count(cores[key]) == moments.count(before[key]) for key in cores):
+            converged = {k: bool(moments.count(cores[k]) == moments.count(before[k])) for k in cores}
+            if all(converged.values()):
                 break
         fourths = blocks.fold(partial(_fourth_moments, cores), np.add)
-    rows = [(key, *_describe(wholes[key], cores[key], fourths[key])) for key in sorted(cores)]
+    rows = [(k, *_describe(wholes[k], cores[k], fourths[k]), converged[k]) for k in sorted(cores)]
     return literal_table(points.sparkSession, rows, _SCHEMA)
 
 

@@ -86,7 +86,8 @@ def silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_each_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's cluster within its own recording, each recording with its own k."""
-    return kmeans.cluster_each_group(_points(spark, data_dir), "cloud_id", "point_id")
+    labelled = kmeans.cluster_each_group(_points(spark, data_dir), "cloud_id", "point_id")
+    return labelled.drop("converged")
 
 
 def cluster_extents(spark: SparkSession, data_dir: str) -> DataFrame:

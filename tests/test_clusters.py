@@ -7,13 +7,13 @@ from numpy.testing import assert_allclose
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 
-from fathomark.jobs.clusters import label_points
+from fathomark.jobs.clusters import export_projections, label_points
 from fathomark.operators import kmeans, pca, points, shapes
 from fathomark.operators.points import DIMENSIONS
 from fathomark.plans import clusters, clusters_sql, ingest_sql
 from fathomark.plans.inputs import stored_centres
 from fathomark.sources.tables import read_table
-from tests.support import NAN, land, rows_of, run_sql, table
+from tests.support import NAN, assert_same, land, rows_of, run_sql, table
 
 X, C = list(DIMENSIONS), [f"c{n}" for n in range(1, 7)]
 PC = ["pc1", "pc2", "pc3"]
@@ -168,6 +168,41 @@ def test_each_cloud_gets_its_own_best_k(spark, any_limits):
         assert rows.silhouette.iloc[0] >= best_independent_silhouette(clouds[cloud]) - 0.05
 
 
+def test_a_shapeless_cloud_gets_the_same_labels_in_one_task_as_in_many(spark, tmp_path, request):
+    cloud = np.random.default_rng(3).uniform(0, 100, (2000, 6))
+    for part in range(5):
+        land(tmp_path, "space_points", [(n, 1, *cloud[n]) for n in range(part, 2000, 5)])
+    in_one_task = clusters.cluster_each_cloud(spark, str(tmp_path)).toArrow()
+    request.getfixturevalue("tight_limits")
+    assert_same(clusters.cluster_each_cloud(spark, str(tmp_path)), in_one_task)
+
+
+def test_a_fit_that_stops_at_its_limit_says_so(spark, caplog):
+    given = as_points(spark, np.random.default_rng(3).standard_t(3, (2000, 6)))
+    hasty = kmeans.Iterations(on_points=0, on_summary=1)
+    assert kmeans.fit_kmeans(given, [3], iterations=kmeans.Iterations(on_points=200))[0].converged
+    assert not caplog.text
+    assert not kmeans.fit_kmeans(given, [3], iterations=hasty)[0].converged
+    assert "still improving" in caplog.text
+    grouped = kmeans.cluster_each_group(given, "cloud_id", "point_id", [3], iterations=hasty)
+    assert not grouped.first().converged
+    trimmed = [shapes.name_shapes(given, [[0.0] * 6], max_trims=n).first() for n in (1, 20)]
+    assert [shape.converged for shape in trimmed] == [False, True]
+
+
+def test_exported_variances_can_be_read_per_cluster(spark, tmp_path):
+    random = np.random.default_rng(4)
+    bodies = [random.normal(place, np.arange(1, 7), (40, 6)) for place in (0, 500)]
+    np.savetxt(tmp_path / "points.dat", np.vstack(bodies), delimiter=",")
+    projected = export_projections(spark, f"{tmp_path}/points.dat", f"{tmp_path}/out", [2])
+    labels = dict(rows_of(projected, ["line_no", "cluster_no"]))
+    for body, line_no in zip(bodies, (1, 41)):
+        folder = f"{tmp_path}/out/explained_variance/cluster_no={labels[line_no]}"
+        shares = enumerate(components(body)[0], 1)
+        expected = [(n, pytest.approx(100 * share), f"PCA {n}: {share:.2%}") for n, share in shares]
+        assert rows_of(spark.read.parquet(folder)) == expected
+
+
 def test_loadings_of_every_cloud(spark, folder):
     found = clusters.grouped_pca(spark, folder).toPandas().sort_values("component_no")
     expected = sound_points(folder).groupby("cloud_id")

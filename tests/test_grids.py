@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from fathomark.jobs.grids import fill_gaps
 from fathomark.operators import grids
 from tests.support import rows_of, table
 
@@ -17,11 +18,13 @@ def relax(readings: np.ndarray, tolerance: float, max_passes: int) -> tuple[np.n
     return values, changes
 
 
-def test_a_gap_takes_the_mean_of_its_four_neighbours(spark):
+def test_a_gap_takes_the_mean_of_its_four_neighbours_and_each_pass_is_reported(spark, tmp_path):
     cells = {(0, 1): 1.0, (1, 0): 2.0, (1, 2): 3.0, (2, 1): 6.0, (1, 1): None, (2, 2): 100.0}
     readings = table(spark, "plate_readings", [(1, 1, *at, value) for at, value in cells.items()])
-    filled = grids.fill_grid_gaps(readings).cells.where("was_gap")
+    filled = fill_gaps(readings, str(tmp_path)).where("was_gap")
     assert rows_of(filled, ["temperature", "n_passes", "converged"]) == [(3.0, 2, True)]
+    report = rows_of(spark.read.parquet(f"{tmp_path}/passes"), ["pass_no", "max_change"])
+    assert report == [(1, pytest.approx(112 / 5 - 3)), (2, 0.0)]
 
 
 @pytest.mark.parametrize("max_passes", [3, 70])
