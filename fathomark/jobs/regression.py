@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,17 +12,46 @@ from fathomark.jobs.ingest import load_training_samples
 from fathomark.operators import scoring, training
 from fathomark.operators.curves import savgol_smooth
 from fathomark.operators.network import Network
+from fathomark.operators.relational import union_all
 from fathomark.operators.skew import spread_scan
-from fathomark.operators.training import Fit, Recipe
+from fathomark.operators.training import Fit, Recipe, Run
 from fathomark.sources import files, models
 from fathomark.sources.sinks import write_once
+from fathomark.sources.workspace import scratch_path
+
+# So many networks share the same passes; every task of a pass receives them all.
+_NETWORKS_PER_PASS = 8
+
 
+def _fit_resumably(spark: SparkSession, runs: Mapping[str, Run]) -> list[Fit]:
+    """Train each run with checkpoints in the folder that it is listed under."""
+    with ExitStack() as stack:
+        resumed = []
+        for folder, run in runs.items():
+            last = models.last_progress(spark, f"{folder}/checkpoints")
+            save = stack.enter_context(models.saving_progress(spark, f"{folder}/checkpoints"))
+            resumed.append(run._replace(resume_from=last, after_epoch=save))
+        lots = range(0, len(resumed), _NETWORKS_PER_PASS)
+        return [fit for n in lots for fit in training.fit_networks(resumed[n:][:_NETWORKS_PER_PASS])]
 
-def _fit_resumably(samples: DataFrame, output_dir: str, recipe: Recipe) -> Fit:
-    spark, checkpoints = samples.sparkSession, f"{output_dir}/checkpoints"
-    resume_from = models.last_progress(spark, checkpoints, recipe)
-    with models.saving_progress(spark, checkpoints, recipe) as save:
-        return training.fit_mlp(samples, recipe, resume_from, save)
+
+def _save(spark: SparkSession, fit: Fit, folder: str, name: str = "trained") -> Network:
+    """Write a fit's `history` and `network`, and give the network as it reads back."""
+    write_once(training.training_history(spark, fit), f"{folder}/history")
+    saved = write_once(models.network_table(spark, fit.network, name), f"{folder}/network")
+    return models.load_network(saved, name)
+
+
+def _load_samples(
+    spark: SparkSession,
+    paths: tuple[str, str],
+    output_dir: str,
+    widths: tuple[int, int] | None = None,
+) -> DataFrame:
+    """The samples as they are in the files now. Only a folder's first run writes the reports."""
+    is_rerun = files.exists(spark, f"{output_dir}/samples")
+    folder = scratch_path(spark, "samples") if is_rerun else output_dir
+    return load_training_samples(spark, *paths, folder, widths)
 
 
 def fit_and_score(samples: DataFrame, output_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
@@ -27,16 +59,15 @@ def fit_and_score(samples: DataFrame, output_dir: str, recipe: Recipe = Recipe()
 
     `output_dir` receives the samples `left_out`, the `checkpoints`, the `history` of errors, and
     the `network`, as the model 'trained'. Run again with the same arguments after a stop, and the
-    job goes on from the last finished epoch.
+    job goes on from the last finished epoch. With other samples or settings, it fails.
     """
     spark = samples.sparkSession
+    models.claim_run(samples, output_dir, recipe)
     complete = scoring.is_complete(recipe.n_features, recipe.n_targets)
     write_once(samples.where(~complete), f"{output_dir}/left_out")
     samples = scoring.with_split(samples.where(complete))
-    fit = _fit_resumably(samples, output_dir, recipe)
-    write_once(training.training_history(spark, fit), f"{output_dir}/history")
-    saved = write_once(models.network_table(spark, fit.network, "trained"), f"{output_dir}/network")
-    scored = scoring.predict_mlp(spread_scan(samples), models.load_network(saved, "trained"))
+    (fit,) = _fit_resumably(spark, {output_dir: Run(samples, recipe)})
+    scored = scoring.predict_mlp(spread_scan(samples), _save(spark, fit, output_dir))
     return scored.drop("features", "targets")
 
 
@@ -58,23 +89,66 @@ def train_and_evaluate(
     targets_path: str,
     output_dir: str,
     recipe: Recipe = Recipe(),
+    widths_from_files: bool = False,
 ) -> DataFrame:
     """From feature and target files to a trained network and its learning curves.
 
     Gives each epoch's raw and smoothed errors, with the sample counts and the `final_mae` over all
-    samples. `output_dir` receives what `load_training_samples` writes, the `checkpoints`, the
-    `network` and the `curves`. A run that stopped while training goes on from its last epoch.
+    samples. Pairs must have the recipe's widths. With `widths_from_files`, the headers set those,
+    and must all agree.
+
+    `output_dir` receives what `load_training_samples` writes, the `checkpoints`, the `network` and
+    the `curves`. A run that stopped while training goes on from its last epoch, provided that the
+    files still hold the same samples.
     """
-    if files.exists(spark, f"{output_dir}/checkpoints"):
-        samples = spark.read.parquet(f"{output_dir}/samples")
-    else:
-        widths = recipe.n_features, recipe.n_targets
-        samples = load_training_samples(spark, features_path, targets_path, output_dir, widths)
-    fit = _fit_resumably(scoring.with_split(samples), output_dir, recipe)
+    widths = None if widths_from_files else (recipe.n_features, recipe.n_targets)
+    samples = _load_samples(spark, (features_path, targets_path), output_dir, widths)
+    if widths_from_files and (layouts := scoring.layouts(samples)):
+        if len(layouts) > 1:
+            raise ValueError(f"the files have the widths {layouts}; choose one, or train them all")
+        recipe = recipe.for_layout(*layouts[0])
+    models.claim_run(samples, output_dir, recipe)
+    (fit,) = _fit_resumably(spark, {output_dir: Run(scoring.with_split(samples), recipe)})
     write_once(models.network_table(spark, fit.network, "trained"), f"{output_dir}/network")
     return write_once(_learning_curves(spark, fit), f"{output_dir}/curves").orderBy("epoch_no")
 
 
+def train_every_layout(
+    spark: SparkSession,
+    features_path: str,
+    targets_path: str,
+    output_dir: str,
+    recipe: Recipe = Recipe(),
+) -> DataFrame:
+    """Train one network for each pair of widths that the files have, and score every sample.
+
+    Gives each sample's `x_width`, `y_width`, `split` and `predictions`; these are null in a layout
+    of one sample, which leaves none to train on. `output_dir` receives what `load_training_samples`
+    writes, and a folder such as `layout_3x4` with each network's `checkpoints`, `history` and
+    `network`. A stopped run goes on like that of `train_and_evaluate`.
+    """
+    samples = _load_samples(spark, (features_path, targets_path), output_dir)
+    models.claim_run(samples, output_dir, recipe)
+    samples = samples.withColumns({"x_width": F.size("features"), "y_width": F.size("targets")})
+    runs, is_untrained = {}, F.lit(False)
+    for x_width, y_width in scoring.layouts(samples):
+        in_layout = (F.col("x_width") == x_width) & (F.col("y_width") == y_width)
+        run = Run(scoring.with_split(samples.where(in_layout)), recipe.for_layout(x_width, y_width))
+        if run.samples.where("split = 'train'").isEmpty():
+            is_untrained |= in_layout
+        else:
+            runs[folder := f"{output_dir}/layout_{x_width}x{y_width}"] = run
+            models.claim_run(run.samples, folder, run.recipe)
+
+    unscored = {"split": F.lit("validation"), "predictions": F.lit(None).cast("array<double>")}
+    scored = [samples.where(is_untrained).withColumns(unscored)]
+    for (folder, run), fit in zip(runs.items(), _fit_resumably(spark, runs)):
+        outputs = scoring.predictions(_save(spark, fit, folder, folder.rpartition("/")[2]))
+        scored.append(spread_scan(run.samples).withColumn("predictions", outputs))
+    columns = ["batch_id", "row_no", "x_width", "y_width", "split", "predictions"]
+    return union_all(scored).select(*columns)
+
+
 def _learning_curves(spark: SparkSession, fit: Fit) -> DataFrame:
     metrics = ["train_mae", "val_mae"]
     history = training.training_history(spark, fit)

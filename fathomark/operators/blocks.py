@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import copy
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
@@ -14,10 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathomark.operators.arrays import stack_columns
+from fathomark.operators.relational import union_all
 
-Keyed = Iterable[tuple[int, Any]]
+Keyed = Iterable[tuple[Hashable, Any]]
 Pack = Callable[[Iterator[pa.RecordBatch]], Keyed]
-Measure = Callable[[int, Any], Any]
+Measure = Callable[[Hashable, Any], Any]
 Merge = Callable[[Any, Any], Any]
 
 # No task, and no caller, receives more partial results than this.
@@ -39,6 +41,13 @@ class Blocks:
 
         self._packed = df.mapInArrow(encode, "block binary")
 
+    @staticmethod
+    def joined(parts: Sequence[Blocks]) -> Blocks:
+        """The blocks of several tables, to be passed over in one job."""
+        together = copy.copy(parts[0])
+        together._packed = union_all(part._packed for part in parts)
+        return together
+
     def __enter__(self) -> Blocks:
         self._n_partitions = self._packed.persist().rdd.getNumPartitions()
         return self
@@ -46,7 +55,7 @@ class Blocks:
     def __exit__(self, *_) -> None:
         self._packed.unpersist()
 
-    def fold(self, measure: Measure, merge: Merge) -> dict[int, Any]:
+    def fold(self, measure: Measure, merge: Merge) -> dict[Hashable, Any]:
         """`fold_blocks` over the whole table, with the partitions' results merged in a tree.
 
         The results are collected, so the groups must be few and their results of a fixed size.
@@ -70,16 +79,16 @@ class Blocks:
         return _merge_parts(parts.toArrow(), merge)
 
 
-def fold_blocks(blocks: Keyed, measure: Measure, merge: Merge) -> dict[int, Any]:
+def fold_blocks(blocks: Keyed, measure: Measure, merge: Merge) -> dict[Hashable, Any]:
     """Per group, the `merge` of `measure(group, block)` over its blocks; None skips a block."""
-    results: dict[int, Any] = {}
+    results: dict[Hashable, Any] = {}
     for group, block in blocks:
         if (result := measure(group, block)) is not None:
             results[group] = merge(results[group], result) if group in results else result
     return results
 
 
-def _merge_parts(parts: pa.Table, merge: Merge) -> dict[int, Any]:
+def _merge_parts(parts: pa.Table, merge: Merge) -> dict[Hashable, Any]:
     """Merge in partition order, so that reruns add up in the same way."""
     cells = parts.sort_by("part")["results"]
     results = (item for cell in cells for item in pickle.loads(cell.as_buffer()).items())

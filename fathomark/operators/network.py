@@ -42,9 +42,10 @@ class Network(NamedTuple):
         backwards = list(zip(layers, gradient.layers()))[::-1]
         for rows in _chunks(features):
             values = _activations(layers, features[rows])
-            misses = values.pop() - targets[rows]
+            outputs = values.pop()
+            misses = outputs - targets[rows]
             error += float(np.abs(misses).sum(dtype=float))
-            slopes = np.sign(misses)
+            slopes = np.sign(misses).astype(outputs.dtype)
             for (weights, _), (weight_slopes, bias_slopes) in backwards:
                 inputs = values.pop()
                 weight_slopes += inputs.T @ slopes

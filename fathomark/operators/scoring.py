@@ -19,6 +19,7 @@ from fathomark.operators.ordering import rank_rows
 from fathomark.sources.workspace import literal_table
 
 HOLDOUT = 0.2
+MAX_LAYOUTS = 1000
 
 
 def is_complete(n_features: int, n_targets: int) -> Column:
@@ -26,6 +27,15 @@ def is_complete(n_features: int, n_targets: int) -> Column:
     return is_finite_vector("features", n_features) & is_finite_vector("targets", n_targets)
 
 
+def layouts(samples: DataFrame) -> list[tuple[int, int]]:
+    """The numbers of features and targets that occur, commonest first. Fails beyond `MAX_LAYOUTS`."""
+    counts = samples.groupBy(F.size("features").alias("x"), F.size("targets").alias("y")).count()
+    found = counts.where("x > 0 AND y > 0").orderBy(F.desc("count"), "x", "y").take(MAX_LAYOUTS + 1)
+    if len(found) > MAX_LAYOUTS:
+        raise ValueError(f"the samples have more than {MAX_LAYOUTS} different pairs of widths")
+    return [(layout.x, layout.y) for layout in found]
+
+
 def _n_training(n_rows: int, holdout: float) -> int:
     return math.floor(n_rows * (1 - Fraction(str(holdout))))
 

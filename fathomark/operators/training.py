@@ -7,7 +7,7 @@ affects the weights. Nothing larger than the model leaves the executors.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -21,16 +21,21 @@ from fathomark.operators.arrays import from_lists, rebatch
 from fathomark.operators.blocks import Blocks
 from fathomark.operators.curves import THRESHOLD
 from fathomark.operators.network import Network, untrained
+from fathomark.operators.ordering import rank_rows
 from fathomark.sources.workspace import literal_table
 
 # Adam's customary settings (Kingma and Ba, 2015): rate, the moments' decays, and the root's guard.
 _RATE, _DECAY_1, _DECAY_2, _EPSILON = 1e-3, 0.9, 0.999, 1e-7
+# Beyond this size of a feature, squared gradients might not fit single precision.
+_LARGEST_SINGLE = 1e12
+# The blocks of a run: shards to train on, and gauges, which hold all its samples to be measured.
+_SHARD, _GAUGE = "shard", "gauge"
 
 Errors = tuple[float | None, float | None]
 
 
 class Recipe(NamedTuple):
-    """The network to train, and for how long."""
+    """The network to train, for how long, and how many batches follow one another in a shard."""
 
     n_features: int = 3
     n_targets: int = 4
@@ -38,11 +43,16 @@ class Recipe(NamedTuple):
     epochs: int = 100
     batch_size: int = 5000
     seed: int = 1
+    shard_batches: int = 4
 
     @property
     def sizes(self) -> tuple[int, ...]:
         return (self.n_features, *self.hidden, self.n_targets)
 
+    def for_layout(self, n_features: int, n_targets: int) -> Recipe:
+        """The same recipe for other numbers of inputs and outputs."""
+        return self._replace(n_features=n_features, n_targets=n_targets)
+
 
 class Progress(NamedTuple):
     """All that training needs in order to go on after `epoch_no` epochs.
@@ -66,46 +76,61 @@ class Fit(NamedTuple):
     n_validation: int
 
 
-def fit_mlp(
-    samples: DataFrame,
-    recipe: Recipe = Recipe(),
-    resume_from: Progress | None = None,
-    after_epoch: Callable[[Progress], None] | None = None,
-) -> Fit:
-    """Train a new network, with one Spark job per epoch.
+class Run(NamedTuple):
+    """One network to train. `after_epoch` receives its progress, from which it can be resumed."""
 
-    The samples are hashed into shards of bounded size. In an epoch, every shard runs mini-batch
-    Adam over all its training samples, and the results are averaged by sample count (McMahan et
-    al., 2017). With one shard this is plain mini-batch Adam. Arithmetic has single precision.
-    """
-    spark = samples.sparkSession
-    n_train = samples.where("split = 'train'").count()
-    if not n_train:
-        raise ValueError("there are no training samples")
-    # Use the whole cluster, but don't cut the samples into more shards than they fill batches.
-    n_tasks = min(session.shuffle_partitions(spark), math.ceil(n_train / recipe.batch_size))
-    mixed = samples.repartition(n_tasks, "row_id").sortWithinPartitions(F.xxhash64("row_id"))
-    shards, shard_rows = _for_packing(mixed), session.task_rows(spark)
+    samples: DataFrame
+    recipe: Recipe = Recipe()
+    resume_from: Progress | None = None
+    after_epoch: Callable[[Progress], None] | None = None
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for shard in rebatch(batches, shard_rows):
-            yield 0, _block(shard, recipe.sizes, np.float32)
-
-    start = _at_rest(untrained(recipe.sizes, recipe.seed)).astype(np.float32)
-    progress = resume_from or Progress(0, 0.0, start, [])
-    with Blocks(shards, pack) as blocks:
-        while True:
-            tally, *weighted = blocks.fold(partial(_run_epoch, recipe, progress), _add)[0]
-            errors = [*progress.errors, _mean_errors(tally)] if progress.epoch_no else []
-            if progress.epoch_no >= recipe.epochs:
-                network = Network(recipe.sizes, progress.state[0].astype(float))
-                return Fit(network, errors, *_sample_counts(tally, network))
-            n_steps, state = (total / n_train for total in weighted)
-            if not np.isfinite(state).all():
-                raise FloatingPointError("training overflowed; the features need scaling")
-            progress = Progress(progress.epoch_no + 1, n_steps, state, errors)
-            if after_epoch:
-                after_epoch(progress)
+
+def fit_mlp(samples: DataFrame, recipe: Recipe = Recipe()) -> Fit:
+    """Train one new network, as `fit_networks` does."""
+    return fit_networks([Run(samples, recipe)])[0]
+
+
+def fit_networks(runs: Sequence[Run]) -> list[Fit]:
+    """Train a few new networks, with one Spark job per epoch for all of them.
+
+    A run's training samples are put in the order of a hash of their ids, and cut into shards of
+    `shard_batches` full batches; only the last shard may be shorter. In an epoch, every shard runs
+    mini-batch Adam, and the results are averaged by sample count (McMahan et al., 2017). With one
+    shard this is plain mini-batch Adam. So the weights depend on the training samples and the
+    recipe alone. Other tasks measure the errors meanwhile.
+
+    The network has single precision unless its features are huge. Targets and errors are doubles.
+    """
+    recipes, progress, fits, parts = [run.recipe for run in runs], {}, {}, []
+    for number, run in enumerate(runs):
+        training = run.samples.where("split = 'train'")
+        size = F.expr("max(greatest(array_max(features), -array_min(features)))")
+        n_train, largest = training.agg(F.count("*"), size).first()
+        if not n_train:
+            raise ValueError("there are no training samples")
+        start = _at_rest(untrained(run.recipe.sizes, run.recipe.seed)).astype(_precision(largest))
+        progress[number] = run.resume_from or Progress(0, 0.0, start, [])
+        parts += [_shards(training, n_train, run.recipe, number), _gauges(run, n_train, number)]
+
+    with Blocks.joined(parts) as blocks:
+        while progress:
+            results = blocks.fold(partial(_run_epoch, recipes, dict(progress)), _add)
+            for number, (epoch_no, _, state, errors) in list(progress.items()):
+                (tally,) = results[number, _GAUGE]
+                errors = [*errors, _mean_errors(tally)] if epoch_no else []
+                if epoch_no >= recipes[number].epochs:
+                    network = Network(recipes[number].sizes, state[0].astype(float))
+                    fits[number] = Fit(network, errors, *_sample_counts(tally, network))
+                    del progress[number]
+                    continue
+                n_steps, averaged = results[number, _SHARD]
+                if not np.isfinite(averaged).all():
+                    raise FloatingPointError("training overflowed; the features need scaling")
+                state = averaged.astype(state.dtype)
+                progress[number] = Progress(epoch_no + 1, float(n_steps), state, errors)
+                if after_epoch := runs[number].after_epoch:
+                    after_epoch(progress[number])
+    return [fits[number] for number in range(len(runs))]
 
 
 def fine_tune(samples: DataFrame, network: Network, n_steps: int = 20) -> Fit:
@@ -115,7 +140,7 @@ def fine_tune(samples: DataFrame, network: Network, n_steps: int = 20) -> Fit:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        return ((0, _block(batch, network.sizes, float)) for batch in batches)
+        return ((0, _block(batch, network.sizes)) for batch in batches)
 
     def measure(current: Network, _: int, block: tuple) -> tuple:
         error, gradient = current.error_and_gradient(*block[0])
@@ -149,10 +174,48 @@ def _for_packing(samples: DataFrame) -> DataFrame:
     return samples.selectExpr("features", "targets", "split = 'train' AS trains")
 
 
-def _block(rows: pa.Table | pa.RecordBatch, sizes: tuple[int, ...], precision: type) -> tuple:
+def _precision(largest_feature: float) -> type:
+    return np.float32 if largest_feature <= _LARGEST_SINGLE else np.float64
+
+
+def _narrowed(features: np.ndarray) -> np.ndarray:
+    return features.astype(_precision(np.abs(features).max(initial=0)))
+
+
+def _shards(training: DataFrame, n_train: int, recipe: Recipe, number: int) -> Blocks:
+    shard_rows = recipe.batch_size * recipe.shard_batches
+    n_tasks = min(session.shuffle_partitions(training.sparkSession), math.ceil(n_train / shard_rows))
+    mixed = training.select("row_id", "features", "targets")
+    ranked = rank_rows(mixed, [F.xxhash64("row_id"), "row_id"], "_rank", start=0)
+    task = F.expr(f"int(_rank DIV {shard_rows} % {n_tasks})")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        # The one shard that may be short is the last of its task, so counting rows finds them all.
+        for rows in rebatch(batches, shard_rows):
+            features = _narrowed(from_lists(rows["features"], recipe.n_features))
+            targets = from_lists(rows["targets"], recipe.n_targets)
+            yield (number, _SHARD), (features, targets, len(rows) / n_train)
+
+    return Blocks(ranked.repartitionById(n_tasks, task).sortWithinPartitions("_rank"), pack)
+
+
+def _gauges(run: Run, n_train: int, number: int) -> Blocks:
+    recipe = run.recipe
+    n_shards = math.ceil(n_train / (recipe.batch_size * recipe.shard_batches))
+    n_tasks = min(session.shuffle_partitions(run.samples.sparkSession), n_shards)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            splits = _block(batch, recipe.sizes)
+            yield (number, _GAUGE), [(_narrowed(features), targets) for features, targets in splits]
+
+    return Blocks(_for_packing(run.samples.repartition(n_tasks, "row_id")), pack)
+
+
+def _block(rows: pa.RecordBatch, sizes: tuple[int, ...]) -> tuple:
     """The (features, targets) of the training samples, then of the validation samples."""
-    features = from_lists(rows["features"], sizes[0]).astype(precision)
-    targets = from_lists(rows["targets"], sizes[-1]).astype(precision)
+    features = from_lists(rows["features"], sizes[0])
+    targets = from_lists(rows["targets"], sizes[-1])
     trains = rows["trains"].to_numpy(zero_copy_only=False)
     return (features[trains], targets[trains]), (features[~trains], targets[~trains])
 
@@ -171,7 +234,7 @@ def _sample_counts(tally: np.ndarray, network: Network) -> list[int]:
 
 
 def _add(a: tuple, b: tuple) -> tuple:
-    return tuple(left + right for left, right in zip(a, b))
+    return tuple(np.add(left, right, dtype=float) for left, right in zip(a, b))
 
 
 def _at_rest(network: Network) -> np.ndarray:
@@ -186,28 +249,28 @@ def _adam_step(state: np.ndarray, gradient: np.ndarray, step_no: float) -> None:
     parameters -= _RATE / (1 - _DECAY_1**step_no) * first / (root + _EPSILON)
 
 
-def _run_epoch(recipe: Recipe, progress: Progress, _: int, shard: tuple) -> tuple:
-    """Measure the current network on a shard, and train it there for one more epoch if due.
+def _run_epoch(
+    recipes: list[Recipe], running: dict[int, Progress], key: tuple[int, str], block: tuple
+) -> tuple | None:
+    """On a gauge, the current network's tally. On a shard, one more epoch of training if it is due.
 
-    Gives the tally, then the new step count and state, both weighted by the training samples.
+    That gives the new step count and state, both weighted by the shard's share of the samples.
     """
-    (features, targets), validation = shard
-    state, n_steps = progress.state.copy(), progress.n_steps
+    number, kind = key
+    if number not in running:
+        return None
+    recipe, (epoch_no, n_steps, state, _) = recipes[number], running[number]
+    state = state.copy()
     network = Network(recipe.sizes, state[0])
-    validation_error = network.error(*validation)
-    if progress.epoch_no >= recipe.epochs:
-        return (_tally(shard, network.error(features, targets), validation_error),)
-
-    shuffled = np.random.default_rng([recipe.seed, progress.epoch_no]).permutation(len(features))
-    # The first batch is measured by its own step, which starts from the same weights.
-    later = shuffled[recipe.batch_size :]
-    training_error = network.error(features[later], targets[later])
+    if kind == _GAUGE:
+        return (_tally(block, *(network.error(*split) for split in block)),)
+    if epoch_no >= recipe.epochs:
+        return None
+    features, targets, share = block
+    shuffled = np.random.default_rng([recipe.seed, epoch_no]).permutation(len(features))
     for start in range(0, len(shuffled), recipe.batch_size):
         batch = shuffled[start : start + recipe.batch_size]
-        error, gradient = network.error_and_gradient(features[batch], targets[batch])
-        if start == 0:
-            training_error += error
+        _, gradient = network.error_and_gradient(features[batch], targets[batch])
         n_steps += 1
         _adam_step(state, gradient / (len(batch) * recipe.n_targets), n_steps)
-    tally = _tally(shard, training_error, validation_error)
-    return tally, n_steps * len(features), state * len(features)
+    return n_steps * share, state * share

@@ -27,6 +27,12 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_and_evaluate(spark, *folders, scratch_path(spark, "training"))
 
 
+def train_any_width(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a network for every layout of the delivered files, and predict for all samples."""
+    folders = [restore_files(spark, data_dir, kind) for kind in ("train_x", "train_y")]
+    return jobs.train_every_layout(spark, *folders, scratch_path(spark, "training"))
+
+
 def tail_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's place in the data, with the last fifth marked for validation."""
     return scoring.tail_holdout(_samples(spark, data_dir).select("row_id"))

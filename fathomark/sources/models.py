@@ -21,15 +21,15 @@ from fathomark.sources import files
 from fathomark.sources.tables import SCHEMAS
 
 # A model is sent to every task, so its size is checked.
-_MAX_UNITS = 10_000
+MAX_UNITS = 10_000
 
 
 def load_network(models: DataFrame, name: str) -> Network:
     """Read one model from a table shaped like `saved_models`."""
     units = models.where(F.col("model_name") == name).orderBy("layer_no", "unit_no")
-    units = units.limit(_MAX_UNITS + 1).toArrow()
-    if not 0 < len(units) <= _MAX_UNITS:
-        raise ValueError(f"model {name!r} is missing, or has more than {_MAX_UNITS} units")
+    units = units.limit(MAX_UNITS + 1).toArrow()
+    if not 0 < len(units) <= MAX_UNITS:
+        raise ValueError(f"model {name!r} is missing, or has more than {MAX_UNITS} units")
     layers = []
     for layer_no in units["layer_no"].unique():
         layer = units.filter(pc.equal(units["layer_no"], layer_no))
@@ -61,29 +61,41 @@ def network_table(spark: SparkSession, network: Network, name: str) -> DataFrame
     return spark.createDataFrame(pa.concat_tables(layers), SCHEMAS["saved_models"])
 
 
-def last_progress(spark: SparkSession, folder: str, recipe: Recipe) -> Progress | None:
+def claim_run(samples: DataFrame, folder: str, recipe: Recipe) -> None:
+    """Tie `folder` to these samples and this recipe. Fail if it belongs to any others.
+
+    A network that would be too large to load again fails here too, before any training.
+    """
+    if sum(recipe.sizes[1:]) > MAX_UNITS:
+        raise ValueError(f"a network may have {MAX_UNITS} units at most")
+    spark, path = samples.sparkSession, f"{folder}/run.json"
+    content = F.xxhash64("row_id", F.size("features"), "features", "targets")
+    n_samples, digest = samples.agg(F.count("*"), F.bit_xor(content)).first()
+    identity = json.dumps({**recipe._asdict(), "n_samples": n_samples, "digest": digest}).encode()
+    if not files.exists(spark, path):
+        files.publish_bytes(spark, path, identity)
+    elif files.read_bytes(spark, path) != identity:
+        raise ValueError(f"{folder} belongs to a different training run: other samples or settings")
+
+
+def last_progress(spark: SparkSession, folder: str) -> Progress | None:
     """The last finished epoch that is saved in `folder`, if any."""
     path = files.last_match(spark, f"{folder}/epoch-*.npz")
     if path is None:
         return None
     saved = np.load(io.BytesIO(files.read_bytes(spark, path)))
     notes = json.loads(saved["notes"].item())
-    if notes["recipe"] != _identity(recipe):
-        raise ValueError(f"{folder} holds the checkpoints of a different training run")
     errors = [tuple(pair) for pair in notes["errors"]]
     return Progress(notes["epoch_no"], notes["n_steps"], saved["state"], errors)
 
 
 @contextmanager
-def saving_progress(
-    spark: SparkSession, folder: str, recipe: Recipe
-) -> Iterator[Callable[[Progress], None]]:
+def saving_progress(spark: SparkSession, folder: str) -> Iterator[Callable[[Progress], None]]:
     """A function that saves one epoch to `folder`, while the next one is already running."""
     pending = []
 
     def write(progress: Progress) -> None:
-        notes = {**progress._asdict(), "recipe": _identity(recipe)}
-        content = io.BytesIO()
+        notes, content = progress._asdict(), io.BytesIO()
         np.savez(content, state=notes.pop("state"), notes=json.dumps(notes))
         path = f"{folder}/epoch-{progress.epoch_no:09d}.npz"
         files.publish_bytes(spark, path, content.getvalue())
@@ -99,7 +111,3 @@ def saving_progress(
     with ThreadPoolExecutor(max_workers=1) as writer:
         yield save
         finish_pending()
-
-
-def _identity(recipe: Recipe) -> list[int]:
-    return [*recipe.sizes, recipe.epochs, recipe.batch_size, recipe.seed]

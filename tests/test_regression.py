@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fathomark import session
 from fathomark.jobs import regression as jobs
 from fathomark.operators import curves, scoring, training
 from fathomark.operators.network import Network, untrained
@@ -52,8 +53,13 @@ def test_mean_absolute_error_covers_all_outputs(spark):
     assert rows_of(scoring.mean_absolute_error(pairs, "actual", "predicted")) == [(2, 1.0)]
 
 
-def test_fine_tuning_takes_textbook_adam_steps_and_saves_the_network(spark, odd_dir, tmp_path):
-    start = stored_network(spark, odd_dir, "medium")
+@pytest.mark.parametrize(
+    "name, query", [("small", regression.fine_tune_network), ("medium", regression.training_history)]
+)
+def test_fine_tuning_takes_textbook_adam_steps_and_saves_the_network(
+    spark, odd_dir, tmp_path, name, query
+):
+    start = stored_network(spark, odd_dir, name)
     samples = read_table(spark, odd_dir, "training_samples").repartition(3)
     history = rows_of(jobs.fine_tune(samples, start, str(tmp_path)))
 
@@ -70,7 +76,8 @@ def test_fine_tuning_takes_textbook_adam_steps_and_saves_the_network(spark, odd_
         change = first / (1 - 0.9 ** (step + 1)) / (root + 1e-7)
         network = Network(network.sizes, network.parameters - 0.001 * change)
     assert len(history) == 21
-    np.testing.assert_allclose(rows_of(regression.training_history(spark, odd_dir)), history)
+    queried = np.array(rows_of(query(spark, odd_dir)))
+    np.testing.assert_allclose(queried, np.array(history)[:, : queried.shape[1]])
     saved = models.load_network(spark.read.parquet(str(tmp_path / "network")), "fine_tuned")
     np.testing.assert_allclose(saved.parameters, last.parameters)
 
@@ -93,10 +100,10 @@ def test_training_on_delivered_files_beats_the_median_on_held_out_samples(spark,
     assert last.val_mae < 0.6 * np.abs(np.median(targets[:n], axis=0) - targets[n:]).mean()
 
 
-def test_averaging_many_shards_still_learns(spark, tight_limits):
+def test_averaging_many_shards_still_learns(spark):
     rows = curved_samples(600)
     samples = scoring.with_split(table(spark, "training_samples", rows))
-    fit = training.fit_mlp(samples, Recipe(hidden=(32, 32), epochs=25, batch_size=8))
+    fit = training.fit_mlp(samples, Recipe(hidden=(32, 32), epochs=25, batch_size=8, shard_batches=6))
     targets = np.array([row[2] for row in rows])
     assert (fit.n_train, fit.n_validation, len(fit.errors)) == (480, 120, 25)
     assert fit.errors[-1][1] < 0.6 * np.abs(np.median(targets[:480], axis=0) - targets[480:]).mean()
@@ -104,11 +111,32 @@ def test_averaging_many_shards_still_learns(spark, tight_limits):
     assert fit.errors[-1] == pytest.approx((misses[:480].mean(), misses[480:].mean()), rel=1e-5)
 
 
-def test_validation_samples_never_affect_the_weights(spark):
-    samples = scoring.with_split(table(spark, "training_samples", curved_samples(100)))
-    spoiled = F.when(F.col("split") == "train", F.col("targets")).otherwise(F.lit([9.0] * 4))
-    fits = [training.fit_mlp(df, SMALL) for df in (samples, samples.withColumn("targets", spoiled))]
-    np.testing.assert_array_equal(fits[0].network.parameters, fits[1].network.parameters)
+def test_weights_depend_on_neither_partitions_nor_limits_nor_validation_rows(spark, set_conf):
+    samples = scoring.with_split(table(spark, "training_samples", curved_samples(500)))
+    validation = samples.where("split != 'train'").withColumn("targets", F.lit([9.0] * 4))
+    validation = validation.withColumn("row_id", F.explode(F.array(-F.col("row_id"), F.lit(1))))
+    spoiled = samples.where("split = 'train'").union(validation)
+    recipe = SMALL._replace(epochs=3)
+    expected = training.fit_mlp(samples, recipe).network.parameters
+    for n_partitions, task_rows, given in ((1, 60, samples), (4, 60, spoiled), (64, 10**6, spoiled)):
+        set_conf(session.SHUFFLE_PARTITIONS, n_partitions)
+        set_conf(session.TASK_ROWS, task_rows)
+        np.testing.assert_allclose(training.fit_mlp(given, recipe).network.parameters, expected, 1e-6)
+
+
+def test_only_the_last_shard_has_a_short_batch(spark):
+    samples = table(spark, "training_samples", curved_samples(190)).withColumn("split", F.lit("train"))
+    progress = []
+    training.fit_networks([training.Run(samples, SMALL._replace(epochs=1), None, progress.append)])
+    # Two shards take four steps on 80 samples each, and one takes two steps on 30.
+    assert [epoch.n_steps for epoch in progress] == pytest.approx([(4 * 160 + 2 * 30) / 190])
+
+
+@pytest.mark.parametrize("features, targets", [([1.0] * 3, [1e39] * 4), ([1e39] * 3, [1.0] * 4)])
+def test_numbers_beyond_single_precision_give_finite_errors(spark, features, targets):
+    rows = [(-1, features, targets), *curved_samples(30), (999, features, targets)]
+    fit = training.fit_mlp(scoring.with_split(table(spark, "training_samples", rows)), SMALL)
+    assert np.isfinite(fit.errors).all() and np.min(fit.errors) > 1e30
 
 
 def test_a_stopped_run_resumes_to_the_same_network(spark, tmp_path):
@@ -131,6 +159,15 @@ def test_a_stopped_run_resumes_to_the_same_network(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{resumed}/left_out")) == [(1, None, [1.0])]
     with pytest.raises(ValueError, match="different training run"):
         jobs.fit_and_score(samples, resumed, SMALL._replace(seed=2))
+    with pytest.raises(ValueError, match="different training run"):
+        jobs.fit_and_score(samples.withColumn("targets", F.reverse("targets")), resumed, SMALL)
+
+
+def test_a_network_too_large_to_load_is_refused_before_training(spark, tmp_path):
+    samples = table(spark, "training_samples", curved_samples(5))
+    with pytest.raises(ValueError, match="units at most"):
+        jobs.fit_and_score(samples, str(tmp_path), Recipe(hidden=(models.MAX_UNITS,)))
+    assert not list(tmp_path.iterdir())
 
 
 def test_training_from_two_files_gives_consistent_curves(spark, tmp_path):
@@ -149,6 +186,44 @@ def test_training_from_two_files_gives_consistent_curves(spark, tmp_path):
         cubic = np.polynomial.Polynomial.fit(result.epoch_no, result[metric], 3)
         np.testing.assert_allclose(result[f"smooth_{metric}"], cubic(result.epoch_no))
 
+    (tmp_path / "x.csv").write_text((tmp_path / "x.csv").read_text().replace("1", "2"))
+    with pytest.raises(ValueError, match="different training run"):
+        jobs.train_and_evaluate(spark, *paths, SMALL._replace(epochs=51, batch_size=40))
+
+
+def test_every_layout_gets_its_own_saved_network(spark, tmp_path):
+    deliveries = {"a": (2, 1, 6), "b": (1, 3, 5), "c": (2, 1, 4), "lone": (4, 4, 1)}
+    for side, folder in enumerate([tmp_path / "x", tmp_path / "y"]):
+        folder.mkdir()
+        for name, (*widths, n_rows) in deliveries.items():
+            lines = [",".join([field] * widths[side]) for field in "h123456"[: n_rows + 1]]
+            (folder / name).write_text("\n".join(lines))
+    paths = [str(tmp_path / name) for name in ("x", "y", "out")]
+    scored = sorted(jobs.train_every_layout(spark, *paths, SMALL).collect())
+
+    held_out = [row[:2] for row in scored if row.split == "validation"]
+    assert held_out == [("b", 5), ("c", 3), ("c", 4), ("lone", 1)] and len(scored) == 16
+    assert scored[-1].predictions is None
+    for name, rows in (("layout_2x1", scored[:6]), ("layout_1x3", scored[6:11])):
+        saved = models.load_network(spark.read.parquet(f"{paths[2]}/{name}/network"), name)
+        features = np.array([[row.row_no] * row.x_width for row in rows], float)
+        np.testing.assert_allclose([row.predictions for row in rows], saved.predict(features))
+        assert spark.read.parquet(f"{paths[2]}/{name}/history").count() == SMALL.epochs
+
+
+def test_each_delivered_layout_beats_the_median(spark, larger_data_dir):
+    scored = regression.train_any_width(spark, larger_data_dir).toArrow().to_pandas()
+    samples = run_sql(larger_data_dir, ingest_sql.PAIRED_SAMPLES).to_pandas()
+    layouts = scored.merge(samples).sort_values("row_id").groupby(["x_width", "y_width"])
+    assert len(scored) == len(samples) == layouts.size().sum() and layouts.ngroups > 1
+    for _, own in layouts:
+        n, targets = len(own) * 4 // 5, np.stack(own.targets)
+        assert list(own.split) == ["train"] * n + ["validation"] * (len(own) - n)
+        ours = np.abs(np.stack(own.predictions) - targets)
+        plain = np.abs(np.median(targets[:n], axis=0) - targets)
+        assert n < 20 or ours[:n].mean() < 0.6 * plain[:n].mean()
+        assert n < 100 or ours[n:].mean() < 0.6 * plain[n:].mean()
+
 
 def test_error_quantiles_are_within_their_bounds(spark, larger_data_dir):
     features, targets = complete_samples(spark, larger_data_dir)
