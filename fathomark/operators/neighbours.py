@@ -38,13 +38,17 @@ def peak_cells(counts: DataFrame) -> DataFrame:
     return counts.join(outdone, list(AXES), "anti")
 
 
-def link_cells(counts: DataFrame) -> DataFrame:
-    """Add a `label` that cells share if a chain of touching cells, of any length, links them."""
-    block = F.xxhash64(*(F.floor(F.col(axis) / _BLOCK_SIDE) for axis in AXES))
+def link_cells(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add a `label` that cells share if a chain of touching cells, of any length, links them.
+
+    Cells touch only if they agree in the columns `within`.
+    """
+    keys = [*within, *AXES]
+    block = F.xxhash64(*within, *(F.floor(F.col(axis) / _BLOCK_SIDE) for axis in AXES))
     ids = {"node": F.monotonically_increasing_id(), "block": block}
     nodes = materialize(counts.withColumns(ids))
-    ends = [nodes.selectExpr(*AXES, f"node AS {end}", f"block AS block_{end}") for end in "ab"]
-    pairs = copy_to_neighbours(ends[0], _FORWARD_STEPS).join(ends[1], list(AXES))
+    ends = [nodes.selectExpr(*keys, f"node AS {end}", f"block AS block_{end}") for end in "ab"]
+    pairs = copy_to_neighbours(ends[0], _FORWARD_STEPS).join(ends[1], keys)
     edges = pairs.selectExpr("a", "b", "IF(block_a = block_b, block_a, NULL) AS block")
     return connected_components(nodes, edges).select(*counts.columns, "label")
 

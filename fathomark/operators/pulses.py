@@ -3,232 +3,273 @@
 1. A box's detections are divided by place, so that sources which lie apart are timed apart.
 2. At each place, the commonest gaps between detections propose periods. A missed pulse only
    makes a gap a whole multiple of the period, and several periods may share a place.
-3. Unbroken stretches of such gaps are runs, inside which every pulse has a known cycle.
-   Background falls outside the runs. A regression within the runs sharpens the period.
-4. Runs are linked into chains wherever the period is already good enough to count the cycles in
-   between. Every link sharpens it further, and lets the next pass bridge longer silences.
+3. Unbroken stretches of such gaps are runs, inside which every pulse has a known cycle. A
+   regression within the runs sharpens the period, and a long run sets a source's clock.
+4. Runs are put on that clock wherever it is good enough to count the cycles in between. Each round
+   sharpens it, and lets the next one bridge longer silences.
+5. Every detection at the place is held against the final clock, which finds the lone pulses.
+
+All steps over a source's pulses are joins and sums, so no source has to fit into one task.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fathomark.functions.numbers import round_half_even
 from fathomark.operators.arrays import group_starts, map_whole_groups, stack_columns
 from fathomark.operators.boxes import REGION, for_each_box, in_regions
-from fathomark.operators.cells import AXES, TIME, cell_counts, with_gaps
-from fathomark.operators.neighbours import copy_to_neighbours, link_cells
-from fathomark.operators.ordering import scan_groups, slice_groups
-from fathomark.operators.skew import sample_if_hot, spread_join
+from fathomark.operators.cells import AXES, TIME, with_gaps
+from fathomark.operators.medians import group_medians
+from fathomark.operators.neighbours import link_cells
+from fathomark.operators.ordering import scan_groups
+from fathomark.operators.relational import union_all
+from fathomark.operators.skew import spread_join
 from fathomark.sources.workspace import materialize
 
 _PLACE = [REGION, "label"]
 _SOURCE = [*_PLACE, "guess"]
 
-_DENSE_BLIPS = 3
 # Gaps are binned by their logarithm, which bounds the bins however many gaps there are.
 _BIN_WIDTH = 0.02
-# A gap of k cycles fits a period if k is at most _MAX_CYCLES and the gap is off by no more than
-# _TOLERANCE * sqrt(k) periods. About the share _CHANCE of unrelated gaps do so.
-_MAX_CYCLES = 8
-_TOLERANCE = 0.03
-_CHANCE = 0.1
-_FALSE_ALARM = 0.01
-# A gap may be off by this many times what is usual for its source, or by so many periods.
-_MAX_USUAL_MISSES, _HARMLESS_MISS = 5, 1e-4
-# A real source's gaps follow one another. Like gaps that stand alone, as runs of two pulses, are
-# the silences or long misses of some other source.
-_MIN_RUN_LENGTH = 2.5
-# A run is linked once the error in its cycle count is below this.
-_MAX_CYCLE_ERROR = 0.1
-
-# A run, or a chain of linked runs: its pulses, their mean time and their mean cycle from the first
-# one, and the centred sums of squares and products of their cycles (x) and lateness (y).
-_CHAIN = ["n_runs", "n", "time", "cycle", "sxx", "sxy", "syy"]
-
-
-def fit_pulse_periods(detections: DataFrame, boxes: DataFrame) -> DataFrame:
-    """One row per box and periodic source in it; a box without one gives no row.
-
-    A source has its mean position, its `n_pulses` in `n_runs` runs, its `period` with the standard
-    error `period_error`, and the `jitter` of its pulse times. `epoch` is the fitted time of a pulse
-    amid the `n_linked_runs` runs whose cycles could be counted from one another. `phase` is
-    `epoch` modulo `period`, in cycles. Two sources at one place whose periods are nearly in a whole
-    ratio may come out as one, with a large jitter.
+# The median size of a normally distributed error, in standard deviations.
+_MEDIAN_SIGMAS = 0.6745
+
+
+@dataclass(frozen=True)
+class Timing:
+    """What counts as a pulse. Detections that fail these tests are reported as unexplained.
+
+    `cell_width`: a place is a chain of touching occupied cells of this width.
+    `max_cycles`, `tolerance`: a gap of k cycles can propose a period and extend a run if k is at
+        most `max_cycles`, and the gap is off by at most `tolerance * sqrt(k)` periods. The pulses
+        beyond longer gaps are found by the clock.
+    `false_alarm`: the chance that unrelated detections at one place propose a period.
+    `max_sigmas`, `harmless_miss`: a pulse may be off by so many standard errors, and a gap also by
+        so many periods.
+    `max_cycle_error`: a run goes on the clock once the error of its cycle count is below this.
+    `max_lone_error`: a lone pulse needs a clock whose error there is within so many jitters.
+    """
+
+    cell_width: float = 2.0
+    max_cycles: int = 8
+    tolerance: float = 0.03
+    false_alarm: float = 0.01
+    max_sigmas: float = 5.0
+    harmless_miss: float = 1e-4
+    max_cycle_error: float = 0.08
+    max_lone_error: float = 3.0
+
+
+def fit_pulse_periods(
+    detections: DataFrame, boxes: DataFrame, timing: Timing = Timing()
+) -> DataFrame:
+    """One row per box and periodic source in it. A box without any has one row with null figures.
+
+    A source has the mean position of its `n_blips` detections, which are `n_pulses` distinct times,
+    its `period` with the standard error `period_error`, and the `jitter` of its pulses. `epoch` is
+    the fitted time of a pulse amid the `n_linked_pulses` whose cycles could be counted from one
+    another, and `phase` is `epoch` modulo `period`, in cycles. `n_unexplained` counts the box's
+    detections that belong to none of its sources. Two sources at one place whose periods are nearly
+    in a whole ratio may come out as one, with a large jitter.
     """
-    placed = _by_place(detections, boxes)
-    gaps = with_gaps(materialize(placed.select(*_PLACE, TIME).distinct()), _PLACE)
-    runs = materialize(_runs(_fitting_gaps(materialize(gaps.drop("previous_time").dropna()))))
-    positions = placed.groupBy(*_PLACE).agg(*(F.avg(axis).alias(axis) for axis in AXES))
-    sources = positions.join(_timing(_chains(runs)), _PLACE).drop("label")
-    return for_each_box(boxes, sources, "inner", n_rows=runs.count())
+    moments = materialize(with_gaps(_moments(detections, boxes, timing.cell_width), _PLACE))
+    in_runs = materialize(_pulses_in_runs(_fitting_gaps(moments, timing)))
+    sources = materialize(_claim_pulses(moments, in_runs, _set_clocks(in_runs, timing), timing))
+    credits = [moments.select(REGION, "n_blips"), sources.selectExpr(REGION, "-n_blips AS n_blips")]
+    rest = union_all(credits).groupBy(REGION).agg(F.sum("n_blips").alias("n_unexplained"))
+    n_boxes = boxes.count()
+    explained = spread_join(sources, rest, [REGION], lookup_rows=n_boxes)
+    sourceless = rest.join(sources.select(REGION).distinct(), REGION, "anti")
+    figures = explained.unionByName(sourceless, allowMissingColumns=True)
+    return for_each_box(boxes, figures, n_rows=n_boxes + sources.count()).fillna(0, ["n_unexplained"])
+
+
+def _moments(detections: DataFrame, boxes: DataFrame, cell_width: float) -> DataFrame:
+    """The distinct times at each place, with their `n_blips` and their summed coordinates."""
+    cell = {f"cell_{axis}": round_half_even(F.col(axis) / cell_width) for axis in AXES}
+    boxed = materialize(in_regions(detections, boxes)).withColumns(cell)
+    occupied = boxed.select(REGION, *cell).distinct().toDF(REGION, *AXES)
+    labels = materialize(link_cells(occupied, within=[REGION]).toDF(REGION, *cell, "label"))
+    placed = spread_join(boxed, labels, [REGION, *cell]).withColumn("n_blips", F.lit(1))
+    return materialize(placed.groupBy(*_PLACE, TIME).agg(*_totals("n_blips", *AXES)))
 
 
-def _by_place(detections: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Boxed detections in or next to a dense cell, with the `label` of those linked cells."""
-    dense = link_cells(cell_counts(detections).where(F.col("n_blips") >= _DENSE_BLIPS))
-    fringed = copy_to_neighbours(dense).groupBy(*AXES).agg(F.min("label"))
-    cell = {f"cell_{axis}": round_half_even(axis) for axis in AXES}
-    boxed = in_regions(detections, boxes).withColumns(cell)
-    labels = materialize(fringed.toDF(*cell, "label"))
-    return materialize(spread_join(boxed, labels, list(cell)).drop(*cell))
+def _totals(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
-def _fitting_gaps(gaps: DataFrame) -> DataFrame:
+def _fitting_gaps(moments: DataFrame, timing: Timing) -> DataFrame:
     """The gaps that are a whole number of `cycles` of some proposed period, the `guess`."""
-    gaps = gaps.withColumn("bin", F.expr(f"floor(ln(gap) / {_BIN_WIDTH})"))
+    gaps = moments.dropna(subset="gap").withColumn("bin", F.expr(f"floor(ln(gap) / {_BIN_WIDTH})"))
     bins = gaps.groupBy(*_PLACE, "bin").agg(F.avg("gap").alias("gap"), F.count("*").alias("n"))
 
     def propose(rows: pa.Table, place: np.ndarray) -> pa.Table:
         places = np.split(stack_columns(rows, ["gap", "n"]), group_starts(place)[1:])
-        guess = np.concatenate([_propose_periods(*own_bins.T) for own_bins in places])
+        guess = np.concatenate([_propose_periods(*own_bins.T, timing) for own_bins in places])
         return rows.select([*_PLACE, "bin"]).append_column("guess", [guess]).filter(guess > 0)
 
     schema = f"{REGION} bigint, label bigint, bin bigint, guess double"
     guesses = materialize(map_whole_groups(bins, _PLACE, ["bin"], propose, schema))
-    fitting = (
+    fitting = materialize(
         spread_join(gaps, guesses, [*_PLACE, "bin"])
         .withColumn("cycles", F.expr("rint(gap / guess)"))
         .withColumn("miss", F.expr("abs(gap / guess - cycles)"))
-        .where(f"miss <= {_TOLERANCE} * sqrt(cycles)")
+        .where(F.col("miss") <= timing.tolerance * F.sqrt("cycles"))
+        .select(*_SOURCE, "seq_no", TIME, "previous_time", "cycles", "miss")
     )
     # Background that falls near a pulse's time passes that test, but misses by far more than the
     # source's own gaps do.
-    usual = F.expr("percentile_approx(miss, 0.75, 100) AS usual_miss")
-    fitting = spread_join(fitting, materialize(fitting.groupBy(*_SOURCE).agg(usual)), _SOURCE)
-    own = fitting.where(f"miss <= greatest({_MAX_USUAL_MISSES} * usual_miss, {_HARMLESS_MISS})")
-    return own.select(*_SOURCE, "seq_no", TIME, "gap", "cycles")
+    usual = group_medians(fitting, _SOURCE, ["miss"], "n").withColumnRenamed("miss", "usual_miss")
+    allowed = timing.max_sigmas * F.col("usual_miss") / _MEDIAN_SIGMAS + timing.harmless_miss
+    return spread_join(fitting, materialize(usual), _SOURCE).where(F.col("miss") <= allowed)
 
 
-def _propose_periods(gap: np.ndarray, count: np.ndarray) -> np.ndarray:
+def _propose_periods(gap: np.ndarray, count: np.ndarray, timing: Timing) -> np.ndarray:
     """For each bin of gaps at one place, the period that explains it, or 0.
 
     The period that explains the most gaps is taken again and again, until chance does as well.
     """
     guess = np.zeros(len(gap))
+    # The share of unrelated gaps that fit; short ones are the commonest, and have least leeway.
+    chance = 2 * timing.tolerance / np.mean(np.arange(1, timing.max_cycles + 1) ** -0.5)
     while len(unexplained := np.flatnonzero(guess == 0)):
         sizes, counts = gap[unexplained], count[unexplained]
         ratio = sizes / sizes[:, None]
-        cycles = np.rint(ratio).clip(1, _MAX_CYCLES)
-        fits = np.abs(ratio - cycles) <= _TOLERANCE * np.sqrt(cycles)
+        cycles = np.rint(ratio).clip(1, timing.max_cycles)
+        fits = np.abs(ratio - cycles) <= timing.tolerance * np.sqrt(cycles)
         # Multiples count less, or half of a period would score as well as the period.
         best = (fits / np.sqrt(cycles) @ counts).argmax()
         in_range = counts[np.abs(ratio[best] - cycles[best]) <= 0.5].sum()
         weights = counts * fits[best]
-        if not _beyond_chance(weights.sum() - 1, in_range - 1):
+        if not _beyond_chance(weights.sum() - 1, in_range - 1, chance, timing.false_alarm):
             break
         guess[unexplained[fits[best]]] = (weights @ sizes) / (weights @ cycles[best])
     return guess
 
 
-def _beyond_chance(hits: float, tries: float) -> bool:
+def _beyond_chance(hits: float, tries: float, chance: float, false_alarm: float) -> bool:
     """Whether so many fitting gaps are unlikely for the best of `tries` false periods."""
-    if hits <= _CHANCE * tries:
+    if hits <= chance * tries:
         return False
     # Chernoff's bound on the binomial tail.
-    surprise = hits * math.log(hits / tries / _CHANCE)
+    surprise = hits * math.log(hits / tries / chance)
     if misses := tries - hits:
-        surprise += misses * math.log(misses / tries / (1 - _CHANCE))
-    return surprise > math.log(tries / _FALSE_ALARM)
-
-
-def _runs(gaps: DataFrame) -> DataFrame:
-    """The figures `_CHAIN` of every run. Lateness is measured against the guessed period."""
-    earlier = {"cycles_before": "cycles"}
-    chained = scan_groups(gaps, _SOURCE, [TIME], number="nth", total_before=earlier)
-    # Both numbers rise together until a gap that doesn't fit has been left out.
-    runs = chained.groupBy(*_SOURCE, F.expr("seq_no - nth AS run"))
-    cycle = "(cycles_before + cycles)"
-    lateness = f"{TIME} - {cycle} * guess"
-    sums = [f"regr_{name}({lateness}, {cycle}) AS {name}" for name in ("sxx", "sxy", "syy")]
-    sums += ["count(*) AS n", f"min({TIME} - gap) AS start"]
-    sums += [f"avg({cycle}) - min(cycles_before) AS dx", f"avg({TIME}) - min({TIME} - gap) AS dt"]
-    # Those sums cover the pulse at the end of each gap. The run's first pulse is added here.
-    share, dy = "n / (n + 1)", "(dt - dx * guess)"
-    return runs.agg(*map(F.expr, sums)).selectExpr(
-        *_SOURCE,
-        "1L AS n_runs",
-        "n + 1 AS n",
-        f"start + {share} * dt AS time",
-        f"{share} * dx AS cycle",
-        f"sxx + {share} * dx * dx AS sxx",
-        f"sxy + {share} * dx * {dy} AS sxy",
-        f"syy + {share} * {dy} * {dy} AS syy",
-    )
-
+        surprise += misses * math.log(misses / tries / (1 - chance))
+    return surprise > math.log(tries / false_alarm)
 
-def _chains(runs: DataFrame) -> DataFrame:
-    """Link each source's runs. A source with very many is linked slice by slice."""
 
-    def link(rows: pa.Table, source: np.ndarray) -> pa.Table:
-        chains = _link_neighbours(rows.to_pandas().assign(source=source))
-        # A pair that links to nothing may be background, and must not keep its neighbours apart.
-        chains = pd.concat([_link_neighbours(chains[chains.n > 2]), chains[chains.n == 2]])
-        return pa.Table.from_pandas(chains[[*_SOURCE, *_CHAIN]], preserve_index=False)
-
-    sample, sliced = sample_if_hot(runs, _SOURCE), runs.withColumn("_slice", F.lit(0))
-    if sample is not None:
-        sliced = slice_groups(runs, _SOURCE, ["time"], sample).fillna(0, ["_slice"])
-    return map_whole_groups(sliced, [*_SOURCE, "_slice"], ["time"], link, runs.schema.toDDL())
+def _pulses_in_runs(gaps: DataFrame) -> DataFrame:
+    """The pulses at the ends of the gaps, with their run as `chain` and their `cycle` in it."""
+    earlier = {"total_before": {"cycles_before": "cycles"}, "highest_before": {"last": "seq_no"}}
+    chained = scan_groups(gaps, _SOURCE, ["seq_no"], number="nth", **earlier)
+    start = f"struct(seq_no - 1 AS seq_no, previous_time AS {TIME}, cycles_before AS cycle)"
+    end = f"struct(seq_no, {TIME}, cycles_before + cycles AS cycle)"
+    return chained.selectExpr(
+        *_SOURCE,
+        # Both numbers rise together until a gap that doesn't fit has been left out.
+        "seq_no - nth AS chain",
+        f"inline(IF(seq_no - 1 = last, array({end}), array({start}, {end})))",
+    )
 
 
-def _link_neighbours(chains: pd.DataFrame) -> pd.DataFrame:
-    """Merge consecutive chains whose distance in cycles is certain, until there are none left."""
+def _set_clocks(in_runs: DataFrame, timing: Timing) -> DataFrame:
+    """Every source's clock, once it has all its runs or a round has brought it no more."""
+    is_growing = F.expr("n_linked_pulses > n_linked_before AND n_linked_pulses < n_pulses")
+    clocks, finished = _first_clocks(in_runs, timing), []
     while True:
-        total = chains.assign(chains=1).groupby("source").transform("sum")
-        slope = total.sxy / total.sxx
-        variance = (total.syy - slope * total.sxy).abs() / (total.n - total.chains - 1).clip(1)
-        # Doubles resolve a time no better than this, even if the pulses are exact.
-        jitter = np.maximum(np.sqrt(variance), 1e-15 * chains.time.abs())
-        period, step = chains.guess + slope, chains.groupby("source")[["time", "cycle"]].diff()
-        cycles = np.rint(step.time / period - step.cycle) + step.cycle
-        drift = cycles * jitter / np.sqrt(total.sxx)
-        on_time = (step.time - cycles * period).abs() <= 4 * np.hypot(drift, jitter)
-        linked = on_time & (drift < _MAX_CYCLE_ERROR * period)
-        if not linked.any():
-            return chains
-        chain_no = (~linked).cumsum()
-        recounted = cycles.where(linked, chains.cycle).groupby(chain_no).cumsum()
-        chains = _merge_chains(chains.assign(cycle=recounted), chain_no)
-
-
-def _merge_chains(parts: pd.DataFrame, chain_no: pd.Series) -> pd.DataFrame:
-    share = parts.n / parts.n.groupby(chain_no).transform("sum")
-    means = parts[["time", "cycle"]].mul(share, axis=0).groupby(chain_no).transform("sum")
-    x = parts.cycle - means.cycle
-    y = parts.time - means.time - x * parts.guess
-    between = pd.DataFrame({"sxx": x * x, "sxy": x * y, "syy": y * y}).mul(parts.n, axis=0)
-    parts = parts.assign(**means, **(parts[between.columns] + between))
-    summed = ["n_runs", "n", *between.columns]
-    return parts.groupby(chain_no).agg({c: "sum" if c in summed else "first" for c in parts})
-
-
-def _timing(chains: DataFrame) -> DataFrame:
-    """One period for all of a source's chains, with the epoch in the largest of them."""
-    variance = "(sum(syy) - pow(sum(sxy), 2) / sum(sxx)) / greatest(sum(n) - count(*) - 1, 1)"
-    sources = chains.groupBy(*_SOURCE).agg(
-        F.expr("sum(n) AS n_pulses"),
-        F.expr("sum(n_runs) AS n_runs"),
-        F.expr("guess + sum(sxy) / sum(sxx) AS period"),
-        F.expr(f"sqrt(abs({variance})) AS jitter"),
-        F.expr("sum(sxx) AS sxx"),
-        F.expr("max(struct(n, time, cycle, n_runs)) AS largest"),
+        clocks = materialize(clocks)
+        finished.append(clocks.where(~is_growing))
+        if not (n_growing := clocks.where(is_growing).count()):
+            return union_all(finished)
+        timed = spread_join(in_runs, clocks.where(is_growing), _SOURCE, lookup_rows=n_growing)
+        clocks = _regress(_put_on_clock(timed, timing))
+
+
+def _first_clocks(in_runs: DataFrame, timing: Timing) -> DataFrame:
+    """Start each clock at the longest run of the fullest stretch of time that it can bridge."""
+    unset = {"period": F.col("guess"), "n_linked_pulses": F.lit(0)}
+    rough = materialize(_regress(in_runs.withColumns(unset)).drop("epoch", "n_linked_pulses"))
+    stretch = F.expr(f"floor({TIME} * period_error / ({timing.max_cycle_error} * period * period))")
+    pulses = spread_join(in_runs, rough, _SOURCE).withColumn("stretch", stretch)
+    epoch = f"avg({TIME}) - (avg(cycle) - min(cycle)) * period"
+    runs = pulses.groupBy(*rough.columns, "stretch", "chain").agg(
+        F.expr(f"struct(count(*) AS n_linked_pulses, {epoch} AS epoch) AS run")
+    )
+    stretches = runs.groupBy(*rough.columns, "stretch").agg(
+        F.expr("struct(sum(run.n_linked_pulses) AS n, max(run) AS run) AS contents")
+    )
+    fullest = stretches.groupBy(*rough.columns).agg(F.max("contents").alias("contents"))
+    return fullest.select(*rough.columns, "contents.run.*")
+
+
+def _put_on_clock(pulses: DataFrame, timing: Timing) -> DataFrame:
+    """Move the rows that their source's clock predicts to chain 0, with the cycle that it counts."""
+    cycle = F.expr(f"rint(({TIME} - epoch) / period)")
+    error = F.abs(cycle) * F.col("period_error")
+    lateness = F.col(TIME) - F.col("epoch") - cycle * F.col("period")
+    allowed = F.when(F.isnull("chain"), timing.max_lone_error * F.col("jitter"))
+    allowed = allowed.otherwise(timing.max_cycle_error * F.col("period"))
+    fits = (error <= allowed) & (F.abs(lateness) <= timing.max_sigmas * F.hypot("jitter", error))
+    moved = {"chain": F.lit(0), "cycle": cycle}
+    return pulses.withColumns({c: F.when(fits, to).otherwise(F.col(c)) for c, to in moved.items()})
+
+
+def _regress(pulses: DataFrame, *summed: str) -> DataFrame:
+    """Correct each source's `period` by one slope over all its chains; the largest has the epoch."""
+    keys = [*_SOURCE, "period", "n_linked_pulses"]
+    sums = [f"regr_{s}({TIME} - cycle * period, cycle) AS {s}" for s in ("sxx", "sxy", "syy")]
+    sums += ["count(*) AS n_pulses", f"avg({TIME}) AS time", "avg(cycle) AS cycle"]
+    chains = pulses.groupBy(*keys, "chain").agg(*map(F.expr, sums), *_totals(*summed))
+    sources = chains.groupBy(*keys).agg(
+        *_totals("n_pulses", "sxx", "sxy", "syy", *summed),
+        F.expr("greatest(sum(n_pulses) - count(*) - 1, 1) AS freedom"),
+        F.expr("max(struct(n_pulses, time, cycle)) AS largest"),
+        F.expr("max(abs(time)) AS furthest"),
     )
-    epoch = "largest.time + (rint(largest.cycle) - largest.cycle) * period"
-    return sources.where(f"n_pulses >= {_MIN_RUN_LENGTH} * n_runs").selectExpr(
-        *_PLACE,
+    # Doubles resolve a time no better than the second term, even if the pulses are exact.
+    jitter = "greatest(sqrt(abs(syy - sxy * sxy / sxx) / freedom), 1e-15 * furthest)"
+    period = "(period + sxy / sxx)"
+    # A mean cycle is often a whole or a half, where rounding errors must not decide.
+    middle = "floor(largest.cycle + 1 / pi())"
+    return sources.where("sxx > 0").selectExpr(
+        *_SOURCE,
+        *summed,
         "n_pulses",
-        "n_runs",
-        "largest.n_runs AS n_linked_runs",
-        "period",
-        "jitter / sqrt(sxx) AS period_error",
-        f"{epoch} AS epoch",
-        f"pmod({epoch}, period) / period AS phase",
+        "n_linked_pulses AS n_linked_before",
+        "largest.n_pulses AS n_linked_pulses",
+        f"{period} AS period",
+        f"{jitter} / sqrt(sxx) AS period_error",
+        f"largest.time + ({middle} - largest.cycle) * {period} AS epoch",
+        f"{jitter} AS jitter",
+    )
+
+
+def _claim_pulses(
+    moments: DataFrame, in_runs: DataFrame, clocks: DataFrame, timing: Timing
+) -> DataFrame:
+    """The final fit of each source, to its runs and the lone pulses on its clock.
+
+    A pulse that several sources claim goes to the one with the most pulses in runs. A source that
+    loses half its claims is only the long misses or regular silences of another, and is left out.
+    """
+    offered = spread_join(moments, clocks, _PLACE)
+    offered = offered.join(in_runs.drop(TIME), [*_SOURCE, "seq_no"], "left")
+    claims = _put_on_clock(offered, timing).dropna(subset="chain")
+    rivals = Window.partitionBy(*_PLACE, "seq_no").orderBy(F.desc("n_pulses"), "guess")
+    claims = materialize(claims.withColumn("is_won", F.row_number().over(rivals) == 1))
+    genuine = claims.groupBy(*_SOURCE).agg(F.expr("2 * count_if(is_won) > count(*) AS is_genuine"))
+    fits = _regress(claims.where("is_won"), "n_blips", *AXES)
+    return fits.join(genuine.where("is_genuine"), _SOURCE, "semi").selectExpr(
+        REGION,
+        *(f"{axis} / n_blips AS {axis}" for axis in AXES),
+        *("n_blips", "n_pulses", "n_linked_pulses", "period", "period_error", "epoch"),
+        "pmod(epoch, period) / period AS phase",
         "jitter",
     )
