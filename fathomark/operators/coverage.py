@@ -6,6 +6,7 @@ All operators take `demand` as one (zip, quantity) row per code.
 from __future__ import annotations
 
 import math
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -53,15 +54,6 @@ class Reach(NamedTuple):
         reached = spread_join(self.edges, per_area, _AREA, lookup_rows=self.max_areas)
         return reached.groupBy("zip").agg(*sums)
 
-    def beyond(self, depots: list[int]) -> DataFrame:
-        """The codes that none of the codes `depots` reaches."""
-        codes, covered = self.codes, self.edges.where(F.col("zip").isin(depots)).drop("zip")
-        n_covered = len(depots) * self.max_areas
-        for area in (_PATCH_AREA, _PLACE_AREA):
-            codes = codes.selectExpr(*self.codes.columns, *area)
-            codes = spread_join(codes, covered, _AREA, "anti", lookup_rows=n_covered)
-        return codes.drop(*_AREA)
-
 
 def _memberships(codes: DataFrame, *columns: str) -> DataFrame:
     patch, place = (f"struct({', '.join(area)})" for area in (_PATCH_AREA, _PLACE_AREA))
@@ -142,21 +134,33 @@ def greedy_cover(
 ) -> DataFrame:
     """Pick depots one by one, each reaching the most positive demand that is still uncovered.
 
-    Ties go to the lowest code. Picking ends early when nothing is left to gain.
+    Ties go to the lowest code. Picking ends early when nothing is left to gain. Every code's gain is
+    worked out once. A pick then subtracts only the demand that it has newly covered.
     """
     codes, edges, max_areas = find_reach(zips, radius_m)
-    codes = materialize(codes.join(demand.where("quantity > 0"), "zip"))
-    edges = spread_join(edges, _memberships(codes), _AREA, "semi", lookup_rows=max_areas)
-    reach = Reach(codes, materialize(edges), 2 * codes.count())
+    waiting = _memberships(codes.join(demand.where("quantity > 0"), "zip"), "zip AS code", "quantity")
+    waiting = materialize(waiting)
+    look_up = partial(spread_join, lookup_rows=max_areas)
+    edges = materialize(look_up(edges, waiting, _AREA, "semi"))
+
+    def reached(members: DataFrame, sign: int) -> DataFrame:
+        per_area = members.groupBy(*_AREA).agg((sign * F.sum("quantity")).alias("quantity"))
+        return look_up(edges, per_area, _AREA).select("zip", "quantity")
 
-    depots, rows, covered = [], [], 0
+    changes, depots, rows, covered = reached(waiting, 1), [], [], 0
     while len(depots) < max_depots:
-        gains = reach.totals(reach.beyond(depots), "quantity")
+        gains = changes.groupBy("zip").agg(F.sum("quantity").alias("quantity"))
+        gains = materialize(gains.where("quantity > 0"))
         if (best := gains.orderBy(F.desc("quantity"), "zip").first()) is None:
             break
         depots.append(best.zip)
         covered += best.quantity
         rows.append((len(depots), best.zip, best.quantity, covered))
+        served = edges.where(F.col("zip").isin(depots))
+        served = spread_join(waiting, served, _AREA, lookup_rows=len(depots) * max_areas)
+        only_by_last = served.groupBy("code").agg(F.every(F.col("zip") == best.zip).alias("is_new"))
+        newly = look_up(waiting, only_by_last.where("is_new"), ["code"], "semi")
+        changes = gains.union(reached(newly, -1))
     schema = "round_no int, zip bigint, gained_quantity bigint, covered_quantity bigint"
     return literal_table(zips.sparkSession, rows, schema)
 

@@ -73,6 +73,11 @@ def _total() -> Column:
     return F.sum("quantity").alias("quantity")
 
 
+def orders_of(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """The orders of these customers, so that no others are shuffled to meet their lines."""
+    return spread_join(orders, customers.select("customer_id"), ["customer_id"], "semi")
+
+
 def customer_quantities(orders: DataFrame, details: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The `quantity` of each customer with a line, split by the order columns `by`."""
     per_order = details.groupBy("order_id").agg(_total())
@@ -103,6 +108,7 @@ def demand_by_zip(quantities: DataFrame, distances: DataFrame) -> DataFrame:
 
 def nearby_demand(distance_table: DataFrame, orders: DataFrame, details: DataFrame) -> DataFrame:
     """The same figures as `demand_by_zip`, for the customers of a stored distance table."""
+    orders = orders_of(distance_table, orders)
     ordering = distance_table.join(customer_quantities(orders, details), "customer_id")
     return ordering.groupBy("zip").agg(
         F.min("distance").alias("min_distance"), F.sum("quantity").alias("total_quantity")
@@ -135,12 +141,14 @@ def monthly_top_sites(
     k: int = 3,
 ) -> DataFrame:
     """The `k` best codes inside the radius in each month. Every line counts once."""
-    dated = orders.where("ordered_at IS NOT NULL").withColumn(
-        "order_month", F.expr("format_string('%04d-%02d', year(ordered_at), month(ordered_at))")
-    )
+    nearby = within_radius(zips, origin, radius_m)
+    codes = nearby.selectExpr("zip AS postal_code")
+    customers = spread_join(customers, codes, ["postal_code"], "semi")
+    month = F.expr("format_string('%04d-%02d', year(ordered_at), month(ordered_at))")
+    dated = orders_of(customers, orders.dropna(subset="ordered_at")).withColumn("order_month", month)
     demand = (
         code_quantities(customers, dated, details, by=["order_month"])
-        .join(code_distances(within_radius(zips, origin, radius_m)), "zip")
+        .join(code_distances(nearby), "zip")
         .withColumn("total_quantity", F.coalesce("quantity", F.lit(0)))
     )
     best = top_per_group(demand, ["order_month"], _best_first(), k, "site_rank")
