@@ -13,6 +13,7 @@ from fathomark.jobs import clusters, delivery, grids, ingest, regression, signal
 from fathomark.operators.delivery import DEPOT, RADIUS_M
 from fathomark.operators.grids import TOLERANCE
 from fathomark.operators.kmeans import KS
+from fathomark.operators.scoring import layouts
 from fathomark.operators.training import Recipe
 from fathomark.plans import clusters as cluster_queries
 from fathomark.plans import delivery as delivery_queries
@@ -65,7 +66,13 @@ def rank_sites(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def mine_signals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Find the repeating source in detection files, and write the text reports."""
-    return signals.mine_signals(spark, args.input, args.output)
+    candidates = None if args.discover else args.candidate or signals.CANDIDATES
+    return signals.mine_signals(spark, args.input, args.output, candidates)
+
+
+def discover_sources(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Find two candidates in detection files, report their boxes, and name the stronger one."""
+    return signals.discover_sources(spark, args.input, args.output, args.candidate or ())
 
 
 def load_detections(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -104,15 +111,23 @@ def export_projections(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train a network on feature and target files, and give its learning curves."""
-    return regression.train_and_evaluate(
-        spark, args.features, args.targets, args.output, _recipe(args)
-    )
+    recipe = _recipe(args).for_layout(*args.widths) if args.widths else _recipe(args)
+    paths = args.features, args.targets, args.output
+    return regression.train_and_evaluate(spark, *paths, recipe, widths_from_files=not args.widths)
+
+
+def train_layouts(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train one network for every pair of widths in the files, and give the predictions."""
+    paths = args.features, args.targets, args.output
+    return regression.train_every_layout(spark, *paths, _recipe(args))
 
 
 def fit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train a network on the table of samples, and give its predictions."""
     samples = read_table(spark, args.data, "training_samples")
-    return regression.fit_and_score(samples, args.output, _recipe(args))
+    if not (widths := args.widths or next(iter(layouts(samples)), None)):
+        raise ValueError("there are no training samples")
+    return regression.fit_and_score(samples, args.output, _recipe(args).for_layout(*widths))
 
 
 def fill_gaps(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -132,7 +147,8 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _recipe(args: Namespace) -> Recipe:
-    return Recipe(*args.widths, tuple(args.hidden), args.epochs, args.batch_size, args.seed)
+    settings = ("epochs", "batch_size", "seed", "shard_batches")
+    return Recipe(hidden=tuple(args.hidden), **{name: getattr(args, name) for name in settings})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -163,7 +179,12 @@ def _parser() -> argparse.ArgumentParser:
     sites.add_argument("--radius", type=float, default=RADIUS_M, help="in metres")
     sites.add_argument("--sites", type=int, default=3)
 
-    for run in (mine_signals, load_detections, load_points):
+    cell = {"type": float, "nargs": 3, "action": "append", "metavar": ("FREQ", "ASC", "DEC")}
+    mining = command(mine_signals, "input", "output").add_mutually_exclusive_group()
+    mining.add_argument("--discover", action="store_true", help="find candidates in the files")
+    for search in (mining, command(discover_sources, "input", "output")):
+        search.add_argument("--candidate", **cell, help="a cell to examine; may be repeated")
+    for run in (load_detections, load_points):
         command(run, "input", "output")
     command(merge_detections, "data", "input", "output")
     command(load_samples, "features", "targets", "output")
@@ -175,13 +196,15 @@ def _parser() -> argparse.ArgumentParser:
         discovery.add_argument("--seed", type=int, default=1)
 
     usual = Recipe()
-    for run, inputs in ((train, ["features", "targets"]), (fit, ["data"])):
-        trainer = command(run, *inputs, "output")
-        widths = (usual.n_features, usual.n_targets)
-        trainer.add_argument("--widths", type=int, nargs=2, default=widths, metavar=("IN", "OUT"))
+    trainers = [command(train, "features", "targets", "output"), command(fit, "data", "output")]
+    for trainer in trainers:
+        usage = "use only samples of these widths; by default they are taken from the data"
+        trainer.add_argument("--widths", type=int, nargs=2, metavar=("IN", "OUT"), help=usage)
+    for trainer in (*trainers, command(train_layouts, "features", "targets", "output")):
         trainer.add_argument("--hidden", type=int, nargs="+", default=usual.hidden)
         trainer.add_argument("--epochs", type=int, default=usual.epochs)
         trainer.add_argument("--batch-size", type=int, default=usual.batch_size)
+        trainer.add_argument("--shard-batches", type=int, default=usual.shard_batches)
         trainer.add_argument("--seed", type=int, default=usual.seed)
 
     filling = command(fill_gaps, "data", "output")

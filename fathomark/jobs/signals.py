@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from string import ascii_lowercase
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,25 +12,39 @@ from pyspark.sql import functions as F
 from fathomark.functions.text import format_cell_line, plain_decimal
 from fathomark.jobs.ingest import load_detections
 from fathomark.operators import cells
-from fathomark.operators.box_join import Box, box_filter
-from fathomark.operators.cells import AXES, FINE
-from fathomark.operators.refinement import SIGMA
+from fathomark.operators.box_join import Box, box_filter, in_named_boxes
+from fathomark.operators.cells import AXES, TIME
+from fathomark.operators.ordering import scan_groups
+from fathomark.operators.refinement import SIGMA, median_positions
 from fathomark.operators.relational import union_all
 from fathomark.sources.files import require_absent
 from fathomark.sources.sinks import write_text_report
-from fathomark.sources.workspace import materialize, pin
+from fathomark.sources.workspace import literal_table, materialize, pin
+
+Position = tuple[float, float, float]
+
+TIMES_PER_LINE = 100_000
 
 
 class Candidate(NamedTuple):
     """A suspected source: the cell in which it stood out, and the median position found there."""
 
-    cell: tuple[float, float, float]
-    centre: tuple[float, float, float]
+    cell: Position
+    centre: Position
 
     @property
     def wide_box(self) -> Box:
         """The box within 1 of the cell on every axis."""
-        return Box.around(self.cell, 1.0)
+        return Box.around(*self.reaches["wide"])
+
+    @property
+    def reaches(self) -> dict[str, tuple[Position, float]]:
+        """The middle and the half-width of each of its three boxes."""
+        return {
+            "wide": (self.cell, 1.0),
+            "three_sigma": (self.centre, 3 * SIGMA),
+            "one_sigma": (self.centre, SIGMA),
+        }
 
 
 # The two known candidates, as (frequency, ascension, declination).
@@ -66,39 +81,127 @@ def write_box_reports(
     return lines.join(totals, "report").drop("n_blips")
 
 
+def write_paged_reports(
+    boxed: DataFrame, names: Sequence[str], output_dir: str, times_per_line: int = TIMES_PER_LINE
+) -> None:
+    """Write the lines of `write_box_reports` for detections that `in_named_boxes` gave a `box`.
+
+    A fine cell with more than `times_per_line` times goes on in further lines, each with its own
+    count, so that no line grows with the data. Lines are in the order of cell and time.
+    """
+    keys = ["box", *AXES]
+    numbered = scan_groups(boxed, keys, [TIME], number="nth")
+    pages = numbered.groupBy(*keys, F.expr(f"(nth - 1) DIV {times_per_line} AS page_no")).agg(
+        F.count("*").alias("n_blips"), F.sort_array(F.collect_list(TIME)).alias("times")
+    )
+    line_text = format_cell_line(AXES, "n_blips", "times").alias("line_text")
+    lines = materialize(pages.select(*keys, "page_no", line_text))
+    for name in names:
+        own = lines.where(F.col("box") == name)
+        write_text_report(own, "line_text", f"{output_dir}/box_{name}", [*AXES, "page_no"])
+
+
 def count_around(detections: DataFrame, candidates: Mapping[str, Candidate]) -> DataFrame:
     """One row with each candidate's count in its wide box and within three and one sigma."""
-    boxes = {f"wide_{name}": candidate.wide_box for name, candidate in candidates.items()}
-    for label, multiple in (("three_sigma", 3), ("one_sigma", 1)):
-        for name, candidate in candidates.items():
-            boxes[f"{label}_{name}"] = Box.around(candidate.centre, multiple * SIGMA)
-    counts = [F.count_if(box.holds()).alias(name) for name, box in boxes.items()]
-    return cells.in_cells(detections, FINE).agg(*counts)
+    boxes = {
+        f"{kind}_{name}": Box.around(*candidate.reaches[kind])
+        for kind in ("wide", "three_sigma", "one_sigma")
+        for name, candidate in candidates.items()
+    }
+    counts = [F.count_if(F.col("box") == name).alias(name) for name in boxes]
+    return in_named_boxes(detections, boxes, "box").agg(*counts)
+
+
+def busiest_apart(counts: DataFrame, n: int = 2) -> list[Position]:
+    """The `n` busiest of the stored counted cells, passing over those that touch an earlier one."""
+    found = []
+    while len(found) < n and (busiest := cells.top_cell(counts).select(*AXES).first()):
+        found.append(tuple(busiest))
+        counts = counts.where(~Box.around(busiest, 1.0).holds())
+    return found
+
+
+def locate_candidates(detections: DataFrame, suspects: Sequence[Position]) -> list[Candidate]:
+    """Centre each of a few cells on the median of its wide box. One with an empty box stays put."""
+    wide = {str(n): Candidate(cell, cell).wide_box for n, cell in enumerate(suspects)}
+    medians = median_positions(in_named_boxes(detections, wide, "box"), ["box"]).collect()
+    centres = {int(name): tuple(centre) for name, *centre in medians}
+    return [Candidate(cell, centres.get(n, cell)) for n, cell in enumerate(suspects)]
+
+
+def _load_and_count(
+    spark: SparkSession, input_path: str, output_dir: str
+) -> tuple[DataFrame, DataFrame]:
+    """The detections of raw files and the stored periods of their cells, which are reported."""
+    require_absent(spark, output_dir)
+    lines = load_detections(spark, input_path, output_dir)
+    detections = cells.sound_detections(lines).select(*AXES, TIME)
+    periods = materialize(cells.cell_periods(detections))
+    write_cell_count_report(periods, f"{output_dir}/cell_counts")
+    return detections, periods
 
 
 def mine_signals(
     spark: SparkSession,
     input_path: str,
     output_dir: str,
-    candidates: Mapping[str, Candidate] = CANDIDATES,
+    candidates: Mapping[str, Candidate] | Sequence[Position] | None = CANDIDATES,
 ) -> DataFrame:
     """From raw detection files to one row: the busiest cell, its period and the candidates' counts.
 
+    `candidates` may also be bare cells, or None for the two busiest that lie apart. Those are
+    centred on their medians, and named a, b, and so on.
+
     The new `output_dir` receives the typed `detections`, the `quarantine`, the text reports
-    `cell_counts` and `busiest_cell_gaps`, and a report `box_NAME` per candidate.
+    `cell_counts` and `busiest_cell_gaps`, and a paged report `box_NAME` per candidate.
     """
-    require_absent(spark, output_dir)
-    lines = load_detections(spark, input_path, output_dir)
-    detections = cells.sound_detections(lines).select(*AXES, cells.TIME)
-
-    periods = materialize(cells.cell_periods(detections))
-    write_cell_count_report(periods, f"{output_dir}/cell_counts")
+    detections, periods = _load_and_count(spark, input_path, output_dir)
+    if not isinstance(candidates, Mapping):
+        located = locate_candidates(detections, candidates or busiest_apart(periods))
+        candidates = dict(zip(ascii_lowercase[: len(located)], located, strict=True))
     busiest = pin(cells.top_cell(periods))
     gaps = cells.pulse_train(detections, busiest).where("gap IS NOT NULL")
     write_text_report(gaps, plain_decimal("gap"), f"{output_dir}/busiest_cell_gaps", ["seq_no"])
-    wide_boxes = {name: candidate.wide_box for name, candidate in candidates.items()}
-    write_box_reports(detections, wide_boxes, output_dir)
+    wide = {name: candidate.wide_box for name, candidate in candidates.items()}
+    write_paged_reports(in_named_boxes(detections, wide, "box"), list(wide), output_dir)
 
-    counts = count_around(detections, candidates).first().asDict()
+    counts = count_around(detections, candidates).first().asDict() if candidates else {}
     counts = [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]
     return busiest.select(*AXES, "n_blips", "mean_gap", *counts)
+
+
+def discover_sources(
+    spark: SparkSession, input_path: str, output_dir: str, suspects: Sequence[Position] = ()
+) -> DataFrame:
+    """From raw detection files to the strongest source, on a sky of which nothing is known.
+
+    The candidates are the cells `suspects`, or else the two busiest that lie apart. Each gets three
+    rows, for its boxes 'wide', 'three_sigma' and 'one_sigma': the box's middle, `n_blips`,
+    `n_fine_cells` and `mean_gap`. The first candidate with the most detections within three sigma
+    `is_strongest`.
+
+    The new `output_dir` receives the typed `detections`, the `quarantine`, the text report
+    `cell_counts`, and a paged report such as `box_1_wide` for each box.
+    """
+    detections, periods = _load_and_count(spark, input_path, output_dir)
+    candidates = locate_candidates(detections, suspects or busiest_apart(periods))
+    boxes, rows = {}, []
+    for number, candidate in enumerate(candidates, 1):
+        for kind, (middle, half_width) in candidate.reaches.items():
+            boxes[f"{number}_{kind}"] = Box.around(middle, half_width)
+            rows.append((f"{number}_{kind}", number, kind, *middle))
+    boxed = materialize(in_named_boxes(detections, boxes, "box"))
+    write_paged_reports(boxed, list(boxes), output_dir)
+
+    fine_cells = boxed.groupBy("box", *AXES).agg(*cells.time_span()).groupBy("box")
+    figures = fine_cells.agg(*cells.merged_time_span(), F.count("*").alias("n_fine_cells"))
+    schema = f"box string, candidate_no int, box_name string, {' double, '.join(AXES)} double"
+    figures = literal_table(spark, rows, schema).join(figures, "box", "left")
+    figures = pin(figures.fillna(0, ["n_blips", "n_fine_cells"]))
+    ranking = figures.where("box_name = 'three_sigma'").orderBy(F.desc("n_blips"), "candidate_no")
+    is_strongest = F.col("candidate_no").isin([row.candidate_no for row in ranking.take(1)])
+    return figures.select(
+        *("candidate_no", "box_name", *AXES, "n_blips", "n_fine_cells"),
+        cells.mean_gap(),
+        is_strongest.alias("is_strongest"),
+    )

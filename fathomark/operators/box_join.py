@@ -8,8 +8,10 @@ few detections that it doesn't hold, and even a box of the whole sky is a bounde
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -73,6 +75,14 @@ def box_filter(detections: DataFrame, box: Box) -> DataFrame:
     return _fine(detections, near=box).where(box.holds())
 
 
+def in_named_boxes(detections: DataFrame, boxes: Mapping[str, Box], name: str) -> DataFrame:
+    """For a few boxes, in one scan: a row per detection and box that holds it, called `name`."""
+    near_any = reduce(or_, (box.holds(margin=10.0**-FINE) for box in boxes.values()), F.lit(False))
+    labels = [F.when(box.holds(), label) for label, box in boxes.items()]
+    holder = F.explode(F.array(*labels).cast("array<string>"))
+    return _fine(detections.where(near_any)).withColumn(name, holder).dropna(subset=name)
+
+
 def _fine(detections: DataFrame, near: Box | None = None) -> DataFrame:
     if near is not None:
         # Unlike a test on the rounded values, this slightly wider one reaches the scan.

@@ -114,7 +114,7 @@ def robust_box_periods(
     The median is the lower middle gap, and `n_regular` counts the gaps that differ from it by at
     most the share `tolerance`.
     """
-    times = in_regions(detections, boxes).select(REGION, TIME)
+    times = materialize(in_regions(detections, boxes).select(REGION, TIME))
     # A repeated time has a gap of 0, and a region's first time has none.
     gaps = with_gaps(times, [REGION]).where("gap IS NULL OR gap > 0")
     gaps = materialize(gaps.select(REGION, TIME, "gap"))

@@ -35,7 +35,7 @@ from fathomark.operators.cells import (
     top_cell,
 )
 from fathomark.operators.medians import group_medians
-from fathomark.operators.neighbours import peak_cells
+from fathomark.operators.neighbours import SOURCE, peak_cells
 from fathomark.operators.relational import compute_once, union_all
 from fathomark.operators.skew import oversized_groups, spread_join
 from fathomark.sources.workspace import materialize, pin
@@ -45,6 +45,9 @@ SIGMA = 0.1
 
 CENTRE = [f"centre_{axis}" for axis in AXES]
 _MEDIAN = [f"median_{axis}" for axis in AXES]
+_ORIGIN = [f"origin_{axis}" for axis in AXES]
+# A walk is given the detections for so many moves of the greatest possible length.
+_MOVES_PER_GATHER = 2
 
 
 def _steps(distance: float) -> int:
@@ -77,6 +80,11 @@ def _rounded_medians(
     return group_medians(rows, keys, AXES, size).selectExpr(*keys, size, *rounded)
 
 
+def median_positions(fine: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's median on every axis, rounded to a fine cell, from fine coordinates."""
+    return from_steps(_rounded_medians(in_steps(fine), keys, AXES, "_size"), AXES).drop("_size")
+
+
 def box_centres(boxes: DataFrame) -> DataFrame:
     """Each `box_id` with the decimal midpoint of its bounds; null for an unsound box."""
     centres = []
@@ -149,51 +157,95 @@ def source_catalog(
     detections: DataFrame, min_blips: int = 10, half_width: float = 1.0, sigma: float = SIGMA
 ) -> DataFrame:
     """Refine every cell of at least `min_blips` detections that no touching cell outdoes."""
-    peaks = materialize(peak_cells(cell_counts(detections).where(F.col("n_blips") >= min_blips)))
+    peaks = _peaks(detections, min_blips)
     return refine_cells(detections, peaks, half_width, sigma).drop("n_wide", "n_one_sigma")
 
 
+def _peaks(detections: DataFrame, min_blips: int) -> DataFrame:
+    busy = materialize(cell_counts(detections).where(F.col("n_blips") >= min_blips))
+    return materialize(peak_cells(busy))
+
+
+def crossmatch(
+    new: DataFrame,
+    archive: DataFrame,
+    keys: Sequence[str],
+    min_blips: int = 10,
+    half_width: float = 1.0,
+    radius: float = 3 * SIGMA,
+) -> DataFrame:
+    """For each of the stored `new` detections, its `keys` and the cell of the nearest known source.
+
+    The sources are those of the archive's `source_catalog`, at their medians. Only those within
+    `radius` on every axis count; ties go to the smallest cell, and without any the cell is null.
+    """
+    peaks = _peaks(archive, min_blips).withColumns(_to_steps(AXES)).select(*AXES, *CENTRE)
+    around = _gather(archive, peaks.toDF(*SOURCE, *CENTRE), half_width).select(*SOURCE, *AXES)
+    sources = materialize(_rounded_medians(materialize(around), SOURCE, CENTRE, "_size"))
+    squared = F.expr(" + ".join(f"pow({axis} - {at}, 2)" for axis, at in zip(AXES, CENTRE)))
+    offers = _gather(new, sources, radius).select(*keys, F.struct(squared, *SOURCE).alias("offer"))
+    # Every detection takes part once without an offer, which saves joining the matches back.
+    offers = offers.unionByName(new.select(*keys), allowMissingColumns=True)
+    nearest = offers.groupBy(*keys).agg(F.min("offer").alias("offer"))
+    return nearest.select(*keys, *(f"offer.{name}" for name in SOURCE))
+
+
 def recentre_boxes(
     detections: DataFrame, boxes: DataFrame, radius: float = 3 * SIGMA, max_moves: int = 10
 ) -> DataFrame:
     """From each box's median, keep moving to the median of the detections within `radius`.
 
     Returns the last centre, `n_moves`, and `n_blips` within the radius, for every box that holds
-    a detection. A move is at most one radius long, so one join gathers all the detections that a
-    walk can meet. Walks that fit a task then finish there; the others go a move at a time.
+    a detection. One join gathers the detections around each start, and most walks end among those.
+    The few that go further pause, and the detections around their new places are gathered.
     """
     inside = materialize(in_steps(in_regions(detections, boxes)).drop(TIME))
-    starts = materialize(_rounded_medians(inside, [REGION], CENTRE, "_size").drop("_size"))
-    near = materialize(_gather(detections, starts, radius * (max_moves + 1)).drop(TIME))
+    starts = _rounded_medians(inside, [REGION], CENTRE, "_size").drop("_size")
+    walking, finished = materialize(starts.withColumn("n_moves", F.lit(0))), []
+    while not finished or not walking.isEmpty():
+        walked = materialize(_walk_nearby(detections, walking, radius, max_moves))
+        finished.append(walked.where("n_blips IS NOT NULL"))
+        walking = walked.where("n_blips IS NULL").drop("n_blips")
+    return for_each_box(boxes, from_steps(union_all(finished), CENTRE), "inner")
+
+
+def _walk_nearby(
+    detections: DataFrame, starts: DataFrame, radius: float, max_moves: int
+) -> DataFrame:
+    """Each walk's end, or with a null `n_blips`, the place where it left the gathered detections.
+
+    Walks that fit a task go there; the others go a move at a time.
+    """
+    near = materialize(_gather(detections, starts, radius * (_MOVES_PER_GATHER + 1)).drop(TIME))
     # The median of a wide box may have no detection anywhere near it, and then it stays.
     stranded = starts.join(near.select(REGION).distinct(), REGION, "anti")
-    walks = [stranded.selectExpr("*", "0 AS n_moves", "0L AS n_blips")]
+    walks = [stranded.selectExpr("*", "0L AS n_blips")]
     if (crowded := oversized_groups(near, [REGION])) is not None:
         of_crowded = partial(spread_join, lookup=crowded, keys=[REGION])
-        around = materialize(of_crowded(near.drop(*CENTRE), how="semi"))
+        around = materialize(of_crowded(near.select(REGION, *AXES), how="semi"))
         walks += _walk_in_step(around, of_crowded(starts, how="semi"), radius, max_moves)
         near = of_crowded(near, how="anti")
-    walks.append(_walk_alone(near, radius, max_moves))
-    return for_each_box(boxes, from_steps(union_all(walks), CENTRE), "inner")
+    return union_all([*walks, _walk_alone(near, radius, max_moves)])
 
 
 def _walk_alone(near: DataFrame, radius: float, max_moves: int) -> DataFrame:
-    """Finish each region's walk inside one task."""
+    """Walk each region inside one task."""
 
     def walk(rows: pa.Table, region: np.ndarray) -> pa.Table:
         firsts = rows.take(group_starts(region))
-        points, centres = stack_columns(rows, AXES), stack_columns(firsts, CENTRE)
-        n_moves = np.zeros(len(centres), np.int32)
+        points, origins = stack_columns(rows, AXES), stack_columns(firsts, CENTRE)
+        centres, n_moves = origins.copy(), firsts["n_moves"].to_numpy().copy()
         while True:
+            has_left = np.abs(centres - origins).max(axis=1) > _steps(_MOVES_PER_GATHER * radius)
             close = np.abs(points - centres[region]).max(axis=1) <= _steps(radius)
             medians = np.rint(pd.DataFrame(points[close]).groupby(region[close]).median())
             elsewhere = (medians != centres[medians.index]).any(axis=1)
-            moves = medians[elsewhere & (n_moves[medians.index] < max_moves)]
+            moves = medians[elsewhere & ((n_moves < max_moves) & ~has_left)[medians.index]]
             if moves.empty:
                 break
             centres[moves.index] = moves
             n_moves[moves.index] += 1
-        n_blips = np.bincount(region[close], minlength=len(centres))
+        n_blips = pa.array(np.bincount(region[close], minlength=len(centres)), mask=has_left)
         figures = {**dict(zip(CENTRE, centres.T)), "n_moves": n_moves, "n_blips": n_blips}
         return pa.table({REGION: firsts[REGION], **figures})
 
@@ -206,17 +258,20 @@ def _walk_in_step(
     near: DataFrame, walking: DataFrame, radius: float, max_moves: int
 ) -> list[DataFrame]:
     """Move all regions together by distributed medians; give those that stop after each move."""
-    finished = []
+    stopped, figures = [], [REGION, *CENTRE, "n_moves"]
     stays = " AND ".join(f"{centre} = {median}" for centre, median in zip(CENTRE, _MEDIAN))
-    for n_moves in range(max_moves + 1):
-        if not (n_walking := walking.count()):
-            break
+    ends = F.expr(f"n_moves >= {max_moves} OR n_blips = 0 OR ({stays})")
+    offsets = ", ".join(f"abs({centre} - {origin})" for centre, origin in zip(CENTRE, _ORIGIN))
+    has_left = F.expr(f"greatest({offsets}) > {_steps(_MOVES_PER_GATHER * radius)}")
+    step = {"n_moves": F.col("n_moves") + 1, **dict(zip(CENTRE, map(F.col, _MEDIAN)))}
+    walking = walking.withColumns(dict(zip(_ORIGIN, map(F.col, CENTRE))))
+    while n_walking := walking.count():
         close = spread_join(near, walking, [REGION], lookup_rows=n_walking)
         close = close.where(_within(CENTRE, radius))
         medians = _rounded_medians(close, [REGION], _MEDIAN, "n_blips")
         moves = materialize(walking.join(medians, REGION, "left").fillna(0, ["n_blips"]))
-        stops = F.lit(n_moves == max_moves) | F.expr(f"n_blips = 0 OR ({stays})")
-        figures = [REGION, *CENTRE, F.lit(n_moves).alias("n_moves"), "n_blips"]
-        finished.append(moves.where(stops).select(*figures))
-        walking = moves.where(~stops).select(REGION, *_MEDIAN).toDF(REGION, *CENTRE)
-    return finished
+        moved = moves.where(~ends).withColumns(step).select(*walking.columns)
+        stopped.append(moves.where(ends).select(*figures, "n_blips"))
+        stopped.append(moved.where(has_left).selectExpr(*figures, "bigint(NULL) AS n_blips"))
+        walking = moved.where(~has_left)
+    return stopped

@@ -9,12 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from fathomark.functions import text
 from fathomark.jobs import signals as jobs
 from fathomark.jobs.signals import CANDIDATES
-from fathomark.operators import box_join, boxes, cells, neighbours, pulses, refinement, relational
+from fathomark.operators import (
+    box_join,
+    boxes,
+    cells,
+    neighbours,
+    parsing,
+    pulses,
+    refinement,
+    relational,
+)
 from fathomark.operators.cells import AXES, FINE
-from fathomark.plans.inputs import restore_files
+from fathomark.plans.inputs import archived_lines, restore_files
 from fathomark.sources import catalog
 from fathomark.sources.tables import read_table, read_tables
-from fathomark.sources.workspace import scratch_path
+from fathomark.sources.workspace import materialize, scratch_path
 
 
 def _detections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +40,19 @@ def mine_radio_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.mine_signals(spark, folder, scratch_path(spark, "signals"))
 
 
+def discover_radio_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signal search on an unknown sky: two candidates from the files, and the stronger one."""
+    folder = restore_files(spark, data_dir, "blips")
+    return jobs.discover_sources(spark, folder, scratch_path(spark, "sources"))
+
+
+def crossmatch_new_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's nearest source for every delivered detection, or none if it is unexplained."""
+    parsed = parsing.parse_detections(archived_lines(spark, data_dir, "blips"))
+    new = materialize(parsing.good_detections(parsed))
+    return refinement.crossmatch(new, _detections(spark, data_dir), ["batch_id", "line_no"])
+
+
 def quantize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound detection, with its coordinates rounded to its fine cell."""
     return cells.in_cells(_detections(spark, data_dir), FINE)
@@ -53,8 +75,9 @@ def top_cell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detection times of the cell in which the first known candidate stood out."""
-    cell = dict(zip(AXES, CANDIDATES["a"].cell))
-    return relational.select_group(cells.in_cells(_detections(spark, data_dir)), cell, [cells.TIME])
+    cell = CANDIDATES["a"].cell
+    nearby = cells.in_cells(cells.near_cell(_detections(spark, data_dir), cell))
+    return relational.select_group(nearby, dict(zip(AXES, cell)), [cells.TIME])
 
 
 def cell_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -177,6 +177,36 @@ FROM (SELECT * FROM cells ORDER BY {_BUSIEST_FIRST} LIMIT 1), (
 ) counts
 """
 
+DISCOVERED_SOURCES = f"""{_blips(f"({DETECTION_LINES})")}, busiest AS (
+    SELECT * FROM cells ORDER BY {_BUSIEST_FIRST} LIMIT 1
+), runner_up AS (
+    SELECT * FROM cells x WHERE NOT EXISTS (FROM busiest y WHERE {_TOUCH})
+    ORDER BY {_BUSIEST_FIRST} LIMIT 1
+), candidates AS (
+    SELECT candidate_no, frequency * 1e5 AS cf, ascension * 1e5 AS ca, declination * 1e5 AS cd
+    FROM (SELECT 1 AS candidate_no, * FROM busiest UNION ALL SELECT 2, * FROM runner_up)
+), medians AS (
+    SELECT candidate_no, {_ROUNDED_MEDIANS}
+    FROM candidates JOIN blips ON {_near("cf", "ca", "cd", 100000)}
+    GROUP BY candidate_no
+), boxes AS (
+    SELECT *, 'wide' AS box_name, 100000 AS reach FROM candidates
+    UNION ALL SELECT *, 'three_sigma', 30000 FROM medians
+    UNION ALL SELECT *, 'one_sigma', 10000 FROM medians
+), figures AS (
+    SELECT candidate_no, box_name, cf / 1e5 + 0e0 AS frequency, ca / 1e5 + 0e0 AS ascension,
+           cd / 1e5 + 0e0 AS declination, count(f) AS n_blips,
+           count(DISTINCT (f, a, d)) FILTER (f IS NOT NULL) AS n_fine_cells, {_MEAN_GAP} AS mean_gap
+    FROM boxes LEFT JOIN blips ON {_near("cf", "ca", "cd", "reach")}
+    GROUP BY candidate_no, box_name, cf, ca, cd
+)
+SELECT *, candidate_no = (
+    SELECT candidate_no FROM figures WHERE box_name = 'three_sigma'
+    ORDER BY n_blips DESC, candidate_no LIMIT 1
+) AS is_strongest
+FROM figures
+"""
+
 _REFINED = f"""points AS (SELECT f, a, d, obs_time FROM blips), centred AS (
     SELECT {_CELL}, n_blips, count(*) AS n_wide, {_ROUNDED_MEDIANS}
     FROM candidates JOIN points
@@ -205,6 +235,26 @@ SOURCE_CATALOG = f"""{_BLIPS}, busy AS (
 SELECT * EXCLUDE (n_wide, n_one_sigma) FROM refined
 """
 
+NEAREST_KNOWN_SOURCES = f"""
+WITH sources AS (
+    SELECT frequency AS source_frequency, ascension AS source_ascension,
+           declination AS source_declination, round(median_frequency * 1e5) AS mf,
+           round(median_ascension * 1e5) AS ma, round(median_declination * 1e5) AS md
+    FROM ({SOURCE_CATALOG})
+), delivered AS (
+    SELECT batch_id, line_no, {_steps(_decimal("frequency"))} AS f,
+           {_steps(_decimal("ascension"))} AS a, {_steps(_decimal("declination"))} AS d
+    FROM ({DETECTION_LINES}) WHERE status = 'ok'
+)
+SELECT batch_id, line_no, source_frequency, source_ascension, source_declination
+FROM delivered LEFT JOIN sources ON {_near("mf", "ma", "md", 30000)}
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY batch_id, line_no
+    ORDER BY (f - mf) ** 2 + (a - ma) ** 2 + (d - md) ** 2,
+             source_frequency, source_ascension, source_declination
+)
+"""
+
 MERGED_SOURCES = f"""{_BLIPS}, dense AS MATERIALIZED (
     SELECT {_CELL}, n_blips, row_number() OVER (ORDER BY {_CELL}) AS id
     FROM cells WHERE n_blips >= 3

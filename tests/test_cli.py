@@ -1,6 +1,7 @@
 import pytest
 
 from fathomark import cli
+from fathomark.sources.models import load_network
 from tests.support import rows_of
 
 
@@ -25,3 +26,21 @@ def test_queries_run_by_name_and_all_are_described(spark, odd_dir, capsys):
         cli.main(["query", "--help"])
     assert "The cell with the most detections." in capsys.readouterr().out
     assert all(function.__doc__ for function in {**cli.QUERIES, **cli.STREAMS}.values())
+
+
+def test_training_takes_its_widths_from_the_headers(spark, tmp_path):
+    (tmp_path / "x.csv").write_text("\n".join(["a,b", *(f"{n},{n % 3}" for n in range(10))]))
+    (tmp_path / "y.csv").write_text("\n".join(["y", *map(str, range(10))]))
+    paths = [str(tmp_path / name) for name in ("x.csv", "y.csv", "out")]
+    cli.main(["train", *paths, *"--hidden 4 --epochs 2".split()])
+    network = load_network(spark.read.parquet(f"{tmp_path}/out/network"), "trained")
+    assert network.sizes == (2, 4, 1)
+
+
+@pytest.mark.parametrize("options", ["--discover", "--candidate 777 12 -30"])
+def test_mining_measures_a_source_anywhere_in_the_sky(spark, tmp_path, options):
+    (tmp_path / "blips.dat").write_text("\n".join(f"12.4 -30.2 {3 * n} 777.4" for n in range(5)))
+    paths = [str(tmp_path / name) for name in ("blips.dat", "out")]
+    cli.main(["mine-signals", *paths, *options.split(), "--save", f"{tmp_path}/summary"])
+    summary = spark.read.parquet(f"{tmp_path}/summary")
+    assert rows_of(summary, ["mean_gap", "wide_a", "one_sigma_a"]) == [(3.0, 5, 5)]

@@ -1,10 +1,13 @@
 """Properties of the physical plans that decide how the queries behave on large data."""
 
 import re
+from itertools import takewhile
 
 import pytest
 
+from fathomark.jobs.signals import CANDIDATES, count_around
 from fathomark.plans import clusters, delivery, grids, signals
+from fathomark.sources.tables import read_table
 from tests.support import plan_of
 
 
@@ -43,6 +46,7 @@ def test_shuffle_counts(spark, odd_dir, query, most):
     ("query", "pushed"),
     [
         (signals.box_filter, "GreaterThanOrEqual(frequency,4446.99"),
+        (signals.select_group, "GreaterThanOrEqual(frequency,4447.5"),
         (delivery.within_radius, "GreaterThanOrEqual(lat,41.46"),
     ],
 )
@@ -51,6 +55,20 @@ def test_ranges_reach_the_scan(spark, odd_dir, capsys, query, pushed):
     assert pushed in capsys.readouterr().out
 
 
+def test_counts_around_candidates_scan_only_their_boxes(spark, odd_dir, capsys):
+    count_around(read_table(spark, odd_dir, "detections"), CANDIDATES).explain("formatted")
+    assert re.search(r"PushedFilters.*GreaterThanOrEqual\(frequency,3029.99", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("query", [delivery.rank_delivery_sites, delivery.monthly_top_sites])
+def test_orders_are_narrowed_to_the_radius_before_they_meet_their_lines(spark, odd_dir, query):
+    plan = query(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    (at,) = [n for n, line in enumerate(plan) if "Join Inner, (order_id" in line]
+    depth = plan[at].index("Join")
+    inputs = takewhile(lambda line: not line[:depth].strip(" :"), plan[at + 1 :])
+    assert any("Join LeftSemi, (customer_id" in line for line in inputs)
+
+
 def test_top_rows_per_group_are_cut_before_the_shuffle(spark, odd_dir):
     plan = plan_of(clusters.cluster_outliers(spark, odd_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)

@@ -41,6 +41,8 @@ STATEMENTS = {
     ingest.audit_training_files: ingest_sql.TRAINING_FILE_AUDIT,
     ingest.merge_new_detections: ingest_sql.MERGED_CELL_STATISTICS,
     signals.mine_radio_signals: signals_sql.SIGNAL_SUMMARY,
+    signals.discover_radio_sources: signals_sql.DISCOVERED_SOURCES,
+    signals.crossmatch_new_detections: signals_sql.NEAREST_KNOWN_SOURCES,
     signals.quantize: signals_sql.FINE_DETECTIONS,
     signals.cell_counts: signals_sql.CELL_COUNTS,
     signals.rank_cells: signals_sql.RANKED_CELLS,
@@ -89,6 +91,7 @@ MAIN_QUERIES = [
     delivery.site_catchment_demand,
     ingest.ingest_training_csv,
     signals.mine_radio_signals,
+    signals.crossmatch_new_detections,
     signals.find_repeating_source,
     signals.refine_candidates,
     signals.box_medians,
@@ -114,6 +117,9 @@ def test_on_sample_tables(spark, data_dir, query):
     [
         delivery.customer_order_lines,
         delivery.site_catchment_demand,
+        delivery.rank_delivery_sites,
+        delivery.greedy_depot_cover,
+        signals.crossmatch_new_detections,
         signals.box_timelines,
         signals.unboxed_candidates,
         signals.robust_box_periods,

@@ -58,6 +58,44 @@ def test_mining_writes_ordered_reports_and_refuses_to_replace_them(spark, tmp_pa
         jobs.mine_signals(spark, str(tmp_path / "blips.dat"), str(output))
 
 
+def test_discovery_reports_all_six_boxes(spark, tmp_path):
+    # Made-up detections: a source on a cell edge, whose second cell is no candidate, and another.
+    lines = ["10.45 5 1 100"] * 4 + ["10.55 5 2 100"] * 3 + ["50 5 3 100", "50.25 5 7 100"]
+    (tmp_path / "blips.dat").write_text("\n".join(lines))
+    paths = str(tmp_path / "blips.dat"), str(tmp_path / "out")
+    found = jobs.discover_sources(spark, *paths).where("box_name = 'one_sigma'")
+    columns = ["candidate_no", "ascension", "n_blips", "is_strongest"]
+    assert rows_of(found, columns) == [(1, 10.45, 7, True), (2, 50.125, 0, False)]
+    sizes = {folder.name: len(report_lines(folder)) for folder in tmp_path.glob("out/box_*")}
+    assert sizes.pop("box_2_one_sigma") == 0 and list(sizes.values()) == [2] * 5
+    with pytest.raises(FileExistsError):
+        jobs.discover_sources(spark, *paths)
+
+
+def test_files_without_a_detection_give_no_candidates(spark, tmp_path):
+    (tmp_path / "blips.dat").write_text("n/a")
+    assert jobs.discover_sources(spark, f"{tmp_path}/blips.dat", f"{tmp_path}/a").isEmpty()
+    assert jobs.mine_signals(spark, f"{tmp_path}/blips.dat", f"{tmp_path}/b", None).isEmpty()
+
+
+def test_a_hot_fine_cell_is_reported_in_ordered_lines_across_part_files(spark, tmp_path, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [(1.0, 1.0, float(time), 1.0) for time in random.Random(1).sample(range(99), 99)]
+    boxed = table(spark, "detections", rows).selectExpr("*", "'hot' AS box")
+    jobs.write_paged_reports(boxed, ["hot"], str(tmp_path), times_per_line=2)
+    assert len(list(tmp_path.glob("box_hot/part-*"))) > 1
+    pages = [list(map(float, range(99)))[at : at + 2] for at in range(0, 99, 2)]
+    expected = [f"(1.0, 1.0, 1.0): Count = {len(page)}, Times = {page}" for page in pages]
+    assert report_lines(tmp_path / "box_hot") == expected
+
+
+def test_a_centre_goes_on_beyond_the_detections_that_were_gathered_first(spark, tmp_path, any_limits):
+    land(tmp_path, "detections", [(1.0, 1.0, 0.0, 0.29 * n) for n in range(5) for _ in range(3**n)])
+    land(tmp_path, "search_boxes", [(1, -0.1, 0.1, 0.0, 2.0, 0.0, 2.0)])
+    walked = signals.recentre_boxes(spark, str(tmp_path))
+    assert rows_of(walked, ["centre_frequency", "n_moves", "n_blips"]) == [(1.16, 4, 108)]
+
+
 def test_a_centre_climbs_a_slope_for_ten_moves_at_most(spark, tmp_path):
     land(tmp_path, "detections", [(1.0, 1.0, 0.0, round(n**0.25, 5)) for n in range(1, 900)])
     land(tmp_path, "search_boxes", [(1, 1.5, 2.5, 0.0, 2.0, 0.0, 2.0)])
@@ -74,7 +112,7 @@ def test_refinement_reunites_a_source_on_a_cell_edge(spark):
     assert rows_of(refined, columns) == [(1, 8, 50.0, 8), (2, 6, 10.5, 12)]
 
 
-def test_periods_and_phases_survive_misses_silences_and_background(spark, any_limits):
+def test_periods_and_phases_survive_misses_silences_and_background(spark, request):
     draw = random.Random(3)
 
     def blip(place, time):
@@ -95,12 +133,36 @@ def test_periods_and_phases_survive_misses_silences_and_background(spark, any_li
     boxes = [(1, 490.0, 530.0, 0.0, 50.0, 19.0, 21.0), (2, 899.0, 901.0, 79.0, 81.0, 19.0, 21.0)]
 
     tables = table(spark, "detections", rows), table(spark, "search_boxes", boxes)
-    fits = pulses.fit_pulse_periods(*tables).orderBy("period").collect()
+    result = pulses.fit_pulse_periods(*tables)
+    only_noise, *fits = result.orderBy("period").collect()
+    assert (only_noise.box_id, only_noise.period, only_noise.n_unexplained) == (2, None, 100)
     assert [fit.box_id for fit in fits] == [1, 1, 1]
     for fit, (period, epoch) in zip(fits, planted.items()):
         assert abs(fit.period - period) < 5 * fit.period_error < 1e-6
         assert abs((fit.epoch - epoch + period / 2) % period - period / 2) < 0.001
         assert fit.jitter == pytest.approx(0.002, rel=0.3)
+        assert 95 <= fit.n_unexplained <= 100
+    assert sum(fit.n_blips for fit in fits) + fits[0].n_unexplained == len(rows) - 101
+
+    usual = result.toArrow()
+    request.getfixturevalue("tight_limits")
+    assert_same(pulses.fit_pulse_periods(*tables), usual, tolerance=1e-6)
+
+
+def test_drifting_and_seldom_caught_sources_are_found_whole(spark):
+    draw = random.Random(7)
+    drifting = [(5.0, 5.0, 100 + 2.5 * cycle, 500 + 0.5 * cycle) for cycle in range(400)]
+    cycles = [cycle for cycle in range(20_000) if draw.random() < 0.04]
+    seldom = [(50.0, 5.0, draw.gauss(0.8 * cycle, 0.002), 900.0) for cycle in cycles]
+    boxes = [(1, 499.0, 701.0, 4.0, 6.0, 4.0, 6.0), (2, 899.0, 901.0, 49.0, 51.0, 4.0, 6.0)]
+    boxes.append((3, *[None] * 6))
+    tables = table(spark, "detections", drifting + seldom), table(spark, "search_boxes", boxes)
+    fits = rows_of(pulses.fit_pulse_periods(*tables), ["box_id", "n_pulses", "period", "n_unexplained"])
+    assert fits == [
+        (1, 400, pytest.approx(2.5), 0),
+        (2, len(seldom), pytest.approx(0.8, abs=1e-7), 0),
+        (3, None, None, 0),
+    ]
 
 
 def test_long_misses_and_regular_silences_are_not_taken_for_sources(spark):
@@ -109,7 +171,7 @@ def test_long_misses_and_regular_silences_are_not_taken_for_sources(spark):
     rows = [(5.0, 5.0, draw.gauss(cycle * 0.8, 0.002), 500.0) for cycle in cycles]
     boxes = table(spark, "search_boxes", [(1, 499.0, 501.0, 4.0, 6.0, 4.0, 6.0)])
     (fit,) = pulses.fit_pulse_periods(table(spark, "detections", rows), boxes).collect()
-    assert fit.period == pytest.approx(0.8, abs=1e-9) and fit.n_linked_runs == fit.n_runs
+    assert fit.period == pytest.approx(0.8, abs=1e-9) and fit.n_linked_pulses == len(rows)
 
 
 def test_busiest_cells_are_within_their_bounds(spark, larger_data_dir):
