@@ -61,10 +61,10 @@ def near_duplicate_vectors(
     """(vec_id, n_links, component_id, kept) for every row of (vec_id, embedding, label).
 
     Two rows link if their labels and lengths are equal and their cosine, in double precision, is at
-    least `threshold`. A row links with nothing if its label is null, or its vector is null, empty or
-    zero or has a null or non-finite part. `n_links` counts the other rows that link with it, its
+    least `threshold`. A row links with nothing if its label is null, or its vector is null, empty
+    or zero or has a null or non-finite part. `n_links` counts the other rows that link with it, its
     copies included. `component_id` is the smallest id that links lead to, and `kept` marks the rows
-    with that id: one per group, unless ids repeat. Null ids are kept only if the group has no other.
+    with that id: one per group, unless ids repeat. A null id is kept only in a group of such.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("threshold must be a cosine, from -1 to 1")
@@ -106,17 +106,17 @@ def compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
         block = slice(start, min(start + _ROWS_PER_BLOCK, n_residents))
         resident, guest = np.nonzero(units[block] @ units[guests].T >= threshold)
         guest += n_residents
+        origin = homes[guest]
         # If the resident visits the guest's home too, the two meet twice. Only one meeting counts.
         visits = tile["visits"][block].combine_chunks()
         visitors = pc.list_parent_indices(visits).to_numpy()
-        meet_twice = np.isin(resident << 32 | homes[guest], visitors << 32 | visits.flatten())
+        meet_twice = np.isin(resident << 32 | origin, visitors << 32 | visits.flatten())
         resident += start
-        is_first = np.where(homes[guest] == cell, nodes[resident] < nodes[guest], cell < homes[guest])
+        is_first = np.where(origin == cell, nodes[resident] < nodes[guest], cell < origin)
         ends = np.array([resident, guest])[:, is_first | ~meet_twice]
         np.add.at(n_linked, ends, n_rows[ends[::-1]])
         root = unite(root, ends)
-    linked = n_linked > 0
-    return pa.table({"node": nodes[linked], "root": nodes[root[linked]], "n_linked": n_linked[linked]})
+    return pa.table({"node": nodes, "root": nodes[root], "n_linked": n_linked}).filter(n_linked > 0)
 
 
 def _units_by_width(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -138,7 +138,8 @@ def _fit_cells(nodes: DataFrame, search: Search) -> Cells:
     sample = drawn.orderBy("digest").limit(search.sample_rows).select("embedding").toArrow()
     blocks = [units for _, units in _units_by_width(sample["embedding"].combine_chunks())]
     width = max(blocks, key=len).shape[1]
-    return Cells.fit(np.vstack([resize(block, width) for block in blocks]), n_cells, search.n_rounds)
+    units = np.vstack([resize(block, width) for block in blocks])
+    return Cells.fit(units, n_cells, search.n_rounds)
 
 
 def _locate(nodes: DataFrame, cells: Cells, margin: float) -> DataFrame:
@@ -154,7 +155,7 @@ def _locate(nodes: DataFrame, cells: Cells, margin: float) -> DataFrame:
                 placed = batch.take(rows).append_column("home", pa.array(homes, pa.int32()))
                 yield placed.append_column("visits", visits)
 
-    needed = nodes.select("node", "n_rows", "label", "embedding", F.size("embedding").alias("width"))
+    needed = nodes.selectExpr("node", "n_rows", "label", "embedding", "size(embedding) AS width")
     schema = needed.selectExpr("*", "int(NULL) home", "CAST(NULL AS array<int>) visits").schema
     return needed.mapInArrow(locate, schema)
 

@@ -18,6 +18,7 @@ def duplicate_groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """
     edges = links.select("a", "b", F.lit(None).cast("bigint").alias("block"))
     labelled = materialize(connected_components(nodes, edges))
-    groups = labelled.groupBy("label").agg(F.min("first").alias("first"), F.sum("n_rows").alias("n"))
+    figures = [F.min("first").alias("first"), F.sum("n_rows").alias("n")]
+    groups = labelled.groupBy("label").agg(*figures)
     groups = materialize(groups.where("n > 1").drop("n"))
     return materialize(spread_join(labelled.drop("first"), groups, ["label"]).drop("label"))

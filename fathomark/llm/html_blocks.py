@@ -223,7 +223,7 @@ def _declared_place(tag: str, attributes: dict[str, str]) -> int:
         return int(Place.MAIN)
     labels = f"{attributes.get('class', '')} {attributes.get('id', '')}"
     # An article's classes often list its topics, so only a whole label counts there.
-    words = {word.lower() for word in (labels.split() if tag == "article" else _WORD.findall(labels))}
+    words = set(map(str.lower, labels.split() if tag == "article" else _WORD.findall(labels)))
     if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or words & _FURNITURE_WORDS:
         return int(Place.FURNITURE)
     if "article" in (tag, role):

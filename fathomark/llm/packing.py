@@ -97,10 +97,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, layout: Layout = Layout
 
 
 def list_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece: (sequence_id, doc_id, start, length, doc_tokens, offset, ids)."""
+    """One row per piece, with its `sequence_id`, its own `ids`, and their checksum `ids_crc32`."""
     pieces = sequences.select("sequence_id", F.inline("pieces"), "ids")
     own_ids = f"substring(ids, int(`offset` * {_ID_BYTES} + 1), int(length * {_ID_BYTES}))"
-    return pieces.withColumn("ids", F.expr(own_ids))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.withColumn("ids", F.expr(own_ids)).select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
+    )
 
 
 class Piece(NamedTuple):

@@ -5,8 +5,6 @@ Tokenizer files are taken from the folder that the environment variable TOKENIZE
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,29 +20,15 @@ from fathomark.llm import (
     token_files,
     toxicity,
 )
+from fathomark.llm.inputs import BYTE_BPE, SENTENCE_PIECES, read_corpus_table, tokenizer_file
 from fathomark.llm.labelled import attach_labels
 from fathomark.sources.workspace import scratch_path
 
-BYTE_BPE = "byte_bpe_50k.json"
-SENTENCE_PIECES = "piece_bpe_32k.model"
 N_SHARDS = 8
 TOXIC_SCORE = 0.7
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan `documents`, `labels`, `pages` or `embeddings`, with whatever columns it has."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a tokenizer file in `folder`, or else in TOKENIZER_DIR."""
-    folder = folder or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise RuntimeError(f"set TOKENIZER_DIR to the folder that holds {name}")
-    return os.path.join(folder, name)
-
-
-def in_fold(fold: int, n_folds: int) -> Column:
+def _in_fold(fold: int, n_folds: int) -> Column:
     """Whether a document is in one of the folds that a checksum of its id deals out. Null isn't."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
@@ -81,23 +65,15 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify every document's language, with a fifth of them held out from training."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    model = language.fit_language_model(docs.where(~in_fold(0, 5)))
-    marked = docs.select("doc_id", in_fold(0, 5).alias("held_out"), "text")
+    model = language.fit_language_model(docs.where(~_in_fold(0, 5)))
+    marked = docs.select("doc_id", _in_fold(0, 5).alias("held_out"), "text")
     return language.identify_language(marked, model).drop("text")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into sequences of 1,024 tokens, and tell where each piece of it went."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return checksummed_pieces(packing.pack_documents(docs, tokenizer_file(BYTE_BPE))).drop("ids")
-
-
-def checksummed_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of the sequences, with its ids and their checksum."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.list_pieces(sequences).select(
-        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
-    )
+    return packing.list_pieces(packing.pack_documents(docs, tokenizer_file(BYTE_BPE))).drop("ids")
 
 
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +111,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     `predicted` holds all languages to one score; `toxic` uses each one's own `threshold`.
     """
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    labels = read_corpus_table(spark, data_dir, "labels").where(~in_fold(1, 3))
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(1, 3))
     model = toxicity.fit_toxicity_model(attach_labels(docs, labels, "toxic"))
-    held_out = in_fold(1, 3).alias("held_out")
+    held_out = _in_fold(1, 3).alias("held_out")
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out, "score", predicted, "threshold", "toxic")

@@ -55,9 +55,14 @@ def drop_near_duplicates(
     rows that are equal in both, any one stays.
     """
     grouped = _grouped(docs, shingle_words, max_distance, bucket_size)
-    rows = docs.select(_identity(), F.struct("*").alias("row")).dropDuplicates(["identity"])
-    firsts = grouped.where("identity = first").select("identity")
-    return rows.join(firsts.hint("merge"), "identity", "semi").select("row.*")
+    copies = grouped.groupBy("identity", F.expr("identity = first AS is_first")).count()
+    affected = materialize(copies.where("NOT is_first OR count > 1"))
+    rows = docs.select(_identity(), F.struct("*").alias("row"))
+    kept = spread_join(rows, affected, ["identity"], "anti")
+    if not (repeated := affected.where("is_first")).isEmpty():
+        one_of_each = spread_join(rows, repeated, ["identity"], "semi").dropDuplicates(["identity"])
+        kept = kept.unionByName(one_of_each)
+    return kept.select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:

@@ -41,8 +41,8 @@ _BLOCKS_PER_SLICE = 5000
 class Recurrence:
     """A subtree is template if it is on `pages` of its host's pages and on the `share` of them.
 
-    Sites rotate their teasers and notices. So a box, such as a `div` or `nav`, that holds under half
-    of a page's content also is if it reaches `box_pages` and `box_share`.
+    Sites rotate their teasers and notices. So a box, such as a `div` or `nav`, that holds under
+    half of a page's content also is if it reaches `box_pages` and `box_share`.
     """
 
     pages: int = 3

@@ -43,8 +43,9 @@ class Cells:
 
     @cached_property
     def _distances(self) -> np.ndarray:
-        squares = (self.centres**2).sum(axis=1)
-        return np.sqrt(np.maximum(squares[:, None] + squares - 2 * self.centres @ self.centres.T, 0))
+        products = self.centres @ self.centres.T
+        squares = products.diagonal()
+        return np.sqrt(np.maximum(squares[:, None] + squares - 2 * products, 0))
 
     def locate(self, units: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's home, and a flag per cell: whether the border to it is within `margin`.

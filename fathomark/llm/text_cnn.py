@@ -54,7 +54,7 @@ class Design:
 
 @dataclass
 class TextCnn:
-    """`row_of` gives each bucket's row of `embeddings`; those unseen in training share the zero row.
+    """`row_of` gives each bucket's row of `embeddings`; unlearned ones share the zero row.
 
     `filters` is (filter, word, dimension). A narrow filter is zero beyond its width.
     """

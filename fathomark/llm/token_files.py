@@ -32,6 +32,8 @@ _CODED = "doc_id bigint, shard int, n_tokens bigint, control binary, data binary
 _RANKS = "rank int, token_id bigint, frequency bigint"
 _SHARDS = "shard int, tokens_before bigint"
 _SAMPLES_PER_SHARD = 16
+# Shards grow rather than exceed this number, which bounds all that is collected about them.
+MAX_SHARDS = 200_000
 
 
 def write_token_files(
@@ -51,7 +53,8 @@ def write_token_files(
         encoded = materialize(encoded.withColumn("n_tokens", n_tokens), codec="zstd")
         counts = sorted(_frequencies(encoded).collect(), key=lambda c: (-c.frequency, c.token_id))
         ranked_ids = np.array([count.token_id for count in counts], ID_TYPE)
-        fences = _shard_fences(encoded, shard_tokens)
+        total = sum(count.frequency for count in counts)
+        fences = _shard_fences(encoded, max(shard_tokens, total // MAX_SHARDS))
         # Coding comes before the shuffle, which then moves the ids in their smallest form.
         coded = _code(encoded, ranked_ids, fences).repartitionById(len(fences) + 1, "shard")
         in_order = Window.partitionBy("shard").orderBy("doc_id", "n_tokens", "control", "data")

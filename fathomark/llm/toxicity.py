@@ -1,4 +1,4 @@
-"""Toxicity: a convolutional classifier scores each text, and each language has its own threshold."""
+"""Toxicity: a convolutional classifier scores each text, and each language has its threshold."""
 
 from __future__ import annotations
 
@@ -73,10 +73,10 @@ def best_threshold(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `score` from 0 to 1, the `threshold` of the row's `lang`, and `toxic`: score >= threshold.
+    """Add `score` from 0 to 1, the `threshold` of the row's `lang`, and `toxic` if it reaches it.
 
-    The score depends on the text alone, and a toxic passage counts wherever it is in a long one. All
-    texts without letters, null included, have the same score.
+    The score depends on the text alone, and a toxic passage counts wherever it is in a long one.
+    All texts without letters, null included, have the same score.
     """
     added = {"score": _score(docs.sparkSession, model), "threshold": _threshold(model)}
     return docs.withColumns(added).withColumn("toxic", F.expr("score >= threshold"))

@@ -3,12 +3,12 @@ from __future__ import annotations
 import pytest
 from tokenizers import Tokenizer
 
-from fathomark.llm import queries
+from fathomark.llm import inputs
 
 
 @pytest.fixture(scope="session")
 def bpe_path() -> str:
-    return queries.tokenizer_file(queries.BYTE_BPE)
+    return inputs.tokenizer_file(inputs.BYTE_BPE)
 
 
 @pytest.fixture(scope="session")

@@ -17,7 +17,7 @@ SYLLABLES = {
     "cc": "да ро ви ны ско ть ле му".split(),
 }
 # Names that the operators use for columns of their own.
-CLASHING = "row added label node key ids score kept shard slot identity first arc _slice a.b".split()
+CLASHING = "row added label node key ids score kept shard slot identity first _slice a.b".split()
 
 
 def prose(seed: int, n_words: int = 60, lang: str = "aa") -> str:

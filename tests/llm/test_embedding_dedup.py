@@ -50,7 +50,8 @@ def test_equals_all_pairs_however_the_cells_are_cut(spark, search):
 def test_a_shorter_reach_keeps_its_recall(spark):
     embeddings = table(spark, "embeddings", [(n, v, 0) for n, v in enumerate(planted(64, 500))])
     found = near_duplicate_vectors(embeddings, search=Search(cell_rows=30, reach=0.3)).toArrow()
-    ours, exact = (t.sort_by("vec_id")["n_links"].to_numpy() for t in (found, all_pairs(embeddings)))
+    ours = found.sort_by("vec_id")["n_links"].to_numpy()
+    exact = all_pairs(embeddings).sort_by("vec_id")["n_links"].to_numpy()
     assert (ours <= exact).all()
     assert ours.sum() >= 0.95 * exact.sum() > 0
 

@@ -17,7 +17,8 @@ def examples(seeds, n_words=40):
 @pytest.fixture(scope="module")
 def model(spark):
     fourth = [(n, prose(n).translate(str.maketrans("tkmrao", "θκμραω")), "dd") for n in range(20)]
-    return language.fit_language_model(documents(spark, examples(range(30)) + fourth + ODD_ROWS[:9]))
+    rows = examples(range(30)) + fourth + ODD_ROWS[:9]
+    return language.fit_language_model(documents(spark, rows))
 
 
 @pytest.mark.parametrize("n_classes, distance", [(2, 1), (4, 4), (5, 8), (12, 13), (100, 18)])
@@ -31,7 +32,8 @@ def test_short_unseen_texts_are_identified_even_with_a_broken_classifier(model):
     _, texts, languages = zip(*examples(range(100, 130), n_words=8))
     for broken in range(-1, len(model.biases)):
         signs = np.where(np.arange(len(model.biases)) == broken, -1, 1)
-        damaged = replace(model, weights=model.weights * signs[:, None], biases=model.biases * signs)
+        weights, biases = model.weights * signs[:, None], model.biases * signs
+        damaged = replace(model, weights=weights, biases=biases)
         assert damaged.identify(pa.array(texts), 0.1).field(0).to_pylist() == list(languages)
 
 
@@ -53,7 +55,9 @@ def test_odd_documents(spark, model):
     assert 7 <= len(clear) <= len(rows) - 4
 
 
-@pytest.mark.parametrize("rows, answer", [([], ("und", 0.0, True)), ([(1, "", "xx")], ("xx", 1, False))])
+@pytest.mark.parametrize(
+    "rows, answer", [([], ("und", 0.0, True)), ([(1, "", "xx")], ("xx", 1.0, False))]
+)
 def test_fewer_than_two_languages(spark, rows, answer):
     model = language.fit_language_model(documents(spark, rows))
     found = language.identify_language(documents(spark, [(1, "word", None)]), model).first()
@@ -66,7 +70,8 @@ def test_query_is_accurate_on_held_out_rows_whose_languages_it_never_sees(
 ):
     docs = pq.read_table(f"{larger_data_dir}/documents.parquet").sort_by("doc_id").to_pandas()
     held_out = np.array([zlib.crc32(str(number).encode()) % 5 == 0 for number in docs["doc_id"]])
-    docs.assign(lang=docs["lang"].mask(held_out, "wrong")).to_parquet(tmp_path / "documents.parquet")
+    misleading = docs.assign(lang=docs["lang"].mask(held_out, "wrong"))
+    misleading.to_parquet(tmp_path / "documents.parquet")
     found = queries.document_languages(spark, str(tmp_path)).toArrow().sort_by("doc_id").to_pandas()
     assert (found["held_out"] == held_out).all()
     assert (found["lang_pred"] == docs["lang"])[held_out].mean() >= 0.98

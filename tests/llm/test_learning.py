@@ -26,8 +26,11 @@ def test_scores_equal_the_features_and_ignore_neighbouring_texts(letters_only, t
 
 def test_minimise_finds_the_bottom_of_a_narrow_valley():
     steepness, bottom = np.array([1.0, 5.0, 30.0]), np.array([3.0, -2.0, 0.1])
-    found = minimise(lambda x: (steepness @ (x - bottom) ** 2, 2 * steepness * (x - bottom)), np.zeros(3))
-    assert found == pytest.approx(bottom, abs=0.02)
+
+    def valley(point):
+        return steepness @ (point - bottom) ** 2, 2 * steepness * (point - bottom)
+
+    assert minimise(valley, np.zeros(3)) == pytest.approx(bottom, abs=0.02)
 
 
 def test_scaling_recovers_the_true_odds():
@@ -44,7 +47,7 @@ def test_the_sample_is_bounded_balanced_and_independent_of_partitions(spark):
     sample = labelled.draw_sample(table, bound)
     sizes = sample["text"].str.len().groupby(sample["label"]).agg(["count", "sum"])
     assert sizes["count"][1] == 30 and 3000 < sizes["sum"][0] <= 6000
-    assert labelled.draw_sample(table.repartition(5), bound)["text"].tolist() == list(sample["text"])
+    assert list(labelled.draw_sample(table.repartition(5), bound)["text"]) == list(sample["text"])
     drawn = set(sample["text"])
     n_others = sum(label is not None and (text or "") not in drawn for text, label in rows)
     assert labelled.outside_sample(table, sample).count() == n_others

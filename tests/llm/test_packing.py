@@ -37,7 +37,7 @@ def test_packing_loses_nothing_and_bounds_the_loose_windows(sizes, open_windows,
     for pack, n_loose in ((packing.best_fit, open_windows), (packing.merge_leftovers, 1)):
         windows = list(pack(pieces_of(sizes), layout))
         placed = [(p.doc_id, token) for window in windows for p in window.pieces for token in p.ids]
-        assert sorted(placed) == [(n, token) for n, size in enumerate(sizes) for token in range(size)]
+        assert sorted(placed) == [(n, at) for n, size in enumerate(sizes) for at in range(size)]
         totals = list(map(sum, sizes_in(windows)))
         assert all(0 < total <= 32 for total in totals)
         assert all(total >= 32 - max_padding for total in totals[:-n_loose])
@@ -60,11 +60,11 @@ def test_odd_documents_over_many_partitions(spark, bpe_path, library_ids):
         for token in enumerate(np.frombuffer(piece["ids"], "<u4").tolist(), piece["start"])
     )
     encoded = [(number, library_ids(text)) for number, text, _ in ODD_ROWS + more]
-    assert placed == Counter((n, len(ids), *token) for n, ids in encoded for token in enumerate(ids))
+    assert placed == Counter((n, len(ids), *pair) for n, ids in encoded for pair in enumerate(ids))
 
 
 def test_no_documents(spark, bpe_path):
-    assert records(packing.list_pieces(packing.pack_documents(documents(spark, []), bpe_path))) == []
+    assert packing.list_pieces(packing.pack_documents(documents(spark, []), bpe_path)).isEmpty()
 
 
 def test_query(spark, data_dir, library_ids):

@@ -77,7 +77,8 @@ def test_without_labels_the_rules_decide(spark):
 
 def test_query(spark, larger_data_dir):
     result = queries.document_quality(spark, larger_data_dir).toArrow()
-    docs, labels = (pq.read_table(f"{larger_data_dir}/{t}.parquet") for t in ("documents", "labels"))
+    docs = pq.read_table(f"{larger_data_dir}/documents.parquet")
+    labels = pq.read_table(f"{larger_data_dir}/labels.parquet")
     rows = result.join(docs, "doc_id").join(labels, "doc_id").to_pylist()
     assert len(rows) == len(docs)
     assert all(plain_counts(row["text"]).items() <= row.items() for row in rows)

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from fathomark.llm import queries, sentence_pieces
+from fathomark.llm import inputs, queries, sentence_pieces
 from fathomark.llm.sentence_pieces import Codec, Lattice
 from fathomark.sources.workspace import literal_table
 from tests.llm.support import ODD_ROWS, documents, odd_documents, records
@@ -18,7 +18,7 @@ AWKWARD = [*" \n\t\r▁é梦\U0001f984;)", "   ", " " * 17, "the", "ing", "in",
 
 @pytest.fixture(scope="module")
 def model_path():
-    return queries.tokenizer_file(queries.SENTENCE_PIECES)
+    return inputs.tokenizer_file(inputs.SENTENCE_PIECES)
 
 
 @pytest.fixture(scope="module")
@@ -76,7 +76,7 @@ def test_odd_documents_come_back(spark, model_path, library):
 
 
 def test_missing_and_impossible_ids(spark, model_path, library):
-    lists = literal_table(spark, [(None,), ([],), ([1, 2],), ([None, -5, 10**6],)], "ids array<int>")
+    lists = literal_table(spark, zip([None, [], [1, 2], [None, -5, 10**6]]), "ids array<int>")
     decoded = [row["decoded"] for row in records(sentence_pieces.decode(lists, model_path))]
     assert decoded == ["", "", "", library.decode([0, 0, 0])]
 

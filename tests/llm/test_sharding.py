@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fathomark.llm import queries, sharding
+from fathomark.llm import sharding
+from fathomark.llm.__main__ import main
 from tests.llm.support import documents, odd_documents, records
 
 
@@ -19,7 +20,7 @@ def assert_even_and_gapless(rows, n_shards):
 
 @pytest.mark.parametrize("slack", [0.0, 0.1])
 def test_equals_walking_the_ring_key_by_key(spark, slack):
-    keys = spark.range(1003).selectExpr("id AS doc_id", "shiftrightunsigned(xxhash64(id), 11) AS at")
+    keys = spark.range(1003).selectExpr("id doc_id", "shiftrightunsigned(xxhash64(id), 11) at")
     ring, room = sharding.Ring.of(5, 4), sharding.shard_capacities(1003, 5, slack)
     expected, loads, n_overflows = {}, Counter(), 0
     for key, place in sorted(keys.collect(), key=lambda row: row.at):
@@ -57,8 +58,9 @@ def test_fewer_rows_than_shards(spark):
     assert_even_and_gapless(rows, 8)
 
 
-def test_query(spark, data_dir):
-    rows = records(queries.ring_shards(spark, data_dir))
+def test_query_from_the_command_line(spark, data_dir, tmp_path):
+    main(["ring_shards", data_dir, f"{tmp_path}/out"])
+    rows = pq.read_table(tmp_path / "out").to_pylist()
     assert_even_and_gapless(rows, 8)
     docs = pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
     texts = {doc["doc_id"]: doc["text"].encode() for doc in docs}

@@ -67,7 +67,7 @@ def test_words_within_two_bits_always_share_an_index():
 @given(st.integers(0, ALL_BITS), st.sets(st.integers(0, 63), min_size=1, max_size=4))
 def test_close_fingerprints_share_a_key(bits, flips):
     pair = np.array([bits, bits ^ sum(1 << bit for bit in flips)], np.uint64).view(np.int64)
-    keys = [key for batch in simhash.fuzzy_keys(pair, len(flips)) for key in batch["key"].to_pylist()]
+    keys = np.concatenate([batch["key"] for batch in simhash.fuzzy_keys(pair, len(flips))])
     assert len(set(keys)) < len(keys)
 
 
@@ -78,7 +78,8 @@ def test_links_connect_exactly_what_all_pairs_would(spark, max_distance, bucket_
     varied = [c ^ sum(1 << bit for bit in draw.sample(range(0, 64, 2), 4)) for c in centres * 120]
     nodes = set(np.array(varied + [n ^ 2 for n in varied[:30]], np.uint64).view(np.int64).tolist())
     table = literal_table(spark, zip(nodes), "node bigint")
-    links = set(map(frozenset, simhash.fingerprint_links(table, max_distance, bucket_size).collect()))
+    found = simhash.fingerprint_links(table, max_distance, bucket_size)
+    links = set(map(frozenset, found.collect()))
     expected = groups_of(nodes, within(max_distance))
     assert 10 < len(set(expected.values())) < len(nodes) - 10
     assert groups_of(nodes, lambda a, b: {a, b} in links) == expected

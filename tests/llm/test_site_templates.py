@@ -14,7 +14,7 @@ from fathomark.sources.workspace import literal_table
 from tests.llm.support import prose, records, with_clashes
 
 PAGES = "page_id bigint, url string, html string"
-FRAGMENTS = "< > </ <p> </p> <div> </div> <li> <a> <svg> <script> <!-- <![ &# &amp x = \" ' <?".split()
+FRAGMENTS = "< > </ <p> </p> <div> </div> <li> <a> <svg> <script> <!-- <![ &# x = \" ' <?".split()
 
 
 def by_markup(page: str) -> list[str]:
@@ -34,15 +34,15 @@ def extract(spark, rows) -> list[str]:
         ("<p> a\n <b>b</b>c&nbsp;&lt;d&#62;<br>e <p>f", ["a bc <d> e", "f"]),
         ('<title>t</title><style>p{}</style><script>s="</p>"</script><!-- c -->x', ["x"]),
         ("<ul><li>a<ul><li>b</ul><li>c</ul><table><tr><td>d<td>e<tr><td>f", list("abcdef")),
-        ("<p>out</p><main>m<article><h1>T</h1>a<aside>s</aside>b</article></main>", ["T", "a", "b"]),
+        ("<p>o</p><main>m<article><h1>T</h1>a<aside>s</aside>b</article></main>", ["T", "a", "b"]),
         ("<header>h</header><nav>n</nav><p>a</p><form>f</form><footer>z", ["a"]),
         ("<article><header><h1>T</h1>by me</header>a<footer>tags</footer></article>", ["T", "a"]),
         ('<article>a</article><div id="comments"><article>a longer reply</article></div>', ["a"]),
         ('<div class="cookieNotice">c</div><div class="ad-slot">x</div><p class="lead">a', ["a"]),
-        ('<div class="has-sidebar"><h1>T</h1>long text<div class="sidebar">s</div>', ["T", "long text"]),
+        ('<div class="has-sidebar"><h1>T</h1>text<div class="sidebar">s</div>', ["T", "text"]),
         ('<p>a<span hidden>x<p>y</p></span><i style="display: none"></i> b<button>c', ["a b"]),
         ('<p>a<span class="ad"> buy <span>now</span>!</span> b', ["a b"]),
-        ('<div><a href="/">Home</a> | <a href="/b">Blog</a></div>See <a>it</a> now', ["See it now"]),
+        ('<div><a href="/">Home</a> | <a>Blog</a></div>See <a>it</a> now', ["See it now"]),
         ("a<![if x]>b<![?>c < d" + "<a " * 100_000, ["abc < d"]),
         ("<div>" * 5000 + "deep", ["deep"]),
         ("a &#" + "1" * 5000 + "; b", ["a � b"]),
@@ -84,7 +84,7 @@ def test_recurring_subtrees_go_where_no_markup_names_them(spark, any_limits):
 
 def test_odd_pages(spark):
     paragraphs = [prose(n) for n in range(3000)]
-    rows = [("", None), ("no url", ""), (None, "<nav>n</nav>"), ("a.example", "<p>".join(paragraphs))]
+    rows = [("", None), ("no url", ""), (None, "<nav>n</nav>"), ("//host", "<p>".join(paragraphs))]
     assert extract(spark, rows) == ["", "", "", "\n\n".join(paragraphs)]
     assert extract(spark, []) == []
     twice = site_templates.extract_main_text(literal_table(spark, [(None, None, "x")] * 2, PAGES))
