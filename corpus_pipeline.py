@@ -13,9 +13,9 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fathomark.llm import language, packing, queries, simhash, toxicity
+from fathomark.llm import language, packing, simhash, toxicity
+from fathomark.llm.inputs import BYTE_BPE, read_corpus_table, tokenizer_file
 from fathomark.llm.labelled import attach_labels
-from fathomark.llm.queries import read_corpus_table
 from fathomark.session import build_session
 from fathomark.sources import files
 from fathomark.sources.workspace import materialize, scratch_path, scratch_scope
@@ -41,8 +41,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a sequence, with its `ids`. A null or empty text is the end id alone."""
-    sequences = packing.pack_documents(docs, queries.tokenizer_file(queries.BYTE_BPE))
-    return queries.checksummed_pieces(sequences)
+    return packing.list_pieces(packing.pack_documents(docs, tokenizer_file(BYTE_BPE)))
 
 
 STAGES = [
