@@ -31,8 +31,10 @@ def _fit_resumably(spark: SparkSession, runs: Mapping[str, Run]) -> list[Fit]:
             last = models.last_progress(spark, f"{folder}/checkpoints")
             save = stack.enter_context(models.saving_progress(spark, f"{folder}/checkpoints"))
             resumed.append(run._replace(resume_from=last, after_epoch=save))
-        lots = range(0, len(resumed), _NETWORKS_PER_PASS)
-        return [fit for n in lots for fit in training.fit_networks(resumed[n:][:_NETWORKS_PER_PASS])]
+        fits = []
+        for first in range(0, len(resumed), _NETWORKS_PER_PASS):
+            fits += training.fit_networks(resumed[first : first + _NETWORKS_PER_PASS])
+        return fits
 
 
 def _save(spark: SparkSession, fit: Fit, folder: str, name: str = "trained") -> Network:

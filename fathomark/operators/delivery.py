@@ -145,9 +145,9 @@ def monthly_top_sites(
     codes = nearby.selectExpr("zip AS postal_code")
     customers = spread_join(customers, codes, ["postal_code"], "semi")
     month = F.expr("format_string('%04d-%02d', year(ordered_at), month(ordered_at))")
-    dated = orders_of(customers, orders.dropna(subset="ordered_at")).withColumn("order_month", month)
+    dated = orders.where("ordered_at IS NOT NULL").withColumn("order_month", month)
     demand = (
-        code_quantities(customers, dated, details, by=["order_month"])
+        code_quantities(customers, orders_of(customers, dated), details, by=["order_month"])
         .join(code_distances(nearby), "zip")
         .withColumn("total_quantity", F.coalesce("quantity", F.lit(0)))
     )

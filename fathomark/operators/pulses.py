@@ -88,7 +88,8 @@ def fit_pulse_periods(
     explained = spread_join(sources, rest, [REGION], lookup_rows=n_boxes)
     sourceless = rest.join(sources.select(REGION).distinct(), REGION, "anti")
     figures = explained.unionByName(sourceless, allowMissingColumns=True)
-    return for_each_box(boxes, figures, n_rows=n_boxes + sources.count()).fillna(0, ["n_unexplained"])
+    figures = for_each_box(boxes, figures, n_rows=n_boxes + sources.count())
+    return figures.fillna(0, ["n_unexplained"])
 
 
 def _moments(detections: DataFrame, boxes: DataFrame, cell_width: float) -> DataFrame:
@@ -210,7 +211,7 @@ def _first_clocks(in_runs: DataFrame, timing: Timing) -> DataFrame:
 
 
 def _put_on_clock(pulses: DataFrame, timing: Timing) -> DataFrame:
-    """Move the rows that their source's clock predicts to chain 0, with the cycle that it counts."""
+    """Move the rows that their source's clock predicts to chain 0, with the cycle it counts."""
     cycle = F.expr(f"rint(({TIME} - epoch) / period)")
     error = F.abs(cycle) * F.col("period_error")
     lateness = F.col(TIME) - F.col("epoch") - cycle * F.col("period")
@@ -222,7 +223,7 @@ def _put_on_clock(pulses: DataFrame, timing: Timing) -> DataFrame:
 
 
 def _regress(pulses: DataFrame, *summed: str) -> DataFrame:
-    """Correct each source's `period` by one slope over all its chains; the largest has the epoch."""
+    """Correct each source's `period` by one slope over its chains; the largest has the epoch."""
     keys = [*_SOURCE, "period", "n_linked_pulses"]
     sums = [f"regr_{s}({TIME} - cycle * period, cycle) AS {s}" for s in ("sxx", "sxy", "syy")]
     sums += ["count(*) AS n_pulses", f"avg({TIME}) AS time", "avg(cycle) AS cycle"]

@@ -72,7 +72,7 @@ def name_shapes(
         converged = dict.fromkeys(cores, False)
         for _ in range(max_trims):
             before, cores = cores, cores | blocks.fold(partial(_measure_core, cores), moments.merge)
-            converged = {k: bool(moments.count(cores[k]) == moments.count(before[k])) for k in cores}
+            converged = {k: moments.count(cores[k]) == moments.count(before[k]) for k in cores}
             if all(converged.values()):
                 break
         fourths = blocks.fold(partial(_fourth_moments, cores), np.add)

@@ -14,6 +14,7 @@ SAMPLES_PER_SLICE = 32
 # Slices grow rather than exceed this number, which bounds every table that describes them.
 MAX_SLICES = 1_000_000
 _AMPLE_SPLITS_PER_CORE = 4
+_BYTES_PER_ROW = 100
 
 
 def sample_if_hot(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -55,11 +56,12 @@ def spread_join(
 
     A lookup within the broadcast limit is broadcast. A larger one is shuffled, with the rows of
     each hot key salted over several tasks. `condition` is a further SQL test on both sides.
-    The lookup is counted unless `lookup_rows` bounds its size, so store a costly one first.
+    Unless `lookup_rows` bounds its size, the lookup is counted, with bulky rows counting as
+    several. So store a costly one first.
     """
     keys = list(keys)
     if lookup_rows is None:
-        lookup_rows = lookup.count()
+        lookup_rows = _weighted_count(lookup)
     if lookup_rows <= session.broadcast_rows(rows.sparkSession):
         lookup = F.broadcast(lookup)
     else:
@@ -76,6 +78,18 @@ def spread_join(
     return joined.drop("_salt", *theirs.values())
 
 
+def _weighted_count(df: DataFrame) -> int:
+    """The rows, and one more for every `_BYTES_PER_ROW` bytes in their strings and arrays."""
+    sizes = []
+    for name, kind in df.dtypes:
+        if kind in ("string", "binary"):
+            sizes.append(F.sum(F.octet_length(name)))
+        elif kind.startswith("array"):
+            sizes.append(F.sum(F.size(name)) * 8)
+    n_rows, *n_bytes = df.agg(F.count("*"), *sizes).first()
+    return n_rows + sum(filter(None, n_bytes)) // _BYTES_PER_ROW
+
+
 def _salt(
     rows: DataFrame, lookup: DataFrame, keys: list[str], sample: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

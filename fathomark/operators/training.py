@@ -49,6 +49,10 @@ class Recipe(NamedTuple):
     def sizes(self) -> tuple[int, ...]:
         return (self.n_features, *self.hidden, self.n_targets)
 
+    @property
+    def shard_rows(self) -> int:
+        return self.batch_size * self.shard_batches
+
     def for_layout(self, n_features: int, n_targets: int) -> Recipe:
         """The same recipe for other numbers of inputs and outputs."""
         return self._replace(n_features=n_features, n_targets=n_targets)
@@ -182,9 +186,13 @@ def _narrowed(features: np.ndarray) -> np.ndarray:
     return features.astype(_precision(np.abs(features).max(initial=0)))
 
 
+def _n_tasks(samples: DataFrame, n_train: int, recipe: Recipe) -> int:
+    n_shards = math.ceil(n_train / recipe.shard_rows)
+    return min(session.shuffle_partitions(samples.sparkSession), n_shards)
+
+
 def _shards(training: DataFrame, n_train: int, recipe: Recipe, number: int) -> Blocks:
-    shard_rows = recipe.batch_size * recipe.shard_batches
-    n_tasks = min(session.shuffle_partitions(training.sparkSession), math.ceil(n_train / shard_rows))
+    shard_rows, n_tasks = recipe.shard_rows, _n_tasks(training, n_train, recipe)
     mixed = training.select("row_id", "features", "targets")
     ranked = rank_rows(mixed, [F.xxhash64("row_id"), "row_id"], "_rank", start=0)
     task = F.expr(f"int(_rank DIV {shard_rows} % {n_tasks})")
@@ -200,9 +208,7 @@ def _shards(training: DataFrame, n_train: int, recipe: Recipe, number: int) -> B
 
 
 def _gauges(run: Run, n_train: int, number: int) -> Blocks:
-    recipe = run.recipe
-    n_shards = math.ceil(n_train / (recipe.batch_size * recipe.shard_batches))
-    n_tasks = min(session.shuffle_partitions(run.samples.sparkSession), n_shards)
+    recipe, n_tasks = run.recipe, _n_tasks(run.samples, n_train, run.recipe)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:

@@ -35,7 +35,7 @@ def read_delimited(
         for name, kind in rows.dtypes
     ]
     fields = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
-    problem = F.format_string("an empty or non-finite field in %s: %s", "_metadata.file_path", fields)
+    problem = F.format_string("empty or non-finite field in %s: %s", "_metadata.file_path", fields)
     return rows.where(F.assert_true(reduce(and_, sound), problem).isNull())
 
 

@@ -29,7 +29,8 @@ def track_demand(
     spark = orders.sparkSession
     demand = KeyedTable(spark, f"{output_dir}/demand", _DEMAND, ["zip"])
     known = KeyedTable(spark, f"{output_dir}/orders", _ORDERS, ["order_id"], "order_id DIV 4194304")
-    distances = materialize(distance_table.selectExpr("customer_id", "zip", "distance min_distance"))
+    distances = distance_table.selectExpr("customer_id", "zip", "distance AS min_distance")
+    distances = materialize(distances)
     lines = details.selectExpr("order_id", "1L AS n_lines", "quantity")
     events = orders.select("order_id", "customer_id").unionByName(lines, allowMissingColumns=True)
     combine = [
@@ -42,7 +43,7 @@ def track_demand(
         if known.exists():
             stored = known.read(only=touched.select("order_id"))
             touched = materialize(_per_order(stored.unionByName(touched)))
-        # The demand goes first. After a stop between the two, the batch finds the same orders again.
+        # The demand goes first. After a stop between the two, the batch finds the same orders.
         if not demand.has_batch(batch_no):
             matched = touched.dropna(subset=["customer_id", "n_lines"]).groupBy("customer_id")
             per_customer = matched.agg(F.sum("quantity").alias("total_quantity"))

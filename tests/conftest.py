@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import os
-from functools import partial
 from pathlib import Path
 
 import pytest
@@ -55,10 +54,9 @@ def set_conf(spark, request):
     """A function that changes a setting of the session until the test ends."""
 
     def change(name: str, value) -> None:
-        before = spark.conf.get(name, None)
-        spark.conf.set(name, value)
-        restore = partial(spark.conf.set, name, before) if before else partial(spark.conf.unset, name)
-        request.addfinalizer(restore)
+        conf, before = spark.conf, spark.conf.get(name, None)
+        conf.set(name, value)
+        request.addfinalizer(lambda: conf.set(name, before) if before else conf.unset(name))
 
     return change
 

@@ -96,6 +96,13 @@ def test_salted_joins_equal_plain_ones(spark, tight_limits, how):
     assert_same(joined, rows.join(lookup, "key", how))
 
 
+def test_a_few_bulky_rows_are_not_broadcast(spark, tight_limits):
+    for length, is_broadcast in ((10, True), (1000, False)):
+        lookup = spark.range(2).withColumn("note", F.lit("x" * length))
+        joined = spread_join(spark.range(9), lookup, ["id"])
+        assert ("Broadcast" in plan_of(joined)) == is_broadcast
+
+
 def test_components_of_a_long_chain_a_star_and_a_loner(spark, any_limits):
     chain = random.Random(2).sample(range(400), 400)
     edges = [(a, b, None) for a, b in zip(chain, chain[1:])]

@@ -57,7 +57,8 @@ def test_ranges_reach_the_scan(spark, odd_dir, capsys, query, pushed):
 
 def test_counts_around_candidates_scan_only_their_boxes(spark, odd_dir, capsys):
     count_around(read_table(spark, odd_dir, "detections"), CANDIDATES).explain("formatted")
-    assert re.search(r"PushedFilters.*GreaterThanOrEqual\(frequency,3029.99", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    assert re.search(r"PushedFilters.*GreaterThanOrEqual\(frequency,3029.99", plan)
 
 
 @pytest.mark.parametrize("query", [delivery.rank_delivery_sites, delivery.monthly_top_sites])

@@ -54,7 +54,8 @@ def test_mean_absolute_error_covers_all_outputs(spark):
 
 
 @pytest.mark.parametrize(
-    "name, query", [("small", regression.fine_tune_network), ("medium", regression.training_history)]
+    "name, query",
+    [("small", regression.fine_tune_network), ("medium", regression.training_history)],
 )
 def test_fine_tuning_takes_textbook_adam_steps_and_saves_the_network(
     spark, odd_dir, tmp_path, name, query
@@ -103,7 +104,8 @@ def test_training_on_delivered_files_beats_the_median_on_held_out_samples(spark,
 def test_averaging_many_shards_still_learns(spark):
     rows = curved_samples(600)
     samples = scoring.with_split(table(spark, "training_samples", rows))
-    fit = training.fit_mlp(samples, Recipe(hidden=(32, 32), epochs=25, batch_size=8, shard_batches=6))
+    recipe = Recipe(hidden=(32, 32), epochs=25, batch_size=8, shard_batches=6)
+    fit = training.fit_mlp(samples, recipe)
     targets = np.array([row[2] for row in rows])
     assert (fit.n_train, fit.n_validation, len(fit.errors)) == (480, 120, 25)
     assert fit.errors[-1][1] < 0.6 * np.abs(np.median(targets[:480], axis=0) - targets[480:]).mean()
@@ -118,15 +120,16 @@ def test_weights_depend_on_neither_partitions_nor_limits_nor_validation_rows(spa
     spoiled = samples.where("split = 'train'").union(validation)
     recipe = SMALL._replace(epochs=3)
     expected = training.fit_mlp(samples, recipe).network.parameters
-    for n_partitions, task_rows, given in ((1, 60, samples), (4, 60, spoiled), (64, 10**6, spoiled)):
+    for n_partitions, task_rows, given in ((1, 60, samples), (4, 60, spoiled), (64, 999, spoiled)):
         set_conf(session.SHUFFLE_PARTITIONS, n_partitions)
         set_conf(session.TASK_ROWS, task_rows)
-        np.testing.assert_allclose(training.fit_mlp(given, recipe).network.parameters, expected, 1e-6)
+        network = training.fit_mlp(given, recipe).network
+        np.testing.assert_allclose(network.parameters, expected, rtol=1e-6)
 
 
 def test_only_the_last_shard_has_a_short_batch(spark):
-    samples = table(spark, "training_samples", curved_samples(190)).withColumn("split", F.lit("train"))
-    progress = []
+    samples = table(spark, "training_samples", curved_samples(190))
+    samples, progress = samples.withColumn("split", F.lit("train")), []
     training.fit_networks([training.Run(samples, SMALL._replace(epochs=1), None, progress.append)])
     # Two shards take four steps on 80 samples each, and one takes two steps on 30.
     assert [epoch.n_steps for epoch in progress] == pytest.approx([(4 * 160 + 2 * 30) / 190])

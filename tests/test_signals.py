@@ -89,7 +89,7 @@ def test_a_hot_fine_cell_is_reported_in_ordered_lines_across_part_files(spark, t
     assert report_lines(tmp_path / "box_hot") == expected
 
 
-def test_a_centre_goes_on_beyond_the_detections_that_were_gathered_first(spark, tmp_path, any_limits):
+def test_a_centre_goes_on_beyond_the_detections_gathered_first(spark, tmp_path, any_limits):
     land(tmp_path, "detections", [(1.0, 1.0, 0.0, 0.29 * n) for n in range(5) for _ in range(3**n)])
     land(tmp_path, "search_boxes", [(1, -0.1, 0.1, 0.0, 2.0, 0.0, 2.0)])
     walked = signals.recentre_boxes(spark, str(tmp_path))
@@ -157,8 +157,8 @@ def test_drifting_and_seldom_caught_sources_are_found_whole(spark):
     boxes = [(1, 499.0, 701.0, 4.0, 6.0, 4.0, 6.0), (2, 899.0, 901.0, 49.0, 51.0, 4.0, 6.0)]
     boxes.append((3, *[None] * 6))
     tables = table(spark, "detections", drifting + seldom), table(spark, "search_boxes", boxes)
-    fits = rows_of(pulses.fit_pulse_periods(*tables), ["box_id", "n_pulses", "period", "n_unexplained"])
-    assert fits == [
+    fits = pulses.fit_pulse_periods(*tables)
+    assert rows_of(fits, ["box_id", "n_pulses", "period", "n_unexplained"]) == [
         (1, 400, pytest.approx(2.5), 0),
         (2, len(seldom), pytest.approx(0.8, abs=1e-7), 0),
         (3, None, None, 0),

@@ -63,8 +63,9 @@ def test_a_loose_file_beside_delivery_folders_is_named_rather_than_skipped(spark
 @pytest.mark.parametrize("line", ["1.0  2.0", "1.0 NaN 2.0", "1.0 2.0 1e999"])
 def test_delimited_text_refuses_empty_and_non_finite_fields(spark, tmp_path, line):
     folder = write_files(tmp_path, {"a": f"1 2 3\n{line}\n"})
+    rows = text.read_delimited(spark, folder, schema="a double, b double, c double")
     with pytest.raises(Exception, match="empty or non-finite field"):
-        text.read_delimited(spark, folder, schema="a double, b double, c double").select("a").count()
+        rows.select("a").count()
 
 
 def test_delimited_text_infers_types_or_holds_to_a_schema(spark, tmp_path):

@@ -105,7 +105,8 @@ def test_a_batch_reworks_only_the_bursts_within_its_reach(spark, tmp_path):
 
 def test_old_scans_leave_no_state_behind(spark, tmp_path):
     land(tmp_path, "plate_readings", [(1, scan, 0, 0, float(scan)) for scan in range(30)])
-    job = grids.track_latest(stream_table(spark, str(tmp_path), "plate_readings"), f"{tmp_path}/out")
+    readings = stream_table(spark, str(tmp_path), "plate_readings")
+    job = grids.track_latest(readings, f"{tmp_path}/out")
     assert rows_of(job.wait()) == [(1, 0, 0, 29, 1, 29.0)]
     assert job.queries[0].lastProgress["stateOperators"] == []
     assert sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("out/**/*.parquet")) == 1
@@ -125,8 +126,9 @@ def test_lines_wait_only_for_their_order_and_survive_a_stop_between_the_tables(s
         publish(spark, draft, path)
 
     land(data, "order_headers", [(2, 7, None)])
-    with mock.patch.object(files, "publish", stop_at_orders), pytest.raises(StreamingQueryException):
-        streams.stream_zip_demand(spark, data, output)
+    with mock.patch.object(files, "publish", stop_at_orders):
+        with pytest.raises(StreamingQueryException):
+            streams.stream_zip_demand(spark, data, output)
     assert rows_of(streams.stream_zip_demand(spark, data, output)) == [(1, 0.0, 31)]
     orders = KeyedTable(spark, f"{output}/orders", "order_id bigint, quantity bigint", ["order_id"])
     assert rows_of(orders.read()) == [(1, None), (2, None), (3, 500)]
