@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -134,33 +135,43 @@ def greedy_cover(
 ) -> DataFrame:
     """Pick depots one by one, each reaching the most positive demand that is still uncovered.
 
-    Ties go to the lowest code. Picking ends early when nothing is left to gain. Every code's gain is
-    worked out once. A pick then subtracts only the demand that it has newly covered.
+    Ties go to the lowest code. Picking ends early when nothing is left to gain.
+
+    A code that outbids all its rivals for every part of its demand is sure to be picked with that
+    gain, whenever its turn comes. So a pass takes all such codes at once, and subtracts what they
+    cover from the stored gains. Codes drop out as soon as they can't be among the first picks.
     """
     codes, edges, max_areas = find_reach(zips, radius_m)
-    waiting = _memberships(codes.join(demand.where("quantity > 0"), "zip"), "zip AS code", "quantity")
-    waiting = materialize(waiting)
+    wanting = codes.join(demand.where("quantity > 0"), "zip")
+    waiting = materialize(_memberships(wanting, "zip AS code", "quantity"))
     look_up = partial(spread_join, lookup_rows=max_areas)
     edges = materialize(look_up(edges, waiting, _AREA, "semi"))
 
     def reached(members: DataFrame, sign: int) -> DataFrame:
-        per_area = members.groupBy(*_AREA).agg((sign * F.sum("quantity")).alias("quantity"))
-        return look_up(edges, per_area, _AREA).select("zip", "quantity")
-
-    changes, depots, rows, covered = reached(waiting, 1), [], [], 0
-    while len(depots) < max_depots:
-        gains = changes.groupBy("zip").agg(F.sum("quantity").alias("quantity"))
-        gains = materialize(gains.where("quantity > 0"))
-        if (best := gains.orderBy(F.desc("quantity"), "zip").first()) is None:
+        per_area = members.groupBy(*_AREA).agg((sign * F.sum("quantity")).alias("gain"))
+        return look_up(edges, per_area, _AREA).select("zip", "gain")
+
+    # A pick is (-gain, zip), so that the better one is the smaller.
+    picks: list[tuple[int, int]] = []
+    changes, bid = reached(waiting, 1), F.expr("struct(-gain AS cost, zip)")
+    for _ in range(max_depots):
+        gains = changes.groupBy("zip").agg(F.sum("gain").alias("gain")).where("gain > 0")
+        if len(picks) == max_depots:
+            gains = gains.where(bid < F.expr("struct({}L AS cost, {}L AS zip)".format(*picks[-1])))
+        if (gains := materialize(gains)).isEmpty():
             break
-        depots.append(best.zip)
-        covered += best.quantity
-        rows.append((len(depots), best.zip, best.quantity, covered))
-        served = edges.where(F.col("zip").isin(depots))
-        served = spread_join(waiting, served, _AREA, lookup_rows=len(depots) * max_areas)
-        only_by_last = served.groupBy("code").agg(F.every(F.col("zip") == best.zip).alias("is_new"))
-        newly = look_up(waiting, only_by_last.where("is_new"), ["code"], "semi")
-        changes = gains.union(reached(newly, -1))
+        bids = look_up(edges, gains, ["zip"]).groupBy(*_AREA).agg(F.min(bid).alias("bid"))
+        claims = look_up(waiting, bids, _AREA).groupBy("code", "quantity")
+        claims = materialize(claims.agg(F.min("bid").alias("bid")))
+        totals = claims.groupBy("bid").agg(F.sum("quantity").alias("won"))
+        winners = totals.where("won = -bid.cost").orderBy("bid").select("bid.*").take(max_depots)
+        picks = sorted([*picks, *map(tuple, winners)])[:max_depots]
+        served = claims.where(F.col("bid.zip").isin([winner.zip for winner in winners]))
+        changes = gains.union(reached(look_up(waiting, served, ["code"], "semi"), -1))
+        waiting = look_up(waiting, served, ["code"], "anti")
+
+    covered = list(accumulate(-cost for cost, _ in picks))
+    rows = [(n + 1, code, -cost, covered[n]) for n, (cost, code) in enumerate(picks)]
     schema = "round_no int, zip bigint, gained_quantity bigint, covered_quantity bigint"
     return literal_table(zips.sparkSession, rows, schema)
 

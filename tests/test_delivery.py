@@ -52,6 +52,21 @@ def test_catchments_equal_a_comparison_of_all_pairs(spark, lng, lat, radius_m):
     assert rows_of(found) == sorted((code, len(near), sum(near)) for code, near in reached.items())
 
 
+def test_depots_taken_together_equal_those_picked_one_by_one(spark):
+    draw = random.Random(2)
+    places = {code: (draw.uniform(0, 3), draw.uniform(0, 1)) for code in range(150)}
+    left = {code: draw.choice([1, 1, 2]) for code in places}
+    zips = table(spark, "zip_points", [(code, *place) for code, place in places.items()])
+    demand = literal_table(spark, left.items(), "zip long, quantity long")
+    reach = {a: [b for b in places if metres(places[a], places[b]) < 25e3] for a in places}
+    expected = []
+    for round_no in range(1, 13):
+        best = max(places, key=lambda code: sum(left.get(other, 0) for other in reach[code]))
+        expected.append((round_no, best, sum(left.pop(other, 0) for other in reach[best])))
+    found = coverage.greedy_cover(zips, demand, 25e3, max_depots=12)
+    assert rows_of(found.drop("covered_quantity")) == expected
+
+
 def test_a_crowded_town_takes_far_fewer_edges_than_pairs(spark):
     town = spark.range(2000).selectExpr("id AS zip", "rand(1) / 10 AS lng", "rand(2) / 10 AS lat")
     assert coverage.find_reach(town.checkpoint()).edges.count() <= 8 * 2000
