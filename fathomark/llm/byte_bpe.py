@@ -4,22 +4,23 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from fathomark.llm.batches import map_texts, pack_bytes, unpack_bytes
+from fathomark.llm.batches import map_texts, offsets_of, pack_bytes, unpack_bytes
 from fathomark.llm.word_cache import TEXT_BYTES_PER_CALL, WordCache
 
 # Columns of token ids are binary and hold integers of this type, ready for `np.frombuffer`.
 ID_TYPE = np.dtype("<u4")
 
-_WORDS_PER_CALL = 2000
+_BUNDLE = 128
 # The last two UTF-8 bytes of each white-space character beyond ASCII.
 _WIDE_SPACE_ENDINGS = [
     int.from_bytes(c.encode()[-2:], "big") for c in map(chr, range(0x80, 0x3001)) if c.isspace()
@@ -29,18 +30,21 @@ _WIDE_SPACE_ENDINGS = [
 def read_definition(path: str) -> str:
     """The JSON of a tokenizer file. It is read here, so executors don't need the file.
 
-    Fails unless no token can reach from a word into the white space after it.
+    Fails unless tokens spell out every byte, and none reaches from a word into the space after it.
     """
     definition = Path(path).read_text(encoding="utf-8")
     parts = json.loads(definition)
     splitter = parts["pre_tokenizer"] or {}
-    added = parts["added_tokens"]
+    model, added = parts["model"], parts["added_tokens"]
     if (
         splitter.get("type") != "ByteLevel"
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any(parts[step] for step in ("normalizer", "truncation", "padding"))
-        or any(token["rstrip"] or any(map(str.isspace, token["content"])) for token in added)
+        or any(model.get(mark) for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
+        or not all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        or any(token["lstrip"] or token["rstrip"] for token in added)
+        or any(character.isspace() for token in added for character in token["content"])
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
     return definition
@@ -59,6 +63,12 @@ class Encoder:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        # A byte-level token is spelt with one character per byte.
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._token_bytes[number] = len(token.content.encode())
         self._cache = WordCache(self._encode_words)
         self._end_id = end_id
 
@@ -69,11 +79,16 @@ class Encoder:
         ids = np.insert(lists.values.to_numpy().astype(ID_TYPE), offsets[1:], self._end_id)
         return pack_bytes(ids, offsets + np.arange(len(offsets)))
 
-    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The library takes the words in bundles, whose ids are then divided by their bytes."""
+        strings = words.to_numpy(zero_copy_only=False).tolist()
+        encode = partial(
+            self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False
+        )
+        bundles = (strings[at : at + _BUNDLE] for at in range(0, len(strings), _BUNDLE))
+        ids = np.fromiter(chain.from_iterable(encode([b])[0].ids for b in bundles), np.int32)
+        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), unpack_bytes(words)[1])
+        return pa.ListArray.from_arrays(offsets, ids)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:

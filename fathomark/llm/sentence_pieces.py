@@ -35,7 +35,7 @@ from fathomark.llm.batches import (
     unpack_bytes,
     with_fields,
 )
-from fathomark.llm.word_cache import TEXT_BYTES_PER_CALL, WordCache
+from fathomark.llm.word_cache import ID_LISTS, TEXT_BYTES_PER_CALL, WordCache
 
 MARK = "▁"
 # How much less than the rarest piece a character outside the vocabulary scores.
@@ -198,10 +198,10 @@ class Codec:
         decoded = self.decode(ids)
         return struct_of(ids=ids, decoded=decoded, round_trip=pc.equal(decoded, texts))
 
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        encoded: list[list[int]] = [[] for _ in words]
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        encoded: list[list[int]] = [[] for _ in range(len(words))]
         unknown = self._model.unk_id()
-        for index, pieces in self._lattice.best_paths(words):
+        for index, pieces in self._lattice.best_paths(words.to_pylist()):
             ids = encoded[index]
             for piece in pieces:
                 if (number := self._ids.get(piece)) is not None:
@@ -210,4 +210,4 @@ class Codec:
                     ids += [self._byte_ids[byte] for byte in piece.encode()]
                 elif ids[-1:] != [unknown]:
                     ids.append(unknown)
-        return encoded
+        return pa.array(encoded, ID_LISTS)

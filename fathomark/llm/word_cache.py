@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,7 @@ class WordCache:
     Frequent words tend to come first, so nothing is ever evicted. The bound affects only speed.
     """
 
-    def __init__(
-        self,
-        encode_words: Callable[[list[str]], Iterable[Sequence[int]]],
-        max_bytes: int = 32 << 20,
-    ):
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], max_bytes: int = 32 << 20):
         self._encode_words = encode_words
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.binary())
@@ -43,8 +39,7 @@ class WordCache:
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         n_known = len(self._words)
         merged = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_words = merged.dictionary[n_known:].cast(pa.string()).to_numpy(zero_copy_only=False)
-        new_ids = pa.array(self._encode_words(new_words.tolist()), ID_LISTS)
+        new_ids = self._encode_words(merged.dictionary[n_known:].cast(pa.string()))
         ids = pa.concat_arrays([self._ids, new_ids])
         if merged.dictionary.nbytes + ids.nbytes <= self._max_bytes:
             self._words, self._ids = merged.dictionary, ids

@@ -8,8 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fathomark.llm import byte_bpe, queries, token_files, vbyte
-from fathomark.llm.word_cache import WordCache
+from fathomark.llm import byte_bpe, inputs, queries, token_files, vbyte
+from fathomark.llm.word_cache import ID_LISTS, WordCache
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, records
 
 AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0  　'sté梦1.!", "<|endoftext|>", "'ll", "  "]
@@ -29,15 +29,20 @@ def test_encoding_by_words_equals_encoding_whole_texts(encoder, library_ids, tex
 
 def test_a_tokenizer_that_looks_across_words_is_refused():
     with pytest.raises(ValueError, match="plain byte-level"):
-        byte_bpe.read_definition(queries.tokenizer_file("word_bpe_49k.json"))
+        byte_bpe.read_definition(inputs.tokenizer_file("word_bpe_49k.json"))
 
 
 @pytest.mark.parametrize("max_bytes, n_asked", [(0, 4), (1000, 2)])
 def test_a_full_word_cache_only_asks_more_often(max_bytes, n_asked):
-    asked = []
-    cache = WordCache(lambda words: asked.extend(words) or [[len(w)] for w in words], max_bytes)
+    asked, data = [], np.frombuffer(b"a bb bb", np.uint8)
+
+    def lengths(words):
+        asked.extend(words)
+        return pa.array([[len(word)] for word in words.to_pylist()], ID_LISTS)
+
+    cache = WordCache(lengths, max_bytes)
     for _ in range(2):
-        ids = cache.encode(np.frombuffer(b"a bb bb", np.uint8), np.array([0, 7, 7]), np.array([1, 4]))
+        ids = cache.encode(data, np.array([0, 7, 7]), np.array([1, 4]))
         assert ids.to_pylist() == [[1, 3, 3], []]
     assert len(asked) == n_asked
 
@@ -62,7 +67,8 @@ def test_odd_documents_come_back_from_ordered_shards(spark, tmp_path, bpe_path,
     docs, path = odd_documents(spark, more), str(tmp_path / "tokens")
     token_files.write_token_files(docs, path, bpe_path, shard_tokens=4000)
 
-    stored = sorted(records(token_files.read_token_files(spark, path)), key=lambda row: row["start"])
+    stored = records(token_files.read_token_files(spark, path))
+    stored.sort(key=lambda row: row["start"])
     found = [(row["doc_id"], *np.frombuffer(row["ids"], "<u4").tolist()) for row in stored]
     expected = [(number, *library_ids(text)) for number, text, _ in ODD_ROWS + more]
     assert Counter(found) == Counter(expected)
