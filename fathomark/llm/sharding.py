@@ -10,10 +10,11 @@ walk can therefore be worked out from one count per arc, and a row needs only it
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -22,8 +23,9 @@ from fathomark.operators.ordering import scan_groups
 from fathomark.operators.skew import row_hash, spread_join
 from fathomark.sources.workspace import literal_table
 
-# Places on the ring have 53 bits, which a double holds exactly.
-_DROPPED_BITS = 11
+# A place on the ring is the upper part of a hash, which is never negative.
+_PLACE_BITS = 53
+_DROPPED_BITS = 64 - _PLACE_BITS
 _RUNS = "arc int, first_row bigint, n_rows bigint, shard int, first_slot bigint"
 
 
@@ -42,6 +44,19 @@ class Ring(NamedTuple):
         }
         return cls(*zip(*sorted(nodes.items())))
 
+    def with_arcs(self, placed: DataFrame) -> DataFrame:
+        """Add the `arc` of each `place`, by a join on equal sectors that hold a few nodes each."""
+        sector_bits = (len(self.places) // 4).bit_length()
+        shift = _PLACE_BITS - sector_bits
+        firsts = [bisect_left(self.places, n << shift) for n in range((1 << sector_bits) + 1)]
+        rows = [(n, a, self.places[a:b]) for n, (a, b) in enumerate(pairwise(firsts))]
+        schema = "sector bigint, first_arc int, nodes array<bigint>"
+        sectors = literal_table(placed.sparkSession, rows, schema)
+        in_sector = placed.withColumn("sector", F.shiftright("place", shift))
+        located = spread_join(in_sector, sectors, ["sector"], lookup_rows=len(rows))
+        arc = F.expr("first_arc + size(filter(nodes, node -> node <= place))")
+        return located.select(*placed.columns, arc.alias("arc"))
+
     def pour(self, arc_sizes: Mapping[int, int], capacities: list[int]) -> Iterator[tuple]:
         """Runs of an arc's rows that go to one shard: no more than there are arcs and shards."""
         loads = [0] * len(capacities)
@@ -83,11 +98,9 @@ def assign_shards(
         raise ValueError("n_shards and virtual_nodes must be positive, and slack not negative")
     ring = Ring.of(n_shards, virtual_nodes)
     row = F.col("row")
-    place = F.shiftrightunsigned(F.xxhash64(row[key]), _DROPPED_BITS).cast("double")
+    place = F.shiftrightunsigned(F.xxhash64(row[key]), _DROPPED_BITS)
     placed = rows.select(F.struct("*").alias("row"), row_hash(rows).alias("content"))
-    placed = placed.withColumn("place", place)
-    arcs = Bucketizer(splits=[-math.inf, *ring.places, math.inf], inputCol="place", outputCol="arc")
-    placed = arcs.transform(placed).withColumn("arc", F.col("arc").cast("int"))
+    placed = ring.with_arcs(placed.withColumn("place", place))
 
     arc_sizes = dict(placed.groupBy("arc").count().collect())
     capacities = shard_capacities(sum(arc_sizes.values()), n_shards, slack)
