@@ -38,9 +38,9 @@ _IS_USABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
 class Search:
     """How candidates are found. With `reach=1`, all of this affects only the cost.
 
-    There is a cell for every `cell_rows` vectors of the largest label, up to `max_cells`, fitted
-    in `n_rounds` to at most `sample_rows` vectors. A fuller cell is cut into tiles of about
-    `tile_rows` residents and as many guests.
+    There is a cell for every `cell_rows` vectors of the largest label, from `min_cells` up to
+    `max_cells`. They are fitted in `n_rounds` to `samples_per_cell` vectors each, and `sample_rows`
+    at most. A full cell is cut into tiles of about `tile_rows` residents and as many guests.
 
     `reach` is how far guests travel, as a share of the distance that provably finds every link.
     Unclustered vectors of many dimensions lie near many borders; a lower `reach` makes these much
@@ -48,7 +48,9 @@ class Search:
     """
 
     cell_rows: int = 1024
+    min_cells: int = 4
     max_cells: int = 4096
+    samples_per_cell: int = 256
     sample_rows: int = 50_000
     n_rounds: int = 10
     tile_rows: int = 4096
@@ -132,10 +134,11 @@ def _fit_cells(nodes: DataFrame, search: Search) -> Cells:
     total, largest = nodes.groupBy("label").count().agg(F.sum("count"), F.max("count")).first()
     if not total:
         return Cells(np.ones((1, 1)))
-    n_cells = min(math.ceil(largest / search.cell_rows), search.max_cells)
+    n_cells = min(max(math.ceil(largest / search.cell_rows), search.min_cells), search.max_cells)
+    n_samples = min(n_cells * search.samples_per_cell, search.sample_rows)
     # The filter keeps tasks from each sending a whole sample.
-    drawn = nodes.where(F.pmod(F.xxhash64("digest"), F.lit(total)) < 2 * search.sample_rows + 50)
-    sample = drawn.orderBy("digest").limit(search.sample_rows).select("embedding").toArrow()
+    drawn = nodes.where(F.pmod(F.xxhash64("digest"), F.lit(total)) < 2 * n_samples + 50)
+    sample = drawn.orderBy("digest").limit(n_samples).select("embedding").toArrow()
     blocks = [units for _, units in _units_by_width(sample["embedding"].combine_chunks())]
     width = max(blocks, key=len).shape[1]
     units = np.vstack([resize(block, width) for block in blocks])
