@@ -22,7 +22,7 @@ _BINS_PER_UNIT = 50
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most that is collected to fit a classifier. Every class gets an equal share of it."""
+    """The most that a classifier is fitted to. Every class gets an equal share of it."""
 
     rows: int = 4000
     text_bytes: int = 4 << 20
@@ -47,10 +47,10 @@ def draw_sample(labelled: DataFrame, bound: SampleBound, reserve: bool = False)
     rows = _hashed(labelled).select("text", "label", "text_hash", F.octet_length("text").alias("n"))
     if reserve:
         rows = rows.where(F.pmod("text_hash", F.lit(_RESERVED_ONE_IN)) != 0)
-    distinct = rows.select("label", "text_hash", "n").distinct()
-    # Totals by magnitude of length tell how much a class has below the limit that it gets.
-    sizes = distinct.groupBy("label", F.ceil(F.log2(F.col("n") + 1)).alias("magnitude"))
-    sizes = sizes.agg(F.count("*").alias("n_rows"), F.sum("n").alias("n_bytes"))
+    # Estimates by magnitude of length tell how much a class has below the limit that it gets.
+    sizes = rows.groupBy("label", F.ceil(F.log2(F.col("n") + 1)).alias("magnitude"))
+    n_texts = F.approx_count_distinct("text_hash")
+    sizes = sizes.agg(n_texts.alias("n_rows"), F.ceil(n_texts * F.avg("n")).alias("n_bytes"))
     sizes = sizes.groupBy("label").agg(F.collect_list(F.struct("magnitude", "n_rows", "n_bytes")))
     classes = sizes.take(bound.rows + 1)
     if len(classes) > bound.rows:
