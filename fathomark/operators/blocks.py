@@ -49,7 +49,7 @@ class Blocks:
         return together
 
     def __enter__(self) -> Blocks:
-        self._n_partitions = self._packed.persist().rdd.getNumPartitions()
+        self.n_partitions = self._packed.persist().rdd.getNumPartitions()
         return self
 
     def __exit__(self, *_) -> None:
@@ -71,7 +71,7 @@ class Blocks:
             return pa.table({"part": parts["branch"][:1], "results": [results]})
 
         schema = "part bigint, results binary"
-        parts, n_parts = self._packed.mapInArrow(fold_partition, schema), self._n_partitions
+        parts, n_parts = self._packed.mapInArrow(fold_partition, schema), self.n_partitions
         while n_parts > _FAN_IN:
             branches = parts.withColumn("branch", F.expr(f"part DIV {_FAN_IN}")).groupBy("branch")
             parts = branches.applyInArrow(fold_branch, schema)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import NamedTuple
 
@@ -28,6 +29,8 @@ from fathomark.sources.workspace import literal_table
 _RATE, _DECAY_1, _DECAY_2, _EPSILON = 1e-3, 0.9, 0.999, 1e-7
 # Beyond this size of a feature, squared gradients might not fit single precision.
 _LARGEST_SINGLE = 1e12
+# A task with several cores shares out a batch in parts of this size; the sums stay the same.
+_ROWS_PER_PART = 1280
 # The blocks of a run: shards to train on, and gauges, which hold all its samples to be measured.
 _SHARD, _GAUGE = "shard", "gauge"
 
@@ -117,8 +120,9 @@ def fit_networks(runs: Sequence[Run]) -> list[Fit]:
         parts += [_shards(training, n_train, run.recipe, number), _gauges(run, n_train, number)]
 
     with Blocks.joined(parts) as blocks:
+        n_cores = session.cores_per_task(runs[0].samples.sparkSession, blocks.n_partitions)
         while progress:
-            results = blocks.fold(partial(_run_epoch, recipes, dict(progress)), _add)
+            results = blocks.fold(partial(_run_epoch, recipes, dict(progress), n_cores), _add)
             for number, (epoch_no, _, state, errors) in list(progress.items()):
                 (tally,) = results[number, _GAUGE]
                 errors = [*errors, _mean_errors(tally)] if epoch_no else []
@@ -255,8 +259,14 @@ def _adam_step(state: np.ndarray, gradient: np.ndarray, step_no: float) -> None:
     parameters -= _RATE / (1 - _DECAY_1**step_no) * first / (root + _EPSILON)
 
 
+def _by_part(measure: Callable, features: np.ndarray, targets: np.ndarray, n_cores: int) -> list:
+    cuts = range(_ROWS_PER_PART, len(features), _ROWS_PER_PART)
+    with ThreadPoolExecutor(n_cores) as cores:
+        return list(cores.map(measure, np.split(features, cuts), np.split(targets, cuts)))
+
+
 def _run_epoch(
-    recipes: list[Recipe], running: dict[int, Progress], key: tuple[int, str], block: tuple
+    recipes: list[Recipe], running: dict[int, Progress], n_cores: int, key: tuple, block: tuple
 ) -> tuple | None:
     """On a gauge, the current network's tally. On a shard, one more epoch of training if it is due.
 
@@ -269,14 +279,16 @@ def _run_epoch(
     state = state.copy()
     network = Network(recipe.sizes, state[0])
     if kind == _GAUGE:
-        return (_tally(block, *(network.error(*split) for split in block)),)
+        errors = [sum(_by_part(network.error, *split, n_cores)) for split in block]
+        return (_tally(block, *errors),)
     if epoch_no >= recipe.epochs:
         return None
     features, targets, share = block
     shuffled = np.random.default_rng([recipe.seed, epoch_no]).permutation(len(features))
     for start in range(0, len(shuffled), recipe.batch_size):
         batch = shuffled[start : start + recipe.batch_size]
-        _, gradient = network.error_and_gradient(features[batch], targets[batch])
+        parts = _by_part(network.error_and_gradient, features[batch], targets[batch], n_cores)
+        gradient = sum(own for _, own in parts)
         n_steps += 1
         _adam_step(state, gradient / (len(batch) * recipe.n_targets), n_steps)
     return n_steps * share, state * share

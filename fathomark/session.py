@@ -56,6 +56,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def cores_per_task(spark: SparkSession, n_tasks: int) -> int:
+    """The cores that each of a job's tasks may use: those granted, or locally, its share of all."""
+    if is_local(spark):
+        return max(1, spark.sparkContext.defaultParallelism // n_tasks)
+    return int(spark.conf.get("spark.task.cpus", "1"))
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the session's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
