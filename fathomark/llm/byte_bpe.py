@@ -21,6 +21,8 @@ from fathomark.llm.word_cache import TEXT_BYTES_PER_CALL, WordCache
 ID_TYPE = np.dtype("<u4")
 
 _BUNDLE = 128
+# No token holds a letter and then one of these, so a word is the same whichever follows it.
+_STOPS = b'!"#$%&()*+,-./'
 # The last two UTF-8 bytes of each white-space character beyond ASCII.
 _WIDE_SPACE_ENDINGS = [
     int.from_bytes(c.encode()[-2:], "big") for c in map(chr, range(0x80, 0x3001)) if c.isspace()
@@ -67,14 +69,16 @@ class Encoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         # A byte-level token is spelt with one character per byte.
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._is_stop = np.isin(np.arange(256), list(_STOPS))
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            self._is_stop[list(token.content.encode())] = False
             self._token_bytes[number] = len(token.content.encode())
         self._cache = WordCache(self._encode_words)
         self._end_id = end_id
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, offsets = unpack_bytes(texts)
-        lists = self._cache.encode(data, offsets, _word_ends(data))
+        lists = self._cache.encode(data, offsets, _word_ends(data, self._is_stop))
         offsets = lists.offsets.to_numpy()
         ids = np.insert(lists.values.to_numpy().astype(ID_TYPE), offsets[1:], self._end_id)
         return pack_bytes(ids, offsets + np.arange(len(offsets)))
@@ -91,9 +95,11 @@ class Encoder:
         return pa.ListArray.from_arrays(offsets, ids)
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """The spaces and line feeds that follow something other than white space."""
-    following = data[1:]
-    ends = 1 + np.flatnonzero(((following == 0x20) | (following == 0x0A)) & (data[:-1] > 0x20))
-    endings = data[ends - 2].astype(np.uint16) << 8 | data[ends - 1]
-    return ends[~np.isin(endings, _WIDE_SPACE_ENDINGS)]
+def _word_ends(data: np.ndarray, is_stop: np.ndarray) -> np.ndarray:
+    """The spaces and line feeds that follow no white space, and the stops that follow A to Z."""
+    ends = 1 + np.flatnonzero(data[1:] < ord("0"))
+    own, before = data[ends], data[ends - 1]
+    ending = data[ends - 2].astype(np.uint16) << 8 | before
+    follows_word = (before > 0x20) & ~np.isin(ending, _WIDE_SPACE_ENDINGS)
+    follows_letter = (before | 0x20 >= ord("a")) & (before | 0x20 <= ord("z"))
+    return ends[follows_word & ((own == 0x20) | (own == 0x0A)) | follows_letter & is_stop[own]]
