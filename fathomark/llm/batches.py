@@ -18,6 +18,7 @@ T = TypeVar("T")
 
 # Small enough for the arrays that are derived from a slice to stay in the processor's cache.
 SLICE_BYTES = 1 << 18
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -43,6 +44,15 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     return get
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python 7 MB at a time, unless the session has a setting of its own.
+
+    Its default suits short rows. A batch of documents is held several times over, outside the heap.
+    """
+    if spark.conf.get(ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(ARROW_BATCH_BYTES, "7m")
+
+
 def map_texts(
     spark: SparkSession,
     build: Callable[[], Callable[[pa.Array], pa.Array]],
@@ -54,6 +64,7 @@ def map_texts(
 
     Only the texts travel to Python; a row's other columns wait in the JVM.
     """
+    limit_batches(spark)
     worker = per_worker(spark, build)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from fathomark.llm.batches import doc_id, offsets_of, per_worker, slices, whole_text
+from fathomark.llm.batches import doc_id, limit_batches, offsets_of, per_worker, slices, whole_text
 from fathomark.llm.byte_bpe import ID_TYPE, Encoder, read_definition
 from fathomark.llm.word_cache import TEXT_BYTES_PER_CALL
 from fathomark.operators.skew import spread_join
@@ -75,6 +75,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, layout: Layout = Layout
     depends on the partitions of `docs`; the result is stored, so all its readers see one packing.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     encoder = per_worker(spark, partial(Encoder, read_definition(tokenizer_path), layout.end_id))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,6 +33,8 @@ class WordCache:
         bounds = np.flatnonzero(is_bound)
         words = pack_bytes(data, bounds).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
+        # Arrow would keep the memory of its hash tables, which is several times the cache's.
+        pa.default_memory_pool().release_unused()
         text_offsets = ids.offsets.take(np.searchsorted(bounds, offsets))
         return pa.ListArray.from_arrays(text_offsets, ids.values)
 
