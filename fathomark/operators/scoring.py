@@ -28,7 +28,7 @@ def is_complete(n_features: int, n_targets: int) -> Column:
 
 
 def layouts(samples: DataFrame) -> list[tuple[int, int]]:
-    """The widths of features and targets that occur, commonest first; fails beyond `MAX_LAYOUTS`."""
+    """The widths of features and targets, commonest first. Fails beyond `MAX_LAYOUTS`."""
     counts = samples.groupBy(F.size("features").alias("x"), F.size("targets").alias("y")).count()
     found = counts.where("x > 0 AND y > 0").orderBy(F.desc("count"), "x", "y").take(MAX_LAYOUTS + 1)
     if len(found) > MAX_LAYOUTS:
