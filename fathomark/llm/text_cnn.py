@@ -1,9 +1,10 @@
 """A convolutional text classifier in NumPy (Kim, 2014) over hashed word embeddings.
 
-A word's embedding is the sum of three rows: two for different hashes of the word, so that a single
-collision does little harm (Svenstrup, Hansen and Winther, 2017), and one for its first letters,
-which its inflected forms share. Filters of several widths slide over the whole text. Each keeps its
-highest response, and a weighted sum of these is the text's margin.
+A word's embedding is the sum of several rows. Two are for different hashes of the word, so that a
+single collision does little harm (Svenstrup, Hansen and Winther, 2017). The others are for its
+beginnings of several lengths, which it shares with its inflected forms and compounds. Filters of
+several widths slide over the whole text. Each keeps its highest response, and a weighted sum of
+these is the text's margin.
 
 Max pooling passes a gradient to only one place per filter, so a network that starts at random
 rarely finds a few telling words in a long text. Training therefore starts from the words that are
@@ -22,7 +23,6 @@ from fathomark.llm.batches import SLICE_BYTES, slices
 from fathomark.llm.logistic import sigmoid
 from fathomark.llm.ngrams import Characters, Words, scramble
 
-_HASHES_PER_WORD = 3
 _WORDS_PER_STEP = 4096
 
 
@@ -33,21 +33,26 @@ class Design:
     dimensions: int = 16
     widths: tuple[int, ...] = (1, 2, 3)
     bucket_bits: int = 20
-    stem_length: int = 5
+    stem_lengths: tuple[int, ...] = (4, 5, 6, 7)
     epochs: int = 3
     batch_size: int = 16
     learning_rate: float = 0.05
     seed: int = 1
 
+    @property
+    def hashes_per_word(self) -> int:
+        return 2 + len(self.stem_lengths)
+
     def buckets(self, texts: Sequence[str]) -> list[np.ndarray]:
-        """For each text, the three buckets of each of its lower-cased runs of letters."""
+        """For each text, the buckets of each of its lower-cased runs of letters."""
         found = []
         for some in slices(np.array([len(text) for text in texts]), SLICE_BYTES):
             words = Words(Characters.of(texts[some]).letters())
             whole = words.hashes()
-            hashes = np.column_stack([whole, scramble(whole), words.hashes(self.stem_length)])
+            stems = map(words.hashes, self.stem_lengths)
+            hashes = np.column_stack([whole, scramble(whole), *stems])
             buckets = (hashes >> (64 - self.bucket_bits)).astype(np.int32)
-            buckets += np.arange(_HASHES_PER_WORD, dtype=np.int32) << self.bucket_bits
+            buckets += np.arange(self.hashes_per_word, dtype=np.int32) << self.bucket_bits
             found += np.split(buckets, words.offsets[1:-1])
         return found
 
@@ -75,7 +80,7 @@ class TextCnn:
     def peaks(self, buckets: np.ndarray) -> np.ndarray:
         """For each filter, the embedding rows of the words where it responds most in one text."""
         n_filters, width, dimensions = self.filters.shape
-        rows = np.zeros((len(buckets) + width, _HASHES_PER_WORD), np.intp)
+        rows = np.zeros((len(buckets) + width, buckets.shape[1]), np.intp)
         rows[: len(buckets)] = self.row_of.take(buckets)
         places, heights = np.zeros(n_filters, np.intp), np.full(n_filters, -np.inf)
         for start in range(0, len(buckets) + 1, _WORDS_PER_STEP):
@@ -143,7 +148,7 @@ def _starting_network(
 
     The pooled responses thus start out as a count of the different telling words in a text.
     """
-    counts = np.zeros((2, _HASHES_PER_WORD << design.bucket_bits), np.int32)
+    counts = np.zeros((2, design.hashes_per_word << design.bucket_bits), np.int32)
     for words, label in zip(buckets, labels):
         distinct = words[np.unique(words[:, 0], return_index=True)[1]]
         np.add.at(counts[int(label)], distinct.ravel(), 1)
@@ -152,7 +157,8 @@ def _starting_network(
     row_of[seen] = 1 + np.arange(len(seen))
     dimensions = design.dimensions
     embeddings = np.vstack([np.zeros(dimensions), random.normal(0, 0.002, (len(seen), dimensions))])
-    embeddings[row_of[seen], seen % dimensions] += _evidence(*counts[:, seen]) / _HASHES_PER_WORD
+    evidence = _evidence(*counts[:, seen]) / design.hashes_per_word
+    embeddings[row_of[seen], seen % dimensions] += evidence
 
     widths = np.repeat(design.widths, dimensions)
     is_within_width = (np.arange(widths.max()) < widths[:, None])[:, :, None]

@@ -27,8 +27,9 @@ def rude(seed, n_words=60, lang="aa"):
 
 def random_network():
     random, design = np.random.default_rng(0), Design(dimensions=3, bucket_bits=12)
-    shapes = [(3 << 12, 3), (9, 3, 3), (9,), (9,), ()]
-    return TextCnn(design, np.arange(3 << 12), *(random.normal(size=shape) for shape in shapes))
+    n_rows = design.hashes_per_word << design.bucket_bits
+    shapes = [(n_rows, 3), (9, 3, 3), (9,), (9,), ()]
+    return TextCnn(design, np.arange(n_rows), *(random.normal(size=shape) for shape in shapes))
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +43,7 @@ def model(spark):
 def test_pooling_equals_a_plain_convolution_over_a_long_text():
     network, text = random_network(), prose(1, 9000)
     (buckets,) = network.design.buckets([text])
-    words = network.embeddings[np.vstack([buckets, np.zeros((3, 3), int)])].sum(axis=1)
+    words = network.embeddings[np.pad(buckets, [(0, 3), (0, 0)])].sum(axis=1)
     responses = [(network.filters * words[n : n + 3]).sum(axis=(1, 2)) for n in range(9001)]
     pooled = np.maximum(np.max(responses, axis=0) + network.filter_biases, 0)
     assert network.margins([text]) == pytest.approx([pooled @ network.weights + network.bias])
@@ -72,6 +73,18 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
     assert ((network.margins([example(n) for n in range(400, 800)]) > 0) == labels).mean() > 0.95
 
 
+@pytest.mark.parametrize("rude_stem, mild_stem", [("grol", "gron"), ("vexwitz", "vexwita")])
+def test_short_and_long_stems_carry_over_to_unseen_forms(rude_stem, mild_stem):
+    def example(n):
+        ending = "".join(random.Random(n).choices("abcdefghijklm" if n < 200 else "nopqrstuv", k=5))
+        return f"{prose(n, 9)} {rude_stem if n % 2 else mild_stem}{ending} {prose(-n, 9)}"
+
+    labels = np.arange(200) % 2
+    network = text_cnn.train([example(n) for n in range(200)], labels)
+    margins = network.margins([example(n) for n in range(200, 400)])
+    assert margins[labels == 1].min() > margins[labels == 0].max()
+
+
 def test_a_threshold_follows_ample_evidence_only():
     margins, labels = np.array([-4.0, -2.0]), np.array([0.0, 1.0])
     ample, scant = (
