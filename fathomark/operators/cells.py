@@ -93,7 +93,7 @@ def cell_times(detections: DataFrame, decimals: int = FINE) -> DataFrame:
     """
     rows = in_cells(detections, decimals)
     lists = [F.count("*").alias("n_blips"), F.sort_array(F.collect_list(TIME)).alias("times")]
-    if (sample := sample_if_hot(rows, AXES)) is None:
+    if (sample := sample_if_hot(rows, AXES, [TIME])) is None:
         return rows.groupBy(*AXES).agg(*lists)
     sliced = slice_groups(rows, AXES, [TIME], sample)
     pieces = sliced.where("_slice IS NOT NULL").groupBy(*AXES, "_slice").agg(*lists)

@@ -22,7 +22,7 @@ def group_medians(
     or two slices that hold its middle are examined. That takes several scans, so store a costly
     input first.
     """
-    if (sample := sample_if_hot(df, keys)) is None:
+    if (sample := sample_if_hot(df, keys, cols)) is None:
         return _medians_of_lists(df, keys, cols, size, lower)
     fences = Fences.of(_values(sample, keys, cols), [*keys, "_axis"], ["_value"])
     hot = F.broadcast(fences.table.select(*keys))

@@ -53,7 +53,7 @@ def scan_groups(
     """
     totals = {name: F.sum(source) for name, source in (total_before or {}).items()}
     highs = {name: F.max(source) for name, source in (highest_before or {}).items()}
-    sample = sample_if_hot(df, keys)
+    sample = sample_if_hot(df, keys, order)
     window = Window.partitionBy(*keys, *([] if sample is None else ["_slice"])).orderBy(*order)
     earlier = window.rowsBetween(*_BEFORE)
     added = {name: F.coalesce(total.over(earlier), F.lit(0)) for name, total in totals.items()}

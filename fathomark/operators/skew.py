@@ -17,20 +17,25 @@ _AMPLE_SPLITS_PER_CORE = 4
 _BYTES_PER_ROW = 100
 
 
-def sample_if_hot(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def sample_if_hot(df: DataFrame, keys: Sequence[str], cols: Sequence[str] = ()) -> DataFrame | None:
     """A sample with `SAMPLES_PER_SLICE` rows per slice, or None if no group outgrows a slice.
 
+    It has the columns `keys` and `cols`, and is stored, so `df` is scanned once however it is used.
     The sample only steers how work is divided; results never depend on it.
     """
     rows_per_slice = session.slice_rows(df.sparkSession)
     fraction = min(1.0, SAMPLES_PER_SLICE / rows_per_slice)
-    sample = df.sample(fraction, seed=1).select(F.xxhash64(*keys).alias("key"))
-    sizes = sample.rollup("key").count().orderBy(F.desc("count")).take(2)
-    total, largest = [size["count"] for size in sizes] or [0, 0]
-    rows_per_slice = max(rows_per_slice, total / fraction / MAX_SLICES)
-    if largest / fraction <= rows_per_slice:
-        return None
-    return df.sample(min(1.0, SAMPLES_PER_SLICE / rows_per_slice), seed=1)
+    sample = df.select(*dict.fromkeys([*keys, *cols])).sample(fraction, seed=1).persist()
+    try:
+        sizes = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+        total, largest = [size for _, size in sizes.orderBy(F.desc("count")).take(2)] or [0, 0]
+        rows_per_slice = max(rows_per_slice, total / fraction / MAX_SLICES)
+        if largest / fraction <= rows_per_slice:
+            return None
+        thinning = min(1.0, SAMPLES_PER_SLICE / rows_per_slice / fraction)
+        return materialize(sample.sample(thinning, seed=3))
+    finally:
+        sample.unpersist()
 
 
 def oversized_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:

@@ -60,10 +60,24 @@ def test_scans_number_and_accumulate_across_slices(spark, any_limits, copies):
 @pytest.mark.parametrize("copies", [0, 500])
 def test_no_slice_is_much_larger_than_the_limit(spark, tight_limits, copies):
     rows = as_table(spark, skewed_rows(copies))
-    sliced = ordering.slice_groups(rows, ["key"], ["value"], sample_if_hot(rows, ["key"]))
+    sample = sample_if_hot(rows, ["key"], ["value"])
+    sliced = ordering.slice_groups(rows, ["key"], ["value"], sample)
     assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] <= 100
 
 
+def test_finding_hot_groups_and_their_fences_takes_one_scan(spark, tight_limits):
+    rows, n_read = as_table(spark, skewed_rows()), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    sample = sample_if_hot(rows.mapInArrow(counted, rows.schema), ["key"], ["value"])
+    assert ordering.Fences.of(sample, ["key"], ["value"]).most_per_group > 1
+    assert n_read.value == len(skewed_rows())
+
+
 @pytest.mark.parametrize("lower", [False, True])
 @pytest.mark.parametrize("copies", [0, 501])
 def test_medians(spark, any_limits, lower, copies):
