@@ -22,6 +22,7 @@ from fathomark.functions.numbers import all_finite, round_half_even, sql_double
 from fathomark.operators.cells import AXES, FINE, sound_detections
 from fathomark.operators.relational import compute_once, union_all
 from fathomark.operators.skew import spread_join
+from fathomark.sources.workspace import materialize
 
 LOWS = ("freq_lo", "asc_lo", "dec_lo")
 HIGHS = ("freq_hi", "asc_hi", "dec_hi")
@@ -31,6 +32,8 @@ BOUNDS = (*LOWS, *HIGHS)
 _SIDES = (4.0, 32.0, 256.0, 2048.0, math.inf)
 # A box is at most this many sides long on its longest axis, and on each of the others.
 _LONG_RUN, _SHORT_RUN = 64, 4
+# Up to this many grids, a broadcast anti-join for each is cheaper than a shuffle for them all.
+_MAX_CHAINED_GRIDS = 4
 _SQUARE = [f"_{axis}_square" for axis in AXES]
 _INSIDE = " AND ".join(f"{a} BETWEEN {lo} AND {hi}" for a, lo, hi in zip(AXES, LOWS, HIGHS))
 
@@ -102,27 +105,41 @@ def join_boxes(detections: DataFrame, boxes: DataFrame) -> DataFrame:
 
     Rows have fine coordinates, and all columns of the box but its bounds.
     """
-    listings, grids = _list_in_grids(boxes)
-    # As many grids as fit are broadcast together, so that only the others cause a shuffle.
-    running = accumulate(grid.n_listings for grid in grids)
-    n_small = sum(total <= session.broadcast_rows(boxes.sparkSession) for total in running)
-    matches = []
-    for lot in filter(None, [grids[:n_small], grids[n_small:]]):
-        hull = Box.spanning([grid.hull for grid in lot])
-        matches.append(_match(_fine(detections, hull), listings, lot, "inner"))
-    return union_all(matches).drop(*BOUNDS)
+    return _match_in_lots(detections, *_list_in_grids(boxes), "inner").drop(*BOUNDS)
 
 
 def outside_boxes(detections: DataFrame, boxes: DataFrame) -> DataFrame:
-    """The sound detections that no box holds, unchanged."""
+    """The sound detections that no box holds, unchanged.
+
+    A few small grids filter the scan one after another. Otherwise the covered fine cells are found
+    for all grids together, so that neither joins nor broadcasts add up with the grids.
+    """
     rows = _fine(detections.withColumns({f"_raw_{axis}": F.col(axis) for axis in AXES}))
     listings, grids = _list_in_grids(boxes)
-    for grid in grids:
-        rows = _match(rows, listings, [grid], "anti")
+    n_listings = sum(grid.n_listings for grid in grids)
+    if len(grids) <= _MAX_CHAINED_GRIDS and n_listings <= session.broadcast_rows(rows.sparkSession):
+        for grid in grids:
+            rows = _match(rows, listings, [grid], "anti")
+    else:
+        covered = _match_in_lots(detections, listings, grids, "semi").select(*AXES).distinct()
+        rows = spread_join(rows, materialize(covered), AXES, "anti")
     restored = rows.withColumns({axis: F.col(f"_raw_{axis}") for axis in AXES})
     return restored.select(*detections.columns)
 
 
+def _match_in_lots(
+    detections: DataFrame, listings: DataFrame, grids: list[_Grid], how: str
+) -> DataFrame:
+    """As many grids as fit are broadcast together, so that only the others cause a shuffle."""
+    running = accumulate(grid.n_listings for grid in grids)
+    n_small = sum(total <= session.broadcast_rows(listings.sparkSession) for total in running)
+    matches = []
+    for lot in filter(None, [grids[:n_small], grids[n_small:]]):
+        hull = Box.spanning([grid.hull for grid in lot])
+        matches.append(_match(_fine(detections, hull), listings, lot, how))
+    return union_all(matches)
+
+
 def _match(rows: DataFrame, listings: DataFrame, grids: list[_Grid], how: str) -> DataFrame:
     """Look up each row's square in each of the grids."""
     sides = ", ".join(f"array({', '.join(map(sql_double, grid.sides))})" for grid in grids)

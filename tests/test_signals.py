@@ -1,13 +1,14 @@
 import random
+from itertools import product
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from fathomark.jobs import signals as jobs
-from fathomark.operators import cells, pulses, refinement
+from fathomark.operators import box_join, cells, pulses, refinement
 from fathomark.plans import signals, signals_sql
-from tests.support import NAN, assert_same, land, rows_of, run_sql, table
+from tests.support import NAN, assert_same, land, plan_of, rows_of, run_sql, table
 
 
 def report_lines(folder: Path) -> list[str]:
@@ -21,6 +22,25 @@ def test_gaps_keep_equal_times_and_average_to_the_mean_gap(spark):
     assert rows_of(cells.cell_periods(detections), ["n_blips", "mean_gap"]) == [(1, None), (4, 2)]
 
 
+def test_boxes_of_many_shapes_are_subtracted_by_one_join(spark, any_limits):
+    draw = random.Random(3)
+    ranges = [
+        [(low := float(draw.randrange(60)), low + width) for width in widths]
+        for widths in product((3, 20, 300), repeat=3)
+    ]
+    boxes = table(spark, "search_boxes", [(n, *sum(box, ())) for n, box in enumerate(ranges)])
+    places = [tuple(float(draw.randrange(90)) for _ in range(3)) for _ in range(400)]
+    places += [(-1.0, 0.0, 0.0)] * 100 + [tuple(low for low, _ in ranges[0])] * 100
+    detections = table(spark, "detections", [(a, d, 1.0, f) for f, a, d in places])
+
+    def is_boxed(place):
+        return any(all(lo <= at <= hi for at, (lo, hi) in zip(place, box)) for box in ranges)
+
+    outside = box_join.outside_boxes(detections, boxes)
+    assert plan_of(outside).count("LeftAnti") == 1
+    assert rows_of(outside, cells.AXES) == sorted(p for p in places if not is_boxed(p))
+
+
 def test_a_hot_cell_keeps_all_its_times_in_order(spark, tight_limits):
     times = random.Random(1).choices(range(200), k=500)
     rows = [(1.0, 1.0, time, 1.0) for time in times] + [(2.0, 2.0, 5.0, 2.0)]
