@@ -12,8 +12,8 @@ from fathomark.jobs.ingest import load_points
 from fathomark.operators import kmeans, pca
 from fathomark.operators.kmeans import KS, Clustering
 from fathomark.operators.points import (
+    DIMENSIONS,
     assign_to_centres,
-    cluster_extents,
     sound_points,
     unpack_features,
     unsound_points,
@@ -48,20 +48,20 @@ def profile_clusters(
     components. The new `output_dir` receives the `points` and the `refused_files`.
     """
     best, labelled = _discover(spark, input_path, output_dir, ks, seed)
-    ratios = pca.grouped_pca(labelled, "cluster_no").select("cluster_no", "ratios")
+    box = [F.struct(F.min(x).alias("min_value"), F.max(x).alias("max_value")) for x in DIMENSIONS]
+    clusters = pca.grouped_pca(labelled, "cluster_no", also=[F.array(*box).alias("box")])
     centres = F.lit(best.centres).cast("array<array<double>>")
-    profile = cluster_extents(labelled, "cluster_no").join(ratios, "cluster_no")
+    profile = clusters.select("*", F.posexplode("box").alias("n", "bounds"))
     return profile.withColumn("centres", centres).select(
         "cluster_no",
-        "dim_no",
+        F.expr("n + 1 AS dim_no"),
         F.lit(len(best.centres)).alias("best_k"),
         F.lit(best.silhouette).alias("silhouette"),
         "n_points",
-        F.expr("centres[cluster_no][dim_no - 1] AS centre"),
-        "min_value",
-        "max_value",
-        "extent",
-        F.expr("ratios[dim_no - 1] AS variance_ratio"),
+        F.expr("centres[cluster_no][n] AS centre"),
+        "bounds.*",
+        F.expr("bounds.max_value - bounds.min_value AS extent"),
+        F.expr("ratios[n] AS variance_ratio"),
     )
 
 

@@ -18,7 +18,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fathomark.functions.text import format_variance_label
@@ -39,8 +39,13 @@ _SPECTRUM = (
 _MAX_HELD_NUMBERS = 4_000_000
 
 
-def grouped_pca(df: DataFrame, group: str, cols: Sequence[str] = DIMENSIONS) -> DataFrame:
-    """The table of axes for finite points whose coordinates are a few columns."""
+def grouped_pca(
+    df: DataFrame, group: str, cols: Sequence[str] = DIMENSIONS, also: Sequence[Column] = ()
+) -> DataFrame:
+    """The table of axes for finite points whose coordinates are a few columns.
+
+    `also` holds further named aggregates, which are taken in the same pass.
+    """
 
     def covariance(a: str, b: str) -> str:
         return f"var_pop(`{a}`)" if a == b else f"covar_pop(`{min(a, b)}`, `{max(a, b)}`)"
@@ -53,8 +58,9 @@ def grouped_pca(df: DataFrame, group: str, cols: Sequence[str] = DIMENSIONS) ->
         F.expr(f"array({', '.join(covariance(a, b) for a in cols for b in cols)}) AS covariance"),
         # Rounding can leave equal points a tiny covariance, so that is no test of equality.
         (F.min(fingerprint) != F.max(fingerprint)).alias("varies"),
+        *also,
     )
-    return _decompose(covariances, group, len(cols))
+    return _decompose(covariances, len(cols))
 
 
 def wide_grouped_pca(df: DataFrame, group: str, vector: str, width: int) -> DataFrame:
@@ -108,10 +114,10 @@ def wide_grouped_pca(df: DataFrame, group: str, vector: str, width: int) -> Data
         .sortWithinPartitions(group)
         .mapInArrow(merge_groups, f"{key_field}, {fields}")
     )
-    return _decompose(covariances, group, width)
+    return _decompose(covariances, width)
 
 
-def _decompose(covariances: DataFrame, group: str, width: int) -> DataFrame:
+def _decompose(covariances: DataFrame, width: int) -> DataFrame:
     @F.arrow_udf(_SPECTRUM)
     def spectrum(flat: pa.Array) -> pa.Array:
         parts = moments.decompose(from_lists(flat, width * width).reshape(-1, width, width))
@@ -119,7 +125,8 @@ def _decompose(covariances: DataFrame, group: str, width: int) -> DataFrame:
 
     usable = F.expr("IF(varies AND _spectrum.variances[0] > 0, _spectrum, NULL)")
     decomposed = covariances.withColumn("_spectrum", spectrum("covariance"))
-    return decomposed.withColumn("_usable", usable).select(group, "n_points", "mean", "_usable.*")
+    kept = covariances.drop("covariance", "varies").columns
+    return decomposed.withColumn("_usable", usable).select(*kept, "_usable.*")
 
 
 def _per_component(axes: DataFrame) -> DataFrame:

@@ -75,5 +75,10 @@ def test_top_rows_per_group_are_cut_before_the_shuffle(spark, odd_dir):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
+def test_cluster_profiles_take_one_pass_over_the_points(spark, data_dir):
+    plan = plan_of(clusters.profile_clusters(spark, data_dir))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_nearest_centres_are_computed_once(spark, odd_dir):
     assert plan_of(clusters.approx_cluster_boxes(spark, odd_dir)).count("pow(") == 4 * 6
