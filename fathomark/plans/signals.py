@@ -23,6 +23,7 @@ from fathomark.operators.cells import AXES, FINE
 from fathomark.plans.inputs import archived_lines, restore_files
 from fathomark.sources import catalog
 from fathomark.sources.tables import read_table, read_tables
+from fathomark.sources.text import read_text_report
 from fathomark.sources.workspace import materialize, scratch_path
 
 
@@ -129,9 +130,9 @@ def format_cell_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_cell_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all cell counts as a text report, busiest first, and return its numbered lines."""
-    ranked = cells.rank_cells(cell_counts(spark, data_dir), "line_no")
-    jobs.write_cell_count_report(ranked, scratch_path(spark, "cell_counts"))
-    return ranked.select("line_no", text.format_cell_line(AXES, "n_blips").alias("line_text"))
+    folder = scratch_path(spark, "cell_counts")
+    jobs.write_cell_count_report(cell_counts(spark, data_dir), folder)
+    return read_text_report(spark, folder)
 
 
 def write_box_reports(spark: SparkSession, data_dir: str) -> DataFrame:

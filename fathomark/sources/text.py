@@ -73,6 +73,17 @@ def read_lines(
     lines of the splits before it. The lines are stored, after `parse` has transformed each one.
     """
     text = spark.read.text(path, recursiveFileLookup=True)
+    return _number_lines(text, _delivery(text, path), parse)
+
+
+def read_text_report(spark: SparkSession, path: str) -> DataFrame:
+    """Read a report as (line_no, line_text), numbered from 1 through its part files in order."""
+    return _number_lines(spark.read.text(path), F.lit(0), None).drop("batch_id")
+
+
+def _number_lines(
+    text: DataFrame, delivery: Column, parse: Callable[[DataFrame], DataFrame] | None
+) -> DataFrame:
     lines = spread_scan(
         text.select(
             F.col("_metadata.file_path").alias("_file"),
@@ -85,7 +96,7 @@ def read_lines(
     lines = materialize(parse(lines) if parse else lines)
     split = ["_file", "_start"]
     sizes = lines.groupBy(*split).agg(F.count("*").alias("_lines"), F.max("_id").alias("_last_id"))
-    sizes = sizes.withColumn("batch_id", _delivery(text, path))
+    sizes = sizes.withColumn("batch_id", delivery)
     folder = F.regexp_replace("_file", "[^/]*$", "")
     in_order = Window.partitionBy("batch_id").orderBy(folder, F.length("_file"), "_file", "_start")
     shift = F.sum("_lines").over(in_order) - F.col("_last_id")

@@ -104,6 +104,15 @@ def test_unpaired_deliveries_and_bad_pairs_are_reported(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{output}/dropped_pairs")) == [("a", 2, 3, None, 4, [5.0])]
 
 
+@pytest.mark.parametrize("n_lines", [0, 1000])
+def test_a_report_is_numbered_through_its_part_files(spark, tmp_path, set_conf, n_lines):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
+    path = str(tmp_path / "report")
+    sinks.write_text_report(spark.range(n_lines), F.expr("string(id)"), path, [F.desc("id")])
+    expected = [(n, str(n_lines - n)) for n in range(1, n_lines + 1)]
+    assert rows_of(text.read_text_report(spark, path)) == expected
+
+
 def test_each_group_can_be_read_alone_and_is_never_replaced(spark, tmp_path):
     rows, path = spark.range(6).withColumn("part", F.col("id") % 2), str(tmp_path / "out")
     assert rows_of(sinks.write_per_group(rows, "part", path)) == rows_of(rows)
