@@ -15,6 +15,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table for work that costs much per byte.
+
+    If its splits would leave half the cores idle, the rows are dealt out to all of them. A table
+    with more splits isn't shuffled.
+    """
+    scan = read_corpus_table(spark, data_dir, name)
+    n_cores = spark.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if 2 * scan.rdd.getNumPartitions() <= n_cores else scan
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in `folder`, or else in the one that TOKENIZER_DIR names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

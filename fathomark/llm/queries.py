@@ -20,7 +20,13 @@ from fathomark.llm import (
     token_files,
     toxicity,
 )
-from fathomark.llm.inputs import BYTE_BPE, SENTENCE_PIECES, read_corpus_table, tokenizer_file
+from fathomark.llm.inputs import (
+    BYTE_BPE,
+    SENTENCE_PIECES,
+    read_corpus_table,
+    read_spread,
+    tokenizer_file,
+)
 from fathomark.llm.labelled import attach_labels
 from fathomark.sources.workspace import scratch_path
 
@@ -44,14 +50,14 @@ def ranked_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every page's article, without its site's template and other furniture."""
-    extracted = site_templates.extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    extracted = site_templates.extract_main_text(read_spread(spark, data_dir, "pages"))
     n_chars = F.length("text").cast("bigint").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "n_template_blocks")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and its group of near duplicates."""
-    groups = simhash.near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    groups = simhash.near_duplicate_groups(read_spread(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -59,20 +65,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and judge it by fixed rules and a model of the quality labels."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     labelled = attach_labels(docs, read_corpus_table(spark, data_dir, "labels"), "quality")
-    return quality.assess_quality(docs, quality.fit_quality_model(labelled)).drop("text")
+    texts = read_spread(spark, data_dir, "documents").select("doc_id", "text")
+    return quality.assess_quality(texts, quality.fit_quality_model(labelled)).drop("text")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify every document's language, with a fifth of them held out from training."""
     docs = read_corpus_table(spark, data_dir, "documents")
     model = language.fit_language_model(docs.where(~_in_fold(0, 5)))
-    marked = docs.select("doc_id", _in_fold(0, 5).alias("held_out"), "text")
+    texts = read_spread(spark, data_dir, "documents")
+    marked = texts.select("doc_id", _in_fold(0, 5).alias("held_out"), "text")
     return language.identify_language(marked, model).drop("text")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the corpus into sequences of 1,024 tokens, and tell where each piece of it went."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_spread(spark, data_dir, "documents")
     return packing.list_pieces(packing.pack_documents(docs, tokenizer_file(BYTE_BPE))).drop("ids")
 
 
@@ -99,7 +107,7 @@ def ring_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text as SentencePiece ids, decode those, and tell whether the text came back."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_spread(spark, data_dir, "documents").select("doc_id", "text")
     coded = sentence_pieces.encode_and_verify(docs, tokenizer_file(SENTENCE_PIECES))
     n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
     return coded.select("doc_id", "ids", n_tokens, "decoded", "round_trip")
@@ -115,5 +123,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity_model(attach_labels(docs, labels, "toxic"))
     held_out = _in_fold(1, 3).alias("held_out")
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
-    scored = toxicity.score_toxicity(docs, model)
+    scored = toxicity.score_toxicity(read_spread(spark, data_dir, "documents"), model)
     return scored.select("doc_id", held_out, "score", predicted, "threshold", "toxic")
