@@ -41,14 +41,13 @@ MARK = "▁"
 # How much less than the rarest piece a character outside the vocabulary scores.
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_PAIRS = 1 << 18
-_TEXT_BYTES = TEXT_BYTES_PER_CALL // 2
 
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """Add `ids`, the pieces of `text` as an array of int. An empty or null text has none."""
-    model = Path(model_path).read_bytes()
+    spark, model = docs.sparkSession, Path(model_path).read_bytes()
     ids = map_texts(
-        docs.sparkSession, lambda: Codec(model).encode, "array<int>", slice_bytes=_TEXT_BYTES
+        spark, lambda: Codec(model).encode, "array<int>", slice_bytes=TEXT_BYTES_PER_CALL
     )
     return docs.withColumn("ids", ids)
 
@@ -75,10 +74,10 @@ def encode_and_verify(docs: DataFrame, model_path: str) -> DataFrame:
 
     A text doesn't come back if the model's normalisation changes it, or if it holds `MARK` itself.
     """
-    model = Path(model_path).read_bytes()
+    spark, model = docs.sparkSession, Path(model_path).read_bytes()
     returns = "struct<ids: array<int>, decoded: string, round_trip: boolean>"
     result = map_texts(
-        docs.sparkSession, lambda: Codec(model).round_trip, returns, slice_bytes=_TEXT_BYTES
+        spark, lambda: Codec(model).round_trip, returns, slice_bytes=TEXT_BYTES_PER_CALL
     )
     return with_fields(docs, result)
 

@@ -3,28 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from fathomark.llm.batches import pack_bytes
 
 ID_LISTS = pa.list_(pa.int32())
-# Every call hashes the remembered words anew, so it pays to bring much text at once.
-TEXT_BYTES_PER_CALL = 8 << 20
+# A call looks up each of its distinct words once, and holds about ten times its text meanwhile.
+TEXT_BYTES_PER_CALL = 4 << 20
 
 
 class WordCache:
     """Remembers what `encode_words` gave, until that fills `max_bytes`.
 
+    A word is found by its checksum and then compared, so a collision only has it encoded again.
     Frequent words tend to come first, so nothing is ever evicted. The bound affects only speed.
     """
 
     def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], max_bytes: int = 32 << 20):
         self._encode_words = encode_words
         self._max_bytes = max_bytes
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], ID_LISTS)
+        # `_hashes` ascend, and `_rows` lead from them to the words. The empty word ends any search.
+        self._hashes = np.array([np.iinfo(np.uint32).max], np.uint32)
+        self._rows = np.zeros(1, np.int32)
+        self._words = pa.array([b""], pa.binary())
+        self._ids = pa.array([[]], ID_LISTS)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
         """The ids of the UTF-8 texts that `offsets` delimit in `data`; words begin at `cuts`."""
@@ -33,16 +39,31 @@ class WordCache:
         bounds = np.flatnonzero(is_bound)
         words = pack_bytes(data, bounds).dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
-        # Arrow would keep the memory of its hash tables, which is several times the cache's.
+        # Arrow would keep the memory of its hash tables and of the cache's earlier copies.
         pa.default_memory_pool().release_unused()
         text_offsets = ids.offsets.take(np.searchsorted(bounds, offsets))
         return pa.ListArray.from_arrays(text_offsets, ids.values)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        n_known = len(self._words)
-        merged = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids = self._encode_words(merged.dictionary[n_known:].cast(pa.string()))
-        ids = pa.concat_arrays([self._ids, new_ids])
-        if merged.dictionary.nbytes + ids.nbytes <= self._max_bytes:
-            self._words, self._ids = merged.dictionary, ids
-        return ids.take(merged.indices[n_known:])
+        hashes = np.fromiter(map(crc32, words.to_numpy(zero_copy_only=False)), np.uint32)
+        # In ascending order, each search begins where the last one ended.
+        order, rows = np.argsort(hashes), np.empty(len(words), np.int32)
+        rows[order] = self._rows[np.searchsorted(self._hashes, hashes[order])]
+        is_new = pc.not_equal(self._words.take(rows), words).to_numpy(zero_copy_only=False)
+        new_words = words.filter(is_new)
+        new_ids = self._encode_words(new_words.cast(pa.string()))
+        self._remember(new_words, new_ids, hashes[is_new])
+        places = np.arange(len(words))
+        places[is_new] = len(words) + np.arange(len(new_words))
+        return pa.concat_arrays([self._ids.take(rows), new_ids]).take(places)
+
+    def _remember(self, words: pa.Array, ids: pa.ListArray, hashes: np.ndarray) -> None:
+        size = sum(part.nbytes for part in (self._words, self._ids, words, ids))
+        if not len(words) or size > self._max_bytes:
+            return
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, places, hashes[order])
+        self._rows = np.insert(self._rows, places, len(self._words) + order)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, ids])
