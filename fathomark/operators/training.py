@@ -191,8 +191,9 @@ def _narrowed(features: np.ndarray) -> np.ndarray:
 
 
 def _n_tasks(samples: DataFrame, n_train: int, recipe: Recipe) -> int:
-    n_shards = math.ceil(n_train / recipe.shard_rows)
-    return min(session.shuffle_partitions(samples.sparkSession), n_shards)
+    """A task sends a whole model in every epoch, so there are no more than can run at a time."""
+    spark, n_shards = samples.sparkSession, math.ceil(n_train / recipe.shard_rows)
+    return min(session.task_slots(spark), session.shuffle_partitions(spark), n_shards)
 
 
 def _shards(training: DataFrame, n_train: int, recipe: Recipe, number: int) -> Blocks:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fathomark import session
 from fathomark.jobs import regression as jobs
 from fathomark.operators import curves, scoring, training
+from fathomark.operators.blocks import Blocks
 from fathomark.operators.network import Network, untrained
 from fathomark.operators.training import Recipe
 from fathomark.plans import ingest_sql, regression
@@ -37,6 +38,20 @@ def numeric_gradient(network: Network, features, targets) -> np.ndarray:
     return np.array([error(h) - error(-h) for h in 1e-6 * np.eye(len(network.parameters))]) / 2e-6
 
 
+@pytest.fixture
+def tasks_per_pass(monkeypatch, set_conf) -> list[int]:
+    """The number of tasks that send results in each pass, given ample shuffle partitions."""
+    counts, fold = [], Blocks.fold
+
+    def counting_fold(blocks, *steps):
+        counts.append(blocks.n_partitions)
+        return fold(blocks, *steps)
+
+    set_conf(session.SHUFFLE_PARTITIONS, 200)
+    monkeypatch.setattr(Blocks, "fold", counting_fold)
+    return counts
+
+
 def test_the_gradient_agrees_with_finite_differences():
     random = np.random.default_rng(2)
     network = untrained((3, 5, 4, 2), seed=3)
@@ -127,6 +142,14 @@ def test_weights_depend_on_neither_partitions_nor_limits_nor_validation_rows(spa
         np.testing.assert_allclose(network.parameters, expected, rtol=1e-6)
 
 
+def test_the_models_sent_in_an_epoch_do_not_grow_with_the_shards(spark, tasks_per_pass):
+    n_cores, recipe = spark.sparkContext.defaultParallelism, SMALL._replace(epochs=1, batch_size=1)
+    samples = scoring.with_split(table(spark, "training_samples", curved_samples(15 * n_cores)))
+    fit = training.fit_mlp(samples, recipe)
+    assert (fit.n_train, fit.n_validation) == (3 * n_cores * recipe.shard_rows, 3 * n_cores)
+    assert n_cores <= max(tasks_per_pass) <= 2 * n_cores
+
+
 def test_only_the_last_shard_has_a_short_batch(spark):
     samples = table(spark, "training_samples", curved_samples(190))
     samples, progress = samples.withColumn("split", F.lit("train")), []
