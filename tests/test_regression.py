@@ -150,6 +150,17 @@ def test_the_models_sent_in_an_epoch_do_not_grow_with_the_shards(spark, tasks_pe
     assert n_cores <= max(tasks_per_pass) <= 2 * n_cores
 
 
+def test_long_files_are_trained_on_by_few_tasks(spark, tmp_path, tasks_per_pass):
+    n_cores = spark.sparkContext.defaultParallelism
+    for name, place, header in (("x.csv", 1, "t,x,y"), ("y.csv", 2, "a,b,c,d")):
+        lines = [",".join(map(repr, row[place])) for row in curved_samples(15 * n_cores)]
+        (tmp_path / name).write_text("\n".join([header, *lines]))
+    paths = [str(tmp_path / name) for name in ("x.csv", "y.csv", "out")]
+    last = jobs.train_and_evaluate(spark, *paths, SMALL._replace(epochs=1, batch_size=1)).first()
+    assert (last.n_train, last.n_validation) == (12 * n_cores, 3 * n_cores)
+    assert n_cores <= max(tasks_per_pass) <= 2 * n_cores
+
+
 def test_only_the_last_shard_has_a_short_batch(spark):
     samples = table(spark, "training_samples", curved_samples(190))
     samples, progress = samples.withColumn("split", F.lit("train")), []
