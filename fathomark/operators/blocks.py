@@ -14,6 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fathomark import session
 from fathomark.operators.arrays import stack_columns
 from fathomark.operators.relational import union_all
 
@@ -42,10 +43,20 @@ class Blocks:
         self._packed = df.mapInArrow(encode, "block binary")
 
     @staticmethod
-    def joined(parts: Sequence[Blocks]) -> Blocks:
-        """The blocks of several tables, to be passed over in one job."""
+    def joined(parts: Sequence[Blocks], n_partitions: int) -> Blocks:
+        """The blocks of several tables, with `n_partitions` in all, to be passed over in one job.
+
+        The results of many partitions are shuffled in every pass. Instead, their blocks are dealt
+        out once, to as many tasks as can run at a time.
+        """
+        packed = union_all(part._packed for part in parts)
+        n_slots = session.task_slots(packed.sparkSession)
+        if n_partitions > max(n_slots, _FAN_IN):
+            places = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+            dealt = packed.withColumns(places).repartitionById(n_slots, F.col("_part") % n_slots)
+            packed = dealt.sortWithinPartitions("_id").select("block")
         together = copy.copy(parts[0])
-        together._packed = union_all(part._packed for part in parts)
+        together._packed = packed
         return together
 
     def __enter__(self) -> Blocks:

@@ -109,6 +109,7 @@ def fit_networks(runs: Sequence[Run]) -> list[Fit]:
     The network has single precision unless its features are huge. Targets and errors are doubles.
     """
     recipes, progress, fits, parts = [run.recipe for run in runs], {}, {}, []
+    n_partitions = 0
     for number, run in enumerate(runs):
         training = run.samples.where("split = 'train'")
         size = F.expr("max(greatest(array_max(features), -array_min(features)))")
@@ -118,8 +119,9 @@ def fit_networks(runs: Sequence[Run]) -> list[Fit]:
         start = _at_rest(untrained(run.recipe.sizes, run.recipe.seed)).astype(_precision(largest))
         progress[number] = run.resume_from or Progress(0, 0.0, start, [])
         parts += [_shards(training, n_train, run.recipe, number), _gauges(run, n_train, number)]
+        n_partitions += 2 * _n_tasks(training, n_train, run.recipe)
 
-    with Blocks.joined(parts) as blocks:
+    with Blocks.joined(parts, n_partitions) as blocks:
         n_cores = session.cores_per_task(runs[0].samples.sparkSession, blocks.n_partitions)
         while progress:
             results = blocks.fold(partial(_run_epoch, recipes, dict(progress), n_cores), _add)

@@ -161,6 +161,19 @@ def test_long_files_are_trained_on_by_few_tasks(spark, tmp_path, tasks_per_pass)
     assert n_cores <= max(tasks_per_pass) <= 2 * n_cores
 
 
+def test_several_networks_share_their_tasks_and_learn_as_they_would_alone(spark, tasks_per_pass):
+    samples = scoring.with_split(table(spark, "training_samples", curved_samples(40)))
+    recipes = [SMALL._replace(epochs=1, batch_size=1, seed=seed) for seed in range(3)]
+    fits = training.fit_networks([training.Run(samples, recipe) for recipe in recipes])
+    # The results of more than 32 tasks would be shuffled.
+    assert max(tasks_per_pass) <= max(32, spark.sparkContext.defaultParallelism)
+    for fit, recipe in zip(fits, recipes):
+        alone = training.fit_mlp(samples, recipe)
+        assert (fit.n_train, fit.n_validation) == (32, 8)
+        np.testing.assert_allclose(fit.network.parameters, alone.network.parameters, rtol=1e-6)
+        np.testing.assert_allclose(fit.errors, alone.errors)
+
+
 def test_only_the_last_shard_has_a_short_batch(spark):
     samples = table(spark, "training_samples", curved_samples(190))
     samples, progress = samples.withColumn("split", F.lit("train")), []
