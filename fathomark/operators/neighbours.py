@@ -23,7 +23,11 @@ _BLOCK_SIDE = 16
 
 
 def copy_to_neighbours(cells: DataFrame, steps: Sequence[tuple] = tuple(_ALL_STEPS)) -> DataFrame:
-    """Repeat each row under the key of every cell that it touches, its own included."""
+    """Repeat each row under the key of every cell that it touches, its own included.
+
+    Spark takes the copies to be no larger than `cells`, and a plain join may broadcast them all.
+    So pass them to `spread_join` as its rows.
+    """
     listed = ", ".join(f"struct{step}" for step in steps)
     copies = cells.withColumn("_step", F.expr(f"explode(array({listed}))"))
     moved = {axis: F.expr(f"{axis} + _step.col{n}") for n, axis in enumerate(AXES, 1)}
@@ -48,7 +52,7 @@ def link_cells(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     ids = {"node": F.monotonically_increasing_id(), "block": block}
     nodes = materialize(counts.withColumns(ids))
     ends = [nodes.selectExpr(*keys, f"node AS {end}", f"block AS block_{end}") for end in "ab"]
-    pairs = copy_to_neighbours(ends[0], _FORWARD_STEPS).join(ends[1], keys)
+    pairs = spread_join(copy_to_neighbours(ends[0], _FORWARD_STEPS), ends[1], keys)
     edges = pairs.selectExpr("a", "b", "IF(block_a = block_b, block_a, NULL) AS block")
     return connected_components(nodes, edges).select(*counts.columns, "label")
 

@@ -2,12 +2,15 @@
 
 import re
 from itertools import takewhile
+from unittest import mock
 
 import pytest
 
 from fathomark.jobs.signals import CANDIDATES, count_around
+from fathomark.operators import neighbours
 from fathomark.plans import clusters, delivery, grids, signals
 from fathomark.sources.tables import read_table
+from fathomark.sources.workspace import materialize
 from tests.support import plan_of
 
 
@@ -15,6 +18,12 @@ def shuffles(df) -> int:
     return len(re.findall(r"\bExchange ", plan_of(df)))
 
 
+def broadcasts_neighbour_copies(df) -> bool:
+    """Whether the copies of cells reach a broadcast before they reach a join."""
+    above, _ = re.split(r"Generate explode.*\[_step#\d+\]", plan_of(df))
+    return re.findall("BroadcastExchange|Join", above)[-1] == "BroadcastExchange"
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -70,6 +79,16 @@ def test_orders_are_narrowed_to_the_radius_before_they_meet_their_lines(spark, o
     assert any("Join LeftSemi, (customer_id" in line for line in inputs)
 
 
+def test_linking_cells_does_not_broadcast_their_copies(spark, any_limits):
+    places = ["double(id DIV 2) AS frequency", "0D AS ascension", "0D AS declination"]
+    cells = materialize(spark.range(300).selectExpr("id % 2 AS region_id", *places))
+    connect = mock.Mock(wraps=neighbours.connected_components)
+    with mock.patch.object(neighbours, "connected_components", connect):
+        linked = neighbours.link_cells(cells, within=["region_id"])
+    assert not broadcasts_neighbour_copies(connect.call_args.args[1])
+    assert [size for _, size in linked.groupBy("label").count().collect()] == [150, 150]
+
+
 def test_top_rows_per_group_are_cut_before_the_shuffle(spark, odd_dir):
     plan = plan_of(clusters.cluster_outliers(spark, odd_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
