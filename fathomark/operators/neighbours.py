@@ -38,7 +38,7 @@ def peak_cells(counts: DataFrame) -> DataFrame:
     """The cells that have more detections than any touching cell; ties go to the smaller cell."""
     claims = counts.select(*AXES, F.struct(F.expr("-n_blips AS rank"), *AXES).alias("claim"))
     rivals = copy_to_neighbours(claims.withColumnRenamed("claim", "rival"))
-    outdone = rivals.join(claims, list(AXES)).where("rival < claim")
+    outdone = spread_join(rivals, claims, AXES).where("rival < claim")
     return counts.join(outdone, list(AXES), "anti")
 
 

@@ -7,11 +7,11 @@ from unittest import mock
 import pytest
 
 from fathomark.jobs.signals import CANDIDATES, count_around
-from fathomark.operators import neighbours
+from fathomark.operators import neighbours, refinement
 from fathomark.plans import clusters, delivery, grids, signals
 from fathomark.sources.tables import read_table
 from fathomark.sources.workspace import materialize
-from tests.support import plan_of
+from tests.support import plan_of, rows_of, table
 
 
 def shuffles(df) -> int:
@@ -89,6 +89,27 @@ def test_linking_cells_does_not_broadcast_their_copies(spark, any_limits):
     assert [size for _, size in linked.groupBy("label").count().collect()] == [150, 150]
 
 
+@pytest.fixture
+def stored_steps(monkeypatch) -> list:
+    """The tables that the refinement of sources stores, in order."""
+    steps = []
+    monkeypatch.setattr(refinement, "materialize", lambda df: steps.append(df) or materialize(df))
+    return steps
+
+
+def two_peaks_and_a_slope(spark):
+    counts = {100.0: 12, 101.0: 11, 200.0: 10}
+    rows = [(5.0, 6.0, float(time), at) for at, n in counts.items() for time in range(n)]
+    return table(spark, "detections", rows)
+
+
+def test_a_catalogue_does_not_broadcast_copies_of_its_cells(spark, stored_steps, any_limits):
+    catalogue = refinement.source_catalog(two_peaks_and_a_slope(spark))
+    (peaks,) = [step for step in stored_steps if "_step#" in plan_of(step)]
+    assert not broadcasts_neighbour_copies(peaks)
+    assert rows_of(catalogue, ["frequency", "n_blips"]) == [(200.0, 10), (100.0, 12)]
+
+
 def test_top_rows_per_group_are_cut_before_the_shuffle(spark, odd_dir):
     plan = plan_of(clusters.cluster_outliers(spark, odd_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
