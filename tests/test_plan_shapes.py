@@ -110,6 +110,14 @@ def test_a_catalogue_does_not_broadcast_copies_of_its_cells(spark, stored_steps,
     assert rows_of(catalogue, ["frequency", "n_blips"]) == [(200.0, 10), (100.0, 12)]
 
 
+def test_a_crossmatch_does_not_broadcast_copies_of_the_archive_cells(spark, stored_steps):
+    new = table(spark, "detections", [(5.0, 6.0, 1.0, 200.25), (5.0, 6.0, 2.0, 101.0)])
+    matches = refinement.crossmatch(new, two_peaks_and_a_slope(spark), ["obs_time"])
+    (peaks,) = [step for step in stored_steps if "_step#" in plan_of(step)]
+    assert not broadcasts_neighbour_copies(peaks)
+    assert rows_of(matches, ["obs_time", "source_frequency"]) == [(1.0, 200.0), (2.0, None)]
+
+
 def test_top_rows_per_group_are_cut_before_the_shuffle(spark, odd_dir):
     plan = plan_of(clusters.cluster_outliers(spark, odd_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
