@@ -14,7 +14,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fathomark import session
 from fathomark.operators.arrays import stack_columns
 from fathomark.operators.relational import union_all
 
@@ -24,7 +23,7 @@ Measure = Callable[[Hashable, Any], Any]
 Merge = Callable[[Any, Any], Any]
 
 # No task, and no caller, receives more partial results than this.
-_FAN_IN = 32
+FAN_IN = 32
 _POINTS_PER_BLOCK = 5000
 
 
@@ -43,17 +42,16 @@ class Blocks:
         self._packed = df.mapInArrow(encode, "block binary")
 
     @staticmethod
-    def joined(parts: Sequence[Blocks], n_partitions: int) -> Blocks:
+    def joined(parts: Sequence[Blocks], n_partitions: int, n_tasks: int) -> Blocks:
         """The blocks of several tables, with `n_partitions` in all, to be passed over in one job.
 
         The results of many partitions are shuffled in every pass. Instead, their blocks are dealt
-        out once, to as many tasks as can run at a time.
+        out once, to `n_tasks` tasks.
         """
         packed = union_all(part._packed for part in parts)
-        n_slots = session.task_slots(packed.sparkSession)
-        if n_partitions > max(n_slots, _FAN_IN):
+        if n_partitions > max(n_tasks, FAN_IN):
             places = {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-            dealt = packed.withColumns(places).repartitionById(n_slots, F.col("_part") % n_slots)
+            dealt = packed.withColumns(places).repartitionById(n_tasks, F.col("_part") % n_tasks)
             packed = dealt.sortWithinPartitions("_id").select("block")
         together = copy.copy(parts[0])
         together._packed = packed
@@ -83,10 +81,10 @@ class Blocks:
 
         schema = "part bigint, results binary"
         parts, n_parts = self._packed.mapInArrow(fold_partition, schema), self.n_partitions
-        while n_parts > _FAN_IN:
-            branches = parts.withColumn("branch", F.expr(f"part DIV {_FAN_IN}")).groupBy("branch")
+        while n_parts > FAN_IN:
+            branches = parts.withColumn("branch", F.expr(f"part DIV {FAN_IN}")).groupBy("branch")
             parts = branches.applyInArrow(fold_branch, schema)
-            n_parts = math.ceil(n_parts / _FAN_IN)
+            n_parts = math.ceil(n_parts / FAN_IN)
         return _merge_parts(parts.toArrow(), merge)
 
 

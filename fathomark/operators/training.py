@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fathomark import session
 from fathomark.operators.arrays import from_lists, rebatch
-from fathomark.operators.blocks import Blocks
+from fathomark.operators.blocks import FAN_IN, Blocks
 from fathomark.operators.curves import THRESHOLD
 from fathomark.operators.network import Network, untrained
 from fathomark.operators.ordering import rank_rows
@@ -33,6 +33,8 @@ _LARGEST_SINGLE = 1e12
 _ROWS_PER_PART = 1280
 # The blocks of a run: shards to train on, and gauges, which hold all its samples to be measured.
 _SHARD, _GAUGE = "shard", "gauge"
+# In an epoch, a run may shuffle so many bytes of models for each of its shards.
+_MODEL_BYTES_PER_SHARD = 160_000
 
 Errors = tuple[float | None, float | None]
 
@@ -109,7 +111,7 @@ def fit_networks(runs: Sequence[Run]) -> list[Fit]:
     The network has single precision unless its features are huge. Targets and errors are doubles.
     """
     recipes, progress, fits, parts = [run.recipe for run in runs], {}, {}, []
-    n_partitions = 0
+    n_partitions = most_tasks = 0
     for number, run in enumerate(runs):
         training = run.samples.where("split = 'train'")
         size = F.expr("max(greatest(array_max(features), -array_min(features)))")
@@ -120,8 +122,9 @@ def fit_networks(runs: Sequence[Run]) -> list[Fit]:
         progress[number] = run.resume_from or Progress(0, 0.0, start, [])
         parts += [_shards(training, n_train, run.recipe, number), _gauges(run, n_train, number)]
         n_partitions += 2 * _n_tasks(training, n_train, run.recipe)
+        most_tasks = max(most_tasks, _most_tasks(training, n_train, run.recipe))
 
-    with Blocks.joined(parts, n_partitions) as blocks:
+    with Blocks.joined(parts, n_partitions, most_tasks) as blocks:
         n_cores = session.cores_per_task(runs[0].samples.sparkSession, blocks.n_partitions)
         while progress:
             results = blocks.fold(partial(_run_epoch, recipes, dict(progress), n_cores), _add)
@@ -192,10 +195,20 @@ def _narrowed(features: np.ndarray) -> np.ndarray:
     return features.astype(_precision(np.abs(features).max(initial=0)))
 
 
+def _most_tasks(samples: DataFrame, n_train: int, recipe: Recipe) -> int:
+    """A task sends a whole model in every epoch, so there are no more than can run at a time.
+
+    The models of more than `FAN_IN` tasks are shuffled. So beyond that number the tasks grow with
+    the shards, which keeps the shuffle in proportion to the samples however wide the cluster is.
+    """
+    sent_per_task = _at_rest(untrained(recipe.sizes, recipe.seed)).nbytes
+    allowance = math.ceil(n_train / recipe.shard_rows) * _MODEL_BYTES_PER_SHARD
+    return min(session.task_slots(samples.sparkSession), max(FAN_IN, allowance // sent_per_task))
+
+
 def _n_tasks(samples: DataFrame, n_train: int, recipe: Recipe) -> int:
-    """A task sends a whole model in every epoch, so there are no more than can run at a time."""
     spark, n_shards = samples.sparkSession, math.ceil(n_train / recipe.shard_rows)
-    return min(session.task_slots(spark), session.shuffle_partitions(spark), n_shards)
+    return min(_most_tasks(samples, n_train, recipe), session.shuffle_partitions(spark), n_shards)
 
 
 def _shards(training: DataFrame, n_train: int, recipe: Recipe, number: int) -> Blocks:

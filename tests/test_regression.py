@@ -161,6 +161,33 @@ def test_long_files_are_trained_on_by_few_tasks(spark, tmp_path, tasks_per_pass)
     assert n_cores <= max(tasks_per_pass) <= 2 * n_cores
 
 
+@pytest.mark.parametrize(("n_slots", "n_shards"), [(36, 40), (200, 17)])
+def test_many_task_slots_do_not_make_a_few_shards_shuffle_their_models(
+    spark, monkeypatch, tasks_per_pass, n_slots, n_shards
+):
+    samples = scoring.with_split(table(spark, "training_samples", curved_samples(5 * n_shards)))
+
+    def first_epoch(slots: int) -> training.Progress:
+        monkeypatch.setattr(session, "task_slots", lambda _: slots)
+        stop = mock.Mock(side_effect=InterruptedError)
+        with pytest.raises(InterruptedError):
+            training.fit_networks([training.Run(samples, Recipe(batch_size=1), None, stop)])
+        return stop.call_args.args[0]
+
+    wide, narrow = first_epoch(n_slots), first_epoch(4)
+    # The results of more than 32 tasks would be shuffled.
+    assert tasks_per_pass == [32, 8]
+    assert wide.n_steps == pytest.approx(4)
+    np.testing.assert_allclose(wide.state, narrow.state, rtol=1e-6)
+
+
+def test_training_tasks_grow_with_the_samples_until_they_fill_the_cluster(spark, monkeypatch):
+    monkeypatch.setattr(session, "task_slots", lambda _: 1000)
+    samples = table(spark, "training_samples", [])
+    counts = [training._most_tasks(samples, n * 10**6, Recipe()) for n in (1, 10, 45, 90, 900)]
+    assert counts == [32, 32, 100, 200, 1000]
+
+
 def test_several_networks_share_their_tasks_and_learn_as_they_would_alone(spark, tasks_per_pass):
     samples = scoring.with_split(table(spark, "training_samples", curved_samples(40)))
     recipes = [SMALL._replace(epochs=1, batch_size=1, seed=seed) for seed in range(3)]
